@@ -40,11 +40,11 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 
 class AwkwardMarket(random.Random):
-    """Draws the seven input tables from a seed."""
+    """Draws the seven input tables from a seed. Ids are negative, so they clash with no others."""
 
     def tables(self) -> dict[str, list[dict]]:
         return {
-            "screen_requests": [self.request(number) for number in range(60)],
+            "screen_requests": [self.request(number) for number in range(-60, 0)],
             "stock_quotes": self.redelivered(self.quote, 2500),
             "screener_snapshots": self.redelivered(self.snapshot, 500),
             "statement_cells": self.redelivered(self.cell, 3000),
@@ -54,7 +54,7 @@ class AwkwardMarket(random.Random):
         }
 
     def redelivered(self, make, count: int) -> list[dict]:
-        rows = [make(number) for number in self.sample(range(count), count)]
+        rows = [make(number) for number in self.sample(range(-count, 0), count)]
         rows += self.choices(rows, k=count // 5) + rows[:1] * 40
         self.shuffle(rows)
         return rows
@@ -86,7 +86,7 @@ class AwkwardMarket(random.Random):
             "ticker": ticker,
             "fetched_at": self.moment(),
             "short_name": self.rarely(f"{ticker} Co", None, " ", f"{ticker[:2]} Co "),
-            "sector_disp": self.rarely("Tools" if len(ticker) % 2 else "Food, \"é\" ", None, ""),
+            "sector_disp": self.rarely("Tools" if len(ticker) % 2 else 'Food, "é" ', None, ""),
             "industry_disp": self.rarely("Saws" if len(ticker) > 2 else "Rice", None, ""),
             "country": self.rarely("Erewhon", None, "Erewhon ", "Oz"),
             "market_cap": self.rarely(self.randint(1, 6) ** 4 * 2_498_750_000, None, 0, -5),

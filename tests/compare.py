@@ -36,12 +36,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         columns = list(zip(expected.columns, map(str, expected.types)))
         rows = expected.fetchall()
-    if "last_update" in result.columns and "last_update" not in dict(columns):
-        stamps = {row.last_update for row in result.select("last_update").collect()}
+    actual = [row.asDict() for row in result.collect()]
+    types = {name: _DUCKDB_TYPES[kind] for name, kind in result.dtypes}
+    if "last_update" in types and "last_update" not in dict(columns):
+        del types["last_update"]
+        stamps = {row.pop("last_update") for row in actual}
         assert len(stamps) <= 1 and None not in stamps
-        result = result.drop("last_update")
-    assert [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == columns
-    assert_same_rows(result.collect(), rows)
+    assert list(types.items()) == columns, f"{types} != {columns}"
+    assert_same_rows([row.values() for row in actual], rows)
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -54,11 +56,13 @@ def assert_same_rows(actual, expected) -> None:
 
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, (float, int)):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
 
 
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) if isinstance(value, (str, int, date)) else "" for value in row]
-    inexact = [value if isinstance(value, float) else -math.inf for value in row]
-    return exact, [value is None for value in row], inexact
+    gaps = [(value is None, value != value) for value in row]
+    inexact = [value if isinstance(value, float) and value == value else 0.0 for value in row]
+    return exact, gaps, inexact

@@ -26,7 +26,7 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.get(F.get(intact, 0), 0))
 
 
-def member(value: Column, key: str) -> Column:
+def member(value: Column | str, key: str) -> Column:
     """The value under an exact top-level key; null if absent or if ``value`` is no object."""
     return F.try_variant_get(value, f'$["{key}"]', "variant")
 

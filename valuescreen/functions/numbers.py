@@ -16,8 +16,16 @@ from pyspark.sql import functions as F
 
 
 def round_exact(value: Column) -> Column:
-    """Round to 2 places by the exact binary value, ties to even."""
-    return F.call_function("format_number", value, F.lit("0.00")).try_cast("double")
+    """Round to 2 places by the exact binary value, ties to even.
+
+    Scaling by 100 can mislead only by landing exactly on a tie, or by outgrowing a double's
+    precision. Just those values take the slow way through decimal formatting.
+    """
+    cents = value * 100
+    nearest = F.rint(cents)
+    is_clear = (F.abs(cents - nearest) < 0.5) & (F.abs(cents) < 2.0**52)
+    formatted = F.call_function("format_number", value, F.lit("0.00")).try_cast("double")
+    return F.when(is_clear, nearest / 100).otherwise(formatted)
 
 
 def round_scaled(value: Column) -> Column:

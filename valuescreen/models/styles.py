@@ -37,7 +37,8 @@ def nearest_peers(quotes: DataFrame, count: int = 5) -> DataFrame:
 def cluster_styles(quotes: DataFrame, styles: int = 8, seed: int = 1) -> DataFrame:
     """Each ticker's k-means cluster ``style_no`` and its ``distance`` from that cluster's mean."""
     points = materialize(style_points(quotes), "style-points")
-    if points.isEmpty():
+    if points.select(*AXES).distinct().limit(2).count() < 2:
+        # MLlib cannot fit a model with fewer than two centres.
         assigned = points.withColumn("style_no", F.lit(0))
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*AXES)))

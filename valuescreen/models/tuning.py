@@ -11,7 +11,7 @@ from valuescreen.config import Limits
 from valuescreen.functions.numbers import clamp
 from valuescreen.operators.picking import top_rows
 from valuescreen.operators.settings import Settings, per_setting, setting_values
-from valuescreen.screen.rules import preconditions, with_score
+from valuescreen.screen.rules import figure_tests, long_dividend_record, points, preconditions
 from valuescreen.screen.valuation import with_intrinsic_value, with_price_verdict
 from valuescreen.workspace import materialize
 
@@ -98,14 +98,16 @@ def _portfolios(outcomes: DataFrame, settings: Settings) -> DataFrame:
     values = setting_values(settings)
     min_points = values.pop("min_points")
     limits = Limits(**values)
+    tests = figure_tests(limits) | {"test4": long_dividend_record(F.col("screen_year"), limits)}
+    # No limit bears on the test for losses, so its stored verdict serves every setting.
+    del tests["test3"]
     bought = (
         per_setting(cases, settings)
         .where(preconditions(limits))
         .transform(with_intrinsic_value, limits)
         .transform(with_price_verdict, limits)
-        .transform(with_score, F.col("screen_year"), limits)
-        .where(F.expr("price > 0 AND price <= max_entry_price"))
-        .where(F.col("test_points") >= min_points)
+        .withColumns(tests)
+        .where(F.expr("price > 0 AND price <= max_entry_price") & (points() >= min_points))
         .groupBy("setting_no", "as_of")
         .agg(F.count("*").alias("holdings"), F.avg("growth_factor").alias("factor"))
     )

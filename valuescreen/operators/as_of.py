@@ -44,15 +44,14 @@ def greatest_at_cutoffs(
     cutoff that sees it, and a window over those few rows per key carries the winners forward.
     A key has no row at cutoffs before its first observation.
     """
-    days = [F.lit(cutoff) for cutoff in sorted(set(cutoffs))]
-    if not days:
+    if not cutoffs:
         raise ValueError("at least one cutoff is needed")
-    known_on = F.col("_known_on")
-    first_cutoff = F.coalesce(*(F.when(known_on < day, day) for day in days))
+    days = [f"DATE '{cutoff.isoformat()}'" for cutoff in sorted(set(cutoffs))]
+    first_cutoff = F.coalesce(*(F.expr(f"if(_known_on < {day}, {day}, NULL)") for day in days))
     news = union_all(
         greatest(
             rows.withColumn("_known_on", day_of(known_at))
-            .where(known_on < days[-1])
+            .where(f"_known_on < {days[-1]}")
             .withColumn("_from", first_cutoff),
             [key, "_from"],
             values,
@@ -67,8 +66,8 @@ def greatest_at_cutoffs(
         F.lead("_from").over(so_far).alias("_until"),
         *(F.max(name).over(so_far).alias(name) for name in names),
     )
-    in_force = F.filter(
-        F.array(*days),
-        lambda day: (day >= F.col("_from")) & F.coalesce(day < F.col("_until"), F.lit(True)),
+    return (
+        standing.withColumn("as_of", F.explode(F.array(*map(F.expr, days))))
+        .where("as_of >= _from AND (_until IS NULL OR as_of < _until)")
+        .select(key, "as_of", *names)
     )
-    return standing.select(key, F.explode(in_force).alias("as_of"), *names)

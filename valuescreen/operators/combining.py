@@ -1,4 +1,4 @@
-"""Unions and joins."""
+"""Unions, joins and the spreading of rows over tasks."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -11,6 +11,12 @@ MAX_SALTS = 4096
 MAX_HOT_KEYS = 10_000
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a table out to all cores ahead of costly per-row work, if it has too few files."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if 0 < len(frame.inputFiles()) < cores else frame
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -49,10 +55,10 @@ def salted_join(
         .selectExpr(*keys, f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS _salts")
     )
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot_keys, list(keys), "left").withColumn(
+    salted = rows.join(hot_keys, list(keys), "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*spread_by), salts)
     )
     repeated = lookup.join(hot_keys, list(keys), "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -5,7 +5,6 @@ rows are cut into consecutive slices of about equal size instead. A window runs
 slice, and whatever a group has in other slices is carried in as one summary row.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -154,10 +153,10 @@ class Ordered:
 
 def _spanning_groups(sliced: DataFrame, keys: Sequence[str]) -> Column | None:
     """A scan filter that passes every group found in several slices; None if there is none."""
-    leading = F.col(keys[0]) if keys else F.lit(0)
-    ends = sliced.groupBy(_SLICE).agg(F.min(F.struct(leading)), F.max(F.struct(leading)))
-    slices_of = Counter(key for _, first, last in ends.collect() for key in {first[0], last[0]})
-    shared = [key for key, slices in slices_of.items() if slices > 1]
+    leading = F.col(keys[0]) if keys else F.lit(True)
+    extents = sliced.groupBy(leading).agg((F.min(_SLICE) < F.max(_SLICE)).alias("spans"))
+    # At most one key lies across each boundary between two slices.
+    shared = [key for key, _ in extents.where("spans").collect()]
     return leading.isin(shared) | leading.isNull() if shared else None
 
 

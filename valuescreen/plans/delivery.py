@@ -1,14 +1,14 @@
 """Storing what a screening run produced."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from valuescreen.config import ScreenConfig
-from valuescreen.functions.times import time_literal
-from valuescreen.screen.assessment import Screening
+from valuescreen.screen.assessment import Screening, stamped
 from valuescreen.session import concurrently
-from valuescreen.sinks.history import write_history
 from valuescreen.sinks.sql_table import SqlTable
 
 _REJECTS_TO_SHOW = 5
@@ -51,27 +51,24 @@ class Destination:
         rows.write.mode(self.mode).parquet(self.path(output))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(output))
 
+    def write_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Like ``write``, for several outputs at the same time."""
+        spark = next(iter(outputs.values())).sparkSession
+        writes = [partial(self.write, output, rows) for output, rows in outputs.items()]
+        return dict(zip(outputs, concurrently(spark, writes)))
 
-def deliver(screening: Screening, config: ScreenConfig, destination: Destination) -> None:
-    """Store a run's results and rejects, and pass the results on to the SQL table, if any."""
+
+def deliver(
+    screening: Screening, config: ScreenConfig, destination: Destination, **others: DataFrame
+) -> None:
+    """Store a run's results, rejects and ``others``, then load the SQL table if there is one."""
     enforce_reject_policy(screening.rejects, config)
-    concurrently(
-        screening.results.sparkSession,
-        [
-            lambda: write_history(screening.results, destination.history, destination.mode),
-            lambda: write_rejects(screening.rejects, config, destination),
-        ],
-    )
+    rejects = stamped(screening.rejects, config)
+    destination.write_all({"history": screening.results, "rejects": rejects, **others})
     if destination.sql_table is not None:
         destination.sql_table.append(screening.results)
 
 
-def write_rejects(rejects: DataFrame, config: ScreenConfig, destination: Destination) -> DataFrame:
-    """Store rejected tickers, stamped with the time of the run that rejected them."""
-    stamped = rejects.withColumn("last_update", time_literal(config.run_at))
-    return destination.write("rejects", stamped)
-
-
 def enforce_reject_policy(rejects: DataFrame, config: ScreenConfig) -> None:
     """Raise if the run may not have rejects but does."""
     if not config.fail_on_reject:

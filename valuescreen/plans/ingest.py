@@ -1,15 +1,15 @@
 """Loading raw provider responses into typed tables, with a quarantine for what does not fit."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuescreen.operators.combining import spread
 from valuescreen.plans.delivery import Destination
 from valuescreen.sources import payloads
-from valuescreen.workspace import cached
+from valuescreen.workspace import materialize
 
 Reader = Callable[[DataFrame], DataFrame]
 
@@ -38,10 +38,11 @@ def ingest(landed: DataFrame, table: str, destination: Destination) -> DataFrame
     ``bad_records``.
     """
     load = LOADS[table]
-    with quarantining(landed.where(F.col("feed").isin(*load.feeds)), destination) as checked:
-        if load.bad_records is not None:
-            destination.write("bad_records", load.bad_records(checked))
-        return destination.write(table, load.rows(checked))
+    checked = checked_once(landed.where(F.col("feed").isin(*load.feeds)))
+    outputs = {table: load.rows(checked), "quarantine": payloads.unusable(checked)}
+    if load.bad_records is not None:
+        outputs["bad_records"] = load.bad_records(checked)
+    return destination.write_all(outputs)[table]
 
 
 def quarantine(landed: DataFrame, destination: Destination) -> DataFrame:
@@ -49,13 +50,11 @@ def quarantine(landed: DataFrame, destination: Destination) -> DataFrame:
 
     Redeliveries are dropped after the check, so just the few bad responses are shuffled.
     """
-    bad = payloads.unusable(payloads.check_payloads(landed))
+    bad = payloads.unusable(payloads.check_payloads(spread(landed)))
     return destination.write("quarantine", bad.distinct())
 
 
-@contextmanager
-def quarantining(landed: DataFrame, destination: Destination) -> Iterator[DataFrame]:
-    """Parse each distinct response once, quarantine the unusable ones and lend out them all."""
-    with cached(payloads.check_payloads(landed.distinct())) as checked:
-        destination.write("quarantine", payloads.unusable(checked))
-        yield checked
+def checked_once(landed: DataFrame) -> DataFrame:
+    """Each distinct response with its verdict, stored for the several outputs that read it."""
+    checked = payloads.check_payloads(landed.distinct())
+    return materialize(checked.sortWithinPartitions("feed"), "responses")

@@ -54,7 +54,7 @@ def replace_histories(table: KeyedTable, landed: DataFrame) -> DataFrame:
     ``kept``, ``added`` and ``removed``, and the ``last_action_date`` now in the table.
     """
     responses = usable(check_payloads(landed), "actions")
-    newest = materialize(latest(responses.drop("document"), ["ticker"], PAYLOAD_ORDER), "histories")
+    newest = materialize(latest(responses, ["ticker"], PAYLOAD_ORDER), "histories")
     changes = materialize(_action_changes(table.read(), newest), "changes")
     table.upsert(
         table.next_batch(),

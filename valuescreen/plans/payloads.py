@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from valuescreen.config import ScreenConfig
 from valuescreen.functions.text import names_where
+from valuescreen.operators.combining import spread
 from valuescreen.operators.picking import latest
 from valuescreen.plans.delivery import Destination, deliver
-from valuescreen.plans.ingest import quarantining
 from valuescreen.schemas import PAYLOAD_ORDER
 from valuescreen.screen.assessment import Screening, assess
 from valuescreen.screen.facts import gather
-from valuescreen.sources.payloads import as_sources, usable
+from valuescreen.sources.payloads import as_sources, check_payloads, unusable
 from valuescreen.workspace import materialize
 
 REQUIRED_FEEDS = ("quote", "snapshot", "earnings")
@@ -25,16 +25,22 @@ def run_screen_from_payloads(
     Unusable responses go to ``quarantine``. A ticker without a usable quote, snapshot and
     earnings response is rejected with the feeds it lacks; the other feeds are optional.
     """
-    with quarantining(landed, destination) as checked:
-        newest = latest(usable(checked), ["ticker", "feed"], PAYLOAD_ORDER)
-        facts = materialize(gather(as_sources(newest), _lacking_feeds(checked)), "facts")
+    kept = materialize(_newest_and_unusable(landed).sortWithinPartitions("feed"), "responses")
+    facts = materialize(gather(as_sources(kept), _lacking_feeds(kept)), "facts")
     complete = assess(facts.where("lacking = ''"), config)
     incomplete = facts.where("lacking <> ''").select("ticker", F.col("lacking").alias("reasons"))
     screening = Screening(complete.results, complete.rejects.unionByName(incomplete))
-    deliver(screening, config, destination)
+    deliver(screening, config, destination, quarantine=unusable(kept))
     return screening
 
 
+def _newest_and_unusable(landed: DataFrame) -> DataFrame:
+    """The newest usable response per ticker and feed and each unusable one, in one shuffle."""
+    unusable_id = F.when(F.isnotnull("reason"), F.col("payload_id"))
+    checked = check_payloads(spread(landed)).withColumn("unusable_id", unusable_id)
+    return latest(checked, ["ticker", "feed", "unusable_id"], PAYLOAD_ORDER).drop("unusable_id")
+
+
 def _lacking_feeds(checked: DataFrame) -> DataFrame:
     absent = {
         f"no_{feed}": F.count_if((F.col("feed") == feed) & F.isnull("reason")) == 0

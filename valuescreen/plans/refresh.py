@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuescreen.config import ScreenConfig
-from valuescreen.plans.delivery import Destination, enforce_reject_policy, write_rejects
-from valuescreen.plans.ingest import quarantining
-from valuescreen.screen.assessment import assess
+from valuescreen.plans.delivery import Destination, enforce_reject_policy
+from valuescreen.plans.ingest import checked_once
+from valuescreen.screen.assessment import assess, stamped
 from valuescreen.screen.facts import gather
 from valuescreen.sinks.batch_table import KeyedTable
-from valuescreen.sources.payloads import as_sources, usable
+from valuescreen.sources.payloads import as_sources, unusable, usable
 from valuescreen.sources.requests import requested_tickers
 from valuescreen.sources.tables import Sources
 from valuescreen.workspace import materialize
@@ -29,13 +29,13 @@ def refresh_results(
     sources and compete by fetch time, so a replayed old response displaces nothing. Returns the
     refreshed table with each row's ``outcome``: inserted, refreshed or kept.
     """
-    with quarantining(landed, destination) as checked:
-        answered = usable(checked).select("ticker").distinct()
-        touched = materialize(answered.join(requested_tickers(requests), "ticker"), "touched")
-        sources = _combined(stored.narrowed_to(touched), as_sources(checked))
-        results, rejects = assess(materialize(gather(sources, touched), "facts"), config)
+    checked = checked_once(landed)
+    answered = usable(checked).select("ticker").distinct()
+    touched = materialize(answered.join(requested_tickers(requests), "ticker"), "touched")
+    sources = _combined(stored.narrowed_to(touched), as_sources(checked))
+    results, rejects = assess(materialize(gather(sources, touched), "facts"), config)
     enforce_reject_policy(rejects, config)
-    write_rejects(rejects, config, destination)
+    destination.write_all({"quarantine": unusable(checked), "rejects": stamped(rejects, config)})
 
     known = current.read().select("ticker", F.lit(True).alias("_known"))
     current.upsert(current.next_batch(), results, deletions=rejects)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from valuescreen.config import ScreenConfig
 from valuescreen.operators.combining import salted_join
-from valuescreen.plans.delivery import Destination, enforce_reject_policy, write_rejects
+from valuescreen.plans.delivery import Destination, enforce_reject_policy
 from valuescreen.schemas import RESULT
-from valuescreen.screen.assessment import rejects_of, scored
+from valuescreen.screen.assessment import rejects_of, scored, stamped
 from valuescreen.screen.facts import gather
-from valuescreen.session import concurrently
 from valuescreen.sources.requests import listed_tickers, with_parsed_year
 from valuescreen.sources.tables import Sources
 from valuescreen.workspace import materialize
@@ -44,13 +43,11 @@ def serve_requests(
         F.when(F.isnull("test_points"), "rejected").otherwise("scored").alias("status"),
         *RESULT.names,
     )
-    served = answers.where("status = 'scored'").drop("status")
-    concurrently(
-        requests.sparkSession,
-        [
-            lambda: destination.write("request_history", served),
-            lambda: destination.write("invalid_requests", invalid),
-            lambda: write_rejects(rejects, config, destination),
-        ],
+    destination.write_all(
+        {
+            "request_history": answers.where("status = 'scored'").drop("status"),
+            "invalid_requests": invalid,
+            "rejects": stamped(rejects, config),
+        }
     )
     return answers

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from valuescreen.operators.combining import spread
 from valuescreen.plans.ingest import ingest, quarantine
 from valuescreen.plans.merges import merge_cells, replace_histories
 from valuescreen.queries.standard import scratch_destination
@@ -48,7 +49,7 @@ def merge_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedTable(spark, scratch_path(spark, "cells"), CELL_KEY)
     merge_cells(table, read_table(spark, data_dir, "statement_cells"))
     landed = read_table(spark, data_dir, "landed_payloads")
-    return merge_cells(table, read_statements(check_payloads(landed)))
+    return merge_cells(table, read_statements(check_payloads(spread(landed))))
 
 
 def replace_action_histories(spark: SparkSession, data_dir: str) -> DataFrame:

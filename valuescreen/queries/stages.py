@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from valuescreen.analytics.earnings import ten_year_history
 from valuescreen.config import ScreenConfig
-from valuescreen.plans.delivery import write_rejects
 from valuescreen.queries.standard import YEAR, scratch_destination, stored_inputs
 from valuescreen.schemas import FEATURE_COLUMNS, VALUATION_COLUMNS
 from valuescreen.screen.assessment import rejects_of, rescore, screen_results, with_nan_gaps
@@ -25,8 +24,7 @@ def screen_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the requested tickers that cannot be screened, each with every reason."""
     requests, sources = stored_inputs(spark, data_dir)
     rejects = rejects_of(gather(sources, requested_tickers(requests)))
-    stored = write_rejects(rejects, ScreenConfig(YEAR), scratch_destination(spark))
-    return stored.select("ticker", "reasons")
+    return scratch_destination(spark).write("rejects", rejects)
 
 
 def all_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from valuescreen.screen.facts import (
     is_zero_dividend,
     yearly_reports,
 )
-from valuescreen.screen.features import or_zero, scaled_quote_figures
+from valuescreen.screen.features import SCALED_FIGURES
 from valuescreen.screen.rules import TESTS, bad_eps_years
 from valuescreen.screen.validation import REQUIRED_QUOTE_FIELDS, is_screenable, reject_reasons
 from valuescreen.sinks.history import with_labels
@@ -83,18 +83,19 @@ def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def defaulted_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven optional quote figures, with 0 where the provider gave none."""
     optional = (name for name in QUOTE_FIELDS if name not in REQUIRED_QUOTE_FIELDS)
-    return _trace(spark, data_dir, *(or_zero(name).alias(name) for name in optional))
+    defaulted = (F.zeroifnull(f"quote.{name}").alias(name) for name in optional)
+    return _trace(spark, data_dir, *defaulted)
 
 
 def scaled_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote figures in billions, percent and plain ratios, before rounding."""
-    figures = scaled_quote_figures()
-    return _trace(spark, data_dir, *(value.alias(name) for name, value in figures.items()))
+    figures = (F.expr(figure).alias(name) for name, figure in SCALED_FIGURES.items())
+    return _trace(spark, data_dir, *figures)
 
 
 def rounded_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled quote figures after rounding on their exact binary value."""
-    return _trace(spark, data_dir, *scaled_quote_figures())
+    return _trace(spark, data_dir, *SCALED_FIGURES)
 
 
 def rounded_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

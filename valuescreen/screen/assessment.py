@@ -37,7 +37,7 @@ def assess(facts: DataFrame, config: ScreenConfig) -> Screening:
 
 def results_of(facts: DataFrame, config: ScreenConfig) -> DataFrame:
     """The 58 result columns for the screenable rows of ``facts``."""
-    return scored(facts, config).select(*RESULT.names)
+    return scored(facts, config).to(RESULT)
 
 
 def rejects_of(facts: DataFrame, strict: bool = False) -> DataFrame:
@@ -57,6 +57,11 @@ def scored(facts: DataFrame, config: ScreenConfig, year: Column | None = None) -
     rows = with_score(with_valuation(rows, config.limits, config.mean_years), year, config.limits)
     if config.gaps_as_nan:
         rows = rows.withColumns({name: nan_to_null(name) for name in RESULT_DOUBLES})
+    return stamped(rows, config)
+
+
+def stamped(rows: DataFrame, config: ScreenConfig) -> DataFrame:
+    """Add the time of the run as ``last_update``."""
     return rows.withColumn("last_update", time_literal(config.run_at))
 
 

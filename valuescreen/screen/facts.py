@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuescreen.functions.numbers import nan_to_null
+from valuescreen.functions.numbers import round_half_up
 from valuescreen.functions.text import leading_year, parse_number
 from valuescreen.operators.as_of import Observed, greatest_at_cutoffs
 from valuescreen.operators.combining import join_all
@@ -46,20 +46,19 @@ def snapshot_facts() -> Facts:
     return {"snapshot": F.struct(*SNAPSHOT_ORDER, *SNAPSHOT_FIELDS)}
 
 
-def cell_version() -> Column:
-    """Ranks statement rows: the later period, then the later fetch, then the larger amount."""
-    return F.struct("period_end", "fetched_at", nan_to_null("amount").alias("amount"))
-
-
 def statement_facts(kinds: Iterable[str] = tuple(LINE_ITEMS)) -> Facts:
-    """``<kind>_period``, the newest period of any line, and ``<column>_cell`` per wanted line."""
-    facts, version = {}, cell_version()
+    """``<kind>_period``, the newest period of any line, and ``<column>_cell`` per wanted line.
+
+    Among a line's rows the later period wins, then the later fetch, then the larger amount.
+    """
+    version = "struct(period_end, fetched_at, nanvl(amount, NULL) AS amount)"
+    facts = {}
     for kind in kinds:
-        of_kind = F.col("statement_kind") == kind
-        facts[f"{kind}_period"] = F.when(of_kind, F.col("period_end"))
+        of_kind = f"statement_kind = '{kind}'"
+        facts[f"{kind}_period"] = f"if({of_kind}, period_end, NULL)"
         for column, label in LINE_ITEMS[kind].items():
-            facts[f"{column}_cell"] = F.when(of_kind & (F.col("line_item") == label), version)
-    return facts
+            facts[f"{column}_cell"] = f"if(line_item = '{label}' AND {of_kind}, {version}, NULL)"
+    return {name: F.expr(fact) for name, fact in facts.items()}
 
 
 def is_zero_dividend() -> Column:
@@ -95,8 +94,9 @@ def yearly_reports(earnings: DataFrame) -> DataFrame:
 
 
 def eps_by_year(earnings: DataFrame) -> DataFrame:
-    """Per ticker, ``eps_by_year``: a map with one entry for each four-digit fiscal year."""
-    entries = F.map_from_entries(F.collect_list(F.struct("fiscal_year", "eps")))
+    """Per ticker, ``eps_by_year``: a map from each four-digit fiscal year to its rounded EPS."""
+    entry = F.struct("fiscal_year", round_half_up(F.col("eps")))
+    entries = F.map_from_entries(F.collect_list(entry))
     return yearly_reports(earnings).groupBy("ticker").agg(entries.alias("eps_by_year"))
 
 
@@ -133,12 +133,13 @@ def gather_at_cutoffs(
     """The facts of each ticker as they stood when each cutoff day ``as_of`` began."""
     version, fiscal_year = report_version(), F.col("fiscal_year")
     reports = {f"report_{year}": F.when(fiscal_year == year, version) for year in fiscal_years}
+    rounded = dated_reports(sources.earnings).withColumn("eps", round_half_up(F.col("eps")))
     observations = [
         Observed(sources.quotes, "fetched_at", quote_facts()),
         Observed(sources.snapshots, "fetched_at", snapshot_facts()),
         Observed(sources.statements, "fetched_at", statement_facts()),
         Observed(sources.actions, "action_date", action_facts()),
-        Observed(dated_reports(sources.earnings), "fetched_at", reports),
+        Observed(rounded, "fetched_at", reports),
     ]
     eps = F.map_from_arrays(
         F.lit(list(fiscal_years)), F.array(*(f"{report}.eps" for report in reports))

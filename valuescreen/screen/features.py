@@ -7,51 +7,51 @@ ticker and cutoff, or per quote.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuescreen.functions.numbers import nan_to_null, round_exact, round_half_up, round_scaled
+from valuescreen.functions.numbers import round_exact, round_half_up, round_scaled
 from valuescreen.functions.text import parse_displayed_number, parse_displayed_percent
 from valuescreen.schemas import EPS_COLUMNS
 from valuescreen.screen.facts import LINE_ITEMS
 
 MILLION = 1e6
-BILLION = 1e9
 
-
-def or_zero(field: str) -> Column:
-    """An optional figure of the ``quote``, with 0 standing in for no value."""
-    return F.coalesce(f"quote.{field}", F.lit(0.0))
-
-
-def scaled_quote_figures() -> dict[str, Column]:
-    """The quote's figures in the screen's units, not yet rounded."""
-    return {
-        "market_cap_bn": or_zero("market_cap") / BILLION,
-        "pb": or_zero("price_to_book"),
-        "dividend_yield_pct": or_zero("dividend_yield") * 100,
-        "payout_ratio_pct": or_zero("payout_ratio") * 100,
-        "roe_pct": or_zero("return_on_equity") * 100,
-        "current_ratio": or_zero("current_ratio"),
-        "total_debt_equity": or_zero("debt_to_equity") / 100,
-        "price": F.col("quote.current_price"),
-    }
+# The quote's figures in the screen's units. An optional figure without a value counts as 0.
+SCALED_FIGURES = {
+    "market_cap_bn": "zeroifnull(quote.market_cap) / 1e9",
+    "pb": "zeroifnull(quote.price_to_book)",
+    "dividend_yield_pct": "zeroifnull(quote.dividend_yield) * 100",
+    "payout_ratio_pct": "zeroifnull(quote.payout_ratio) * 100",
+    "roe_pct": "zeroifnull(quote.return_on_equity) * 100",
+    "current_ratio": "zeroifnull(quote.current_ratio)",
+    "total_debt_equity": "zeroifnull(quote.debt_to_equity) / 100",
+    "price": "quote.current_price",
+}
+_COPIED_FIGURES = {
+    "company": "quote.short_name",
+    "sector": "quote.sector_disp",
+    "industry": "quote.industry_disp",
+    "country": "quote.country",
+    "eps_ttm": "quote.trailing_eps",
+}
 
 
 def with_quote_figures(facts: DataFrame) -> DataFrame:
     """Add the profile, the rounded metrics and the price ratios that follow from ``quote``."""
-    figures = {
-        "company": F.col("quote.short_name"),
-        "sector": F.col("quote.sector_disp"),
-        "industry": F.col("quote.industry_disp"),
-        "country": F.col("quote.country"),
-        "eps_ttm": F.col("quote.trailing_eps"),
-        **{name: round_exact(value) for name, value in scaled_quote_figures().items()},
-    }
+    # Rounded one by one, the figures would make the screen's generated method too long for the
+    # JVM to compile, and it would run several times slower.
+    rounded = F.transform(F.array(*map(F.expr, SCALED_FIGURES.values())), round_exact)
+    figures = _COPIED_FIGURES | {name: f"_rounded[{at}]" for at, name in enumerate(SCALED_FIGURES)}
     ratios = {
-        "pe": round_scaled(F.try_divide("price", "eps_ttm")),
-        "ep_pct": round_scaled(F.try_divide("eps_ttm", "price") * 100),
+        "pe": "try_divide(price, eps_ttm)",
+        "ep_pct": "try_divide(eps_ttm, price) * 100",
         # 22.5 is a price of 15 times earnings multiplied by one of 1.5 times book value.
-        "price_to_assets": round_scaled(nan_to_null(F.sqrt(22.5 * F.col("eps_ttm") * F.col("pb")))),
+        "price_to_assets": "nanvl(sqrt(22.5 * eps_ttm * pb), NULL)",
     }
-    return facts.withColumns(figures).withColumns(ratios)
+    return (
+        facts.withColumn("_rounded", rounded)
+        .withColumns({name: F.expr(figure) for name, figure in figures.items()})
+        .withColumns({name: round_scaled(F.expr(ratio)) for name, ratio in ratios.items()})
+        .drop("_rounded")
+    )
 
 
 def with_snapshot_figures(facts: DataFrame) -> DataFrame:
@@ -66,8 +66,7 @@ def with_snapshot_figures(facts: DataFrame) -> DataFrame:
 
 def newest_amount(kind: str, column: str) -> Column:
     """A line's amount in the newest statement of its kind. An older period never stands in."""
-    is_newest = F.col(f"{column}_cell.period_end") == F.col(f"{kind}_period")
-    return F.when(is_newest, F.col(f"{column}_cell.amount"))
+    return F.expr(f"if({column}_cell.period_end = {kind}_period, {column}_cell.amount, NULL)")
 
 
 def with_income(facts: DataFrame) -> DataFrame:
@@ -95,23 +94,22 @@ def with_dividend_record(facts: DataFrame) -> DataFrame:
 
 def with_eps_history(facts: DataFrame, year: int | Column) -> DataFrame:
     """Add ``eps_0`` to ``eps_9``, counted back from ``year``. A missing year stays a gap."""
-    return facts.withColumns(
-        {
-            name: round_half_up(F.try_element_at("eps_by_year", F.lit(year - years_back)))
-            for years_back, name in enumerate(EPS_COLUMNS)
-        }
-    )
+    history = {
+        name: F.expr(f"try_element_at(eps_by_year, _year - {years_back})")
+        for years_back, name in enumerate(EPS_COLUMNS)
+    }
+    return facts.withColumn("_year", F.lit(year)).withColumns(history).drop("_year")
 
 
 def with_features(facts: DataFrame, year: int | Column) -> DataFrame:
     """Add every figure that the valuation and the rules read."""
     return (
-        facts.transform(with_quote_figures)
+        facts.transform(with_eps_history, year)
+        .transform(with_dividend_record)
         .transform(with_snapshot_figures)
         .transform(with_income)
+        .transform(with_quote_figures)
         .transform(with_balance)
-        .transform(with_dividend_record)
-        .transform(with_eps_history, year)
     )
 
 

@@ -48,8 +48,8 @@ def preconditions(limits: Limits = Limits()) -> Column:
 
 def bad_eps_years() -> Column:
     """How many of the ten years are a loss or a gap. Breaking even is not bad."""
-    history = F.array(*EPS_COLUMNS)
-    return F.size(F.filter(history, lambda eps: eps.isNull() | F.isnan(eps) | (eps < 0)))
+    history = f"array({', '.join(EPS_COLUMNS)})"
+    return F.expr(f"size(filter({history}, eps -> eps IS NULL OR isnan(eps) OR eps < 0))")
 
 
 def long_dividend_record(year: int | Column, limits: Limits = Limits()) -> Column:

@@ -1,7 +1,5 @@
 """Which tickers cannot be screened, and why. One bad ticker never stops the others."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,12 +12,19 @@ STRICT_QUOTE_FIELDS = (*REQUIRED_QUOTE_FIELDS, "return_on_equity", "current_rati
 
 def reject_reasons(strict: bool = False) -> Column:
     """Every reason against a ticker's ``quote`` and ``snapshot``; empty text if there is none."""
-    required = STRICT_QUOTE_FIELDS if strict else REQUIRED_QUOTE_FIELDS
-    quote_faults = {name: F.isnull(f"quote.{name}") for name in required}
-    snapshot_faults = {name: F.isnull(f"snapshot.{name}") for name in SNAPSHOT_FIELDS}
+    required = {
+        "quote": STRICT_QUOTE_FIELDS if strict else REQUIRED_QUOTE_FIELDS,
+        "snapshot": SNAPSHOT_FIELDS,
+    }
+    faults = {}
+    for record, fields in required.items():
+        faults[f"no_{record}"] = F.isnull(record)
+        for field in fields:
+            faults[field] = F.expr(f"{record} IS NOT NULL AND {record}.{field} IS NULL")
     if strict:
-        snapshot_faults["lt_debt_eq"] = parse_number(F.col("snapshot.lt_debt_eq")).isNull()
-    return names_where(_faults("quote", quote_faults) | _faults("snapshot", snapshot_faults))
+        debt_ratio = parse_number(F.col("snapshot.lt_debt_eq"))
+        faults["lt_debt_eq"] = F.isnotnull("snapshot") & debt_ratio.isNull()
+    return names_where(faults)
 
 
 def is_screenable(strict: bool = False) -> Column:
@@ -30,9 +35,3 @@ def is_screenable(strict: bool = False) -> Column:
 def missing_quote_fields() -> Column:
     """The required fields that a row of the quote table lacks; empty text if it is complete."""
     return names_where({name: F.isnull(name) for name in REQUIRED_QUOTE_FIELDS})
-
-
-def _faults(record: str, field_faults: Mapping[str, Column]) -> dict[str, Column]:
-    """An absent record is one fault, not one for each of its fields."""
-    present = F.isnotnull(record)
-    return {f"no_{record}": ~present} | {name: present & bad for name, bad in field_faults.items()}

@@ -1,6 +1,6 @@
 """Raw provider responses: deciding which are usable, and reading those into typed rows.
 
-``check_payloads`` parses each response once. The readers take its output, pick the usable
+``check_payloads`` gives each response its verdict. The readers take its output, pick the usable
 responses of their feed, and key every row by the ticker that was requested, never by a symbol
 inside the response.
 """
@@ -50,7 +50,7 @@ class JsonField(NamedTuple):
 
     def read(self, source: str = "document") -> Column:
         """The typed value in a variant column; null if absent or of another type."""
-        return self.as_type(member(F.col(source), self.key)).alias(self.column)
+        return self.as_type(member(source, self.key))
 
 
 # The keys that the providers use, in the order of the stored tables.
@@ -84,7 +84,7 @@ FEED_SCHEMAS = {
 
 
 def check_payloads(landed: DataFrame) -> DataFrame:
-    """Add the parsed ``document``, the ``reason`` a response is unusable, and ``missing_keys``.
+    """Add the ``reason`` why a response is unusable and, if fields are missing, ``missing_keys``.
 
     The reason is null for a usable response, or else the first that applies of ``unknown_feed``,
     ``empty``, ``malformed`` and ``missing_field``. Works on streams too. Rows are judged one by
@@ -105,12 +105,13 @@ def check_payloads(landed: DataFrame) -> DataFrame:
         .when(F.col("missing_keys") != "", "missing_field")
     )
     # Catalyst copies a plain projection into every filter that uses it. A one-element generator
-    # cannot be copied, so each text is parsed exactly once.
+    # cannot be copied, so all the checks share one parse of the text.
     parsed = landed.withColumn("document", F.explode(F.array(parse_object(payload))))
     return (
         parsed.withColumn("missing_keys", missing)
         .withColumn("reason", reason)
         .withColumn("missing_keys", F.expr("if(reason = 'missing_field', missing_keys, NULL)"))
+        .drop("document")
     )
 
 
@@ -194,14 +195,13 @@ def bad_action_lines(checked: DataFrame) -> DataFrame:
 def read_earnings(checked: DataFrame) -> DataFrame:
     """One row per annual report, numbered from 1: its texts, its fiscal year and its EPS."""
     return (
-        usable(checked, "earnings")
-        .select("payload_id", "ticker", "fetched_at", _REPORTS.read())
-        .select("*", F.posexplode(_REPORTS.column).alias("index", "report"))
+        _documents(checked, "earnings")
+        .select("*", F.posexplode(_REPORTS.read()).alias("index", "report"))
         .select(
             "payload_id",
             (F.col("index") + 1).alias("element_no"),
             "ticker",
-            *(field.read("report") for field in _REPORT_FIELDS),
+            *(field.read("report").alias(field.column) for field in _REPORT_FIELDS),
             "fetched_at",
         )
         .withColumns(
@@ -234,14 +234,18 @@ def _missing_keys(feed: str) -> Column:
     return names_where({field.key: field.read().isNull() for field in required})
 
 
+def _documents(checked: DataFrame, *feeds: str) -> DataFrame:
+    return usable(checked, *feeds).withColumn("document", F.try_parse_json("payload"))
+
+
 def _read_fields(checked: DataFrame, feed: str) -> DataFrame:
-    values = (field.read() for field in FEED_SCHEMAS[feed])
-    return usable(checked, feed).select("payload_id", "ticker", "fetched_at", *values)
+    values = (field.read().alias(field.column) for field in FEED_SCHEMAS[feed])
+    return _documents(checked, feed).select("payload_id", "ticker", "fetched_at", *values)
 
 
 def _statement_cells(checked: DataFrame) -> DataFrame:
     return (
-        usable(checked, *STATEMENT_FEEDS)
+        _documents(checked, *STATEMENT_FEEDS)
         .select("*", F.explode(as_matrix(F.col("document"))).alias("line_item", "cells"))
         .select("*", F.explode("cells").alias("period", "cell"))
         .withColumn("period_end", parse_date(F.col("period")))

@@ -39,7 +39,7 @@ class LiveScreen(UpsertJob):
         return super().writers(landed) | {"quarantine": quarantine}
 
     def changes(self, landed: DataFrame) -> DataFrame:
-        response = F.struct(*PAYLOAD_ORDER, "feed", "payload")
+        response = F.struct(*PAYLOAD_ORDER, "feed", "payload", "reason")
         by_feed = {feed: F.when(F.col("feed") == feed, response) for feed in FEEDS}
         newest = greatest(usable(check_payloads(landed)), ["ticker"], by_feed)
         return newest.dropna(subset=REQUIRED_FEEDS).select(
@@ -47,9 +47,9 @@ class LiveScreen(UpsertJob):
         )
 
     def store(self, changed: DataFrame, batch: int) -> None:
-        with cached(check_payloads(changed)) as checked:
+        with cached(changed) as responses:
             config = replace(self.config, run_at=utc_now())
-            results, rejects = assess(gather(as_sources(checked)), config)
+            results, rejects = assess(gather(as_sources(responses)), config)
             # Usable responses satisfy the ordinary checks, so only strict runs can lose a ticker.
             self.table.upsert(batch, results, deletions=rejects if config.strict else None)
 

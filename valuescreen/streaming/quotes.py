@@ -1,5 +1,7 @@
 """Jobs that store and condense the quote feed."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,11 +28,15 @@ class QuoteArchive(StreamJob):
     """
 
     def writers(self, quotes: DataFrame) -> dict[str, DataStreamWriter]:
+        # Late quotes scatter over many months. Gathering each month on a share of the cores keeps
+        # the files few, and still does not push the current month through a single task.
+        writers = math.ceil(self.spark.sparkContext.defaultParallelism / 4)
         filed = (
             quotes.dropDuplicates(["quote_id"])
             .withColumn("reasons", F.nullif(missing_quote_fields(), F.lit("")))
             .withColumn("stored_in", F.when(F.isnull("reasons"), "archive").otherwise("rejects"))
             .withColumn("month", month_of("fetched_at"))
+            .repartition("stored_in", "month", F.pmod(F.hash("quote_id"), writers))
         )
         writer = filed.writeStream.format("parquet").partitionBy("stored_in", "month")
         return {"quotes": writer.option("path", f"{self.folder}/quotes")}
