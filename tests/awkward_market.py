@@ -136,10 +136,11 @@ class AwkwardMarket(random.Random):
 
     def report(self, _: int) -> dict:
         year = self.randint(2010, 2024)
+        ending = self.rarely(f"{year}-12-31", None, f"{year}", f"{year}/1", "FY21")
         eps = f"{(year - 2009) * self.choice([0.335, 0.5]):.3f}"
         return {
             "ticker": self.ticker(),
-            "fiscal_date_ending": self.rarely(f"{year}-12-31", None, f"{year}", f"{year}/1", "FY21"),
+            "fiscal_date_ending": ending,
             "reported_eps": self.rarely(self.rarely(eps, "0", "-0.004", "-3"), *ODD_NUMBERS),
             "fetched_at": self.moment().replace(month=1, microsecond=0),
         }

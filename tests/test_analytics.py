@@ -55,7 +55,8 @@ def test_capping_equals_passing_the_excess_on_until_none_is_left(spark):
     columns = "ticker string, country string, test_points int, market_cap_bn double"
     found = by_ticker(capped_weights(frame(spark, columns, rows)))
 
-    cap, weights = 3 / len(values), {ticker: v / sum(values.values()) for ticker, v in values.items()}
+    cap = 3 / len(values)
+    weights = {ticker: value / sum(values.values()) for ticker, value in values.items()}
     while max(weights.values()) > cap:
         free = {ticker: weight for ticker, weight in weights.items() if weight < cap}
         scale = (1 - cap * (len(weights) - len(free))) / sum(free.values())

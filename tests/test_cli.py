@@ -33,7 +33,8 @@ def test_screen_a_list_into_both_outputs_and_show_it(spark, folders, tmp_path, c
 
 
 def test_a_forbidden_reject_sets_the_exit_status(folders, capsys):
-    assert main(["screen-tables", *folders, "--tickers=NOPE", "--year=2023", "--fail-on-reject"]) == 1
+    command = ["screen-tables", *folders, "--tickers=NOPE", "--year=2023", "--fail-on-reject"]
+    assert main(command) == 1
     assert "NOPE (no_quote,no_snapshot)" in capsys.readouterr().err
 
 

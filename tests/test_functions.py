@@ -81,8 +81,8 @@ def test_only_one_complete_json_object_is_parsed(spark):
     complete = ["{}", ' \n{"a": [1, {"b": null}]}\r\n', '{"a": "}]"}']
     broken = ['{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{},0]", "[{}]", "1", "{'a': 1}"]
     broken += ['{"a": NaN}', '{"a": 1,}', "", None]
-    parsed = evaluate(spark, lambda raw: json_values.parse_object(raw).isNotNull(), complete + broken)
-    assert parsed == [True] * len(complete) + [False] * len(broken)
+    parsed = evaluate(spark, json_values.parse_object, complete + broken)
+    assert [value is not None for value in parsed] == [True] * len(complete) + [False] * len(broken)
 
 
 @pytest.mark.parametrize(

@@ -93,7 +93,8 @@ class TestPriceToBook:
 
     def test_ignores_a_tickers_own_ratio(self, spark, market):
         quotes = read_table(spark, market, "stock_quotes")
-        altered = quotes.withColumn("price_to_book", F.expr("if(ticker = 'T1', 500, price_to_book)"))
+        absurd = F.expr("if(ticker = 'T1', 500, price_to_book)")
+        altered = quotes.withColumn("price_to_book", absurd)
         honest, misled = (by_ticker(book_value.impute(rows))["T1"] for rows in (quotes, altered))
         assert misled.known_pb == 500 and misled.predicted_pb == pytest.approx(honest.predicted_pb)
 

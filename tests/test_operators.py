@@ -37,7 +37,8 @@ def grouped(rows) -> dict:
 
 
 def largest_task_share(rows) -> float:
-    sizes = [len(task) for task in grouped(rows.select(F.spark_partition_id(), "*").collect()).values()]
+    tasks = grouped(rows.select(F.spark_partition_id(), "*").collect())
+    sizes = [len(task) for task in tasks.values()]
     return max(sizes) / sum(sizes)
 
 

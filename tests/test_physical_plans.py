@@ -38,7 +38,8 @@ def test_screen_scans_each_table_once_and_joins_without_further_shuffles(spark,
 
 
 def test_screen_compiles_to_methods_that_the_jvm_will_optimise(spark, market, explain):
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(market_results(spark, market), "codegen"))
+    generated = explain(market_results(spark, market), "codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", generated)
     assert 0 < max(map(int, sizes)) <= 8000
 
 

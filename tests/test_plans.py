@@ -61,8 +61,9 @@ def test_run_stores_results_and_stamped_rejects(spark, destination):
 
 def test_failing_on_a_reject_writes_nothing(spark, destination, tmp_path):
     config = ScreenConfig(2023, fail_on_reject=True)
+    market = sources(spark, company("A"))
     with pytest.raises(RejectedTickersError, match="NOPE"):
-        run_screen(typed_lists(spark, ["A,NOPE"]), sources(spark, company("A")), config, destination)
+        run_screen(typed_lists(spark, ["A,NOPE"]), market, config, destination)
     assert not list(tmp_path.iterdir())
 
 

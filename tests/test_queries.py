@@ -13,10 +13,11 @@ from valuescreen.sinks.history import without_labels
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
+OUTPUTS = ["labeled_results", "labeled_export", "history_files", "sql_table_rows"]
 TRACES = [
     name
     for name, query in QUERIES.items()
-    if query.__module__ == steps.__name__ and name not in (*STATED, "labeled_results")
+    if query.__module__ == steps.__name__ and name not in STATED + OUTPUTS
 ]
 
 
@@ -40,10 +41,11 @@ def test_trace_shows_the_figures_of_the_screen(spark, market, name):
     assert_matches_sql(trace, f"SELECT {columns} FROM ({statement('traced_figures')})", market)
 
 
-def test_labeled_results_are_the_market_under_its_labels(spark, market):
-    labeled = steps.labeled_results(spark, market)
-    assert labeled.columns == list(RESULT_LABELS.values())
-    assert_matches_sql(without_labels(labeled), statement("screen_market"), market)
+@pytest.mark.parametrize("name", OUTPUTS)
+def test_outputs_hold_the_whole_market(spark, market, name):
+    output = QUERIES[name](spark, market)
+    assert (output.columns == list(RESULT_LABELS.values())) == name.startswith("labeled")
+    assert_matches_sql(without_labels(output), statement("screen_market"), market)
 
 
 @pytest.mark.parametrize(
@@ -65,6 +67,7 @@ def test_empty_tables(spark, tmp_path, name):
 
 
 def test_comparison_notices_a_wrong_value(spark, market):
-    shifted = f"SELECT * REPLACE (revenue_m + 0.01 AS revenue_m) FROM ({statement('latest_income')})"
+    right = statement("latest_income")
+    shifted = f"SELECT * REPLACE (revenue_m + 0.01 AS revenue_m) FROM ({right})"
     with pytest.raises(AssertionError):
         assert_matches_sql(QUERIES["latest_income"](spark, market), shifted, market)

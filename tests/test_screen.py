@@ -1,5 +1,6 @@
 """The screen on companies whose results were worked out by hand."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pytest
@@ -184,9 +185,8 @@ def test_rescoring_stored_results_equals_a_fresh_run(cases):
 
 
 @pytest.mark.parametrize(
-    "settings",
-    [{"year": "2023"}, {"year": 2023, "mean_years": 6}, {"year": 2023, "run_at": datetime.now(UTC)}],
+    "settings", [{"year": "2023"}, {"mean_years": 6}, {"run_at": datetime.now(UTC)}]
 )
 def test_invalid_settings_are_refused(settings):
     with pytest.raises(ValueError):
-        ScreenConfig(**settings)
+        replace(CONFIG, **settings)

@@ -18,7 +18,8 @@ PAIR = "key string, value int"
 
 @pytest.fixture(scope="module")
 def results(spark):
-    market = sources(spark, company("007", short_name='Ünï "x" '), company("B", dividends={}, eps={}))
+    oddly_named = company("007", short_name='Ünï "x" ')
+    market = sources(spark, oddly_named, company("B", dividends={}, eps={}))
     scored = screen_results(market, ScreenConfig(2023, datetime(2024, 3, 10, 2, 30, 0, 1)))
     return workspace.materialize(scored, "results")
 

@@ -37,7 +37,8 @@ def test_each_response_gets_the_first_reason_that_applies(spark):
 
 
 def test_ingest_accounts_for_every_action_line(spark, tmp_path):
-    lines = [ACTIONS_HEADER, "X,2004-01-01 00:00:00+08:00,0.1,n/a", "", "X,soon,1,0", "X,2004-01-01"]
+    lines = [ACTIONS_HEADER, "X,2004-01-01 00:00:00+08:00,0.1,n/a"]
+    lines += ["", "X,soon,1,0", "X,2004-01-01"]
     good = response(1, "A", "actions", "\r\n".join(lines))
     landed = [good, good, response(2, "A", "actions", "oops"), response(3, "A", "quote", "oops")]
     destination = Destination(str(tmp_path))
@@ -69,7 +70,7 @@ def test_files_give_back_every_value(spark, market, tmp_path, name):
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
-    texts = ["", " ", '"', '""', "a,b", "a\r\nb", "\r", "\\", '\\"', "null", "#a", "﻿a", "\0"]
+    texts = ["", " ", '"', '""', "a,b", "a\r\nb", "\r", "\\", '\\"', "null", "#a", "\ufeffa", "\0"]
     columns = "ticker string, action_date date, dividend double, split_ratio double"
     rows = [(text, date(2020, 1, 1), None, 0.1 + 0.2) for text in texts]
     write_files(frame(spark, columns, rows), "corporate_actions", str(tmp_path / "csv"))

@@ -47,7 +47,8 @@ def with_growth_factor(
     )
     paid_on = F.col("action_date")
     held_since = F.filter(
-        F.lit(list(cutoffs)), lambda start: (start <= paid_on) & (paid_on < F.add_months(start, months))
+        F.lit(list(cutoffs)),
+        lambda start: (start <= paid_on) & (paid_on < F.add_months(start, months)),
     )
     dividends = (
         payments(sources.actions.where(paid_on.between(days[0], days[-1])))
@@ -97,7 +98,9 @@ def follow_portfolio(
     Each ``growth_factor`` of ``outcomes`` must span the time to the next cutoff. With nothing to
     hold, the money stays as it is. There are no trading costs.
     """
-    held = outcomes.where(F.col("test_points") >= min_points)
+    # As a plain filter, this would be pushed beneath the scoring and score every row twice.
+    if_held = F.when(F.col("test_points") >= min_points, F.col("growth_factor"))
+    held = outcomes.withColumn("growth_factor", if_held).where("growth_factor IS NOT NULL")
     calendar = F.lit(sorted(cutoffs))
     every_cutoff = outcomes.sparkSession.range(1).select(F.explode(calendar).alias("as_of"))
     periods = (
@@ -128,9 +131,9 @@ def follow_portfolio(
 def _with_previous(rows: DataFrame, column: str, cutoffs: Sequence[date]) -> DataFrame:
     """A ticker's ``column`` at each cutoff and its ``previous`` value, wherever either exists."""
     following = F.array_min(F.filter(F.lit(list(cutoffs)), lambda day: day > F.col("as_of")))
-    both_roles = rows.withColumn("following", following).selectExpr(
+    both_roles = rows.withColumn("next", following).selectExpr(
         "ticker",
-        f"stack(2, as_of, {column}, NULL, following, NULL, {column}) AS (as_of, {column}, previous)",
+        f"stack(2, as_of, {column}, NULL, next, NULL, {column}) AS (as_of, {column}, previous)",
     )
     return (
         both_roles.where("as_of IS NOT NULL")

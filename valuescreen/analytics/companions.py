@@ -28,8 +28,9 @@ def frequent_companions(requests: DataFrame, count: int = 5, chunk_size: int = 1
     members = entries.selectExpr(
         "basket", "size", "weight", "ticker AS companion", "requests AS companion_requests"
     )
+    candidates = [_met_away(entries, members, chunk_size), _rarest_at_home(entries, members, count)]
     met = (
-        union_all([_met_away(entries, members, chunk_size), _rarest_at_home(entries, members, count)])
+        union_all(candidates)
         .where("ticker <> companion")
         .groupBy(*_OWN, *_OTHER)
         .agg(F.sum("weight").alias("away"))
@@ -41,7 +42,8 @@ def frequent_companions(requests: DataFrame, count: int = 5, chunk_size: int = 1
         .where(F.col("together") >= _MIN_TOGETHER)
         .withColumn("jaccard", F.expr("together / (requests + companion_requests - together)"))
     )
-    best = top_rows(counted, ["ticker"], [F.desc("together"), F.desc("jaccard"), "companion"], count)
+    closeness = [F.desc("together"), F.desc("jaccard"), "companion"]
+    best = top_rows(counted, ["ticker"], closeness, count)
     return best.select("ticker", "place", "companion", "together", "jaccard")
 
 

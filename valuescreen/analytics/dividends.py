@@ -1,6 +1,6 @@
 """What companies have really paid, as opposed to what their quotes say."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuescreen.analytics.adjustments import (
@@ -91,9 +91,9 @@ def internal_returns(quotes: DataFrame, actions: DataFrame) -> DataFrame:
     paid = daily.agg(F.count("*").alias("payments"), F.sum("dividend").alias("paid"))
     while_held = F.expr("ticker = payer AND action_date > bought_on AND action_date <= sold_on")
 
-    def receipt(amount: str, day: str):
-        years = F.datediff(day, "bought_on") / DAYS_PER_YEAR
-        return F.when(F.isnotnull(day), F.struct(F.col(amount).alias("amount"), years.alias("years")))
+    def receipt(amount: str, day: str) -> Column:
+        years = (F.datediff(day, "bought_on") / DAYS_PER_YEAR).alias("years")
+        return F.when(F.isnotnull(day), F.struct(F.col(amount).alias("amount"), years))
 
     received = (
         holdings.join(paid, while_held, "left")

@@ -48,7 +48,7 @@ def profile_history(quotes: DataFrame) -> DataFrame:
         "profile.*",
         "fetched_at AS valid_from",
         "following.fetched_at AS valid_to",
-        "coalesce(following.earlier_quotes, all_quotes) - zeroifnull(earlier_quotes) AS quote_count",
+        "ifnull(following.earlier_quotes, all_quotes) - zeroifnull(earlier_quotes) AS quote_count",
     )
 
 
@@ -102,9 +102,9 @@ def issuers(quotes: DataFrame) -> DataFrame:
     named = listings.dropna()
     first_bearers = named.groupBy(*name).agg(F.min("ticker").alias("first_bearer"))
     links = salted_join(named, first_bearers, name, spread_by=["ticker"])
-    roots = connected_components(links, "ticker", "first_bearer").withColumnRenamed("node", "ticker")
+    roots = connected_components(links, "ticker", "first_bearer")
 
-    members = listings.select("ticker").distinct().join(roots, "ticker", "left")
+    members = listings.select("ticker").distinct().join(roots, F.expr("ticker = node"), "left")
     members = members.select("ticker", F.coalesce("root", "ticker").alias("issuer"))
     sizes = members.groupBy("issuer").agg(F.count("*").alias("listing_count"))
     sized = salted_join(members, sizes, ["issuer"], spread_by=["ticker"])

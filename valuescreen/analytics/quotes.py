@@ -14,7 +14,8 @@ def distinct_quotes(quotes: DataFrame, *fields: str) -> DataFrame:
 
 def latest_quotes(quotes: DataFrame, *fields: str) -> DataFrame:
     """The named fields of each ticker's latest quote."""
-    return latest(quotes.select("ticker", "quote_id", "fetched_at", *fields), ["ticker"], QUOTE_ORDER)
+    narrow = quotes.select("ticker", "quote_id", "fetched_at", *fields)
+    return latest(narrow, ["ticker"], QUOTE_ORDER)
 
 
 def priced(quotes: DataFrame) -> DataFrame:

@@ -40,8 +40,8 @@ def against_industry(quotes: DataFrame) -> DataFrame:
 
 def typical_industry_pe(quotes: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """The geometric mean P/E of each industry and year, after clipping outliers to the end."""
-    logs = distinct_quotes(with_pe(quotes).where("industry_disp IS NOT NULL"), "industry_disp", "pe")
-    logs = logs.select(
+    rated = with_pe(quotes).where("industry_disp IS NOT NULL")
+    logs = distinct_quotes(rated, "industry_disp", "pe").select(
         F.col("industry_disp").alias("industry"),
         F.year(day_of("fetched_at")).alias("quote_year"),
         F.ln("pe").alias("log_pe"),

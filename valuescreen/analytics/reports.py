@@ -4,21 +4,26 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuescreen.config import Limits
+from valuescreen.functions.numbers import ratio
+from valuescreen.functions.text import names_where
 from valuescreen.operators.combining import union_all
 from valuescreen.operators.ordered import Ordered, after, before, overall
-from valuescreen.operators.picking import top_rows
+from valuescreen.operators.picking import earliest, top_rows
 from valuescreen.operators.settings import per_setting, setting_values
-from valuescreen.screen.rules import RULES, figure_tests, points
+from valuescreen.screen.rules import RULES, figure_tests, points, snapshot_preconditions
 
 HIGH_SCORE = 7
 
 
-def rank_bargains(results: DataFrame) -> DataFrame:
-    """All eligible companies at or below their entry price, by score and then margin of safety."""
+def rank_bargains(results: DataFrame, issuers: DataFrame | None = None) -> DataFrame:
+    """All eligible companies at or below their entry price, by score and then margin of safety.
+
+    Given the ``issuer`` of every ticker, only the best listing of each issuer is ranked.
+    """
     bargains = results.where("preconditions AND price > 0 AND price <= max_entry_price").select(
         "ticker",
         "company",
@@ -30,9 +35,60 @@ def rank_bargains(results: DataFrame) -> DataFrame:
         "test_points",
     )
     weakness = F.struct(-F.col("test_points"), -F.col("margin_of_safety"))
-    ranked = Ordered.of(bargains.withColumn("weakness", weakness), [], ["weakness", "ticker"])
-    place = F.col("position").alias("place")
-    return ranked.numbered().rows.select("ticker", place, *bargains.columns[1:])
+    candidates, order = bargains.withColumn("weakness", weakness), ["weakness", "ticker"]
+    if issuers is not None:
+        candidates = earliest(candidates.join(issuers, "ticker"), ["issuer"], order)
+    ranked = Ordered.of(candidates, [], order).numbered().rows
+    return ranked.selectExpr(
+        "ticker", "position AS place", "* EXCEPT (ticker, position, group_size, weakness)"
+    )
+
+
+def price_targets(results: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Companies that only their price keeps off the buy list, and how far it would have to fall.
+
+    ``target_price`` is the lowest of the entry price and the prices at which P/E and P/B reach
+    their limits. Companies that would be too small at that price are left out.
+    """
+    price, target = F.col("price"), F.col("target_price")
+    ceilings = (
+        F.col("max_entry_price"),
+        limits.eligible_pe * F.col("eps_ttm"),
+        limits.eligible_pb * ratio(price, F.col("pb")),
+    )
+    pays = F.col("dividend_yield_pct") > limits.eligible_yield_pct
+    return (
+        results.where(snapshot_preconditions(limits) & pays & (F.col("max_entry_price") > 0))
+        .withColumn("target_price", F.least(*ceilings))
+        .where(target < price)
+        .where(F.col("market_cap_bn") * ratio(target, price) >= limits.eligible_market_cap_bn)
+        .withColumn("needed_fall", 1 - ratio(target, price))
+        .select("ticker", "company", "test_points", "price", "target_price", "needed_fall")
+    )
+
+
+def compare_runs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The tickers that entered, left or changed a verdict between two runs, and on which rules."""
+
+    def verdicts(run: DataFrame, name: str) -> DataFrame:
+        return run.select("ticker", F.struct("test_points", *RULES).alias(name))
+
+    def only_met_in(run: str, other: str) -> Column:
+        met = {rule: F.expr(f"{run}.{rule} AND {other}.{rule} IS NOT TRUE") for rule in RULES}
+        return names_where(met)
+
+    return (
+        verdicts(earlier, "old")
+        .join(verdicts(later, "new"), "ticker", "full")
+        .select(
+            "ticker",
+            F.col("old.test_points").alias("old_points"),
+            F.col("new.test_points").alias("new_points"),
+            only_met_in("new", "old").alias("rules_gained"),
+            only_met_in("old", "new").alias("rules_lost"),
+        )
+        .where("old_points IS DISTINCT FROM new_points OR rules_gained <> '' OR rules_lost <> ''")
+    )
 
 
 def leaders(results: DataFrame, count: int = 10) -> DataFrame:
@@ -94,8 +150,8 @@ def sweep_limits(
 ) -> DataFrame:
     """How the scores move under each combination of other P/E, growth and liquidity limits."""
     grid = [
-        {"max_pe": pe, "min_growth_pct": growth, "min_current_ratio": ratio}
-        for pe, growth, ratio in product(pe_limits, growth_limits, ratio_limits)
+        {"max_pe": pe, "min_growth_pct": growth, "min_current_ratio": liquidity}
+        for pe, growth, liquidity in product(pe_limits, growth_limits, ratio_limits)
     ]
     limits = replace(Limits(), **setting_values(grid))
     tests = figure_tests(limits)

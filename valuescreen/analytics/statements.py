@@ -28,7 +28,8 @@ def yearly_growth(cells: DataFrame) -> DataFrame:
     A skipped year or a shortened period has no such predecessor and so shows no growth.
     """
     revenue = newest_amount("income", "revenue_m")
-    debt, assets = (newest_amount("balance", line) for line in ("long_term_debt_m", "total_assets_m"))
+    debt = newest_amount("balance", "long_term_debt_m")
+    assets = newest_amount("balance", "total_assets_m")
     periods = _per_period(cells).select(
         "ticker",
         "period_end",

@@ -173,7 +173,9 @@ def _destination(arguments: argparse.Namespace) -> Destination:
     sql_table = None
     if arguments.jdbc_url:
         credentials = {
-            key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ
+            key: os.environ[variable]
+            for key, variable in CREDENTIAL_VARIABLES.items()
+            if variable in os.environ
         }
         sql_table = SqlTable(arguments.jdbc_url, arguments.table, credentials)
     return Destination(arguments.output, arguments.overwrite, sql_table)

@@ -33,7 +33,7 @@ def cut_probabilities(
 
 
 def _paid_years(actions: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """What a ticker ``paid`` in each year, the ``prior`` year's figures, and whether it then cut."""
+    """What a ticker ``paid`` in each year, the same for the ``prior`` year, and ``was_cut``."""
     dated = payments(actions).withColumn("year", F.year("action_date"))
     yearly = (
         dated.where(F.col("year").between(first_year - 1, last_year + 1))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from valuescreen.analytics.reports import HIGH_SCORE
 from valuescreen.config import Limits
 from valuescreen.functions.numbers import clamp
+from valuescreen.operators.combining import spread
 from valuescreen.operators.picking import top_rows
 from valuescreen.operators.settings import Settings, per_setting, setting_values
 from valuescreen.screen.rules import figure_tests, long_dividend_record, points, preconditions
@@ -102,7 +103,7 @@ def _portfolios(outcomes: DataFrame, settings: Settings) -> DataFrame:
     # No limit bears on the test for losses, so its stored verdict serves every setting.
     del tests["test3"]
     bought = (
-        per_setting(cases, settings)
+        per_setting(spread(cases), settings)
         .where(preconditions(limits))
         .transform(with_intrinsic_value, limits)
         .transform(with_price_verdict, limits)

@@ -49,18 +49,27 @@ def overall(aggregate: Callable, value: Column | str) -> Running:
 
 
 def middle(value: str) -> Column:
-    """The value in the middle one or two of ``numbered`` rows, else null: its mean is the median."""
+    """The value of the middle one or two ``numbered`` rows, else null. Its mean is the median."""
     return F.when(F.expr("2 * position - group_size BETWEEN 0 AND 2"), F.col(value))
 
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in groups, each group in ascending order, sliced for running aggregates."""
+    """Rows in groups, each group in ascending order, sliced for running aggregates.
+
+    Attributes:
+        sliced: The rows, each with the number of its slice.
+        keys: The columns that form a group; none for a single group.
+        order: The columns that order a group.
+        spanning: A filter for the groups found in several slices, or None if there are none.
+        tasks: How many tasks to deal the slices out to, or None once each has its own.
+    """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     spanning: Column | None
+    tasks: int | None
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -71,7 +80,8 @@ class Ordered:
         """
         ranges = frame.repartitionByRange(*keys, *order)
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
-        return cls(sliced, tuple(keys), tuple(order), _spanning_groups(sliced, keys))
+        spanning, tasks = _spanning_groups(sliced, keys), len(sliced.inputFiles())
+        return cls(sliced, tuple(keys), tuple(order), spanning, tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -84,7 +94,9 @@ class Ordered:
 
     def with_running(self, **columns: Running) -> Self:
         """Add a column for each running aggregate."""
-        local = self.sliced.withColumns(
+        # Hashing would now and then put several slices of a hot group into the same task.
+        dealt = self.sliced.repartitionById(self.tasks, _SLICE) if self.tasks else self.sliced
+        local = dealt.withColumns(
             {
                 name: running.aggregate(running.value).over(
                     _window([*self.keys, _SLICE], self.order, running.span)
@@ -93,7 +105,7 @@ class Ordered:
             }
         )
         if self.spanning is None:
-            return replace(self, sliced=local)
+            return replace(self, sliced=local, tasks=None)
         # Only a slice's first and last group reach beyond it: at most two rows per slice.
         carried = F.broadcast(self._from_other_slices(columns))
         merged = {
@@ -101,7 +113,8 @@ class Ordered:
             for name, running in columns.items()
         }
         joined = local.join(carried, F.struct(*self.keys, _SLICE) == F.col("_part"), "left")
-        return replace(self, sliced=joined.withColumns(merged).drop("_part", "_carried"))
+        whole = joined.withColumns(merged).drop("_part", "_carried")
+        return replace(self, sliced=whole, tasks=None)
 
     def numbered(self) -> Self:
         """Add ``position``, counted from 1 within the group, and ``group_size``."""

@@ -40,7 +40,9 @@ def refresh_results(
     known = current.read().select("ticker", F.lit(True).alias("_known"))
     current.upsert(current.next_batch(), results, deletions=rejects)
     outcome = (
-        F.when(F.isnull("_known"), "inserted").when(F.col("_touched"), "refreshed").otherwise("kept")
+        F.when(F.isnull("_known"), "inserted")
+        .when(F.col("_touched"), "refreshed")
+        .otherwise("kept")
     )
     return (
         current.read()

@@ -5,14 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from valuescreen.analytics import backtests
+from valuescreen.analytics import backtests, reports
 from valuescreen.config import ScreenConfig
 from valuescreen.functions.times import months_later
 from valuescreen.models import calibration, tuning
 from valuescreen.plans.backfill import backfill, screen_at_cutoffs
 from valuescreen.queries.standard import CUTOFFS, YEAR
 from valuescreen.sources.tables import Sources
-from valuescreen.workspace import scratch_path
+from valuescreen.workspace import materialize, scratch_path
 
 _A_QUARTER, _A_YEAR = 3, 12
 _SETTINGS_TO_TRY = 256
@@ -44,6 +44,13 @@ def score_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.transitions(_scores(Sources.read(spark, data_dir), CUTOFFS), CUTOFFS)
 
 
+def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules each company started or stopped meeting in the last quarter."""
+    last_two = CUTOFFS[-2:]
+    scores = materialize(_scores(Sources.read(spark, data_dir), last_two), "scores")
+    return reports.compare_runs(*(scores.where(scores.as_of == cutoff) for cutoff in last_two))
+
+
 def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equally weighted portfolio of high scorers, rebalanced every quarter."""
     outcomes = _outcomes(spark, data_dir, _A_QUARTER)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from valuescreen.analytics import companions, feeds, reports
+from valuescreen.analytics import companions, feeds, listings, reports
 from valuescreen.queries.standard import DATA_END, market_results, stored_inputs
 from valuescreen.sources.tables import read_table
 
@@ -12,6 +12,17 @@ def buy_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rank_bargains(market_results(spark, data_dir))
 
 
+def issuer_buy_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buy list with only the best listing of each company, so that none is bought twice."""
+    issuers = listings.issuers(read_table(spark, data_dir, "stock_quotes"))
+    return reports.rank_bargains(market_results(spark, data_dir), issuers)
+
+
+def watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that a lower price would put on the buy list, and that price."""
+    return reports.price_targets(market_results(spark, data_dir))
+
+
 def sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-scoring companies of every country and sector."""
     return reports.leaders(market_results(spark, data_dir))

@@ -13,18 +13,15 @@ from valuescreen.queries.standard import (
     daily_runs,
     market_results,
     scratch_destination,
+    scratch_sql_table,
     stored_inputs,
 )
 from valuescreen.schemas import VALUATION_COLUMNS
 from valuescreen.screen.assessment import rescore
 from valuescreen.sinks.batch_table import KeyedTable
 from valuescreen.sinks.history import preview_history, read_history, write_history
-from valuescreen.sinks.sql_table import SqlTable
 from valuescreen.sources.tables import read_table
 
-JDBC_URL_SETTING = "spark.valuescreen.jdbc.url"
-SQL_TABLE_NAME = "ScreenResults"
-
 
 def screen_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every requested ticker from the stored sources and append the run to a history."""
@@ -72,13 +69,8 @@ def screen_strict_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_load_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver two runs to a history and to a SQL table, and read the table back.
-
-    The database is the one named by ``spark.valuescreen.jdbc.url``. A local session may leave
-    that unset and gets one inside its own process.
-    """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    table = SqlTable(url, SQL_TABLE_NAME) if url else SqlTable.embedded(spark, SQL_TABLE_NAME)
+    """Deliver two runs to a history and to a new SQL table, and read the table back."""
+    table = scratch_sql_table(spark)
     destination = scratch_destination(spark, sql_table=table)
     run_screens(*stored_inputs(spark, data_dir), daily_runs([YEAR, YEAR]), destination)
     return table.read(spark).select(

@@ -36,7 +36,8 @@ new_cells AS (
 action_lines AS (
     SELECT payload_id, ticker, generate_subscripts(lines, 1)::INT AS line_no,
            string_split(unnest(lines), ',') AS fields
-    FROM (SELECT *, string_split_regex(payload, '\r?\n') AS lines FROM usable WHERE feed = 'actions')
+    FROM (SELECT *, string_split_regex(payload, '\r?\n') AS lines
+          FROM usable WHERE feed = 'actions')
 ),
 new_actions AS (
     SELECT payload_id, line_no, ticker, try_cast(left(fields[2], 10) AS DATE) AS action_date,

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from valuescreen.config import ScreenConfig
 from valuescreen.functions.times import quarter_starts
 from valuescreen.plans.delivery import Destination
 from valuescreen.screen.assessment import screen_results
+from valuescreen.sinks.sql_table import SqlTable
 from valuescreen.sources.requests import requested_tickers
 from valuescreen.sources.tables import Sources, read_table
 from valuescreen.workspace import scratch_path
@@ -17,6 +19,8 @@ YEAR = 2023
 DATA_END = datetime(2024, 4, 1)
 CUTOFFS = quarter_starts(date(2021, 4, 1), DATA_END.date())
 
+JDBC_URL_SETTING = "spark.valuescreen.jdbc.url"
+
 
 def daily_runs(years: Sequence[int]) -> list[ScreenConfig]:
     """A run for each of the years, made on consecutive days from 1 May 2024."""
@@ -37,3 +41,12 @@ def market_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def scratch_destination(spark: SparkSession, **options) -> Destination:
     """An empty destination that lasts as long as the application."""
     return Destination(scratch_path(spark, "output"), **options)
+
+
+def scratch_sql_table(spark: SparkSession) -> SqlTable:
+    """A table that does not exist yet, in the database named by ``spark.valuescreen.jdbc.url``.
+
+    A local session may leave that unset and gets a database inside its own process.
+    """
+    url, name = spark.conf.get(JDBC_URL_SETTING, None), f"ScreenResults_{uuid4().hex[:12]}"
+    return SqlTable(url, name) if url else SqlTable.embedded(spark, name)

@@ -4,9 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuescreen.config import EPS_YEARS, ScreenConfig
-from valuescreen.operators.combining import salted_join
+from valuescreen.operators.combining import salted_join, union_all
 from valuescreen.queries.stages import all_results
-from valuescreen.queries.standard import YEAR, market_results, stored_inputs
+from valuescreen.queries.standard import (
+    YEAR,
+    market_results,
+    scratch_destination,
+    scratch_sql_table,
+    stored_inputs,
+)
 from valuescreen.schemas import EPS_COLUMNS, FEATURE_COLUMNS, QUOTE_FIELDS, SNAPSHOT_FIELDS
 from valuescreen.screen.assessment import scored, with_nan_gaps
 from valuescreen.screen.facts import (
@@ -19,8 +25,8 @@ from valuescreen.screen.facts import (
 from valuescreen.screen.features import SCALED_FIGURES
 from valuescreen.screen.rules import TESTS, bad_eps_years
 from valuescreen.screen.validation import REQUIRED_QUOTE_FIELDS, is_screenable, reject_reasons
-from valuescreen.sinks.history import with_labels
-from valuescreen.sources.payloads import as_sources, check_payloads
+from valuescreen.sinks.history import read_history, with_labels, write_history
+from valuescreen.sources.payloads import as_sources, check_payloads, inner_symbols
 from valuescreen.sources.requests import requested_tickers
 from valuescreen.sources.tables import Sources, read_table
 
@@ -60,6 +66,17 @@ def landed_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(spark, data_dir).earnings
 
 
+def answered_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested ticker that keys each response, beside the symbol the provider answered for."""
+    return inner_symbols(_checked(spark, data_dir))
+
+
+def stored_and_landed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored and the landed quotes in one table; each kind has only its own id."""
+    landed = _landed(spark, data_dir).quotes.withColumnRenamed("quote_id", "payload_id")
+    return union_all([read_table(spark, data_dir, "stock_quotes"), landed])
+
+
 def both_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested ticker's latest quote and latest snapshot side by side, unchecked."""
     return _requested_facts(spark, data_dir).select(
@@ -325,8 +342,31 @@ def labeled_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_labels(market_results(spark, data_dir))
 
 
+def labeled_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labeled results as they come back from a Parquet folder."""
+    return scratch_destination(spark).write("export", labeled_results(spark, data_dir))
+
+
+def history_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run as it comes back from a history that is read through a file pattern."""
+    history = scratch_destination(spark).history
+    write_history(market_results(spark, data_dir), history)
+    return read_history(spark, f"{history}/*.*")
+
+
+def sql_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All columns of one run as they come back from a SQL table."""
+    table = scratch_sql_table(spark)
+    table.append(market_results(spark, data_dir))
+    return table.read(spark)
+
+
+def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_payloads(read_table(spark, data_dir, "landed_payloads").distinct())
+
+
 def _landed(spark: SparkSession, data_dir: str) -> Sources:
-    return as_sources(check_payloads(read_table(spark, data_dir, "landed_payloads").distinct()))
+    return as_sources(_checked(spark, data_dir))
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
-from valuescreen.functions.numbers import nan_to_null
 from valuescreen.operators.combining import union_all
 from valuescreen.schemas import RESULT, RESULT_LABELS
 
@@ -46,13 +44,13 @@ def conform(batch: DataFrame) -> DataFrame:
     named = without_labels(batch)
     types = dict(named.dtypes)
 
-    def value(field: StructField) -> Column:
-        if field.name not in types:
-            return F.lit(None)
-        is_floating = types[field.name] in ("float", "double")
-        return nan_to_null(field.name) if is_floating else F.col(field.name)
+    def conformed(field: StructField) -> str:
+        value = field.name if field.name in types else "NULL"
+        if types.get(field.name) in ("float", "double"):
+            value = f"nanvl({value}, NULL)"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"
 
-    return named.select(*(value(field).cast(field.dataType).alias(field.name) for field in RESULT))
+    return named.selectExpr(*map(conformed, RESULT))
 
 
 def consolidate_history(spark: SparkSession, batch_paths: Iterable[str], path: str) -> None:

@@ -1,6 +1,6 @@
 """A SQL table of results under their display labels, for dashboards."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Self
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from valuescreen.schemas import RESULT_LABELS
 from valuescreen.sinks.history import conform, with_labels
-from valuescreen.workspace import is_local
+from valuescreen.workspace import cached
 
 _LOAD_ATTEMPTS = 3
 _HIGHEST_SCORE = 10
@@ -35,7 +35,7 @@ class SqlTable:
     @classmethod
     def embedded(cls, spark: SparkSession, name: str) -> Self:
         """A table in a new in-memory Derby database, which only a local session can share."""
-        if not is_local(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("executors cannot see an embedded database; give a JDBC address")
         # Without this, Derby leaves a log file in the working folder.
         spark._jvm.System.setProperty(
@@ -50,18 +50,10 @@ class SqlTable:
         its rows twice. The run therefore goes to a staging table first, and one statement moves
         it on once the row count proves to be right.
         """
-        spark, rows = results.sparkSession, with_labels(conform(results))
-        expected = rows.count()
-        self._insert(rows.limit(0))
-        columns = ", ".join(map(_quoted, rows.columns))
-        for _ in range(_LOAD_ATTEMPTS):
-            with self._staging_table(rows) as staging:
-                staging._insert(rows)
-                if staging._count(spark) == expected:
-                    selection = f"SELECT {columns} FROM {_quoted(staging.name)}"
-                    self._run(spark, f"INSERT INTO {_quoted(self.name)} ({columns}) {selection}")
-                    return
-        raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}")
+        with cached(with_labels(conform(results))) as rows:
+            self._create_for(rows)
+            if not any(self._load(rows) for _ in range(_LOAD_ATTEMPTS)):
+                raise RuntimeError(f"could not stage each row exactly once for {self.name}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored runs under the result schema, fetched in parallel by score."""
@@ -77,14 +69,24 @@ class SqlTable:
             )
         )
 
-    @contextmanager
-    def _staging_table(self, rows: DataFrame) -> Iterator[Self]:
-        staging = replace(self, name=f"staging_{uuid4().hex}")
-        staging._insert(rows.limit(0))
+    def _load(self, rows: DataFrame) -> bool:
+        """Pass rows through a new staging table, and tell whether they arrived."""
+        spark, staging = rows.sparkSession, replace(self, name=f"staging_{uuid4().hex}")
+        staging._create_for(rows)
         try:
-            yield staging
+            staging._insert(rows)
+            if staging._count(spark) != rows.count():
+                return False
+            columns = ", ".join(map(_quoted, rows.columns))
+            staged = f"SELECT {columns} FROM {_quoted(staging.name)}"
+            self._run(spark, f"INSERT INTO {_quoted(self.name)} ({columns}) {staged}")
+            return True
         finally:
-            self._run(rows.sparkSession, f"DROP TABLE {_quoted(staging.name)}")
+            self._run(spark, f"DROP TABLE {_quoted(staging.name)}")
+
+    def _create_for(self, rows: DataFrame) -> None:
+        """Create the table with the columns of ``rows``, unless it exists."""
+        self._insert(rows.limit(0))
 
     def _insert(self, rows: DataFrame) -> None:
         writer = rows.write.option("numPartitions", self.connections)

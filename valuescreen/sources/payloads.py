@@ -213,6 +213,12 @@ def read_earnings(checked: DataFrame) -> DataFrame:
     )
 
 
+def inner_symbols(checked: DataFrame) -> DataFrame:
+    """The ``symbol`` that each usable quote or earnings response names, beside its ticker."""
+    symbol = JsonField("symbol", "symbol", as_string).read().alias("symbol")
+    return _documents(checked, "quote", "earnings").select("payload_id", "ticker", "feed", symbol)
+
+
 def as_sources(checked: DataFrame) -> Sources:
     """The contents of the usable responses in the shape of the five stored tables."""
     tables = {

@@ -87,14 +87,8 @@ class UpsertJob(StreamJob):
 
     def _store_once(self, changed: DataFrame, batch: int) -> None:
         if batch in self.table.batches():
-            discard(changed)
+            # The job stopped after storing this batch but before its checkpoint said so. Spark
+            # saves a batch's state only while its rows are computed, so compute and discard them.
+            changed.write.format("noop").mode("append").save()
         else:
             self.store(changed, batch)
-
-
-def discard(replayed: DataFrame) -> None:
-    """Run through a batch that was stored just before a stop but is not in the checkpoint yet.
-
-    Spark saves a batch's state only while its rows are computed, so it cannot simply be skipped.
-    """
-    replayed.write.format("noop").mode("append").save()

@@ -13,9 +13,8 @@ from valuescreen.plans.payloads import REQUIRED_FEEDS
 from valuescreen.schemas import PAYLOAD_ORDER
 from valuescreen.screen.assessment import assess
 from valuescreen.screen.facts import gather
-from valuescreen.sinks.batch_table import KeyedTable
 from valuescreen.sources.payloads import FEEDS, as_sources, check_payloads, unusable, usable
-from valuescreen.streaming.job import UpsertJob, discard
+from valuescreen.streaming.job import UpsertJob
 from valuescreen.workspace import cached
 
 
@@ -82,9 +81,9 @@ class FeedHealth(UpsertJob):
 class FetchRounds(UpsertJob):
     """Keeps each ticker's bursts of responses, and whether all six feeds came through in them.
 
-    Session windows cannot be updated without a watermark. The stream instead sums responses into
-    slots as long as the allowed pause, within which no break can occur. Each batch then strings
-    together the slots of the tickers it touched, so a late response can merge two bursts.
+    Session windows cannot be updated without a watermark. Instead each batch sums its responses
+    into slots as long as the allowed pause, within which no break can occur, and strings those
+    together with the stored bursts of the same tickers. A late response can so merge two bursts.
     """
 
     name = "fetch_rounds"
@@ -92,52 +91,56 @@ class FetchRounds(UpsertJob):
 
     max_pause_seconds = 30 * 60
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.slots = KeyedTable(spark, f"{folder}/slots", ["ticker", "slot"])
-
     def changes(self, landed: DataFrame) -> DataFrame:
-        slot = time_slot(F.col("fetched_at"), self.max_pause_seconds)
+        return _verdicts(landed)
+
+    def read(self) -> DataFrame:
+        bursts = super().read().withColumn("usable_feeds", F.bit_count("feed_bits"))
+        return bursts.drop("feed_bits").withColumn("is_complete", bursts.usable_feeds == len(FEEDS))
+
+    def store(self, changed: DataFrame, batch: int) -> None:
+        with cached(self._slots(changed)) as slots:
+            spans = slots.withColumn("is_new", F.lit(True))
+            if self.table.batches():
+                stored = self.table.read().join(slots, "ticker", "left_semi")
+                spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
+            strung = self._with_burst_start(spans)
+            bursts = (
+                strung.groupBy("ticker", F.col("burst_start").alias("started_at"))
+                .agg(
+                    F.max("ended_at").alias("ended_at"),
+                    F.sum("payload_count").alias("payload_count"),
+                    F.bit_or("feed_bits").alias("feed_bits"),
+                    F.bool_or("is_new").alias("has_grown"),
+                )
+                .where("has_grown")
+                .drop("has_grown")
+            )
+            absorbed = strung.where("NOT is_new AND started_at > burst_start")
+            self.table.upsert(batch, bursts, deletions=absorbed)
+
+    def _slots(self, verdicts: DataFrame) -> DataFrame:
+        """A row per ticker and slot, with a bit set for each feed that delivered usably."""
+        slot = time_slot(F.col("fetched_at"), self.max_pause_seconds).alias("slot")
         feed_bit = F.coalesce(
             *(F.when(F.col("feed") == feed, 1 << bit) for bit, feed in enumerate(FEEDS))
         )
-        return (
-            _verdicts(landed)
-            .groupBy("ticker", slot.alias("slot"))
-            .agg(
-                F.min("fetched_at").alias("first_at"),
-                F.max("fetched_at").alias("last_at"),
-                F.count("*").alias("payload_count"),
-                F.bit_or(F.when(F.col("is_bad"), 0).otherwise(feed_bit)).alias("feed_bits"),
-            )
+        slots = verdicts.groupBy("ticker", slot).agg(
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("payload_count"),
+            F.bit_or(F.when(F.col("is_bad"), 0).otherwise(feed_bit)).alias("feed_bits"),
         )
+        return slots.drop("slot")
 
-    def store(self, changed: DataFrame, batch: int) -> None:
-        if batch in self.slots.batches():
-            discard(changed)
-        self.slots.upsert(batch, changed)
-        touched = self.slots.read_batch(batch).select("ticker")
-        in_time = Window.partitionBy("ticker").orderBy("slot")
-        pause = micros_between(F.lag("last_at").over(in_time), F.col("first_at"))
+    def _with_burst_start(self, spans: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy("ticker").orderBy("started_at")
+        earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+        pause = micros_between(F.max("ended_at").over(earlier), F.col("started_at"))
         continues = pause <= self.max_pause_seconds * MICROS_PER_SECOND
-        bursts = (
-            self.slots.read()
-            .join(touched, "ticker", "left_semi")
-            .withColumn("started_at", F.when(continues, None).otherwise(F.col("first_at")))
-            .withColumn("started_at", F.max("started_at").over(in_time))
-            .groupBy(*self.keys)
-            .agg(
-                F.max("last_at").alias("ended_at"),
-                F.sum("payload_count").alias("payload_count"),
-                F.bit_count(F.bit_or("feed_bits")).alias("usable_feeds"),
-            )
-            .withColumn("is_complete", F.col("usable_feeds") == len(FEEDS))
-        )
-        merged_away = None
-        if self.table.batches():
-            stored = self.table.read().join(touched, "ticker", "left_semi")
-            merged_away = stored.join(bursts, list(self.keys), "left_anti")
-        self.table.upsert(batch, bursts, deletions=merged_away)
+        opening = F.when(continues, None).otherwise(F.col("started_at"))
+        marked = spans.withColumn("burst_start", opening)
+        return marked.withColumn("burst_start", F.max("burst_start").over(in_time))
 
 
 def _verdicts(landed: DataFrame) -> DataFrame:

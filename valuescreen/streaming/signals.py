@@ -1,6 +1,6 @@
 """Jobs that watch the quote feed for prices worth acting on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuescreen.analytics.quotes import distinct_quotes, priced
@@ -10,7 +10,8 @@ from valuescreen.operators.combining import salted_join
 from valuescreen.operators.ordered import Ordered, before
 from valuescreen.operators.picking import earliest
 from valuescreen.schemas import QUOTE_ORDER
-from valuescreen.sinks.batch_table import BatchTable
+from valuescreen.session import concurrently
+from valuescreen.sinks.batch_table import BatchTable, KeyedTable
 from valuescreen.streaming.job import UpsertJob
 
 
@@ -46,7 +47,8 @@ class EntryAlerts(UpsertJob):
         alerts = earliest(hits, self.keys, QUOTE_ORDER)
         if self.table.batches():
             hit = F.struct(*QUOTE_ORDER)
-            raised = self.table.read().select(*self.keys, hit.alias("raised"))
+            same_days = _among_days("alert_day", changed.select(day_of("fetched_at")))
+            raised = self.table.read().where(same_days).select(*self.keys, hit.alias("raised"))
             compared = alerts.join(raised, list(self.keys), "left")
             alerts = compared.where(F.isnull("raised") | (hit < F.col("raised"))).drop("raised")
         self.table.upsert(batch, alerts)
@@ -55,56 +57,74 @@ class EntryAlerts(UpsertJob):
 class PeCrossings(UpsertJob):
     """Keeps a row for each quote at which a ticker starts or stops passing the P/E test.
 
-    A late quote can land between any two others, adding a crossing or withdrawing one, so the job
-    keeps a narrow log of all ratios. A batch judges anew only the stretch of each ticker that it
-    touches, together with the one quote on either side of it.
+    A late quote can land between any two others, adding a crossing or withdrawing one. So the job
+    keeps a log of all ratios, sorted by day, and a calendar of each ticker's quoted days. A batch
+    reads from the log only the days it touches and, per ticker, the quoted day on either side.
     """
 
     name = "crossings"
-    keys = ("quote_id",)
+    keys = ("day", "quote_id")
 
     def __init__(self, spark: SparkSession, folder: str, limits: Limits = Limits()) -> None:
         super().__init__(spark, folder)
         self.max_pe = limits.max_pe
         self.ratios = BatchTable(spark, f"{folder}/ratios")
+        self.calendars = KeyedTable(spark, f"{folder}/calendars", ["ticker"])
 
     def changes(self, quotes: DataFrame) -> DataFrame:
         pe = F.try_divide("current_price", "trailing_eps").alias("pe")
-        return priced(quotes).where("trailing_eps <> 0").select("ticker", *QUOTE_ORDER, pe)
+        day = day_of("fetched_at").alias("day")
+        return priced(quotes).where("trailing_eps <> 0").select("ticker", day, *QUOTE_ORDER, pe)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("day")
 
     def store(self, changed: DataFrame, batch: int) -> None:
-        self.ratios.append(batch, changed)
+        concurrently(
+            self.spark,
+            [
+                lambda: self.ratios.append(batch, changed.sortWithinPartitions("day")),
+                lambda: self.calendars.upsert(batch, self._extended_calendars(changed)),
+            ],
+        )
+        needed = _touched_and_adjacent_days(self.calendars.read_batch(batch))
+        on_those_days = _among_days("day", needed.select("day"))
+        context = self.ratios.read().where(on_those_days).join(needed, ["ticker", "day"]).distinct()
         judged = (
-            Ordered.of(self._affected(self.ratios.read_batch(batch)), ["ticker"], QUOTE_ORDER)
-            .with_running(previous=before(F.max, F.struct(*QUOTE_ORDER, "pe")))
-            .rows.where("previous IS NOT NULL")
-            .select(
-                "quote_id",
-                "ticker",
-                "fetched_at",
-                F.col("previous.pe").alias("previous_pe"),
-                "pe",
-                (F.col("pe") < self.max_pe).alias("passes"),
-            )
+            Ordered.of(context, ["ticker"], QUOTE_ORDER)
+            .with_running(previous=before(F.max, F.struct(*QUOTE_ORDER, "pe", "is_touched")))
+            .rows.where("previous IS NOT NULL AND (is_touched OR previous.is_touched)")
+            .withColumns({"previous_pe": F.col("previous.pe"), "passes": F.col("pe") < self.max_pe})
+            .select("day", "quote_id", "ticker", "fetched_at", "previous_pe", "pe", "passes")
         )
         crosses = F.col("passes") != (F.col("previous_pe") < self.max_pe)
         withdrawn = None
         if self.table.batches():
-            withdrawn = judged.where(~crosses).join(self.table.read(), "quote_id", "left_semi")
+            stored = self.table.read().where(on_those_days)
+            withdrawn = judged.where(~crosses).join(stored, list(self.keys), "left_semi")
         self.table.upsert(batch, judged.where(crosses), deletions=withdrawn)
 
-    def _affected(self, arrivals: DataFrame) -> DataFrame:
-        """Each logged quote within a ticker's span of arrivals, and the nearest on either side."""
-        spans = arrivals.groupBy("ticker").agg(
-            F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until")
-        )
-        is_before, is_after = F.expr("fetched_at < since"), F.expr("fetched_at > until")
-        inside_id = F.when(~is_before & ~is_after, F.col("quote_id"))
-        quote = F.struct(*QUOTE_ORDER, "pe")
-        return (
-            salted_join(self.ratios.read(), spans, ["ticker"], spread_by=["quote_id"])
-            .groupBy("ticker", is_before.alias("is_before"), inside_id)
-            .agg(F.min(quote).alias("first"), F.max(quote).alias("last"))
-            .selectExpr("ticker", "if(is_before, last, first) AS quote")
-            .select("ticker", "quote.*")
-        )
+    def _extended_calendars(self, arrivals: DataFrame) -> DataFrame:
+        """For each ticker of a batch, the days it ``touched`` and all its quoted ``days``."""
+        calendars = arrivals.groupBy("ticker").agg(F.collect_set("day").alias("touched"))
+        days = F.col("touched")
+        if self.calendars.batches():
+            calendars = calendars.join(self.calendars.read().drop("touched"), "ticker", "left")
+            days = F.array_union(days, F.coalesce("days", days))
+        return calendars.withColumn("days", F.sort_array(days))
+
+
+def _touched_and_adjacent_days(calendars: DataFrame) -> DataFrame:
+    with_neighbours = """transform(days, (day, at) -> struct(
+        day,
+        array_contains(touched, day) AS is_touched,
+        array_contains(touched, get(days, at - 1))
+            OR array_contains(touched, get(days, at + 1)) AS is_adjacent))"""
+    days = calendars.select("ticker", F.inline(F.expr(with_neighbours)))
+    return days.where("is_touched OR is_adjacent").drop("is_adjacent")
+
+
+def _among_days(column: str, days: DataFrame) -> Column:
+    """A filter that lets Parquet scans skip other days. The calendar bounds its length."""
+    literals = [f"DATE '{day.isoformat()}'" for (day,) in days.distinct().collect()]
+    return F.expr(f"{column} IN ({', '.join(literals)})") if literals else F.lit(False)
