@@ -6,7 +6,6 @@ from datetime import date, datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from valuescreen.schemas import TABLES
 from valuescreen.sources.payloads import FEED_SCHEMAS
@@ -25,15 +24,10 @@ GOOD_LINES = {
 }
 
 
-def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
-    """A frame from tuples, given its columns as DDL."""
-    schema = StructType.fromDDL(columns)
-    return _from_dicts(spark, schema, [dict(zip(schema.names, row)) for row in rows])
-
-
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """An input table from dictionaries."""
-    return _from_dicts(spark, TABLES[name], rows)
+    schema = TABLES[name]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def by_ticker(rows: DataFrame) -> dict:
@@ -125,7 +119,3 @@ def sources(spark: SparkSession, *parts: dict[str, list[dict]]) -> Sources:
 
 def without(values: dict, *keys) -> dict:
     return {key: value for key, value in values.items() if key not in keys}
-
-
-def _from_dicts(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

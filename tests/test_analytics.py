@@ -6,13 +6,14 @@ from datetime import timedelta
 import pytest
 
 from tests.awkward_market import write_tables
-from tests.builders import FETCHED, by_ticker, frame, quote
+from tests.builders import FETCHED, by_ticker, quote
 from tests.compare import assert_matches_sql
 from valuescreen.analytics.companions import frequent_companions
 from valuescreen.analytics.reports import capped_weights, rank_bargains
 from valuescreen.queries.catalog import all_queries
 from valuescreen.queries.sql import statement
 from valuescreen.schemas import TABLES
+from valuescreen.session import local_frame
 from valuescreen.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -53,7 +54,7 @@ def test_capping_equals_passing_the_excess_on_until_none_is_left(spark):
     rows = [(ticker, "Erewhon", 7, value) for ticker, value in values.items()]
     rows += [("ALONE", "Oz", 10, 5.0), ("WEAK", "Oz", 6, 5.0), ("UNSIZED", "Oz", 9, 0.0)]
     columns = "ticker string, country string, test_points int, market_cap_bn double"
-    found = by_ticker(capped_weights(frame(spark, columns, rows)))
+    found = by_ticker(capped_weights(local_frame(spark, columns, rows)))
 
     cap = 3 / len(values)
     weights = {ticker: value / sum(values.values()) for ticker, value in values.items()}
@@ -73,6 +74,7 @@ def test_buy_list_is_numbered_without_gaps_through_long_ties(spark):
     ]
     columns = """ticker string, test_points int, margin_of_safety double, company string,
         sector string, preconditions boolean, price double, max_entry_price double"""
-    places = dict(rank_bargains(frame(spark, columns, rows)).select("ticker", "place").collect())
+    ranked = rank_bargains(local_frame(spark, columns, rows))
+    places = dict(ranked.select("ticker", "place").collect())
     ranking = sorted(rows, key=lambda row: (-row[1], -row[2], row[0]))
     assert places == {row[0]: place for place, row in enumerate(ranking, start=1)}

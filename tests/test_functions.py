@@ -10,12 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import frame
 from valuescreen.functions import json_values, numbers, text, times
+from valuescreen.session import local_frame
 
 
 def evaluate(spark, function, values, kind="string"):
-    rows = frame(spark, f"value {kind}", [(value,) for value in values])
+    rows = local_frame(spark, f"value {kind}", [(value,) for value in values])
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 

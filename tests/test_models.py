@@ -1,7 +1,6 @@
 """Estimates and learned models: accuracy on held-out data, and no peeking at it."""
 
 import math
-from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -9,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_market import write_tables
-from tests.builders import by_ticker, company, frame, sources
+from tests.builders import by_ticker, company, sources
 from tests.compare import assert_same_rows, connect
 from valuescreen import ScreenConfig, screen_results
 from valuescreen.analytics.backtests import with_growth_factor
@@ -166,26 +165,38 @@ def test_learned_weights_minimise_the_penalised_loss(spark, market):
 
 
 class TestTuning:
-    def test_each_choice_rests_on_earlier_quarters_only(self, spark):
-        market = sources(spark, company("BIG"), company("SMALL", market_cap=10**9))
-        quarters = [date(2023, month, 1) for month in (1, 4, 7)]
-        factors = {"BIG": [1.1, 1.0, 1.0], "SMALL": [0.9, 2.0, 500.0]}
-        history = [
-            (ticker, quarter, 2023, factor)
-            for ticker in factors
-            for quarter, factor in zip(quarters, factors[ticker])
-        ]
-        columns = "ticker string, as_of date, screen_year int, growth_factor double"
-        outcomes = screen_results(market, ScreenConfig(2023)).join(
-            frame(spark, columns, history), "ticker"
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(spark):
+        """A made-up market in which the lower a company's P/B, the better it does."""
+        template = screen_results(sources(spark, company("A")), ScreenConfig(2023))
+        return (
+            template.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(600))))
+            .withColumn("as_of", F.explode(F.lit(CUTOFFS[:4])))
+            .withColumns({"pb": F.col("number") / 100, "screen_year": F.lit(2023)})
+            .withColumn("growth_factor", 1.3 - F.col("pb") / 10)
         )
-        [big_only] = tuning.draw_settings(1)
-        settings = [big_only, big_only | {"eligible_market_cap_bn": 0}]
-        chosen = tuning.walk_forward(outcomes, settings).select(
-            "as_of", "eligible_market_cap_bn", "holdings", "tuned_factor", "baseline_factor"
+
+    def test_settings_are_judged_by_the_screens_own_rules(self, outcomes):
+        current = tuning.current_setting()
+        changes = [{}, {"eligible_pb": 2}, {"entry_multiple": 11}, {"max_pe": 9, "min_points": 10}]
+        found = tuning.portfolios(outcomes, [current | change for change in changes])
+        first = found.where(found.as_of == CUTOFFS[0]).drop("as_of")
+        assert_same_rows(first.collect(), [(0, 299, 1.15), (1, 199, 1.2)])
+
+    def test_search_finds_the_signal_without_seeing_the_future(self, outcomes):
+        def search(rows):
+            return tuning.walk_forward(rows, population=24, generations=2).collect()
+
+        honest = search(outcomes)
+        assert all(row.tuned_factor > row.baseline_factor > row.market_factor for row in honest)
+        reversed_later = F.when(outcomes.as_of >= CUTOFFS[2], 2 - outcomes.growth_factor)
+        misled = search(
+            outcomes.withColumn("growth_factor", F.coalesce(reversed_later, "growth_factor"))
         )
-        expected = [(quarters[1], 10.0, 1, 1.0, 1.0), (quarters[2], 0.0, 2, 2.0, 1.0)]
-        assert_same_rows(chosen.collect(), expected)
+        for seen, unseen in zip(honest[:2], misled):
+            assert all(seen[name] == unseen[name] for name in tuning.SEARCH_SPACE)
+        assert misled[1].tuned_factor < misled[1].market_factor
 
     def test_every_quarter_after_the_first_gets_a_setting_from_the_space(self, spark, market):
         rows = backtests.tune_screen_thresholds(spark, market).orderBy("as_of").collect()

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
 from tests.compare import assert_same_rows
 from valuescreen.operators.clipping import sigma_clip
 from valuescreen.operators.combining import salted_join
@@ -17,7 +16,7 @@ from valuescreen.operators.components import connected_components
 from valuescreen.operators.neighbours import nearest_neighbours
 from valuescreen.operators.ordered import Ordered, after, before, overall
 from valuescreen.operators.rates import with_yearly_factor
-from valuescreen.session import overridden
+from valuescreen.session import local_frame, overridden
 
 ROW = "key string, id long, value double"
 
@@ -46,7 +45,7 @@ def largest_task_share(rows) -> float:
 class TestOrdered:
     def test_running_aggregates(self, spark):
         rows = skewed_rows(400, lambda draw: draw.choice([None, None, float(draw.randint(-9, 9))]))
-        result = Ordered.of(frame(spark, ROW, rows), ["key"], ["id"]).with_running(
+        result = Ordered.of(local_frame(spark, ROW, rows), ["key"], ["id"]).with_running(
             high=before(F.max, "value"), rest=after(F.sum, "value"), low=overall(F.min, "value")
         )
 
@@ -63,7 +62,7 @@ class TestOrdered:
 
     def test_positions_and_medians_after_a_filter(self, spark):
         rows = skewed_rows(401, lambda draw: float(draw.randint(0, 60)))
-        ordered = Ordered.of(frame(spark, ROW, rows), ["key"], ["value", "id"])
+        ordered = Ordered.of(local_frame(spark, ROW, rows), ["key"], ["value", "id"])
         result = ordered.where("value > 20").numbered().with_median("median")
         kept = sorted((row for row in rows if row[2] > 20), key=lambda row: (row[2], row[1]))
         expected = [
@@ -101,7 +100,7 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
         merged = members[left] | members[right]
         members.update(dict.fromkeys(merged, merged))
     expected = [(node, min(group)) for node, group in members.items() if node != min(group)]
-    found = connected_components(frame(spark, "a long, b long", links), "a", "b")
+    found = connected_components(local_frame(spark, "a long, b long", links), "a", "b")
     assert_same_rows(found.collect(), expected)
 
 
@@ -113,7 +112,8 @@ def test_yearly_factor_prices_the_payments_even_in_extreme_cases(spark):
         (1e9, [(1e-4, 0.01), (1e-3, 1.0)]),
         (5.0, [(0.01, day / 365) for day in range(1, 1200)]),
     ]
-    rows = frame(spark, "price double, flows array<struct<amount: double, years: double>>", cases)
+    columns = "price double, flows array<struct<amount: double, years: double>>"
+    rows = local_frame(spark, columns, cases)
     for price, flows, factor in with_yearly_factor(rows, "x", rows.flows, rows.price).collect():
         worth = sum(amount * math.exp(-years * math.log(factor)) for amount, years in flows)
         assert worth == pytest.approx(price, rel=1e-11)
@@ -131,14 +131,14 @@ def test_sigma_clipping_whatever_the_number_of_passes(spark, end_values):
         while np.ptp(kept) and (far := abs(kept - kept.mean()) > 3 * kept.std(ddof=1)).any():
             kept = kept[~far]
         expected.append((key, len(group), len(kept), float(kept.mean())))
-    ordered = Ordered.of(frame(spark, ROW, rows), ["key"], ["value", "id"])
+    ordered = Ordered.of(local_frame(spark, ROW, rows), ["key"], ["value", "id"])
     assert_same_rows(sigma_clip(ordered, end_values=end_values).collect(), expected)
 
 
 class TestNearestNeighbours:
     def search(self, spark, points):
         rows = [(str(name), *point) for name, point in enumerate(points.tolist())]
-        named = frame(spark, "name string, a double, b double, c double, d double", rows)
+        named = local_frame(spark, "name string, a double, b double, c double, d double", rows)
         return nearest_neighbours(named, "name", list("abcd"), extent=5.0, count=5).collect()
 
     def test_recall_with_a_heap_of_identical_points(self, spark):

@@ -13,7 +13,7 @@ from tests.builders import (
     by_ticker,
     cell,
     company,
-    frame,
+   
     quote,
     report,
     sources,
@@ -23,7 +23,7 @@ from valuescreen import Limits, ScreenConfig, Sources, rescore, screen_results
 from valuescreen.schemas import RESULT
 from valuescreen.screen.assessment import assess
 from valuescreen.screen.facts import gather
-from valuescreen.session import overridden
+from valuescreen.session import local_frame, overridden
 
 RUN_AT = datetime(2024, 5, 1)
 CONFIG = ScreenConfig(2023, RUN_AT)
@@ -170,7 +170,7 @@ def test_every_ticker_is_scored_or_rejected_with_all_reasons(spark, strict, only
         spoiled,
     )
     tickers = {"GOOD", "BAD", "THIN", "good"}
-    facts = gather(market, frame(spark, "ticker string", zip(tickers)))
+    facts = gather(market, local_frame(spark, "ticker string", zip(tickers)))
     scored, rejects = assess(facts, ScreenConfig(2023, strict=strict))
     expected = {"BAD": "country,current_price,eps_past_5y", "good": "no_quote,no_snapshot"}
     assert dict(rejects.collect()) == expected | only_if_strict

@@ -6,10 +6,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import company, frame, sources
+from tests.builders import company, sources
 from tests.compare import assert_same_rows
 from valuescreen import ScreenConfig, SqlTable, read_history, screen_results, workspace
 from valuescreen.schemas import RESULT_LABELS
+from valuescreen.session import local_frame
 from valuescreen.sinks.batch_table import BatchTable, KeyedTable
 from valuescreen.sinks.history import consolidate_history, with_labels, write_history
 
@@ -51,20 +52,20 @@ class TestBatchTable:
     def test_a_batch_is_stored_once_and_in_order(self, spark, tmp_path):
         log = BatchTable(spark, str(tmp_path))
         for batch, value in [(2, 1), (2, 99), (10, 2)]:
-            log.append(batch, frame(spark, PAIR, [("a", value)]))
+            log.append(batch, local_frame(spark, PAIR, [("a", value)]))
         assert_same_rows(log.read().collect(), [("a", 1), ("a", 2)])
         with pytest.raises(ValueError):
-            log.append(3, frame(spark, PAIR, []))
+            log.append(3, local_frame(spark, PAIR, []))
 
     def test_an_unfinished_write_is_invisible_and_can_be_redone(self, spark, tmp_path):
         log = BatchTable(spark, str(tmp_path))
-        log.replace(0, frame(spark, PAIR, [("old", 0)]))
-        cut_short = frame(spark, PAIR, [("half", 1)]).write
+        log.replace(0, local_frame(spark, PAIR, [("old", 0)]))
+        cut_short = local_frame(spark, PAIR, [("half", 1)]).write
         cut_short.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
             str(tmp_path / "_batch=1" / "_write=whole-0")
         )
         earlier_reader = log.read()
-        log.replace(1, frame(spark, PAIR, [("new", 1)]))
+        log.replace(1, local_frame(spark, PAIR, [("new", 1)]))
         assert earlier_reader.collect() == [("old", 0)]
         assert log.read().collect() == [("new", 1)]
 
@@ -80,8 +81,8 @@ class TestBatchTable:
         ]
         model = {}
         for changed, deleted in steps:
-            deletions = frame(spark, "key string", zip(deleted))
-            keyed.upsert(keyed.next_batch(), frame(spark, PAIR, changed.items()), deletions)
+            deletions = local_frame(spark, "key string", zip(deleted))
+            keyed.upsert(keyed.next_batch(), local_frame(spark, PAIR, changed.items()), deletions)
             model = {key: value for key, value in (model | changed).items() if key not in deleted}
             assert_same_rows(keyed.read().collect(), model.items())
 

@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
-from tests.builders import body, by_ticker, company, frame, quote, response, sources, table
+from tests.builders import body, by_ticker, company, quote, response, sources, table
 from tests.compare import assert_same_rows
 from valuescreen.plans.delivery import Destination
 from valuescreen.plans.ingest import ingest
+from valuescreen.session import local_frame
 from valuescreen.sources.files import FILE_FORMATS, load_files, write_files
 from valuescreen.sources.payloads import ACTIONS_HEADER, check_payloads
 from valuescreen.sources.tables import read_table
@@ -73,7 +74,7 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
     texts = ["", " ", '"', '""', "a,b", "a\r\nb", "\r", "\\", '\\"', "null", "#a", "\ufeffa", "\0"]
     columns = "ticker string, action_date date, dividend double, split_ratio double"
     rows = [(text, date(2020, 1, 1), None, 0.1 + 0.2) for text in texts]
-    write_files(frame(spark, columns, rows), "corporate_actions", str(tmp_path / "csv"))
+    write_files(local_frame(spark, columns, rows), "corporate_actions", str(tmp_path / "csv"))
     loaded = load_files(spark, "corporate_actions", str(tmp_path / "csv"))
     assert_same_rows(loaded.records.collect(), rows)
 
@@ -113,6 +114,6 @@ def test_unreadable_records_are_set_aside(spark, tmp_path, name, lines, line_end
 
 def test_sources_are_narrowed_only_while_the_tickers_fit_a_broadcast(spark):
     market = sources(spark, company("A"), company("B"), company("C"))
-    wanted = frame(spark, "ticker string", [("A",), ("B",)])
+    wanted = local_frame(spark, "ticker string", [("A",), ("B",)])
     assert set(by_ticker(market.narrowed_to(wanted).quotes)) == {"A", "B"}
     assert market.narrowed_to(wanted, max_broadcast=1) is market

@@ -5,10 +5,11 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import FETCHED, body, frame, quote, response, snapshot, table
+from tests.builders import FETCHED, body, quote, response, snapshot, table
 from tests.compare import assert_same_rows
 from valuescreen import ScreenConfig
 from valuescreen.schemas import TABLES
+from valuescreen.session import local_frame
 from valuescreen.sinks.batch_table import KeyedTable
 from valuescreen.streaming.payloads import FetchRounds, LiveScreen
 from valuescreen.streaming.quotes import DailyBars, ProviderPairs, QuoteArchive
@@ -80,7 +81,8 @@ def test_bars_survive_a_crash_between_write_and_checkpoint(
 def test_only_an_earlier_hit_takes_over_an_alert(spark, folder, deliver):
     job = EntryAlerts(spark, folder)
     for limit in (50.0, 99.0):
-        job.fix_entry_prices(frame(spark, "ticker string, max_entry_price double", [("A", limit)]))
+        results = local_frame(spark, "ticker string, max_entry_price double", [("A", limit)])
+        job.fix_entry_prices(results)
     for arrivals, alerted in [([(5, 50.0)], 5), ([(7, 1.0), (1, 50.01)], 5), ([(3, 40.0)], 3)]:
         alerts = deliver(job, stock_quotes=[at_minute(*arrival) for arrival in arrivals])
         assert alerts.select("quote_id", "max_entry_price").collect() == [(alerted, 50.0)]

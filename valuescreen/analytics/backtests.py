@@ -14,6 +14,7 @@ from valuescreen.operators.as_of import Observed, greatest_at_cutoffs
 from valuescreen.operators.combining import union_all
 from valuescreen.operators.ordered import Ordered, middle
 from valuescreen.schemas import QUOTE_ORDER
+from valuescreen.session import local_frame
 from valuescreen.sources.tables import Sources
 
 NOT_SCORED = -1
@@ -102,7 +103,7 @@ def follow_portfolio(
     if_held = F.when(F.col("test_points") >= min_points, F.col("growth_factor"))
     held = outcomes.withColumn("growth_factor", if_held).where("growth_factor IS NOT NULL")
     calendar = F.lit(sorted(cutoffs))
-    every_cutoff = outcomes.sparkSession.range(1).select(F.explode(calendar).alias("as_of"))
+    every_cutoff = local_frame(outcomes.sparkSession, "as_of date", zip(cutoffs))
     periods = (
         union_all([_with_previous(held, "growth_factor", cutoffs), every_cutoff])
         .groupBy(F.col("as_of").alias("start"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from valuescreen.operators.ordered import Ordered, middle
 from valuescreen.screen.rules import TESTS
+from valuescreen.session import local_frame
 
 _MAX_NEWTON_STEPS = 200
 
@@ -51,14 +52,10 @@ def odds_of_beating_market(outcomes: DataFrame, ridge: float = 1.0) -> DataFrame
     trials = np.array([row.trials for row in counts], dtype=np.int64)
     wins = np.array([row.wins for row in counts], dtype=np.int64)
     odds = np.exp(_logistic_weights(patterns, trials, wins, ridge))
-    return outcomes.sparkSession.range(1).select(
-        F.inline(
-            F.arrays_zip(
-                F.lit(list(terms)).alias("term"),
-                F.lit(odds.tolist()).alias("odds_ratio"),
-                F.lit((trials @ patterns).tolist()).cast("array<bigint>").alias("example_count"),
-            )
-        )
+    return local_frame(
+        outcomes.sparkSession,
+        "term string, odds_ratio double, example_count bigint",
+        zip(terms, odds.tolist(), (trials @ patterns).tolist()),
     )
 
 

@@ -1,19 +1,31 @@
-"""Searching all of the screen's limits together, with walk-forward validation."""
+"""Searching all of the screen's limits together, with walk-forward validation.
+
+A setting buys, in equal parts, the eligible companies that reach its ``min_points`` and trade at
+or below its entry price. The search is evolutionary. One pass over the data tries a whole
+generation of settings at all cutoffs and returns two numbers for each setting and cutoff. The best
+settings for each cutoff are then varied to make the next generation.
+
+A setting bred for a cutoff owes something to the returns before it, so it may be chosen only from
+that cutoff on. No choice therefore depends on the period in which it is validated.
+"""
 
 import random
-from dataclasses import asdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuescreen.analytics.reports import HIGH_SCORE
 from valuescreen.config import Limits
 from valuescreen.functions.numbers import clamp
 from valuescreen.operators.combining import spread
-from valuescreen.operators.picking import top_rows
 from valuescreen.operators.settings import Settings, per_setting, setting_values
 from valuescreen.screen.rules import figure_tests, long_dividend_record, points, preconditions
 from valuescreen.screen.valuation import with_intrinsic_value, with_price_verdict
+from valuescreen.session import local_frame
 from valuescreen.workspace import materialize
 
 # The range searched for each limit, and for the score from which a company is bought.
@@ -24,9 +36,9 @@ SEARCH_SPACE = {
     "entry_multiple": (10, 35),
     "eligible_pe": (12, 40),
     "eligible_pb": (1.5, 8),
-    "eligible_growth_5y_pct": (-30, 30),
+    "eligible_growth_5y_pct": (-20, 50),
     "eligible_debt_equity": (0.5, 3),
-    "eligible_market_cap_bn": (0, 10),
+    "eligible_market_cap_bn": (0, 15),
     "eligible_yield_pct": (-2, 2),
     "min_pretax_income_m": (0, 200),
     "min_revenue_m": (0, 2000),
@@ -36,74 +48,88 @@ SEARCH_SPACE = {
     "max_pe": (8, 25),
     "max_price_to_assets": (10, 40),
     "min_margin_of_safety": (0.5, 2),
-    "min_points": (3, 8),
+    "min_points": (3, 9),
 }
 
 # A factor beyond this, up or down, is most likely a price in the wrong unit and is cut to it.
 _WILDEST_FACTOR = 3.0
-# A portfolio of this size has its edge halved, so that a few lucky picks cannot win the search.
-_SHRINKAGE_HOLDINGS = 20
+# A record of this many picks has its edge halved, so that a few lucky ones cannot win the search.
+_SHRINKAGE_PICKS = 30
+_PARENTS, _CHILDREN_PER_PARENT = 2, 3
+# The chance that a child differs in a limit, and the spread of that step as a share of its range.
+_MUTATION_CHANCE, _MUTATION_STEP = 0.3, 0.25
+_WHOLE_NUMBERS = ("min_dividend_years", "min_points")
 
+_REPORT = f"""as_of date, settings_tried int, training_edge double, holdings bigint,
+    tuned_factor double, baseline_factor double, market_factor double,
+    {", ".join(f"{name} double" for name in SEARCH_SPACE)}"""
 
-def draw_settings(count: int, seed: int = 0) -> Settings:
-    """The current limits, followed by random points of the ``SEARCH_SPACE``."""
-    draw = random.Random(seed)
 
-    def setting() -> dict[str, float]:
-        values = {name: round(draw.uniform(*bounds), 2) for name, bounds in SEARCH_SPACE.items()}
-        return values | {name: round(values[name]) for name in ("min_dividend_years", "min_points")}
+class _Portfolio(NamedTuple):
+    holdings: int = 0
+    factor: float = 1.0
 
-    current = asdict(Limits()) | {"min_points": HIGH_SCORE}
-    return [current, *(setting() for _ in range(count - 1))]
 
+@dataclass
+class _Trial:
+    """A setting, the first cutoff at which it may be chosen, and how it did at each cutoff."""
 
-def walk_forward(outcomes: DataFrame, settings: Settings) -> DataFrame:
-    """At each cutoff, choose the setting with the best earlier record and show how it then did.
+    setting: dict[str, float]
+    usable_from: date = date.min
+    portfolios: dict[date, _Portfolio] = field(default_factory=dict)
 
-    ``outcomes`` are scored rows whose ``growth_factor`` spans the time to the next cutoff, so all
-    that a choice rests on was known when it was made. A setting buys the eligible companies that
-    reach its ``min_points`` and trade at or below its entry price, in equal parts. Its result,
-    ``tuned_factor``, stands beside that of the first setting and that of the whole market.
-    """
-    earlier = (
-        Window.partitionBy("setting_no").orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    weight = F.col("holdings") / (F.col("holdings") + _SHRINKAGE_HOLDINGS)
-    edge = (F.col("factor") - F.col("market_factor")) * weight
-    baseline = F.max(F.when(F.col("setting_no") == 0, F.col("factor")))
-    records = _portfolios(outcomes, settings).withColumns(
-        {
-            "training_periods": F.count("*").over(earlier).cast("int"),
-            "training_edge": F.avg(edge).over(earlier),
-            "baseline_factor": baseline.over(Window.partitionBy("as_of")),
-        }
-    )
-    trained = records.where("training_periods > 0")
-    return top_rows(trained, ["as_of"], [F.desc("training_edge"), "setting_no"], 1).select(
-        "as_of",
-        "setting_no",
-        "training_periods",
-        "training_edge",
-        "holdings",
-        F.col("factor").alias("tuned_factor"),
-        "baseline_factor",
-        "market_factor",
-        *(value.alias(name) for name, value in setting_values(settings).items()),
-    )
+    def at(self, cutoff: date) -> _Portfolio:
+        return self.portfolios.get(cutoff, _Portfolio())
+
+    def edge_before(self, cutoff: date, market: Mapping[date, float]) -> float:
+        """By how much its average earlier pick beat the market, shrunk towards zero."""
+        earlier = [(self.at(day), factor) for day, factor in market.items() if day < cutoff]
+        excess = sum(held.holdings * (held.factor - factor) for held, factor in earlier)
+        return excess / (sum(held.holdings for held, _ in earlier) + _SHRINKAGE_PICKS)
 
 
-def _portfolios(outcomes: DataFrame, settings: Settings) -> DataFrame:
-    """The ``holdings`` and mean ``factor`` of every setting at every cutoff; 1 if it buys none."""
+def walk_forward(
+    outcomes: DataFrame, population: int = 96, generations: int = 4, seed: int = 0
+) -> DataFrame:
+    """For each cutoff but the first, the setting with the best earlier record and how it then did.
+
+    ``outcomes`` are scored rows whose ``growth_factor`` spans the time to the next cutoff. The
+    chosen setting's ``tuned_factor`` stands beside that of the current limits and of the market.
+    """
     factor = clamp(F.col("growth_factor"), 1 / _WILDEST_FACTOR, _WILDEST_FACTOR)
     cases = materialize(outcomes.withColumn("growth_factor", factor), "tuning-cases")
+    market = dict(sorted(cases.groupBy("as_of").avg("growth_factor").collect()))
+    validated = list(market)[1:]
+
+    trials: list[_Trial] = []
+    brood = _first_generation(population, random.Random(seed))
+    for generation in range(generations if validated else 0):
+        tried = portfolios(spread(cases), [trial.setting for trial in brood])
+        for row in tried.collect():
+            brood[row.setting_no].portfolios[row.as_of] = _Portfolio(row.holdings, row.factor)
+        trials += brood
+        brood = list(_next_generation(trials, market, f"{seed}/{generation}"))
+
+    report = []
+    for cutoff in validated:
+        best, *others = _ranked(trials, cutoff, market)
+        record = (len(others) + 1, best.edge_before(cutoff, market))
+        yardsticks = (trials[0].at(cutoff).factor, market[cutoff])
+        limits = (float(best.setting[name]) for name in SEARCH_SPACE)
+        report.append((cutoff, *record, *best.at(cutoff), *yardsticks, *limits))
+    return local_frame(outcomes.sparkSession, _REPORT, report)
+
+
+def portfolios(outcomes: DataFrame, settings: Settings) -> DataFrame:
+    """The ``holdings`` and their mean ``factor`` for each setting and cutoff at which it buys."""
     values = setting_values(settings)
     min_points = values.pop("min_points")
     limits = Limits(**values)
     tests = figure_tests(limits) | {"test4": long_dividend_record(F.col("screen_year"), limits)}
     # No limit bears on the test for losses, so its stored verdict serves every setting.
     del tests["test3"]
-    bought = (
-        per_setting(spread(cases), settings)
+    return (
+        per_setting(outcomes, settings)
         .where(preconditions(limits))
         .transform(with_intrinsic_value, limits)
         .transform(with_price_verdict, limits)
@@ -112,6 +138,48 @@ def _portfolios(outcomes: DataFrame, settings: Settings) -> DataFrame:
         .groupBy("setting_no", "as_of")
         .agg(F.count("*").alias("holdings"), F.avg("growth_factor").alias("factor"))
     )
-    market = cases.groupBy("as_of").agg(F.avg("growth_factor").alias("market_factor"))
-    every_trial = per_setting(market, settings).join(bought, ["setting_no", "as_of"], "left")
-    return every_trial.fillna({"holdings": 0, "factor": 1.0})
+
+
+def current_setting() -> dict[str, float]:
+    """The screen's own limits as a point of the search space."""
+    return asdict(Limits()) | {"min_points": HIGH_SCORE}
+
+
+def _first_generation(population: int, draw: random.Random) -> list[_Trial]:
+    """The current setting, then variations of it and wholly random settings in turn."""
+    settings = [current_setting()]
+    while len(settings) < population:
+        anywhere = {name: draw.uniform(*bounds) for name, bounds in SEARCH_SPACE.items()}
+        settings += [_mutated(settings[0], draw), _tidied(anywhere)]
+    return [_Trial(setting) for setting in settings[:population]]
+
+
+def _next_generation(
+    trials: Sequence[_Trial], market: Mapping[date, float], seed: str
+) -> Iterator[_Trial]:
+    for cutoff in list(market)[1:]:
+        draw = random.Random(f"{seed}/{cutoff}")
+        for parent in _ranked(trials, cutoff, market)[:_PARENTS] * _CHILDREN_PER_PARENT:
+            yield _Trial(_mutated(parent.setting, draw), usable_from=cutoff)
+
+
+def _ranked(trials: Sequence[_Trial], cutoff: date, market: Mapping[date, float]) -> list[_Trial]:
+    """The trials that a cutoff may choose from, best first. Of equals the older comes first."""
+    usable = (trial for trial in trials if trial.usable_from <= cutoff)
+    return sorted(usable, key=lambda trial: -round(trial.edge_before(cutoff, market), 10))
+
+
+def _mutated(setting: Mapping[str, float], draw: random.Random) -> dict[str, float]:
+    changed = {
+        name: draw.gauss(setting[name], _MUTATION_STEP * (high - low))
+        for name, (low, high) in SEARCH_SPACE.items()
+        if draw.random() < _MUTATION_CHANCE
+    }
+    return _tidied({**setting, **changed})
+
+
+def _tidied(setting: Mapping[str, float]) -> dict[str, float]:
+    return {
+        name: round(min(max(setting[name], low), high), 0 if name in _WHOLE_NUMBERS else 2)
+        for name, (low, high) in SEARCH_SPACE.items()
+    }

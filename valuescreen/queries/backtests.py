@@ -15,7 +15,6 @@ from valuescreen.sources.tables import Sources
 from valuescreen.workspace import materialize, scratch_path
 
 _A_QUARTER, _A_YEAR = 3, 12
-_SETTINGS_TO_TRY = 256
 
 
 def screen_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +63,7 @@ def learn_test_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_screen_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each quarter, the limits that had done best before it and how they did in it."""
-    settings = tuning.draw_settings(_SETTINGS_TO_TRY)
-    return tuning.walk_forward(_outcomes(spark, data_dir, _A_QUARTER), settings)
+    return tuning.walk_forward(_outcomes(spark, data_dir, _A_QUARTER))
 
 
 def _cutoffs_with_outcome(months: int) -> list[date]:

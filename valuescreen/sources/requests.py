@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuescreen.functions.text import parse_year, split_tickers
+from valuescreen.session import local_frame
 
 
 def typed_lists(spark: SparkSession, lists: Iterable[str]) -> DataFrame:
     """Comma lists given as arguments, in the shape of the request log's ``tickers_list``."""
-    return spark.createDataFrame([(text,) for text in lists], "tickers_list string")
+    return local_frame(spark, "tickers_list string", [(text,) for text in lists])
 
 
 def listed_tickers(requests: DataFrame, *keep: str) -> DataFrame:
