@@ -60,7 +60,8 @@ def with_growth_factor(
     factors = prices.join(dividends, ["ticker", "as_of"], "left").selectExpr(
         "ticker", "as_of", "try_divide(_proceeds + zeroifnull(_paid), _cost) AS growth_factor"
     )
-    return scores.join(factors, ["ticker", "as_of"])
+    # Spark sizes both sides as they were before the cutoffs multiplied them, and might broadcast.
+    return scores.join(factors.hint("merge"), ["ticker", "as_of"])
 
 
 def returns_by_score(outcomes: DataFrame) -> DataFrame:

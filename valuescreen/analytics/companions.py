@@ -49,11 +49,12 @@ def frequent_companions(requests: DataFrame, count: int = 5, chunk_size: int = 1
 
 def _basket_entries(requests: DataFrame) -> DataFrame:
     """A row per basket and ticker in it, with the ticker's number of requests and its home."""
-    baskets = requests.groupBy(F.sort_array(split_tickers(F.col("tickers_list"))).alias("tickers"))
-    entries = baskets.agg(F.min("request_id").alias("basket"), F.count("*").alias("weight")).select(
-        "basket", "weight", F.size("tickers").alias("size"), "tickers"
+    entries = (
+        requests.groupBy(F.sort_array(split_tickers(F.col("tickers_list"))).alias("tickers"))
+        .agg(F.min("request_id").alias("basket"), F.count("*").alias("weight"))
+        .withColumn("size", F.size("tickers"))
+        .select("basket", "weight", "size", F.explode("tickers").alias("ticker"))
     )
-    entries = entries.select("basket", "weight", "size", F.explode("tickers").alias("ticker"))
     tickers = entries.groupBy("ticker").agg(
         F.sum("weight").alias("requests"),
         F.max_by("basket", F.struct("size", "basket")).alias("home"),
@@ -64,14 +65,20 @@ def _basket_entries(requests: DataFrame) -> DataFrame:
 
 def _met_away(entries: DataFrame, members: DataFrame, chunk_size: int) -> DataFrame:
     """Whom each ticker meets outside its home. A basket is visited chunk by chunk, in parallel."""
-    chunks = F.ceil(F.col("size") / chunk_size)
-    chunked = members.groupBy(
-        "basket", F.pmod(F.xxhash64("companion"), chunks).alias("chunk")
-    ).agg(F.collect_list(F.struct(*_OTHER)).alias("members"))
-    visits = entries.where("basket <> home").withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), chunks - 1))
+    keys, chunks = ["basket", "chunk"], F.ceil(F.col("size") / chunk_size)
+    chunked = (
+        members.withColumn("chunk", F.pmod(F.xxhash64("companion"), chunks))
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct(*_OTHER)).alias("members"))
     )
-    return visits.join(chunked, ["basket", "chunk"]).select(*_OWN, "weight", F.inline("members"))
+    # Visits are small but multiply, so their partitions must not be merged for being small.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = (
+        entries.where("basket <> home")
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .repartition(tasks, *keys)
+    )
+    return visits.join(chunked, keys).select(*_OWN, "weight", F.inline("members"))
 
 
 def _rarest_at_home(entries: DataFrame, members: DataFrame, count: int) -> DataFrame:

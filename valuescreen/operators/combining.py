@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 20_000
+ROWS_PER_SALT = 2000
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 10_000
 

@@ -89,7 +89,8 @@ class PeCrossings(UpsertJob):
         )
         needed = _touched_and_adjacent_days(self.calendars.read_batch(batch))
         on_those_days = _among_days("day", needed.select("day"))
-        context = self.ratios.read().where(on_those_days).join(needed, ["ticker", "day"]).distinct()
+        logged = self.ratios.read().where(on_those_days).distinct()
+        context = logged.join(needed.hint("merge"), ["ticker", "day"])
         judged = (
             Ordered.of(context, ["ticker"], QUOTE_ORDER)
             .with_running(previous=before(F.max, F.struct(*QUOTE_ORDER, "pe", "is_touched")))
