@@ -1,30 +1,48 @@
 """Running a streaming job over stored tables, to rebuild its output or to try it out."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuescreen.session import overridden
 from valuescreen.streaming.job import StreamJob
-from valuescreen.workspace import scratch_path
+from valuescreen.workspace import matching_paths, scratch_path
+
+_BATCHES = 3
 
 
-def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Stream whole file-based tables through a new job and return its final table.
+def replay(job: StreamJob, *tables: DataFrame) -> DataFrame:
+    """Stream whole Parquet tables through a new job and return its final table.
 
-    Rows are dealt out to the deliveries by their place in their file, so they arrive out of order
-    and copies of a row arrive apart. The job stops after each delivery and resumes from its
-    checkpoint for the next.
+    Rows arrive in several batches in the order they are stored in, late and redelivered ones
+    included. The job stops after the first batch and resumes from its checkpoint for the others.
     """
-    spark = job.spark
-    inboxes = [scratch_path(spark, "inbox") for _ in tables]
-    turn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), deliveries)
+    feeds = [_Feed(table) for table in tables]
     # Adaptive execution cannot merge the partitions of a state store, so start with one per core.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for delivery in range(deliveries):
-        streams = []
-        for table, inbox in zip(tables, inboxes):
-            table.where(turn == delivery).write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(table.schema).parquet(inbox))
-        with overridden(spark, one_per_core):
+    cores = job.spark.sparkContext.defaultParallelism
+    for batches in (range(1), range(1, _BATCHES)):
+        streams = [feed.release(batches) for feed in feeds]
+        with overridden(job.spark, {"spark.sql.shuffle.partitions": str(cores)}):
             job.catch_up(*streams)
     return job.read()
+
+
+class _Feed:
+    """A stored table that is released into an inbox folder stretch by stretch."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table = table
+        self.inbox = scratch_path(table.sparkSession, "inbox")
+        last_place = table.select(F.max("_metadata.row_index")).first()[0] or 0
+        self.rows_per_file = last_place // _BATCHES + 1
+
+    def release(self, batches: range) -> DataFrame:
+        """Copy the rows of some batches to the inbox; the stream takes about a trigger for each."""
+        spark, folder = self.table.sparkSession, f"{self.inbox}/{batches.start}"
+        batch = F.floor(F.col("_metadata.row_index") / self.rows_per_file)
+        writer = self.table.where(batch.isin(*batches)).write
+        writer.option("maxRecordsPerFile", self.rows_per_file).parquet(folder)
+        files = len(matching_paths(spark, f"{folder}/*.parquet"))
+        reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / len(batches)))
+        return reader.schema(self.table.schema).parquet(self.inbox, recursiveFileLookup=True)
