@@ -1,12 +1,14 @@
 """Tickers that are requested together, found exactly without pairing up whole lists.
 
-Three observations keep long and repeated lists cheap:
+Four observations keep long and repeated lists cheap:
 
 * Identical lists are one basket with a weight.
 * A companion shares at least two requests, so tickers requested once drop out.
 * A ticker need not look through its longest basket, its home. Whoever it meets in its other
   baskets is looked up there afterwards. Those it meets only at home all tie on the count, and
   then the least requested rank first, so a handful of them stands for the rest.
+* Most who meet do so only once. A fixed-size bitmap of each ticker's baskets bounds from above
+  what two tickers can share, which rules those meetings out before they are shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from valuescreen.operators.picking import top_rows
 from valuescreen.workspace import materialize
 
 _MIN_TOGETHER = 2
+_BITMAP_WORDS = 16
 _OWN = ("ticker", "requests", "home")
 _OTHER = ("companion", "companion_requests")
 
@@ -25,9 +28,8 @@ _OTHER = ("companion", "companion_requests")
 def frequent_companions(requests: DataFrame, count: int = 5, chunk_size: int = 128) -> DataFrame:
     """Each ticker's ``count`` most frequent companions, ties going to the higher Jaccard index."""
     entries = _basket_entries(requests)
-    members = entries.selectExpr(
-        "basket", "size", "weight", "ticker AS companion", "requests AS companion_requests"
-    )
+    other_side = {name: f"companion_{name}" for name in ("requests", "bits", "hidden")}
+    members = entries.drop("home").withColumnsRenamed({"ticker": "companion", **other_side})
     candidates = [_met_away(entries, members, chunk_size), _rarest_at_home(entries, members, count)]
     met = (
         union_all(candidates)
@@ -48,28 +50,37 @@ def frequent_companions(requests: DataFrame, count: int = 5, chunk_size: int = 1
 
 
 def _basket_entries(requests: DataFrame) -> DataFrame:
-    """A row per basket and ticker in it, with the ticker's number of requests and its home."""
+    """A row per basket and ticker in it, with the ticker's number of requests, home and bitmap."""
     entries = (
         requests.groupBy(F.sort_array(split_tickers(F.col("tickers_list"))).alias("tickers"))
         .agg(F.min("request_id").alias("basket"), F.count("*").alias("weight"))
         .withColumn("size", F.size("tickers"))
         .select("basket", "weight", "size", F.explode("tickers").alias("ticker"))
     )
+    bit = f"pmod(xxhash64(basket), {64 * _BITMAP_WORDS})"
+    words = (
+        F.expr(f"bit_or(if({bit} DIV 64 = {word}, shiftleft(1L, int({bit} % 64)), 0))")
+        for word in range(_BITMAP_WORDS)
+    )
     tickers = entries.groupBy("ticker").agg(
         F.sum("weight").alias("requests"),
         F.max_by("basket", F.struct("size", "basket")).alias("home"),
+        F.array(*words).alias("bits"),
     )
-    repeated = tickers.where(F.col("requests") >= _MIN_TOGETHER)
+    # Repeated and colliding baskets share a bit, so some requests are hidden from the bitmap.
+    hidden = F.expr("requests - aggregate(bits, 0, (ones, word) -> ones + bit_count(word))")
+    repeated = tickers.where(F.col("requests") >= _MIN_TOGETHER).withColumn("hidden", hidden)
     return materialize(salted_join(entries, repeated, ["ticker"], spread_by=["basket"]), "baskets")
 
 
 def _met_away(entries: DataFrame, members: DataFrame, chunk_size: int) -> DataFrame:
     """Whom each ticker meets outside its home. A basket is visited chunk by chunk, in parallel."""
     keys, chunks = ["basket", "chunk"], F.ceil(F.col("size") / chunk_size)
+    member = F.struct(*_OTHER, "companion_bits", "companion_hidden")
     chunked = (
         members.withColumn("chunk", F.pmod(F.xxhash64("companion"), chunks))
         .groupBy(*keys)
-        .agg(F.collect_list(F.struct(*_OTHER)).alias("members"))
+        .agg(F.collect_list(member).alias("members"))
     )
     # Visits are small but multiply, so their partitions must not be merged for being small.
     tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -78,7 +89,12 @@ def _met_away(entries: DataFrame, members: DataFrame, chunk_size: int) -> DataFr
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .repartition(tasks, *keys)
     )
-    return visits.join(chunked, keys).select(*_OWN, "weight", F.inline("members"))
+    shared_bits = " + ".join(
+        f"bit_count(bits[{word}] & companion_bits[{word}])" for word in range(_BITMAP_WORDS)
+    )
+    at_most = F.expr(f"{shared_bits} + least(hidden, companion_hidden)")
+    meetings = visits.join(chunked, keys).select("*", F.inline("members"))
+    return meetings.where(at_most >= _MIN_TOGETHER).select(*_OWN, *_OTHER, "weight")
 
 
 def _rarest_at_home(entries: DataFrame, members: DataFrame, count: int) -> DataFrame:
