@@ -122,6 +122,14 @@ class TestScratchSpace:
         monkeypatch.setattr(type(spark.conf), "get", lambda *_: str(tmp_path))
         assert workspace.scratch_path(spark, "label").startswith(str(tmp_path))
 
+    def test_a_scope_removes_only_what_was_made_inside_it(self, spark):
+        earlier = workspace.materialize(spark.range(3), "earlier")
+        with workspace.scratch_scope(spark):
+            [inside] = workspace.materialize(spark.range(3).coalesce(1), "inside").inputFiles()
+            assert workspace.matching_paths(spark, inside)
+        assert not workspace.matching_paths(spark, inside)
+        assert earlier.count() == 3
+
     def test_a_cluster_must_name_one(self, spark, monkeypatch):
         monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
         monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

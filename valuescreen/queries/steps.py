@@ -171,7 +171,7 @@ def first_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_zero_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year of each screenable company's latest action without a dividend."""
+    """The year of each screenable company's latest action with a dividend of 0."""
     return _trace(spark, data_dir, "last_zero_year")
 
 

@@ -37,7 +37,7 @@ _COPIED_FIGURES = {
 def with_quote_figures(facts: DataFrame) -> DataFrame:
     """Add the profile, the rounded metrics and the price ratios that follow from ``quote``."""
     # Rounded one by one, the figures would make the screen's generated method too long for the
-    # JVM to compile, and it would run several times slower.
+    # JVM to compile, and scoring would take twice as long.
     rounded = F.transform(F.array(*map(F.expr, SCALED_FIGURES.values())), round_exact)
     figures = _COPIED_FIGURES | {name: f"_rounded[{at}]" for at, name in enumerate(SCALED_FIGURES)}
     ratios = {
@@ -84,7 +84,7 @@ def with_balance(facts: DataFrame) -> DataFrame:
 def with_dividend_record(facts: DataFrame) -> DataFrame:
     """Add ``first_action_year`` and ``dividends_since``, the start of the dividend record.
 
-    Any action without a dividend, normally a split, restarts the record in the following year.
+    Any action with a dividend of 0, normally a split, restarts the record in the following year.
     Years without any action do not break it.
     """
     first_year = -F.col("negated_first_year")
@@ -103,6 +103,7 @@ def with_eps_history(facts: DataFrame, year: int | Column) -> DataFrame:
 
 def with_features(facts: DataFrame, year: int | Column) -> DataFrame:
     """Add every figure that the valuation and the rules read."""
+    # Steps ahead of ``with_quote_figures`` merge into its projection, outside the fused stage.
     return (
         facts.transform(with_eps_history, year)
         .transform(with_dividend_record)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A session with the settings that suit these jobs, and helpers that work with any session."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -28,9 +28,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str = "valuescreen", settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    name: str = "valuescreen", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session; ``settings`` take precedence over the recommended ones."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **settings}.items()))
+    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 

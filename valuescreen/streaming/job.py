@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from valuescreen.session import overridden
 from valuescreen.sinks.batch_table import KeyedTable
+from valuescreen.workspace import scratch_scope
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,7 +39,7 @@ class StreamJob(ABC):
         """The job's main table as of the last finished batch."""
 
     def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start or resume the job. ``trigger`` takes the arguments of the stream writer's."""
+        """Start or resume the job. ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
         unset = {k: v for k, v in _STATE_ON_DISK.items() if self.spark.conf.get(k, None) is None}
         with overridden(self.spark, unset):
             return [
@@ -91,4 +92,5 @@ class UpsertJob(StreamJob):
             # saves a batch's state only while its rows are computed, so compute and discard them.
             changed.write.format("noop").mode("append").save()
         else:
-            self.store(changed, batch)
+            with scratch_scope(self.spark):
+                self.store(changed, batch)

@@ -15,7 +15,7 @@ from valuescreen.screen.assessment import assess
 from valuescreen.screen.facts import gather
 from valuescreen.sources.payloads import FEEDS, as_sources, check_payloads, unusable, usable
 from valuescreen.streaming.job import UpsertJob
-from valuescreen.workspace import cached
+from valuescreen.workspace import materialize
 
 
 class LiveScreen(UpsertJob):
@@ -46,11 +46,12 @@ class LiveScreen(UpsertJob):
         )
 
     def store(self, changed: DataFrame, batch: int) -> None:
-        with cached(changed) as responses:
-            config = replace(self.config, run_at=utc_now())
-            results, rejects = assess(gather(as_sources(responses)), config)
-            # Usable responses satisfy the ordinary checks, so only strict runs can lose a ticker.
-            self.table.upsert(batch, results, deletions=rejects if config.strict else None)
+        # Each feed is read separately, but the stateful query behind them must run only once.
+        responses = materialize(changed, "responses")
+        config = replace(self.config, run_at=utc_now())
+        results, rejects = assess(gather(as_sources(responses)), config)
+        # Usable responses satisfy the ordinary checks, so only strict runs can lose a ticker.
+        self.table.upsert(batch, results, deletions=rejects if config.strict else None)
 
 
 class FeedHealth(UpsertJob):
@@ -99,25 +100,25 @@ class FetchRounds(UpsertJob):
         return bursts.drop("feed_bits").withColumn("is_complete", bursts.usable_feeds == len(FEEDS))
 
     def store(self, changed: DataFrame, batch: int) -> None:
-        with cached(self._slots(changed)) as slots:
-            spans = slots.withColumn("is_new", F.lit(True))
-            if self.table.batches():
-                stored = self.table.read().join(slots, "ticker", "left_semi")
-                spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
-            strung = self._with_burst_start(spans)
-            bursts = (
-                strung.groupBy("ticker", F.col("burst_start").alias("started_at"))
-                .agg(
-                    F.max("ended_at").alias("ended_at"),
-                    F.sum("payload_count").alias("payload_count"),
-                    F.bit_or("feed_bits").alias("feed_bits"),
-                    F.bool_or("is_new").alias("has_grown"),
-                )
-                .where("has_grown")
-                .drop("has_grown")
+        slots = materialize(self._slots(changed), "slots")
+        spans = slots.withColumn("is_new", F.lit(True))
+        if self.table.batches():
+            stored = self.table.read().join(slots, "ticker", "left_semi")
+            spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
+        strung = self._with_burst_start(spans)
+        bursts = (
+            strung.groupBy("ticker", F.col("burst_start").alias("started_at"))
+            .agg(
+                F.max("ended_at").alias("ended_at"),
+                F.sum("payload_count").alias("payload_count"),
+                F.bit_or("feed_bits").alias("feed_bits"),
+                F.bool_or("is_new").alias("has_grown"),
             )
-            absorbed = strung.where("NOT is_new AND started_at > burst_start")
-            self.table.upsert(batch, bursts, deletions=absorbed)
+            .where("has_grown")
+            .drop("has_grown")
+        )
+        absorbed = strung.where("NOT is_new AND started_at > burst_start")
+        self.table.upsert(batch, bursts, deletions=absorbed)
 
     def _slots(self, verdicts: DataFrame) -> DataFrame:
         """A row per ticker and slot, with a bit set for each feed that delivered usably."""

@@ -3,17 +3,16 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+_scoped_paths: ContextVar[list[str]] = ContextVar("scoped_paths")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -24,10 +23,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not is_local(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return f"{_own_folder(spark, shared)}/{label}-{uuid4().hex}"
+    path = f"{_own_folder(spark.sparkContext, shared)}/{label}-{uuid4().hex}"
+    _scoped_paths.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the scratch paths that this thread took within it.
+
+    This keeps a job that never ends, such as a stream, from piling up intermediate tables.
+    """
+    taken: list[str] = []
+    outer = _scoped_paths.set(taken)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(outer)
+        for location in taken:
+            file_system, path = _resolve(spark.sparkContext, location)
+            file_system.delete(path, True)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -49,19 +67,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = _resolve(spark.sparkContext, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 @cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
+def _own_folder(context: SparkContext, parent: str) -> str:
     folder = f"{parent.rstrip('/')}/valuescreen-{uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
+    file_system, path = _resolve(context, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def _resolve(context: SparkContext, location: str):
+    """The Hadoop file system and path object of a location."""
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
