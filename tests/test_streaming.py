@@ -140,4 +140,4 @@ def test_live_screen_waits_for_required_feeds_and_ignores_stale_ones(spark, fold
         response(5, "A", "quote", stale, FETCHED - timedelta(days=1)),
     ]
     assert deliver(job, landed_payloads=second).select("ticker", "price").collect() == [("A", 60.0)]
-    assert spark.read.parquet(f"{folder}/quarantine").select("payload_id").collect() == [(1,)]
+    assert job.quarantine.read().select("payload", "reason").collect() == [("<html>", "malformed")]

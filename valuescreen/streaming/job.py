@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a folder, checkpoints, and exactly-once output."""
+"""What all streaming jobs share: a folder, a checkpoint and exactly-once output."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -21,7 +21,7 @@ _STATE_ON_DISK = {
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoints all lie in one folder.
+    """A job whose tables and checkpoint all lie in one folder.
 
     To resume after a stop or a crash, start a job of the same class on the same folder.
     """
@@ -31,33 +31,29 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's sinks, not yet started, by the name of their checkpoint."""
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """The job's query and sink, not yet started."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's main table as of the last finished batch."""
 
-    def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
-        unset = {k: v for k, v in _STATE_ON_DISK.items() if self.spark.conf.get(k, None) is None}
-        with overridden(self.spark, unset):
-            return [
-                writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start(
-                    checkpointLocation=f"{self.folder}/checkpoints/{name}"
-                )
-                for name, writer in self.writers(*streams).items()
-            ]
+        writer = self.writer(*streams)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        unless_set = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        with overridden(self.spark, unless_set):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived since the last stop, then stop again."""
-        queries = self.start(*streams, availableNow=True)
+        query = self.start(*streams, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
 
 class UpsertJob(StreamJob):
@@ -79,9 +75,8 @@ class UpsertJob(StreamJob):
         """Apply one batch of the query's output to the table."""
         self.table.upsert(batch, changed)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        updates = self.changes(stream).writeStream.outputMode("update")
-        return {self.name: updates.foreachBatch(self._store_once)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.changes(stream).writeStream.outputMode("update").foreachBatch(self._store_once)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -4,7 +4,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from valuescreen.config import ScreenConfig, utc_now
 from valuescreen.functions.times import MICROS_PER_SECOND, micros_between, time_slot
@@ -13,7 +12,8 @@ from valuescreen.plans.payloads import REQUIRED_FEEDS
 from valuescreen.schemas import PAYLOAD_ORDER
 from valuescreen.screen.assessment import assess
 from valuescreen.screen.facts import gather
-from valuescreen.sources.payloads import FEEDS, as_sources, check_payloads, unusable, usable
+from valuescreen.sinks.batch_table import KeyedTable
+from valuescreen.sources.payloads import FEEDS, as_sources, check_payloads, unusable
 from valuescreen.streaming.job import UpsertJob
 from valuescreen.workspace import materialize
 
@@ -31,23 +31,28 @@ class LiveScreen(UpsertJob):
     def __init__(self, spark: SparkSession, folder: str, config: ScreenConfig) -> None:
         super().__init__(spark, folder)
         self.config = config
-
-    def writers(self, landed: DataFrame) -> dict[str, DataStreamWriter]:
-        bad = unusable(check_payloads(landed)).dropDuplicates(["payload_id"])
-        quarantine = bad.writeStream.format("parquet").option("path", f"{self.folder}/quarantine")
-        return super().writers(landed) | {"quarantine": quarantine}
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["payload_id"])
 
     def changes(self, landed: DataFrame) -> DataFrame:
-        response = F.struct(*PAYLOAD_ORDER, "feed", "payload", "reason")
-        by_feed = {feed: F.when(F.col("feed") == feed, response) for feed in FEEDS}
-        newest = greatest(usable(check_payloads(landed)), ["ticker"], by_feed)
-        return newest.dropna(subset=REQUIRED_FEEDS).select(
-            "ticker", F.inline(F.array_compact(F.array(*FEEDS)))
+        # Each unusable response is a group of its own, so it can displace nothing.
+        checked = check_payloads(landed).selectExpr(
+            "*",
+            "if(reason IS NULL, NULL, payload_id) AS unusable_id",
+            "if(reason IS NULL, feed, 'unusable') AS role",
+        )
+        response = F.struct(*PAYLOAD_ORDER, "feed", "payload", "reason", "missing_keys")
+        roles = {role: F.when(F.col("role") == role, response) for role in (*FEEDS, "unusable")}
+        is_complete = " AND ".join(f"{feed} IS NOT NULL" for feed in REQUIRED_FEEDS)
+        return (
+            greatest(checked, ["ticker", "unusable_id"], roles)
+            .where(f"unusable IS NOT NULL OR {is_complete}")
+            .select("ticker", F.inline(F.array_compact(F.array(*roles))))
         )
 
     def store(self, changed: DataFrame, batch: int) -> None:
         # Each feed is read separately, but the stateful query behind them must run only once.
         responses = materialize(changed, "responses")
+        self.quarantine.upsert(batch, unusable(responses))
         config = replace(self.config, run_at=utc_now())
         results, rejects = assess(gather(as_sources(responses)), config)
         # Usable responses satisfy the ordinary checks, so only strict runs can lose a ticker.

@@ -27,7 +27,7 @@ class QuoteArchive(StreamJob):
     ``quotes/stored_in=rejects`` with the missing fields as ``reasons``. One sink commits both.
     """
 
-    def writers(self, quotes: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, quotes: DataFrame) -> DataStreamWriter:
         # Late quotes scatter over many months. Gathering each month on a share of the cores keeps
         # the files few, and still does not push the current month through a single task.
         writers = math.ceil(self.spark.sparkContext.defaultParallelism / 4)
@@ -39,7 +39,7 @@ class QuoteArchive(StreamJob):
             .repartition("stored_in", "month", F.pmod(F.hash("quote_id"), writers))
         )
         writer = filed.writeStream.format("parquet").partitionBy("stored_in", "month")
-        return {"quotes": writer.option("path", f"{self.folder}/quotes")}
+        return writer.option("path", f"{self.folder}/quotes")
 
     def read(self) -> DataFrame:
         schema = StructType(list(TABLES["stock_quotes"]))
@@ -89,7 +89,7 @@ class ProviderPairs(StreamJob):
 
     max_lag_seconds = 300
 
-    def writers(self, quotes: DataFrame, snapshots: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, quotes: DataFrame, snapshots: DataFrame) -> DataStreamWriter:
         slot = time_slot(F.col("fetched_at"), self.max_lag_seconds)
         quote_side = quotes.select(
             "quote_id",
@@ -115,7 +115,7 @@ class ProviderPairs(StreamJob):
             )
             .where(F.col("lag_micros").between(0, self.max_lag_seconds * MICROS_PER_SECOND))
         )
-        return {"pairs": pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")}
+        return pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/pairs")
