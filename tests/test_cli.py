@@ -6,11 +6,12 @@ import pytest
 
 from tests.awkward_market import write_tables
 from tests.builders import company
-from tests.compare import assert_matches_sql
-from valuescreen import SqlTable, read_history, read_table
+from tests.compare import assert_matches_sql, assert_same_rows
+from valuescreen import ScreenConfig, SqlTable, read_history, read_table
 from valuescreen.cli import main
 from valuescreen.queries.sql import statement
 from valuescreen.sources.files import FILE_FORMATS, write_files
+from valuescreen.streaming.payloads import LiveScreen
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -50,6 +51,30 @@ def test_screening_files_equals_screening_tables(spark, market, tmp_path):
     assert unreadable.select("source", "reason").collect() == [("stock_quotes", "malformed")]
 
 
+def test_live_and_batch_screens_of_responses_agree(spark, market, tmp_path):
+    landed = read_table(spark, market, "landed_payloads")
+    landed.write.parquet(str(tmp_path / "landed_payloads.parquet"))
+    for command in ("screen-payloads", "screen-live"):
+        main([command, f"--data={tmp_path}", f"--output={tmp_path}/{command}", "--year=2022"])
+    batch = read_history(spark, f"{tmp_path}/screen-payloads/history")
+    live = LiveScreen(spark, f"{tmp_path}/screen-live", ScreenConfig(2022)).read()
+    assert not batch.isEmpty()
+    assert_same_rows(live.drop("last_update").collect(), batch.drop("last_update").collect())
+
+
+def test_ingest_a_table(spark, market, tmp_path):
+    main(["ingest-table", "snapshots", f"--data={market}", f"--output={tmp_path}"])
+    loaded = spark.read.parquet(f"{tmp_path}/snapshots")
+    assert_matches_sql(loaded, statement("ingest_snapshots"), market)
+
+
+def test_import_a_labeled_batch(spark, tmp_path):
+    spark.sql("SELECT 'A' AS Ticker, 7L AS TestPoints").write.parquet(f"{tmp_path}/old")
+    main(["import-history", f"{tmp_path}/old", f"--output={tmp_path}/new"])
+    imported = read_history(spark, f"{tmp_path}/new")
+    assert imported.select("ticker", "test_points", "price").collect() == [("A", 7, None)]
+
+
 def test_backfill_a_period(spark, folders, tmp_path):
     main(["backfill-quarters", *folders, "--first=2024-01-01", "--last=2024-06-30"])
     stored = spark.read.parquet(str(tmp_path / "out")).select("as_of", "screen_year")

@@ -17,6 +17,7 @@ from valuescreen.plans.ingest import LOADS, ingest
 from valuescreen.plans.market import run_screen, run_screen_from_files
 from valuescreen.plans.payloads import run_screen_from_payloads
 from valuescreen.queries.catalog import all_queries
+from valuescreen.schemas import TABLES
 from valuescreen.screen.assessment import Screening
 from valuescreen.session import build_session
 from valuescreen.sinks.history import consolidate_history, preview_history, with_labels
@@ -24,6 +25,7 @@ from valuescreen.sinks.sql_table import SqlTable
 from valuescreen.sources.files import FILE_FORMATS
 from valuescreen.sources.requests import typed_lists
 from valuescreen.sources.tables import Sources, read_table
+from valuescreen.streaming.payloads import LiveScreen
 
 # Credentials come from the environment, where other users of the machine cannot list them.
 CREDENTIAL_VARIABLES = {"user": "VALUESCREEN_DB_USER", "password": "VALUESCREEN_DB_PASSWORD"}
@@ -65,6 +67,18 @@ def screen_files(arguments: argparse.Namespace) -> None:
     _summarize(run_screen_from_files(_spark(), folders, config, destination))
 
 
+def screen_live(arguments: argparse.Namespace) -> None:
+    """Keep the screen current as files of responses arrive in the landing table's folder."""
+    spark = _spark()
+    reader = spark.readStream.schema(TABLES["landed_payloads"])
+    landed = reader.parquet(f"{arguments.data}/landed_payloads.parquet")
+    job = LiveScreen(spark, arguments.output, ScreenConfig(arguments.year))
+    if arguments.every is None:
+        job.catch_up(landed)
+    else:
+        job.start(landed, processingTime=arguments.every).awaitTermination()
+
+
 def ingest_table(arguments: argparse.Namespace) -> None:
     """Load landed responses into a typed table."""
     landed = read_table(_spark(), arguments.data, "landed_payloads")
@@ -122,6 +136,10 @@ def _parser() -> argparse.ArgumentParser:
     _with_run_options(add(screen_payloads, *folders))
     _with_run_options(add(screen_files, *folders))
 
+    options = add(screen_live, *folders)
+    options.add_argument("--year", type=int, required=True, help="newest fiscal year to use")
+    options.add_argument("--every", help="like '1 minute'; by default catch up and stop")
+
     add(ingest_table, *folders).add_argument("table", choices=list(LOADS))
 
     options = add(backfill_quarters, *folders)
