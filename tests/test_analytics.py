@@ -6,9 +6,10 @@ from datetime import timedelta
 import pytest
 
 from tests.awkward_market import write_tables
-from tests.builders import FETCHED, by_ticker, quote
-from tests.compare import assert_matches_sql
+from tests.builders import FETCHED, by_ticker, quote, table
+from tests.compare import assert_matches_sql, assert_same_rows
 from valuescreen.analytics.companions import frequent_companions
+from valuescreen.analytics.relative_value import typical_industry_pe
 from valuescreen.analytics.reports import capped_weights, rank_bargains
 from valuescreen.queries.catalog import all_queries
 from valuescreen.queries.sql import statement
@@ -49,6 +50,14 @@ def test_one_ticker_quoted_in_bursts_of_equal_times(spark, tmp_path, name):
     assert_matches_sql(all_queries()[name](spark, folder), statement(name), folder)
 
 
+def test_clipping_removes_ratios_beyond_the_range_of_a_double(spark):
+    quotes = [quote("A", number) for number in range(40)]
+    quotes.append(quote("A", 40, current_price=1e300, trailing_eps=1e-300))
+    quotes.append(quote("A", 41, current_price=1e-300, trailing_eps=1e300))
+    typical = typical_industry_pe(table(spark, "stock_quotes", quotes))
+    assert_same_rows(typical.collect(), [("Tools", 2024, 42, 40, 12.0)])
+
+
 def test_capping_equals_passing_the_excess_on_until_none_is_left(spark):
     values = {f"T{number}": 1.6 ** (number // 2) for number in range(60)}
     rows = [(ticker, "Erewhon", 7, value) for ticker, value in values.items()]

@@ -91,7 +91,8 @@ class TestSqlTable:
     def test_runs_come_back_unchanged_under_their_labels(self, spark, results):
         stored = SqlTable.embedded(spark, 'Mixed "Case"')
         stored.append(results)
-        stored.append(results.withColumn("eps_0", F.coalesce("eps_0", F.lit(math.nan))))
+        unstorable = {"eps_0": math.nan, "eps_1": -math.inf}
+        stored.append(results.fillna(unstorable))
         assert_same_rows(stored.read(spark).collect(), results.collect() * 2)
         raw = spark.read.jdbc(stored.url, '"Mixed ""Case"""')
         assert raw.columns == list(RESULT_LABELS.values())

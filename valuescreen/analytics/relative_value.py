@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from valuescreen.analytics.quotes import distinct_quotes, latest_quotes, with_pe
 from valuescreen.config import Limits
+from valuescreen.functions.numbers import finite
 from valuescreen.functions.times import day_of, month_of
 from valuescreen.operators.clipping import sigma_clip
 from valuescreen.operators.ordered import Ordered, before
@@ -41,10 +42,12 @@ def against_industry(quotes: DataFrame) -> DataFrame:
 def typical_industry_pe(quotes: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """The geometric mean P/E of each industry and year, after clipping outliers to the end."""
     rated = with_pe(quotes).where("industry_disp IS NOT NULL")
-    logs = distinct_quotes(rated, "industry_disp", "pe").select(
+    # A ratio beyond the range of a double still has a logarithm.
+    log_pe = F.coalesce(finite(F.ln("pe")), F.ln("current_price") - F.ln("trailing_eps"))
+    logs = distinct_quotes(rated.withColumn("log_pe", log_pe), "industry_disp", "log_pe").select(
         F.col("industry_disp").alias("industry"),
         F.year(day_of("fetched_at")).alias("quote_year"),
-        F.ln("pe").alias("log_pe"),
+        "log_pe",
         "quote_id",
     )
     by_value = Ordered.of(logs, ["industry", "quote_year"], ["log_pe", "quote_id"])

@@ -7,7 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-_EPOCH = datetime(1970, 1, 1)
 
 
 def time_literal(moment: datetime) -> Column:
@@ -32,7 +31,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def time_slot(time: Column, seconds: int) -> Column:
     """The number of the slot that holds a time, when time is cut into slots of equal length."""
-    return F.floor((time - time_literal(_EPOCH)).cast("bigint") / seconds)
+    return F.floor((time - time_literal(datetime.min)).cast("bigint") / seconds)
 
 
 def quarter_starts(first: date, last: date) -> list[date]:

@@ -38,8 +38,8 @@ def without_labels(labeled: DataFrame) -> DataFrame:
 def conform(batch: DataFrame) -> DataFrame:
     """Bring a stored batch of results to the fixed schema without recomputing anything.
 
-    Columns are matched by name or display label. Absent columns and NaN become null, other
-    columns are dropped, and drifted numeric types are cast back.
+    Columns are matched by name or display label. Absent columns, NaN and infinities become null,
+    other columns are dropped, and drifted numeric types are cast back.
     """
     named = without_labels(batch)
     types = dict(named.dtypes)
@@ -47,7 +47,7 @@ def conform(batch: DataFrame) -> DataFrame:
     def conformed(field: StructField) -> str:
         value = field.name if field.name in types else "NULL"
         if types.get(field.name) in ("float", "double"):
-            value = f"nanvl({value}, NULL)"
+            value = f"if(abs({value}) < double('inf'), {value}, NULL)"
         return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"
 
     return named.selectExpr(*map(conformed, RESULT))
