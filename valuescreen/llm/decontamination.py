@@ -32,11 +32,11 @@ from valuescreen.llm.frames import (
     unpack,
     with_computed,
 )
-from valuescreen.llm.words import Words, byte_class, split_words
+from valuescreen.llm.words import Words, byte_classes, split_words
 
 BROADCAST_BYTES = 16 << 20
 
-_WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
+_WORD_BYTES = byte_classes(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _STRIP_WORDS = 256
 _COMPARISONS = 1 << 18
 _RESULT = (
@@ -192,6 +192,12 @@ def find_contamination(
     return unpack(joined, holder, ["n_words", "n_hit", "hit_spans", "item_ids"])
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, with their columns unchanged."""
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return find_contamination(rows, benchmark, window).where("n_hit = 0").select("row.*")
+
+
 def _search(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items.toArrow(), window))
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,6 +43,26 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
         return materialize(frame, label)
 
 
+def most_frequent(counts: DataFrame, groups: Sequence[str], limit: int) -> DataFrame:
+    """Per group, the rows down to the lowest ``count`` that admits no more than ``limit`` of them.
+
+    The cut comes from a histogram of the counts, so nothing large is sorted. Adds ``group_total``,
+    the sum of all counts of the group.
+    """
+    from_top = Window.partitionBy(*groups).orderBy(F.desc("count"))
+    cuts = (
+        counts.groupBy(*groups, "count")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("admitted", F.sum("rows").over(from_top))
+        .groupBy(*groups)
+        .agg(
+            F.min(F.when(F.col("admitted") <= limit, F.col("count"))).alias("cut"),
+            F.sum(F.col("count") * F.col("rows")).alias("group_total"),
+        )
+    )
+    return counts.join(stored(cuts, "cuts"), list(groups)).where("count >= cut").drop("cut")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -132,8 +152,11 @@ def join_as_struct(
     ``keys`` maps columns of ``results`` to the expressions over ``frame`` that they must equal.
     """
     holder = unused_name(frame, "joined")
-    matches = [key == F.col(holder)[name] for name, key in keys.items()]
-    return frame.join(results.select(F.struct("*").alias(holder)), matches, "left"), holder
+    names = {name: unused_name(frame, f"key_{name}") for name in keys}
+    keyed = frame.withColumns({names[name]: key for name, key in keys.items()})
+    matches = [F.col(own) == F.col(holder)[name] for name, own in names.items()]
+    joined = keyed.join(results.select(F.struct("*").alias(holder)), matches, "left")
+    return joined.drop(*names.values()), holder
 
 
 def unpack(frame: DataFrame, holder: str, names: Sequence[str] | None = None) -> DataFrame:

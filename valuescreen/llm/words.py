@@ -10,12 +10,14 @@ import pyarrow.compute as pc
 from valuescreen.llm.arrays import mix, offsets_of, ranges, reduce_rows
 
 
-def byte_class(pattern: bytes) -> bytes:
-    """A translation table that gives 1 for the bytes in a character class and 0 for the others."""
-    return bytes(re.fullmatch(pattern, bytes([value])) is not None for value in range(256))
+def byte_classes(*patterns: bytes) -> bytes:
+    """A translation table from each byte to the number of its first character class, or to 0."""
+    either = re.compile(b"|".join(b"(%s)" % pattern for pattern in patterns))
+    matches = (either.fullmatch(bytes([value])) for value in range(256))
+    return bytes(match.lastindex if match else 0 for match in matches)
 
 
-NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
+NOT_SPACE = byte_classes(rb"[^\x20\x09-\x0D]")
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -54,13 +56,14 @@ class Words:
         return mix(hashes + self.lengths.view(np.uint64))
 
 
-def split_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE, lower: bool = False) -> Words:
-    """The maximal runs of one ``byte_class`` in texts that are not null; ``lower`` folds A-Z."""
+def split_words(texts: pa.Array, classes: bytes = NOT_SPACE, lower: bool = False) -> Words:
+    """The maximal runs of bytes of one class in texts that are not null; ``lower`` folds A-Z."""
     data, offsets = flat_bytes(texts)
     raw = data.tobytes().lower() if lower else data.tobytes()
-    data, inside = np.frombuffer(raw, np.uint8), np.frombuffer(raw.translate(word_bytes), bool)
+    data, kinds = np.frombuffer(raw, np.uint8), np.frombuffer(raw.translate(classes), np.uint8)
+    inside = kinds > 0
     continued = np.zeros(len(data) + 1, bool)
-    continued[1:-1] = inside[1:] & inside[:-1]
+    continued[1:-1] = kinds[1:] == kinds[:-1]
     continued[offsets] = False
     starts = np.flatnonzero(inside & ~continued[:-1])
     ends = np.flatnonzero(inside & ~continued[1:]) + 1
