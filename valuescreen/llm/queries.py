@@ -8,11 +8,24 @@ from pyspark.sql import functions as F
 
 from valuescreen.llm.chosen_path import Similarity
 from valuescreen.llm.decontamination import find_contamination
+from valuescreen.llm.frames import held_out
+from valuescreen.llm.kneser_ney import train_trigram_model
+from valuescreen.llm.language_id import identify_language, train_language_model
 from valuescreen.llm.near_duplicates import near_duplicate_groups
+from valuescreen.llm.quality import classify_quality, trusted_documents
 from valuescreen.llm.secret_scan import SHAPES, find_secrets
+from valuescreen.llm.sentence_pieces import default_model_path, encode_pieces
 from valuescreen.llm.substring_dedup import remove_repeated_passages
 from valuescreen.llm.suffix_dedup import remove_repeated_bytes
 from valuescreen.llm.tables import read_corpus_table
+from valuescreen.llm.toxicity import score_toxicity, train_toxicity
+from valuescreen.llm.vector_search import build_index
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids, and whether they decode to its text again."""
+    encoded = encode_pieces(_documents(spark, data_dir), default_model_path())
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +45,22 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the ones labelled good, and whether it stays."""
+    docs = _documents(spark, data_dir)
+    trusted = trusted_documents(docs, _training_labels(spark, data_dir).where("quality = 1"))
+    judged = classify_quality(docs, train_trigram_model(trusted))
+    return judged.select("doc_id", "lang", "perplexity", "max_perplexity", "tier", "keep")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels outside the held-out fifth."""
+    docs = _documents(spark, data_dir)
+    scored = score_toxicity(docs, train_toxicity(docs, _training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when 50-word passages of earlier documents are removed."""
     cleaned = remove_repeated_passages(_documents(spark, data_dir))
@@ -71,6 +100,23 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from the documents outside the held-out fifth."""
+    docs = _documents(spark, data_dir)
+    identified = identify_language(docs, train_language_model(docs.where(~held_out())))
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is a multiple of 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return build_index(embeddings).search(embeddings.where("vec_id % 100 = 0"))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~held_out())
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
