@@ -60,6 +60,15 @@ class TestDividendCuts:
         rank_sum = rows.cut_probability.rank()[rows.was_cut].sum()
         assert (rank_sum - cuts * (cuts + 1) / 2) / (cuts * others) > 0.75
 
+    def test_learns_from_outcomes_of_any_age(self, spark):
+        def probability(paid_long_ago: dict) -> float:
+            old = company("OLD", dividends=paid_long_ago)
+            market = sources(spark, old, company("A", dividends={2021: 1.0, 2022: 1.0}))
+            cuts = dividend_cuts.cut_probabilities(market.actions, market.earnings, 2022)
+            return cuts.first().cut_probability
+
+        assert probability({1970: 1.0, 1971: 1.0}) > probability({})
+
     def test_outcomes_are_right_and_unseen(self, spark, market):
         stored = Sources.read(spark, market)
         full = dividend_cuts.cut_probabilities(stored.actions, stored.earnings, 2022)
@@ -180,9 +189,15 @@ class TestTuning:
     def test_settings_are_judged_by_the_screens_own_rules(self, outcomes):
         current = tuning.current_setting()
         changes = [{}, {"eligible_pb": 2}, {"entry_multiple": 11}, {"max_pe": 9, "min_points": 10}]
-        found = tuning.portfolios(outcomes, [current | change for change in changes])
+        cases = outcomes.withColumn("merit", F.col("pb"))
+        found = tuning.portfolios(cases, [current | change for change in changes])
         first = found.where(found.as_of == CUTOFFS[0]).drop("as_of")
-        assert_same_rows(first.collect(), [(0, 299, 1.15), (1, 199, 1.2)])
+        assert_same_rows(first.collect(), [(0, 299, 1.15, 1.5), (1, 199, 1.2, 1.0)])
+
+    def test_reported_factors_are_plain_means(self, outcomes):
+        wild = outcomes.withColumn("growth_factor", F.expr("if(number = 1, 601D, 1D)"))
+        for row in tuning.walk_forward(wild, population=2, generations=1).collect():
+            assert (row.market_factor, row.baseline_factor) == pytest.approx((2.0, 899 / 299))
 
     def test_search_finds_the_signal_without_seeing_the_future(self, outcomes):
         def search(rows):

@@ -11,17 +11,14 @@ from valuescreen.screen.features import with_eps_history
 from valuescreen.workspace import materialize
 
 
-def cut_probabilities(
-    actions: DataFrame, earnings: DataFrame, year: int, training_years: int = 10
-) -> DataFrame:
+def cut_probabilities(actions: DataFrame, earnings: DataFrame, year: int) -> DataFrame:
     """For each ticker that paid in ``year``: its ``rate``, ``cut_probability`` and ``was_cut``.
 
     A year's rate is its smallest dividend, which leaves special payments aside, and a cut is a
-    lower or absent rate in the year after. A logistic regression learns from the outcomes known by
+    lower or absent rate in the year after. A logistic regression learns from all outcomes known by
     the end of ``year``. Later data only fills ``was_cut``.
     """
-    first_year = year - training_years
-    payers = _paid_years(actions, first_year, year).join(eps_by_year(earnings), "ticker", "left")
+    payers = _paid_years(actions, year).join(eps_by_year(earnings), "ticker", "left")
     cases = with_eps_history(payers, F.col("year")).select(
         "ticker", "year", "paid", "prior", "was_cut", "eps_0", "eps_1"
     )
@@ -32,11 +29,11 @@ def cut_probabilities(
     )
 
 
-def _paid_years(actions: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def _paid_years(actions: DataFrame, last_year: int) -> DataFrame:
     """What a ticker ``paid`` in each year, the same for the ``prior`` year, and ``was_cut``."""
     dated = payments(actions).withColumn("year", F.year("action_date"))
     yearly = (
-        dated.where(F.col("year").between(first_year - 1, last_year + 1))
+        dated.where(F.col("year") <= last_year + 1)
         .groupBy("ticker", "year")
         .agg(
             F.struct(
@@ -53,7 +50,7 @@ def _paid_years(actions: DataFrame, first_year: int, last_year: int) -> DataFram
         "prior": F.max("paid").over(by_year.rangeBetween(-1, -1)),
         "was_cut": F.coalesce(next_rate < F.col("paid.rate"), F.lit(True)),
     }
-    return yearly.withColumns(neighbours).where(F.col("year").between(first_year, last_year))
+    return yearly.withColumns(neighbours).where(F.col("year") <= last_year)
 
 
 def _features() -> list[Column]:

@@ -2,26 +2,24 @@
 
 A setting buys, in equal parts, the eligible companies that reach its ``min_points`` and trade at
 or below its entry price. The search is evolutionary. One pass over the data tries a whole
-generation of settings at all cutoffs and returns two numbers for each setting and cutoff. The best
-settings for each cutoff are then varied to make the next generation.
+generation of settings at all cutoffs and returns three numbers for each setting and cutoff. The
+best settings for each cutoff are then varied to make the next generation.
 
 A setting bred for a cutoff owes something to the returns before it, so it may be chosen only from
 that cutoff on. No choice therefore depends on the period in which it is validated.
 """
 
 import random
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuescreen.analytics.reports import HIGH_SCORE
 from valuescreen.config import Limits
-from valuescreen.functions.numbers import clamp
-from valuescreen.operators.combining import spread
 from valuescreen.operators.settings import Settings, per_setting, setting_values
 from valuescreen.screen.rules import figure_tests, long_dividend_record, points, preconditions
 from valuescreen.screen.valuation import with_intrinsic_value, with_price_verdict
@@ -51,8 +49,6 @@ SEARCH_SPACE = {
     "min_points": (3, 9),
 }
 
-# A factor beyond this, up or down, is most likely a price in the wrong unit and is cut to it.
-_WILDEST_FACTOR = 3.0
 # A record of this many picks has its edge halved, so that a few lucky ones cannot win the search.
 _SHRINKAGE_PICKS = 30
 _PARENTS, _CHILDREN_PER_PARENT = 2, 3
@@ -68,6 +64,7 @@ _REPORT = f"""as_of date, settings_tried int, training_edge double, holdings big
 class _Portfolio(NamedTuple):
     holdings: int = 0
     factor: float = 1.0
+    merit: float = 0.0
 
 
 @dataclass
@@ -82,31 +79,46 @@ class _Trial:
         return self.portfolios.get(cutoff, _Portfolio())
 
     def edge_before(self, cutoff: date, market: Mapping[date, float]) -> float:
-        """By how much its average earlier pick beat the market, shrunk towards zero."""
-        earlier = [(self.at(day), factor) for day, factor in market.items() if day < cutoff]
-        excess = sum(held.holdings * (held.factor - factor) for held, factor in earlier)
+        """By how much its average earlier pick beat the market's merit, shrunk towards zero."""
+        earlier = [(self.at(day), merit) for day, merit in market.items() if day < cutoff]
+        excess = sum(held.holdings * (held.merit - merit) for held, merit in earlier)
         return excess / (sum(held.holdings for held, _ in earlier) + _SHRINKAGE_PICKS)
 
 
+def log_growth(factor: Column) -> Column:
+    """The default merit of a pick. One price in the wrong unit cannot dominate a mean of these."""
+    return F.log(factor)
+
+
 def walk_forward(
-    outcomes: DataFrame, population: int = 96, generations: int = 4, seed: int = 0
+    outcomes: DataFrame,
+    merit: Callable[[Column], Column] = log_growth,
+    population: int = 96,
+    generations: int = 4,
+    seed: int = 0,
 ) -> DataFrame:
     """For each cutoff but the first, the setting with the best earlier record and how it then did.
 
     ``outcomes`` are scored rows whose ``growth_factor`` spans the time to the next cutoff. The
     chosen setting's ``tuned_factor`` stands beside that of the current limits and of the market.
+    All three are plain means of the unaltered factors. Only the search, and the ``training_edge``
+    that it reports, judge a pick by the ``merit`` of its factor.
     """
-    factor = clamp(F.col("growth_factor"), 1 / _WILDEST_FACTOR, _WILDEST_FACTOR)
-    cases = materialize(outcomes.withColumn("growth_factor", factor), "tuning-cases")
-    market = dict(sorted(cases.groupBy("as_of").avg("growth_factor").collect()))
+    # Every case is scored under every setting, so even a small table is worth many tasks.
+    tasks = int(outcomes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cases = outcomes.withColumn("merit", F.zeroifnull(merit(F.col("growth_factor"))))
+    cases = materialize(cases.repartition(tasks), "tuning-cases")
+    means = sorted(cases.groupBy("as_of").avg("growth_factor", "merit").collect())
+    market_factors = {cutoff: factor for cutoff, factor, _ in means}
+    market = {cutoff: mean_merit for cutoff, _, mean_merit in means}
     validated = list(market)[1:]
 
     trials: list[_Trial] = []
     brood = _first_generation(population, random.Random(seed))
     for generation in range(generations if validated else 0):
-        tried = portfolios(spread(cases), [trial.setting for trial in brood])
-        for row in tried.collect():
-            brood[row.setting_no].portfolios[row.as_of] = _Portfolio(row.holdings, row.factor)
+        tried = portfolios(cases, [trial.setting for trial in brood])
+        for setting_no, cutoff, *held in tried.collect():
+            brood[setting_no].portfolios[cutoff] = _Portfolio(*held)
         trials += brood
         brood = list(_next_generation(trials, market, f"{seed}/{generation}"))
 
@@ -114,14 +126,15 @@ def walk_forward(
     for cutoff in validated:
         best, *others = _ranked(trials, cutoff, market)
         record = (len(others) + 1, best.edge_before(cutoff, market))
-        yardsticks = (trials[0].at(cutoff).factor, market[cutoff])
+        tuned = (best.at(cutoff).holdings, best.at(cutoff).factor)
+        yardsticks = (trials[0].at(cutoff).factor, market_factors[cutoff])
         limits = (float(best.setting[name]) for name in SEARCH_SPACE)
-        report.append((cutoff, *record, *best.at(cutoff), *yardsticks, *limits))
+        report.append((cutoff, *record, *tuned, *yardsticks, *limits))
     return local_frame(outcomes.sparkSession, _REPORT, report)
 
 
 def portfolios(outcomes: DataFrame, settings: Settings) -> DataFrame:
-    """The ``holdings`` and their mean ``factor`` for each setting and cutoff at which it buys."""
+    """The ``holdings`` and their mean ``factor`` and ``merit``, wherever a setting buys."""
     values = setting_values(settings)
     min_points = values.pop("min_points")
     limits = Limits(**values)
@@ -136,7 +149,11 @@ def portfolios(outcomes: DataFrame, settings: Settings) -> DataFrame:
         .withColumns(tests)
         .where(F.expr("price > 0 AND price <= max_entry_price") & (points() >= min_points))
         .groupBy("setting_no", "as_of")
-        .agg(F.count("*").alias("holdings"), F.avg("growth_factor").alias("factor"))
+        .agg(
+            F.count("*").alias("holdings"),
+            F.avg("growth_factor").alias("factor"),
+            F.avg("merit").alias("merit"),
+        )
     )
 
 
