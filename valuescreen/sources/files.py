@@ -1,5 +1,9 @@
-"""Input tables as folders of JSON-lines or CSV files."""
+"""Input tables as folders of JSON-lines or CSV files.
 
+Every record is one line, so a large file is read by many tasks and a broken record harms no other.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +25,9 @@ FILE_FORMATS = {
 
 _RAW = "_unreadable"
 
+# How CSV text spells the line breaks in it, and the character that introduces those spellings.
+_CSV_ESCAPES = (("␛", "␛e"), ("\n", "␛n"), ("\r", "␛r"))
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -33,7 +40,7 @@ _READ_OPTIONS = {
     "json": {"allowNonNumericNumbers": False},
     # In CSV a null is an empty field and empty text is "". Spark reads both as null unless its
     # null marker is something else, so the marker is set to text that no field holds.
-    "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0null\0"},
+    "csv": {**_CSV_DIALECT, "enforceSchema": False, "nullValue": "\0null\0"},
 }
 
 
@@ -47,15 +54,18 @@ class LoadedFiles(NamedTuple):
 def write_files(table: DataFrame, name: str, folder: str) -> None:
     """Export an input table to a new folder in its file format, without changing any value."""
     file_format = FILE_FORMATS[name]
-    writer = table.select(*TABLES[name].names).write.format(file_format)
-    writer.options(**_WRITE_OPTIONS[file_format]).save(folder)
+    rows = table.select(*TABLES[name].names)
+    if file_format == "csv":
+        rows = _with_replaced_text(rows, _CSV_ESCAPES)
+    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(folder)
 
 
 def load_files(spark: SparkSession, name: str, folder: str) -> LoadedFiles:
     """Parse a folder by the table's declared schema, setting aside what does not fit it.
 
-    The parsed rows are stored once. That saves parsing text twice, and it makes the verdict on a
-    record independent of the columns that a later job happens to read.
+    A CSV file whose header does not name the table's columns in order stops the job. The parsed
+    rows are stored once. That saves parsing text twice, and it makes the verdict on a record
+    independent of the columns that a later job happens to read.
     """
     schema, file_format = TABLES[name], FILE_FORMATS[name]
     parsed = (
@@ -71,8 +81,11 @@ def load_files(spark: SparkSession, name: str, folder: str) -> LoadedFiles:
     judged = materialize(
         parsed.withColumns({"reason": reason, "file": F.col("_metadata.file_path")}), name
     )
+    records = judged.where("reason IS NULL").select(*schema.names)
+    if file_format == "csv":
+        records = _with_replaced_text(records, [pair[::-1] for pair in reversed(_CSV_ESCAPES)])
     return LoadedFiles(
-        records=judged.where("reason IS NULL").select(*schema.names),
+        records=records,
         unreadable=judged.where("reason IS NOT NULL").select(
             F.lit(name).alias("source"),
             "file",
@@ -80,3 +93,10 @@ def load_files(spark: SparkSession, name: str, folder: str) -> LoadedFiles:
             "reason",
         ),
     )
+
+
+def _with_replaced_text(rows: DataFrame, replacements: Sequence[tuple[str, str]]) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    for old, new in replacements:
+        rows = rows.withColumns({name: F.replace(name, F.lit(old), F.lit(new)) for name in texts})
+    return rows
