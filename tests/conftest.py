@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,3 +49,22 @@ def many_slices(spark):
     """Keep tiny shuffles in separate partitions, so that groups span several tasks."""
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def shuffled_rows(spark):
+    """A function that tells how many rows were shuffled since it was last called."""
+    context, counted = spark.sparkContext._jsc.sc(), -1
+
+    def count() -> int:
+        nonlocal counted
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        stages, rows = newest_first.iterator(), {counted: 0}
+        while stages.hasNext() and (stage := stages.next()).stageId() > counted:
+            rows[stage.stageId()] = stage.shuffleWriteRecords()
+        counted = max(rows)
+        return sum(rows.values())
+
+    return count

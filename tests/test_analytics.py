@@ -6,14 +6,17 @@ from datetime import timedelta
 import pytest
 
 from tests.awkward_market import write_tables
-from tests.builders import FETCHED, by_ticker, quote, table
+from tests.builders import FETCHED, by_ticker, company, quote, sources, table
 from tests.compare import assert_matches_sql, assert_same_rows
+from valuescreen import ScreenConfig
 from valuescreen.analytics.companions import frequent_companions
 from valuescreen.analytics.relative_value import typical_industry_pe
-from valuescreen.analytics.reports import capped_weights, rank_bargains
+from valuescreen.analytics.reports import capped_weights, price_targets, rank_bargains
 from valuescreen.queries.catalog import all_queries
 from valuescreen.queries.sql import statement
 from valuescreen.schemas import TABLES
+from valuescreen.screen.assessment import scored
+from valuescreen.screen.facts import gather
 from valuescreen.session import local_frame
 from valuescreen.sources.tables import read_table
 
@@ -32,6 +35,53 @@ def test_companions_with_huge_and_repeated_lists(spark, tmp_path):
     assert_matches_sql(found, statement("co_requested_tickers"), folder)
 
 
+def test_companions_of_long_overlapping_lists_need_few_pairs(spark, shuffled_rows):
+    lists = [",".join(f"T{n:05}" for n in range(start, start + 20_000)) for start in (0, 100, 200)]
+    requests = local_frame(spark, "request_id long, tickers_list string", enumerate(lists))
+    shuffled_rows()
+    found = frequent_companions(requests).orderBy("place").collect()
+    assert shuffled_rows() < 500_000
+    assert len(found) == 5 * 20_000
+
+    def companions(ticker: str) -> list[tuple]:
+        return [(int(row.companion[1:]), row.together) for row in found if row.ticker == ticker]
+
+    assert companions("T00102") == [(number, 2) for number in (100, 101, 103, 104, 105)]
+    assert companions("T12345") == [(number, 3) for number in range(200, 205)]
+
+
+def test_a_target_price_is_the_highest_that_enters_the_buy_list(spark):
+    quoted = {"BOOK": (60.0, 4.0), "EDGE": (60.0, 3.0), "DEAR": (99.0, 1.0), "FINE": (60.0, 1.0)}
+
+    def scores(prices: dict[str, float]):
+        companies = [
+            company(ticker, current_price=prices[ticker], price_to_book=pb * prices[ticker] / price)
+            for ticker, (price, pb) in quoted.items()
+            if ticker in prices
+        ]
+        return scored(gather(sources(spark, *companies)), ScreenConfig(2023))
+
+    watched = price_targets(scores({ticker: price for ticker, (price, _) in quoted.items()}))
+    targets = dict(watched.select("ticker", "target_price").collect())
+    assert targets == {"BOOK": 44.92, "EDGE": 59.89, "DEAR": 75.0}
+    assert set(by_ticker(rank_bargains(scores(targets)))) == set(targets)
+    assert rank_bargains(scores({"BOOK": 44.93, "EDGE": 59.91, "DEAR": 75.01})).isEmpty()
+
+
+def test_only_the_better_listing_of_an_issuer_is_bought(spark, tmp_path):
+    companies = [
+        company("HOME", short_name="Twin Co", quote_id=1),
+        company("AWAY", short_name="Twin Co", quote_id=2, current_price=70.0),
+        company("SOLO", quote_id=3, current_price=65.0),
+    ]
+    tables = {name: [row for rows in companies for row in rows[name]] for name in companies[0]}
+    request = dict(zip(TABLES["screen_requests"].names, (1, FETCHED, "HOME,AWAY,SOLO", "2023")))
+    folder = write_tables(tmp_path, tables | {"screen_requests": [request]})
+    assert all_queries()["buy_list"](spark, folder).count() == 3
+    bought = all_queries()["issuer_buy_list"](spark, folder)
+    assert dict(bought.select("ticker", "place").collect()) == {"HOME": 1, "SOLO": 2}
+
+
 @pytest.mark.parametrize("name", ["max_drawdown", "price_spikes", "profile_versions"])
 def test_one_ticker_quoted_in_bursts_of_equal_times(spark, tmp_path, name):
     draw = random.Random(11)

@@ -1,9 +1,11 @@
 """Tickers that are requested together, found exactly without pairing up whole lists.
 
-Four observations keep long and repeated lists cheap:
+Five observations keep long and repeated lists cheap:
 
 * Identical lists are one basket with a weight.
 * A companion shares at least two requests, so tickers requested once drop out.
+* Tickers in exactly the same baskets are twins, and rank by name in everyone's list. Only the first
+  few of them can be anyone's companion, and the later ones all have the same companions.
 * A ticker need not look through its longest basket, its home. Whoever it meets in its other
   baskets is looked up there afterwards. Those it meets only at home all tie on the count, and
   then the least requested rank first, so a handful of them stands for the rest.
@@ -27,7 +29,10 @@ _OTHER = ("companion", "companion_requests")
 
 def frequent_companions(requests: DataFrame, count: int = 5, chunk_size: int = 128) -> DataFrame:
     """Each ticker's ``count`` most frequent companions, ties going to the higher Jaccard index."""
-    entries = _basket_entries(requests)
+    listed = _listed(requests)
+    tickers = materialize(_repeated_tickers(listed), "tickers")
+    leading = materialize(top_rows(tickers, ["twins"], ["ticker"], count + 1), "leading-twins")
+    entries = _basket_entries(listed, leading.drop("twins", "place"))
     other_side = {name: f"companion_{name}" for name in ("requests", "bits", "hidden")}
     members = entries.drop("home").withColumnsRenamed({"ticker": "companion", **other_side})
     candidates = [_met_away(entries, members, chunk_size), _rarest_at_home(entries, members, count)]
@@ -46,31 +51,49 @@ def frequent_companions(requests: DataFrame, count: int = 5, chunk_size: int = 1
     )
     closeness = [F.desc("together"), F.desc("jaccard"), "companion"]
     best = top_rows(counted, ["ticker"], closeness, count)
-    return best.select("ticker", "place", "companion", "together", "jaccard")
+    answer = F.struct("place", "companion", "together", "jaccard")
+    answers = leading.join(best.groupBy("ticker").agg(F.collect_list(answer).alias("best")), "ticker")
+    by_twins = answers.groupBy("twins").agg(
+        F.map_from_entries(F.collect_list(F.struct("ticker", "best"))).alias("own"),
+        F.max_by("best", "place").alias("shared"),
+    )
+    everyone = salted_join(tickers.select("ticker", "twins"), by_twins, ["twins"], ["ticker"])
+    return everyone.selectExpr("ticker", "inline(coalesce(try_element_at(own, ticker), shared))")
 
 
-def _basket_entries(requests: DataFrame) -> DataFrame:
-    """A row per basket and ticker in it, with the ticker's number of requests, home and bitmap."""
-    entries = (
+def _listed(requests: DataFrame) -> DataFrame:
+    """A row per basket and ticker in it."""
+    return (
         requests.groupBy(F.sort_array(split_tickers(F.col("tickers_list"))).alias("tickers"))
         .agg(F.min("request_id").alias("basket"), F.count("*").alias("weight"))
         .withColumn("size", F.size("tickers"))
         .select("basket", "weight", "size", F.explode("tickers").alias("ticker"))
     )
+
+
+def _repeated_tickers(listed: DataFrame) -> DataFrame:
+    """Each ticker's number of requests, home and bitmap, and a 128-bit digest of its baskets."""
     bit = f"pmod(xxhash64(basket), {64 * _BITMAP_WORDS})"
     words = (
         F.expr(f"bit_or(if({bit} DIV 64 = {word}, shiftleft(1L, int({bit} % 64)), 0))")
         for word in range(_BITMAP_WORDS)
     )
-    tickers = entries.groupBy("ticker").agg(
+    tickers = listed.groupBy("ticker").agg(
         F.sum("weight").alias("requests"),
         F.max_by("basket", F.struct("size", "basket")).alias("home"),
         F.array(*words).alias("bits"),
+        F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in (0, 1))).alias("twins"),
     )
     # Repeated and colliding baskets share a bit, so some requests are hidden from the bitmap.
     hidden = F.expr("requests - aggregate(bits, 0, (ones, word) -> ones + bit_count(word))")
-    repeated = tickers.where(F.col("requests") >= _MIN_TOGETHER).withColumn("hidden", hidden)
-    return materialize(salted_join(entries, repeated, ["ticker"], spread_by=["basket"]), "baskets")
+    return tickers.where(F.col("requests") >= _MIN_TOGETHER).withColumn("hidden", hidden)
+
+
+def _basket_entries(listed: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The baskets cut down to some tickers, with those tickers' figures and the new ``size``."""
+    entries = materialize(salted_join(listed, tickers, ["ticker"], ["basket"]), "entries")
+    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
+    return materialize(salted_join(entries.drop("size"), sizes, ["basket"], ["ticker"]), "baskets")
 
 
 def _met_away(entries: DataFrame, members: DataFrame, chunk_size: int) -> DataFrame:

@@ -7,14 +7,15 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuescreen.config import Limits
+from valuescreen.config import Limit, Limits
 from valuescreen.functions.numbers import ratio
 from valuescreen.functions.text import names_where
 from valuescreen.operators.combining import union_all
 from valuescreen.operators.ordered import Ordered, after, before, overall
 from valuescreen.operators.picking import earliest, top_rows
 from valuescreen.operators.settings import per_setting, setting_values
-from valuescreen.screen.rules import RULES, figure_tests, points, snapshot_preconditions
+from valuescreen.screen.features import with_quote_figures
+from valuescreen.screen.rules import RULES, figure_tests, points, preconditions
 
 HIGH_SCORE = 7
 
@@ -44,26 +45,43 @@ def rank_bargains(results: DataFrame, issuers: DataFrame | None = None) -> DataF
     )
 
 
-def price_targets(results: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def price_targets(scores: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Companies that only their price keeps off the buy list, and how far it would have to fall.
 
-    ``target_price`` is the lowest of the entry price and the prices at which P/E and P/B reach
-    their limits. Companies that would be too small at that price are left out.
+    ``scores`` are rows of ``assessment.scored``, which still have their unrounded ``quote``. Market
+    value and P/B move with the price. ``target_price`` is the highest whole-cent price at which the
+    rounded figures pass; a company that would be too small there is left out.
     """
-    price, target = F.col("price"), F.col("target_price")
-    ceilings = (
-        F.col("max_entry_price"),
-        limits.eligible_pe * F.col("eps_ttm"),
-        limits.eligible_pb * ratio(price, F.col("pb")),
+
+    def rounds_below(limit: Limit) -> Column:
+        return (F.ceil(F.round(F.lit(limit) * 100, 6)) - 0.5) / 100
+
+    quoted, book = F.col("quote.current_price"), F.col("quote.price_to_book")
+    ceiling = F.least(
+        "max_entry_price",
+        "price",
+        rounds_below(limits.eligible_pe) * F.col("eps_ttm"),
+        rounds_below(limits.eligible_pb) * ratio(quoted, book),
+    )
+    # The ceiling can be a cent off either way, so the screen's own rules judge those three prices.
+    prices = F.array(*((F.rint(ceiling * 100) + cents) / 100 for cents in (-1, 0, 1)))
+    repriced = (
+        F.col("quote")
+        .withField("current_price", F.col("candidate"))
+        .withField("price_to_book", book * ratio(F.col("candidate"), quoted))
+        .withField("market_cap", F.col("quote.market_cap") * ratio(F.col("candidate"), quoted))
     )
-    pays = F.col("dividend_yield_pct") > limits.eligible_yield_pct
+    is_bargain = preconditions(limits) & F.expr("price > 0 AND price <= max_entry_price")
     return (
-        results.where(snapshot_preconditions(limits) & pays & (F.col("max_entry_price") > 0))
-        .withColumn("target_price", F.least(*ceilings))
-        .where(target < price)
-        .where(F.col("market_cap_bn") * ratio(target, price) >= limits.eligible_market_cap_bn)
-        .withColumn("needed_fall", 1 - ratio(target, price))
-        .select("ticker", "company", "test_points", "price", "target_price", "needed_fall")
+        scores.where(~F.coalesce(is_bargain, F.lit(False)))
+        .select("*", F.col("price").alias("old_price"), F.explode(prices).alias("candidate"))
+        .withColumn("quote", repriced)
+        .transform(with_quote_figures)
+        .where(is_bargain & F.expr("price < old_price"))
+        .groupBy("ticker", "company", "test_points", "old_price")
+        .agg(F.max("price").alias("target_price"))
+        .withColumnRenamed("old_price", "price")
+        .withColumn("needed_fall", F.expr("1 - target_price / price"))
     )
 
 

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from valuescreen.analytics import companions, feeds, listings, reports
-from valuescreen.queries.standard import DATA_END, market_results, stored_inputs
+from valuescreen.config import ScreenConfig
+from valuescreen.plans.market import requested_facts
+from valuescreen.queries.standard import DATA_END, YEAR, market_results, stored_inputs
+from valuescreen.screen.assessment import scored
 from valuescreen.sources.tables import read_table
 
 
@@ -20,7 +23,8 @@ def issuer_buy_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that a lower price would put on the buy list, and that price."""
-    return reports.price_targets(market_results(spark, data_dir))
+    facts = requested_facts(*stored_inputs(spark, data_dir))
+    return reports.price_targets(scored(facts, ScreenConfig(YEAR)))
 
 
 def sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
