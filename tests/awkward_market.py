@@ -40,7 +40,7 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 
 class AwkwardMarket(random.Random):
-    """Draws the seven input tables from a seed. Ids are negative, so they clash with no others."""
+    """Draws the eight input tables from a seed. Ids are negative, so they clash with no others."""
 
     def tables(self) -> dict[str, list[dict]]:
         return {
@@ -51,6 +51,7 @@ class AwkwardMarket(random.Random):
             "corporate_actions": self.redelivered(self.action, 700),
             "annual_earnings": self.redelivered(self.report, 3000),
             "landed_payloads": self.redelivered(self.response, 900),
+            "exchange_rates": self.redelivered(self.rate, 200),
         }
 
     def redelivered(self, make, count: int) -> list[dict]:
@@ -70,6 +71,15 @@ class AwkwardMarket(random.Random):
         seconds = self.choice([0, 0, 300, 1800, 3600, 5400])
         return day + timedelta(seconds=seconds, microseconds=self.choice([0, 0, 0, 1, -1]))
 
+    def rate(self, number: int) -> dict:
+        return {
+            "rate_id": number,
+            "country": self.rarely("Erewhon", "Oz", "erewhon", "United Marches"),
+            "rate_date": self.moment().date(),
+            "units_per_base": self.choice([0.5, 2.0, 3.7, 150.0, 0.0, -1.0, None]),
+            "fetched_at": datetime(2024, 1, self.randint(1, 2)),
+        }
+
     def request(self, number: int) -> dict:
         pieces = [self.ticker() for _ in range(self.choice([0, 1, 2, 3, 6, 40]))]
         return {

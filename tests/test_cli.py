@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 
 from tests.awkward_market import write_tables
-from tests.builders import company
+from tests.builders import body, company, quote, response
 from tests.compare import assert_matches_sql, assert_same_rows
 from valuescreen import ScreenConfig, SqlTable, read_history, read_table
 from valuescreen.cli import main
 from valuescreen.queries.sql import statement
+from valuescreen.sinks.batch_table import BatchTable
 from valuescreen.sources.files import FILE_FORMATS, write_files
 from valuescreen.streaming.payloads import LiveScreen
 
@@ -33,6 +34,31 @@ def test_screen_a_list_into_both_outputs_and_show_it(spark, folders, tmp_path, c
     assert "Margin of Safety" in shown and "136.36" in shown
 
 
+def test_daily_runs_on_a_store_into_a_labeled_history(spark, folders, tmp_path, capsys):
+    news = response(1, "GOOD", "quote", body("quote", quote("GOOD", current_price=12.34)))
+    write_tables(tmp_path, company("GOOD") | {"landed_payloads": [news]})
+    store = ["--store", str(tmp_path / "store")]
+    main(["create-store", *folders[:2], *store])
+    main(["load-store", *folders[:2], *store])
+    main(["screen-daily", *folders, *store, "--tickers=GOOD", "--year=2023", "--labeled"])
+    assert spark.read.parquet(str(tmp_path / "out/history")).first()["TestPoints"] == 10
+    main(["show-history", str(tmp_path / "out/history")])
+    shown = capsys.readouterr().out
+    assert "12.34" in shown and "NULL" not in shown
+
+
+def test_audit_convert_and_compact(spark, folders, tmp_path):
+    main(["audit-sources", *folders])
+    assert spark.read.parquet(str(tmp_path / "out/audit")).count() == 5
+    main(["screen-converted", *folders, "--tickers=GOOD", "--year=2023", "--base=Erewhon"])
+    converted = spark.read.parquet(str(tmp_path / "out/converted_history"))
+    served = converted.selectExpr("*", "2023 AS screen_year", "explode(array(1, 2)) AS request_id")
+    served.write.parquet(str(tmp_path / "served"))
+    main(["compact-requests", str(tmp_path / "served"), *folders[2:]])
+    current = BatchTable(spark, str(tmp_path / "out/current")).read()
+    assert current.select("request_id", "quote_rate").collect() == [(2, 1.0)]
+
+
 def test_a_forbidden_reject_sets_the_exit_status(folders, capsys):
     command = ["screen-tables", *folders, "--tickers=NOPE", "--year=2023", "--fail-on-reject"]
     assert main(command) == 1

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from valuescreen import ScreenConfig, Sources, screen_results
+from valuescreen import Destination, ScreenConfig, Sources, run_screen, typed_lists
 from valuescreen.queries.catalog import all_queries
 from valuescreen.queries.standard import market_results
 from valuescreen.session import overridden
@@ -55,9 +55,17 @@ def test_a_stage_reads_only_the_sources_it_needs(spark, market, explain):
     assert explain(QUERIES["valuation"](spark, market)).count("FileScan") == 3
 
 
-def test_a_short_ticker_list_reaches_every_scan(spark, market, explain):
-    plan = explain(screen_results(Sources.read(spark, market).only(["A", "B"]), ScreenConfig(2023)))
-    assert len(re.findall(r"PushedFilters: \[[^\]]*In\(ticker", plan)) == 5
+def test_a_typed_list_reaches_every_scan_of_a_run(spark, market, explain, monkeypatch, tmp_path):
+    monkeypatch.setattr("valuescreen.plans.market.materialize", lambda rows, _: rows)
+    requests, sources = typed_lists(spark, ["A, B", "C"]), Sources.read(spark, market)
+    run = run_screen(requests, sources, ScreenConfig(2023), Destination(str(tmp_path)))
+    pushed = re.findall(r"PushedFilters: \[[^\]]*In\(ticker, \[A,B,C", explain(run.results))
+    assert len(pushed) == 5
+
+
+def test_the_wanted_statement_lines_reach_the_scan(spark, market, explain):
+    plan = explain(QUERIES["screened_line_cells"](spark, market))
+    assert "PushedFilters: [Or(And(EqualTo(statement_kind,income),In(line_item" in plan
 
 
 def test_scans_are_pruned_and_filtered(spark, market, explain):

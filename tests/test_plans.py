@@ -23,19 +23,24 @@ from valuescreen import (
     Destination,
     RejectedTickersError,
     ScreenConfig,
+    SourceStore,
     read_history,
     run_screen,
     screen_results,
     typed_lists,
 )
+from valuescreen.plans import compaction
+from valuescreen.plans.audit import audit
 from valuescreen.plans.backfill import backfill
+from valuescreen.plans.currency import run_screen_in_base_currency
 from valuescreen.plans.merges import merge_cells, replace_histories
 from valuescreen.plans.payloads import run_screen_from_payloads
 from valuescreen.plans.refresh import refresh_results
 from valuescreen.plans.requests import serve_requests
 from valuescreen.plans.series import YearlySeries
 from valuescreen.schemas import ACTION_KEY, CELL_KEY, RESULT, TABLES
-from valuescreen.sinks.batch_table import KeyedTable
+from valuescreen.session import local_frame
+from valuescreen.sinks.batch_table import BatchTable, KeyedTable
 from valuescreen.sources.payloads import ACTIONS_HEADER
 
 CONFIG = ScreenConfig(2023, datetime(2024, 5, 1))
@@ -133,7 +138,8 @@ def test_refresh_touches_only_answered_tickers_and_can_be_repeated(spark, destin
     current = KeyedTable(spark, destination.path("current"), ["ticker"])
     current.replace(0, screen_results(market, CONFIG))
     requests = typed_lists(spark, ["KEPT,TIED,STALE,NEW"])
-    job = (current, requests, market, table(spark, "landed_payloads", landed), ScreenConfig(2023))
+    store = SourceStore.create(destination.path("store"), market)
+    job = (current, requests, store, table(spark, "landed_payloads", landed), ScreenConfig(2023))
 
     first = by_ticker(refresh_results(*job, destination))
     assert {ticker: (row.outcome, row.price) for ticker, row in first.items()} == {
@@ -147,6 +153,90 @@ def test_refresh_touches_only_answered_tickers_and_can_be_repeated(spark, destin
     refresh_results(*job, destination)
     assert_same_rows(current.read().collect(), settled)
 
+    replay = response(5, "NEW", "quote", body("quote", quote("X")), FETCHED - 30 * A_DAY)
+    later = refresh_results(*job[:3], table(spark, "landed_payloads", [replay]), CONFIG, destination)
+    assert by_ticker(later.select("ticker", "outcome", "price"))["NEW"][1:] == ("refreshed", 10.0)
+
+
+def test_a_load_that_was_cut_short_is_completed_and_then_skipped(spark, destination):
+    store = SourceStore.create(destination.folder, sources(spark, company("A")))
+    actions = f"{ACTIONS_HEADER}\nA,1995-03-15,0.1,0\nA,2001-01-01,,0\nA,2001-01-01,,0"
+    responses = [
+        response(1, "A", "quote", body("quote", quote("A"))),
+        response(2, "A", "actions", actions),
+        response(3, "B", "quote", ""),
+    ]
+    landed = table(spark, "landed_payloads", responses)
+    with pytest.raises(RuntimeError), store.loading(landed):
+        raise RuntimeError("simulated crash")
+    assert store.load(landed).tickers.collect() == [("A",)]
+    assert store.load(landed).tickers.isEmpty()
+    assert (store.sources().quotes.count(), store.sources().actions.count()) == (2, 3)
+    assert stored(spark, destination, "quarantine").count() == 1
+
+
+def test_a_store_refuses_ids_that_could_clash(spark, destination):
+    with pytest.raises(Exception, match="takes no quote_id"):
+        SourceStore.create(destination.folder, sources(spark, company("A", quote_id=1 << 62)))
+
+
+def test_sizes_are_converted_at_the_last_good_rate_of_their_own_day(spark, destination):
+    known = [
+        (1, "Erewhon", date(2020, 1, 1), 20.0, FETCHED),
+        (2, "Erewhon", FETCHED.date(), 9.0, FETCHED),
+        (3, "Erewhon", FETCHED.date(), 4.0, FETCHED + A_DAY),
+        (4, "Erewhon", FETCHED.date(), 0.0, FETCHED + 2 * A_DAY),
+        (5, "Oz", FETCHED.date() + A_DAY, 2.0, FETCHED),
+    ]
+    names = TABLES["exchange_rates"].names
+    rates = table(spark, "exchange_rates", [dict(zip(names, rate)) for rate in known])
+    market = sources(spark, company("A"), company("B", country="Oz"), company("C", country="Home"))
+    job = (typed_lists(spark, ["A,B,C"]), market, rates, "Home", CONFIG, destination)
+    converted = run_screen_in_base_currency(*job)
+    assert converted.columns[:58] == RESULT.names
+    assert_same_rows(
+        converted.select("ticker", "market_cap_bn", "revenue_m", "test_points", "price").collect(),
+        [("A", 12.5, 400.0, 8, 60.0), ("B", None, None, 8, 60.0), ("C", 50.0, 8000.0, 10, 60.0)],
+    )
+
+
+def test_audit_stores_each_flawed_row_with_its_reasons(spark, destination):
+    rival = quote("A", 2, country=None, current_price=0.0)
+    report = audit(sources(spark, company("A"), {"stock_quotes": [rival, rival]}), destination)
+    assert report.where("source = 'stock_quotes'").first()[1:] == ("A", 3, 1, 2, 1, 1)
+    flawed = stored(spark, destination, "flawed_stock_quotes")
+    assert_same_rows(
+        flawed.select("quote_id", "copies", "reasons").collect(),
+        [(1, 1, "conflicting"), (2, 2, "conflicting,incomplete,invalid")],
+    )
+
+
+class TestCompaction:
+    COLUMNS = "ticker string, screen_year int, last_update timestamp_ntz, request_id long, pe double"
+    ROWS = (
+        ("A", 2023, FETCHED + A_DAY, 2, None),
+        ("A", 2022, FETCHED, 4, 3.0),
+        ("A", 2022, FETCHED, 4, 3.0),
+        ("A", 2023, FETCHED + A_DAY, 1, 1.0),
+        ("A", 2023, FETCHED, 3, 2.0),
+    )
+
+    @pytest.fixture
+    def tables(self, spark, destination):
+        return [BatchTable(spark, destination.path(name)) for name in ("current", "archive")]
+
+    def test_every_row_ends_up_in_one_table_however_often_it_runs(self, spark, tables):
+        for _ in range(2):
+            compaction.compact_history(local_frame(spark, self.COLUMNS, self.ROWS), *tables)
+            assert_same_rows(tables[0].read().collect(), self.ROWS[:2])
+            assert_same_rows(tables[1].read().collect(), self.ROWS[2:])
+
+    def test_nothing_is_published_if_staging_loses_a_row(self, spark, tables, monkeypatch):
+        monkeypatch.setattr(compaction, "materialize", lambda rows, _: rows.where("request_id > 1"))
+        with pytest.raises(RuntimeError, match="nothing was published"):
+            compaction.compact_history(local_frame(spark, self.COLUMNS, self.ROWS), *tables)
+        assert not any(published.batches() for published in tables)
+
 
 def test_merging_cells_is_idempotent(spark, tmp_path):
     def merge(*cells):
@@ -194,3 +284,5 @@ def test_rerun_of_a_cutoff_replaces_only_that_cutoff(spark, tmp_path):
     assert dict(first.select("as_of", "price").collect()) == {april: 60.0, july: 70.0}
     rerun = backfill(sources(spark, company("A", current_price=5.0)), [july], CONFIG, path)
     assert_same_rows(rerun.select("as_of", "price").collect(), [(april, 60.0), (july, 5.0)])
+    emptied = backfill(sources(spark), [july], CONFIG, path)
+    assert emptied.select("as_of", "price").collect() == [(april, 60.0)]

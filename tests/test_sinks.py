@@ -10,7 +10,7 @@ from tests.builders import company, sources
 from tests.compare import assert_same_rows
 from valuescreen import ScreenConfig, SqlTable, read_history, screen_results, workspace
 from valuescreen.schemas import RESULT_LABELS
-from valuescreen.session import local_frame
+from valuescreen.session import local_frame, overridden
 from valuescreen.sinks.batch_table import BatchTable, KeyedTable
 from valuescreen.sinks.history import consolidate_history, with_labels, write_history
 
@@ -34,6 +34,29 @@ def test_history_appends_and_overwrites(spark, results, tmp_path):
     assert_same_rows(read_history(spark, path).collect(), results.collect())
 
 
+@pytest.mark.parametrize("case_sensitive", ["false", "true"])
+def test_history_may_mix_names_and_labels(spark, results, tmp_path, case_sensitive):
+    write_history(results, str(tmp_path))
+    with_labels(results).write.mode("append").parquet(str(tmp_path))
+    with overridden(spark, {"spark.sql.caseSensitive": case_sensitive}):
+        assert_same_rows(read_history(spark, f"{tmp_path}/*.*").collect(), results.collect() * 2)
+
+
+def test_the_labels_that_dashboards_rely_on(results):
+    assert "|".join(with_labels(results).columns) == (
+        "Ticker|Company|Sector|Industry|Country|MarketCap(BN)|P/B|Dividend Yield(%)|"
+        "Payout Ratio (%)|EPS(ttm)|EPS growth past 5 years(%)|ROE(%)|Current Ratio|LT Debt/Equity|"
+        "Total Debt/Equity|Price|LastUpdate|P/E|E/P (%)|PriceToAssets|Total Revenue(M)|"
+        "Pretax Income(M)|Total Assets(M)|Current Assets(M)|Current Liabilities(M)|"
+        "Long Term Debt(M)|Net Current Assets(M)|First Dividend Record|"
+        "Continue Dividends Payment Since|EPS LastYear|EPS LastYear-1|EPS LastYear-2|"
+        "EPS LastYear-3|EPS LastYear-4|EPS LastYear-5|EPS LastYear-6|EPS LastYear-7|"
+        "EPS LastYear-8|EPS LastYear-9|Recently Years EPS Avg|Older Years EPS Avg|Growth|"
+        "Growth(%)|Value|Margin of Safety|Max Entry Price|Preconditions|Test0|Test1|Test2-1|"
+        "Test2-2|Test3|Test4|Test5|Test6|Test7|Test8|TestPoints"
+    )
+
+
 def test_labeled_and_drifted_batches_consolidate(spark, results, tmp_path):
     float_year = F.coalesce(F.col("dividends_since").cast("double"), F.lit(math.nan))
     batches = {

@@ -8,7 +8,7 @@ from tests.builders import body, by_ticker, company, quote, response, sources, t
 from tests.compare import assert_same_rows
 from valuescreen.plans.delivery import Destination
 from valuescreen.plans.ingest import ingest
-from valuescreen.session import local_frame
+from valuescreen.session import local_frame, overridden
 from valuescreen.sources.files import FILE_FORMATS, load_files, write_files
 from valuescreen.sources.payloads import ACTIONS_HEADER, check_payloads
 from valuescreen.sources.tables import read_table
@@ -53,6 +53,14 @@ def test_ingest_accounts_for_every_action_line(spark, tmp_path):
     assert quarantined.select("payload_id", "payload").collect() == [(2, "oops")]
 
 
+def test_ingesting_again_adds_only_what_is_new(spark, tmp_path):
+    first = [response(1, "A", "quote", GOOD_QUOTE), response(2, "A", "quote", "oops")]
+    for landed in (first, first, [*first, response(3, "B", "quote", GOOD_QUOTE)]):
+        typed = ingest(table(spark, "landed_payloads", landed), "quotes", Destination(str(tmp_path)))
+    assert sorted(row.payload_id for row in typed.collect()) == [1, 3]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+
+
 def test_ingest_sets_undated_cells_aside(spark, tmp_path):
     matrix = {"Total Revenue": {"2023-12-31": "n/a", "TTM": 5}}
     landed = table(spark, "landed_payloads", [response(1, "A", "income", matrix)])
@@ -72,6 +80,7 @@ def test_files_give_back_every_value(spark, market, tmp_path, name):
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
     texts = ["", " ", '"', '""', "a,b", "a\r\nb", "\r", "\\", '\\"', "null", "#a", "\ufeffa", "\0"]
+    texts += ["\n", "␛", "␛n", "␛\n␛e"]
     columns = "ticker string, action_date date, dividend double, split_ratio double"
     rows = [(text, date(2020, 1, 1), None, 0.1 + 0.2) for text in texts]
     write_files(local_frame(spark, columns, rows), "corporate_actions", str(tmp_path / "csv"))
@@ -112,8 +121,25 @@ def test_unreadable_records_are_set_aside(spark, tmp_path, name, lines, line_end
     assert unreadable["malformed"].file.endswith("landed.txt")
 
 
-def test_sources_are_narrowed_only_while_the_tickers_fit_a_broadcast(spark):
+def test_an_unclosed_quote_mark_costs_one_line_of_a_file_read_in_parts(spark, tmp_path):
+    lines = [f"T{number},2020-01-01,1,0" for number in range(1000)]
+    lines.insert(1, '"A,2020-01-01,1,0')
+    (tmp_path / "a.csv").write_text("\n".join(["ticker,action_date,dividend,split_ratio", *lines]))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        loaded = load_files(spark, "corporate_actions", str(tmp_path))
+    assert loaded.records.count() == 1000 and len(loaded.records.inputFiles()) >= 4
+    assert [row.record for row in loaded.unreadable.collect()] == [lines[1]]
+
+
+def test_a_reordered_header_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ticker,action_date,split_ratio,dividend\nA,2020-01-01,0,0.5\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        load_files(spark, "corporate_actions", str(tmp_path))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_sources_are_narrowed_alike_at_any_size(spark, broadcast_limit):
     market = sources(spark, company("A"), company("B"), company("C"))
     wanted = local_frame(spark, "ticker string", [("A",), ("B",)])
-    assert set(by_ticker(market.narrowed_to(wanted).quotes)) == {"A", "B"}
-    assert market.narrowed_to(wanted, max_broadcast=1) is market
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert set(by_ticker(market.narrowed_to(wanted).quotes)) == {"A", "B"}

@@ -98,6 +98,37 @@ def test_a_late_quote_moves_a_crossing(spark, folder, deliver):
     assert dict(crossings.select("quote_id", "passes").collect()) == {1: False, 5: True, 10: False}
 
 
+def test_a_small_late_batch_shuffles_little_of_a_long_log(spark, folder, deliver, shuffled_rows):
+    job = PeCrossings(spark, folder)
+    history = [quote(f"T{n % 500}", n, FETCHED + timedelta(days=n // 500)) for n in range(10_000)]
+    deliver(job, stock_quotes=history)
+    shuffled_rows()
+    late = quote("T7", -1, FETCHED + timedelta(days=9, hours=1), current_price=100.0)
+    crossings = deliver(job, stock_quotes=[late])
+    assert shuffled_rows() < 100
+    assert dict(crossings.select("quote_id", "passes").collect()) == {-1: False, 5007: True}
+
+
+def test_the_ratio_log_is_compacted(spark, folder, deliver):
+    job = PeCrossings(spark, folder)
+    job.compact_after = 1
+    deliver(job, stock_quotes=[at_minute(0, 50.0), at_minute(2, 50.0)])
+    crossings = deliver(job, stock_quotes=[at_minute(0, 50.0), at_minute(1, 100.0)])
+    assert (job.ratios.pieces(), job.ratios.read().count()) == (1, 3)
+    assert dict(crossings.select("quote_id", "passes").collect()) == {1: False, 2: True}
+
+
+def test_a_late_response_shuffles_only_the_bursts_near_it(spark, folder, deliver, shuffled_rows):
+    job = FetchRounds(spark, folder)
+    hourly = [response(n, "A", "income", {}, FETCHED + timedelta(hours=n)) for n in range(3000)]
+    deliver(job, landed_payloads=hourly)
+    shuffled_rows()
+    late = response(-1, "A", "income", {}, FETCHED + timedelta(hours=7.5))
+    bursts = deliver(job, landed_payloads=[late])
+    assert shuffled_rows() < 100
+    assert bursts.count() == 2999
+
+
 def test_pairs_form_whichever_side_is_late(spark, folder, deliver):
     job = ProviderPairs(spark, folder)
     lags = [-1, 0, 300_000_000, 300_000_001]

@@ -2,7 +2,8 @@
 
 from valuescreen.config import Limits, ScreenConfig
 from valuescreen.plans.delivery import Destination, RejectedTickersError
-from valuescreen.plans.market import run_screen
+from valuescreen.plans.market import load_and_screen, run_screen
+from valuescreen.plans.store import SourceStore
 from valuescreen.screen.assessment import rescore, screen_results
 from valuescreen.session import build_session
 from valuescreen.sinks.history import read_history
@@ -15,9 +16,11 @@ __all__ = [
     "Limits",
     "RejectedTickersError",
     "ScreenConfig",
+    "SourceStore",
     "Sources",
     "SqlTable",
     "build_session",
+    "load_and_screen",
     "read_history",
     "read_table",
     "rescore",

@@ -7,19 +7,24 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from valuescreen.config import ScreenConfig
 from valuescreen.functions.times import quarter_starts
+from valuescreen.plans.audit import audit
 from valuescreen.plans.backfill import backfill
+from valuescreen.plans.compaction import compact_history
+from valuescreen.plans.currency import run_screen_in_base_currency
 from valuescreen.plans.delivery import Destination, RejectedTickersError
 from valuescreen.plans.ingest import LOADS, ingest
-from valuescreen.plans.market import run_screen, run_screen_from_files
+from valuescreen.plans.market import load_and_screen, run_screen, run_screen_from_files
 from valuescreen.plans.payloads import run_screen_from_payloads
+from valuescreen.plans.store import SourceStore
 from valuescreen.queries.catalog import all_queries
 from valuescreen.schemas import TABLES
 from valuescreen.screen.assessment import Screening
 from valuescreen.session import build_session
+from valuescreen.sinks.batch_table import BatchTable
 from valuescreen.sinks.history import consolidate_history, preview_history, with_labels
 from valuescreen.sinks.sql_table import SqlTable
 from valuescreen.sources.files import FILE_FORMATS
@@ -44,16 +49,42 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def screen_tables(arguments: argparse.Namespace) -> None:
     """Screen a list of tickers, or all requested ones, from the stored tables."""
-    spark = _spark()
-    sources = Sources.read(spark, arguments.data)
-    if arguments.tickers is None:
-        requests = read_table(spark, arguments.data, "screen_requests")
-    else:
-        requests = typed_lists(spark, [arguments.tickers])
-        sources = sources.only([piece.strip(" ") for piece in arguments.tickers.split(",")])
+    requests, sources = _requests(arguments), Sources.read(_spark(), arguments.data)
     _summarize(run_screen(requests, sources, _config(arguments), _destination(arguments)))
 
 
+def screen_converted(arguments: argparse.Namespace) -> None:
+    """Screen with market value, revenue and pretax income in one country's currency."""
+    requests, sources = _requests(arguments), Sources.read(_spark(), arguments.data)
+    rates = read_table(_spark(), arguments.data, "exchange_rates")
+    config, destination = ScreenConfig(arguments.year), Destination(arguments.output)
+    run_screen_in_base_currency(requests, sources, rates, arguments.base, config, destination)
+
+
+def create_store(arguments: argparse.Namespace) -> None:
+    """Copy the five sources to a new store, to which landed responses can then be added."""
+    SourceStore.create(arguments.store, Sources.read(_spark(), arguments.data))
+
+
+def load_store(arguments: argparse.Namespace) -> None:
+    """Add the landed responses that a store has not seen yet to its sources."""
+    landed = read_table(_spark(), arguments.data, "landed_payloads")
+    SourceStore(_spark(), arguments.store).load(landed)
+
+
+def screen_daily(arguments: argparse.Namespace) -> None:
+    """Add new landed responses to a store, then screen from all that it holds."""
+    store = SourceStore(_spark(), arguments.store)
+    landed = read_table(_spark(), arguments.data, "landed_payloads")
+    config, destination = _config(arguments), _destination(arguments)
+    _summarize(load_and_screen(store, landed, _requests(arguments), config, destination))
+
+
+def audit_sources(arguments: argparse.Namespace) -> None:
+    """Find the repeated, conflicting, incomplete and invalid rows of the five sources."""
+    audit(Sources.read(_spark(), arguments.data), Destination(arguments.output))
+
+
 def screen_payloads(arguments: argparse.Namespace) -> None:
     """Screen every ticker that has landed responses, from those responses alone."""
     landed = read_table(_spark(), arguments.data, "landed_payloads")
@@ -103,6 +134,13 @@ def import_history(arguments: argparse.Namespace) -> None:
     consolidate_history(_spark(), arguments.batches, arguments.output)
 
 
+def compact_requests(arguments: argparse.Namespace) -> None:
+    """Split a history of served requests into current results and an archive."""
+    spark, outputs = _spark(), Destination(arguments.output)
+    current, archive = (BatchTable(spark, outputs.path(name)) for name in ("current", "archive"))
+    compact_history(spark.read.parquet(arguments.path), current, archive)
+
+
 def run_query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query, and print its first rows or store them all as Parquet."""
     result = all_queries()[arguments.name](_spark(), arguments.data)
@@ -121,25 +159,37 @@ def list_queries(_: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="valuescreen", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    folders = {"--data": "folder of the input tables", "--output": "folder to write to"}
+    folders = ("--data", "--output")
+    meanings = {
+        "--data": "folder of the input tables",
+        "--output": "folder to write to",
+        "--store": "folder of the growing sources",
+    }
 
     def add(command, *required_folders: str) -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         for flag in required_folders:
-            options.add_argument(flag, required=True, help=folders[flag])
+            options.add_argument(flag, required=True, help=meanings[flag])
         return options
 
-    options = _with_run_options(add(screen_tables, *folders))
-    options.add_argument("--tickers", help="comma list; by default all tickers in the request log")
+    _with_tickers(_with_run_options(add(screen_tables, *folders)))
+    _with_tickers(_with_run_options(add(screen_daily, *folders, "--store")))
     _with_run_options(add(screen_payloads, *folders))
     _with_run_options(add(screen_files, *folders))
 
+    options = _with_tickers(add(screen_converted, *folders))
+    options.add_argument("--year", type=int, required=True, help="newest fiscal year to use")
+    options.add_argument("--base", required=True, help="country whose currency the rates are for")
+
     options = add(screen_live, *folders)
     options.add_argument("--year", type=int, required=True, help="newest fiscal year to use")
     options.add_argument("--every", help="like '1 minute'; by default catch up and stop")
 
+    add(create_store, "--data", "--store")
+    add(load_store, "--data", "--store")
+    add(audit_sources, *folders)
     add(ingest_table, *folders).add_argument("table", choices=list(LOADS))
 
     options = add(backfill_quarters, *folders)
@@ -153,14 +203,22 @@ def _parser() -> argparse.ArgumentParser:
     options = add(import_history, "--output")
     options.add_argument("batches", nargs="+", help="a folder, file or pattern per schema")
 
+    options = add(compact_requests, "--output")
+    options.add_argument("path", help="folder of results with request_id and screen_year")
+
     options = add(run_query, "--data")
     options.add_argument("name", choices=list(all_queries()), metavar="NAME")
-    options.add_argument("--output", help=folders["--output"])
+    options.add_argument("--output", help=meanings["--output"])
 
     add(list_queries)
     return parser
 
 
+def _with_tickers(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    options.add_argument("--tickers", help="comma list; by default all tickers in the request log")
+    return options
+
+
 def _with_run_options(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     options.add_argument("--year", type=int, required=True, help="newest fiscal year to use")
     options.add_argument("--mean-years", type=int, default=3, help="years in each EPS mean")
@@ -168,6 +226,7 @@ def _with_run_options(options: argparse.ArgumentParser) -> argparse.ArgumentPars
     options.add_argument("--gaps-as-nan", action="store_true", help="let gaps earn points")
     options.add_argument("--fail-on-reject", action="store_true", help="stop at any bad ticker")
     options.add_argument("--overwrite", action="store_true", help="replace the stored history")
+    options.add_argument("--labeled", action="store_true", help="store under the display labels")
     options.add_argument("--jdbc-url", help="also append the results to this database")
     options.add_argument("--table", default="ScreenResults", help="name of the table there")
     return options
@@ -177,6 +236,12 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _requests(arguments: argparse.Namespace) -> DataFrame:
+    if arguments.tickers is None:
+        return read_table(_spark(), arguments.data, "screen_requests")
+    return typed_lists(_spark(), [arguments.tickers])
+
+
 def _config(arguments: argparse.Namespace) -> ScreenConfig:
     return ScreenConfig(
         arguments.year,
@@ -196,7 +261,7 @@ def _destination(arguments: argparse.Namespace) -> Destination:
             if variable in os.environ
         }
         sql_table = SqlTable(arguments.jdbc_url, arguments.table, credentials)
-    return Destination(arguments.output, arguments.overwrite, sql_table)
+    return Destination(arguments.output, arguments.overwrite, sql_table, arguments.labeled)
 
 
 def _summarize(screening: Screening) -> None:

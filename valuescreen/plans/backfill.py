@@ -11,6 +11,7 @@ from valuescreen.schemas import RESULT
 from valuescreen.screen.assessment import scored
 from valuescreen.screen.facts import gather_at_cutoffs
 from valuescreen.sources.tables import Sources
+from valuescreen.workspace import matching_paths
 
 _FIRST_MONTH_WITH_REPORTS = 4
 
@@ -39,9 +40,16 @@ def backfill(
 ) -> DataFrame:
     """Store the cutoffs, one partition each, leaving all other cutoffs as they are.
 
-    Returns everything that the folder then holds.
+    A cutoff without any result is left empty. Returns everything that the folder then holds.
     """
     results = screen_at_cutoffs(sources, cutoffs, config)
-    writer = results.write.partitionBy("as_of").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
-    return results.sparkSession.read.schema(results.schema).parquet(path).select(*results.columns)
+    spark = results.sparkSession
+    folders = [f"{path}/as_of={cutoff}" for cutoff in cutoffs]
+    earlier = {folder: matching_paths(spark, f"{folder}/*.parquet") for folder in folders}
+    writer = results.hint("rebalance", "as_of").write.partitionBy("as_of")
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    # A dynamic overwrite passes over the partitions for which it has no rows.
+    for folder, files in earlier.items():
+        if files and files == matching_paths(spark, f"{folder}/*.parquet"):
+            results.drop("as_of").limit(0).write.mode("overwrite").parquet(folder)
+    return spark.read.schema(results.schema).parquet(path).select(*results.columns)

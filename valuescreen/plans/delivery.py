@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from valuescreen.config import ScreenConfig
 from valuescreen.screen.assessment import Screening, stamped
 from valuescreen.session import concurrently
+from valuescreen.sinks.history import with_labels
 from valuescreen.sinks.sql_table import SqlTable
+from valuescreen.workspace import matching_paths
 
 _REJECTS_TO_SHOW = 5
 
@@ -26,11 +28,13 @@ class Destination:
         folder: Holds a Parquet subfolder per output, such as ``history`` and ``rejects``.
         overwrite: Replace those subfolders instead of appending to them.
         sql_table: Also append the results to this table.
+        labeled: Store the history's columns under their display labels.
     """
 
     folder: str
     overwrite: bool = False
     sql_table: SqlTable | None = None
+    labeled: bool = False
 
     @property
     def history(self) -> str:
@@ -57,6 +61,13 @@ class Destination:
         writes = [partial(self.write, output, rows) for output, rows in outputs.items()]
         return dict(zip(outputs, concurrently(spark, writes)))
 
+    def unstored(self, output: str, rows: DataFrame, key: str = "payload_id") -> DataFrame:
+        """The rows whose key an output does not hold yet; all of them if it is to be replaced."""
+        if self.overwrite or not matching_paths(rows.sparkSession, self.path(output)):
+            return rows
+        stored = rows.sparkSession.read.schema(rows.select(key).schema).parquet(self.path(output))
+        return rows.join(stored, key, "left_anti").select(*rows.columns)
+
 
 def deliver(
     screening: Screening, config: ScreenConfig, destination: Destination, **others: DataFrame
@@ -64,7 +75,8 @@ def deliver(
     """Store a run's results, rejects and ``others``, then load the SQL table if there is one."""
     enforce_reject_policy(screening.rejects, config)
     rejects = stamped(screening.rejects, config)
-    destination.write_all({"history": screening.results, "rejects": rejects, **others})
+    history = with_labels(screening.results) if destination.labeled else screening.results
+    destination.write_all({"history": history, "rejects": rejects, **others})
     if destination.sql_table is not None:
         destination.sql_table.append(screening.results)
 

@@ -1,12 +1,12 @@
 """Loading raw provider responses into typed tables, with a quarantine for what does not fit."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuescreen.operators.combining import spread
 from valuescreen.plans.delivery import Destination
 from valuescreen.sources import payloads
 from valuescreen.workspace import materialize
@@ -35,26 +35,36 @@ def ingest(landed: DataFrame, table: str, destination: Destination) -> DataFrame
     """Load one of the ``LOADS`` into the subfolder of its name and return that table.
 
     Unusable responses go to ``quarantine``, and bad cells or lines inside usable responses go to
-    ``bad_records``.
+    ``bad_records``. Loading a response again, or redoing a load that was cut short, adds nothing.
     """
     load = LOADS[table]
-    checked = checked_once(landed.where(F.col("feed").isin(*load.feeds)))
-    outputs = {table: load.rows(checked), "quarantine": payloads.unusable(checked)}
-    if load.bad_records is not None:
-        outputs["bad_records"] = load.bad_records(checked)
-    return destination.write_all(outputs)[table]
+    of_feeds = landed.where(F.col("feed").isin(*load.feeds))
+    with new_responses(of_feeds, destination, f"handled_{table}") as checked:
+        outputs = {table: load.rows(checked)}
+        if load.bad_records is not None:
+            outputs["bad_records"] = load.bad_records(checked)
+        additions = {name: destination.unstored(name, rows) for name, rows in outputs.items()}
+        return destination.write_all(additions)[table]
 
 
 def quarantine(landed: DataFrame, destination: Destination) -> DataFrame:
-    """Only set the unusable responses aside, and return the quarantine.
+    """Only set the unusable responses aside, each once, and return the quarantine.
 
     Redeliveries are dropped after the check, so just the few bad responses are shuffled.
     """
-    bad = payloads.unusable(payloads.check_payloads(spread(landed)))
-    return destination.write("quarantine", bad.distinct())
+    bad = payloads.unusable(payloads.check_payloads(landed)).distinct()
+    return destination.write("quarantine", destination.unstored("quarantine", bad))
 
 
-def checked_once(landed: DataFrame) -> DataFrame:
-    """Each distinct response with its verdict, stored for the several outputs that read it."""
-    checked = payloads.check_payloads(landed.distinct())
-    return materialize(checked.sortWithinPartitions("feed"), "responses")
+@contextmanager
+def new_responses(landed: DataFrame, destination: Destination, ledger: str) -> Iterator[DataFrame]:
+    """Parse the responses that a ledger does not list, and quarantine the unusable ones.
+
+    They are entered in the ledger only when the block has succeeded. After a failure they are
+    offered again, so what the block does with them must be safe to repeat.
+    """
+    checked = payloads.distinct_responses(destination.unstored(ledger, landed))
+    checked = materialize(checked, "responses")
+    destination.write("quarantine", destination.unstored("quarantine", payloads.unusable(checked)))
+    yield checked
+    destination.write(ledger, checked.select("payload_id"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from valuescreen.config import ScreenConfig
 from valuescreen.operators.combining import union_all
 from valuescreen.plans.delivery import Destination, deliver
+from valuescreen.plans.store import SourceStore
 from valuescreen.screen.assessment import Screening, assess
 from valuescreen.screen.facts import gather
 from valuescreen.session import concurrently
@@ -35,6 +36,18 @@ def run_screens(
     return screenings
 
 
+def load_and_screen(
+    store: SourceStore,
+    landed: DataFrame,
+    requests: DataFrame,
+    config: ScreenConfig,
+    destination: Destination,
+) -> Screening:
+    """The daily run: add newly landed responses to a store, then screen from all that it holds."""
+    store.load(landed)
+    return run_screen(requests, store.sources(), config, destination)
+
+
 def run_screen_from_files(
     spark: SparkSession, folders: Mapping[str, str], config: ScreenConfig, destination: Destination
 ) -> Screening:
@@ -51,4 +64,13 @@ def run_screen_from_files(
 
 def requested_facts(requests: DataFrame, sources: Sources) -> DataFrame:
     """The facts of the requested tickers, stored so that all outputs see the same sources."""
-    return materialize(gather(sources, requested_tickers(requests)), "facts")
+    facts = gather(sources_for(requests, sources), requested_tickers(requests))
+    return materialize(facts, "facts")
+
+
+def sources_for(requests: DataFrame, sources: Sources) -> Sources:
+    """Push lists that were passed as arguments, and so are at hand, into the scans."""
+    if not requests.isLocal():
+        return sources
+    typed = ",".join(row.tickers_list or "" for row in requests.collect())
+    return sources.only(sorted({piece.strip(" ") for piece in typed.split(",")}))

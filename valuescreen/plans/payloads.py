@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from valuescreen.config import ScreenConfig
 from valuescreen.functions.text import names_where
-from valuescreen.operators.combining import spread
 from valuescreen.operators.picking import latest
 from valuescreen.plans.delivery import Destination, deliver
 from valuescreen.schemas import PAYLOAD_ORDER
@@ -37,7 +36,7 @@ def run_screen_from_payloads(
 def _newest_and_unusable(landed: DataFrame) -> DataFrame:
     """The newest usable response per ticker and feed and each unusable one, in one shuffle."""
     unusable_id = F.when(F.isnotnull("reason"), F.col("payload_id"))
-    checked = check_payloads(spread(landed)).withColumn("unusable_id", unusable_id)
+    checked = check_payloads(landed).withColumn("unusable_id", unusable_id)
     return latest(checked, ["ticker", "feed", "unusable_id"], PAYLOAD_ORDER).drop("unusable_id")
 
 

@@ -5,40 +5,37 @@ from pyspark.sql import functions as F
 
 from valuescreen.config import ScreenConfig
 from valuescreen.plans.delivery import Destination, enforce_reject_policy
-from valuescreen.plans.ingest import checked_once
+from valuescreen.plans.store import SourceStore
 from valuescreen.screen.assessment import assess, stamped
 from valuescreen.screen.facts import gather
 from valuescreen.sinks.batch_table import KeyedTable
-from valuescreen.sources.payloads import as_sources, unusable, usable
 from valuescreen.sources.requests import requested_tickers
-from valuescreen.sources.tables import Sources
 from valuescreen.workspace import materialize
 
 
 def refresh_results(
     current: KeyedTable,
     requests: DataFrame,
-    stored: Sources,
+    store: SourceStore,
     landed: DataFrame,
     config: ScreenConfig,
     destination: Destination,
 ) -> DataFrame:
-    """Screen again the requested tickers that have a usable response, and upsert their rows.
+    """Load new responses into a store, then screen and upsert only the tickers that they touch.
 
-    ``landed`` holds all responses that are not in the ``stored`` sources yet. They add to those
-    sources and compete by fetch time, so a replayed old response displaces nothing. Returns the
-    refreshed table with each row's ``outcome``: inserted, refreshed or kept.
+    The store remembers the responses of earlier refreshes, and rows compete by fetch time, so a
+    replayed old response displaces nothing. Returns the refreshed table with each row's
+    ``outcome``: inserted, refreshed or kept.
     """
-    checked = checked_once(landed)
-    answered = usable(checked).select("ticker").distinct()
-    touched = materialize(answered.join(requested_tickers(requests), "ticker"), "touched")
-    sources = _combined(stored.narrowed_to(touched), as_sources(checked))
-    results, rejects = assess(materialize(gather(sources, touched), "facts"), config)
-    enforce_reject_policy(rejects, config)
-    destination.write_all({"quarantine": unusable(checked), "rejects": stamped(rejects, config)})
-
     known = current.read().select("ticker", F.lit(True).alias("_known"))
-    current.upsert(current.next_batch(), results, deletions=rejects)
+    with store.loading(landed) as loaded:
+        touched = materialize(loaded.tickers.join(requested_tickers(requests), "ticker"), "touched")
+        facts = materialize(gather(store.sources().narrowed_to(touched), touched), "facts")
+        results, rejects = assess(facts, config)
+        enforce_reject_policy(rejects, config)
+        destination.write("rejects", stamped(rejects, config))
+        current.upsert(current.next_batch(), results, deletions=rejects)
+
     outcome = (
         F.when(F.isnull("_known"), "inserted")
         .when(F.col("_touched"), "refreshed")
@@ -51,16 +48,3 @@ def refresh_results(
         .withColumn("outcome", outcome)
         .drop("_known", "_touched")
     )
-
-
-def _combined(stored: Sources, landed: Sources) -> Sources:
-    """Both sets of rows. Ids are paired with their origin, so landed wins at equal times."""
-
-    def with_origin(table: DataFrame, is_landed: bool) -> DataFrame:
-        ids = {"quote_id", "snapshot_id"}.intersection(table.columns)
-        return table.withColumns({name: F.struct(F.lit(is_landed), name) for name in ids})
-
-    return Sources._make(
-        with_origin(old, False).unionByName(with_origin(new, True))
-        for old, new in zip(stored, landed)
-    )

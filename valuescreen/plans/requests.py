@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuescreen.config import ScreenConfig
-from valuescreen.operators.combining import salted_join
+from valuescreen.functions.times import time_literal
+from valuescreen.operators.combining import salted_join, union_all
 from valuescreen.plans.delivery import Destination, enforce_reject_policy
 from valuescreen.schemas import RESULT
 from valuescreen.screen.assessment import rejects_of, scored, stamped
@@ -20,8 +21,9 @@ def serve_requests(
     """Answer every request with a valid year: a row per ticker, ``scored`` or ``rejected``.
 
     Each request's year replaces that of ``config``. The sources are read once, and a ticker is
-    scored once per year however many requests ask for it. Scored rows go to ``request_history``,
-    and requests without a valid year to ``invalid_requests``.
+    scored once per year however many requests ask for it. Scored rows go to ``request_history``
+    and are read back from there by the time of the run. Requests without a valid year go to
+    ``invalid_requests``.
     """
     dated = with_parsed_year(requests)
     invalid = dated.where("year IS NULL").drop("year").withColumn("reason", F.lit("invalid_year"))
@@ -37,17 +39,14 @@ def serve_requests(
 
     per_year = facts.withColumn("screen_year", F.explode("years"))
     scores = scored(per_year, config, F.col("screen_year")).select("screen_year", *RESULT.names)
-    answers = salted_join(asked, scores, ["ticker", "screen_year"], ["request_id"], "left").select(
-        "request_id",
-        "screen_year",
-        F.when(F.isnull("test_points"), "rejected").otherwise("scored").alias("status"),
-        *RESULT.names,
-    )
-    destination.write_all(
+    answers = salted_join(asked, scores, ["ticker", "screen_year"], ["request_id"])
+    stored = destination.write_all(
         {
-            "request_history": answers.where("status = 'scored'").drop("status"),
+            "request_history": answers.select("request_id", "screen_year", *RESULT.names),
             "invalid_requests": invalid,
             "rejects": stamped(rejects, config),
         }
     )
-    return answers
+    served = stored["request_history"].where(F.col("last_update") == time_literal(config.run_at))
+    refused = asked.join(rejects, "ticker", "left_semi").withColumn("status", F.lit("rejected"))
+    return union_all([served.withColumn("status", F.lit("scored")), refused])

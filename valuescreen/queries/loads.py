@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from valuescreen.operators.combining import spread
+from valuescreen.plans.audit import audit
 from valuescreen.plans.ingest import ingest, quarantine
 from valuescreen.plans.merges import merge_cells, replace_histories
-from valuescreen.queries.standard import scratch_destination
+from valuescreen.plans.store import summarize_loads
+from valuescreen.queries.standard import landed_loads, scratch_destination, scratch_store
 from valuescreen.schemas import ACTION_KEY, CELL_KEY
 from valuescreen.sinks.batch_table import KeyedTable
 from valuescreen.sources.payloads import check_payloads, read_statements
-from valuescreen.sources.tables import read_table
+from valuescreen.sources.tables import Sources, read_table
 from valuescreen.workspace import scratch_path
 
 
@@ -44,12 +45,24 @@ def ingest_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, "earnings")
 
 
+def load_landed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the responses into a store of the sources in four goes, and count what each added."""
+    store = scratch_store(spark, data_dir)
+    loads = [store.load(landed) for landed in landed_loads(spark, data_dir)]
+    return summarize_loads(store.sources(), loads)
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the repeated, conflicting, incomplete and invalid rows of each source and ticker."""
+    return audit(Sources.read(spark, data_dir), scratch_destination(spark))
+
+
 def merge_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a table of current statement cells, then upsert the newly landed ones into it."""
     table = KeyedTable(spark, scratch_path(spark, "cells"), CELL_KEY)
     merge_cells(table, read_table(spark, data_dir, "statement_cells"))
     landed = read_table(spark, data_dir, "landed_payloads")
-    return merge_cells(table, read_statements(check_payloads(spread(landed))))
+    return merge_cells(table, read_statements(check_payloads(landed)))
 
 
 def replace_action_histories(spark: SparkSession, data_dir: str) -> DataFrame:

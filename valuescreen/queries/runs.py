@@ -1,26 +1,47 @@
 """Whole screening runs and the history that they leave."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valuescreen.config import ScreenConfig
-from valuescreen.plans.market import run_screen, run_screens
+from valuescreen.plans.currency import run_screen_in_base_currency
+from valuescreen.plans.market import load_and_screen, run_screen, run_screens
 from valuescreen.plans.payloads import run_screen_from_payloads
 from valuescreen.plans.refresh import refresh_results
 from valuescreen.plans.requests import serve_requests
 from valuescreen.plans.series import YearlySeries
 from valuescreen.queries.standard import (
+    BASE_COUNTRY,
     YEAR,
     daily_runs,
+    landed_loads,
     market_results,
     scratch_destination,
     scratch_sql_table,
+    scratch_store,
     stored_inputs,
 )
 from valuescreen.schemas import VALUATION_COLUMNS
 from valuescreen.screen.assessment import rescore
 from valuescreen.sinks.batch_table import KeyedTable
 from valuescreen.sinks.history import preview_history, read_history, write_history
-from valuescreen.sources.tables import read_table
+from valuescreen.sources.tables import read_table, read_tables
+
+# At least one figure from each source, and the verdicts.
+_HEADLINE_FIGURES = (
+    "company",
+    "price",
+    "pe",
+    "lt_debt_equity",
+    "revenue_m",
+    "net_current_assets_m",
+    "dividends_since",
+    "eps_0",
+    "intrinsic_value",
+    "max_entry_price",
+    "preconditions",
+    "test_points",
+)
 
 
 def screen_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,27 +137,51 @@ def screen_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current results, then refresh the tickers that newly landed responses touch."""
-    destination = scratch_destination(spark)
+    destination, store = scratch_destination(spark), scratch_store(spark, data_dir)
     current = KeyedTable(spark, destination.path("current"), ["ticker"])
     current.replace(0, market_results(spark, data_dir))
-    requests, sources = stored_inputs(spark, data_dir)
-    landed = read_table(spark, data_dir, "landed_payloads")
-    refreshed = refresh_results(current, requests, sources, landed, ScreenConfig(YEAR), destination)
-    return refreshed.select(
+    requests, landed = read_tables(spark, data_dir, "screen_requests", "landed_payloads")
+    refreshed = refresh_results(current, requests, store, landed, ScreenConfig(YEAR), destination)
+    return refreshed.select("ticker", "outcome", *_HEADLINE_FIGURES)
+
+
+def screen_day_after_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of four daily runs, each of which first loads responses into the same store."""
+    destination, store = scratch_destination(spark), scratch_store(spark, data_dir)
+    requests, loads = read_table(spark, data_dir, "screen_requests"), landed_loads(spark, data_dir)
+    for landed, config in zip(loads, daily_runs([YEAR] * len(loads))):
+        load_and_screen(store, landed, requests, config, destination)
+    history = read_history(spark, destination.history)
+    return history.select("ticker", "last_update", *_HEADLINE_FIGURES)
+
+
+def screen_export_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append two runs to a history under the display labels, and read that history back."""
+    destination = scratch_destination(spark, labeled=True)
+    run_screens(*stored_inputs(spark, data_dir), daily_runs([YEAR - 1, YEAR]), destination)
+    labels = "|".join(spark.read.parquet(destination.history).columns)
+    return read_history(spark, destination.history).withColumn("stored_labels", F.lit(labels))
+
+
+def screen_in_one_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screen with market value, revenue and pretax income converted to the base currency."""
+    rates, destination = read_table(spark, data_dir, "exchange_rates"), scratch_destination(spark)
+    converted = run_screen_in_base_currency(
+        *stored_inputs(spark, data_dir), rates, BASE_COUNTRY, ScreenConfig(YEAR), destination
+    )
+    return converted.select(
         "ticker",
-        "outcome",
-        "company",
-        "price",
-        "pe",
-        "lt_debt_equity",
+        "country",
+        "quote_rate",
+        "income_rate",
+        "market_cap_bn",
         "revenue_m",
-        "net_current_assets_m",
-        "dividends_since",
-        "eps_0",
-        "intrinsic_value",
-        "max_entry_price",
+        "pretax_income_m",
         "preconditions",
+        "test0",
+        "test1",
         "test_points",
+        "local_points",
     )
 
 

@@ -1,3 +1,2 @@
-WITH $stored_sources,
-$reports
-SELECT ticker, fiscal_year, reported_eps, eps FROM reports
+SELECT ticker, fiscal_date_ending, reported_eps, $number_value AS eps
+FROM (SELECT *, reported_eps AS text FROM annual_earnings)

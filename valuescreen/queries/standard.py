@@ -1,14 +1,15 @@
 """The periods and inputs that the ready-made queries have in common."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from valuescreen.config import ScreenConfig
-from valuescreen.functions.times import quarter_starts
+from valuescreen.functions.times import day_of, quarter_starts
 from valuescreen.plans.delivery import Destination
+from valuescreen.plans.store import SourceStore
 from valuescreen.screen.assessment import screen_results
 from valuescreen.sinks.sql_table import SqlTable
 from valuescreen.sources.requests import requested_tickers
@@ -16,6 +17,7 @@ from valuescreen.sources.tables import Sources, read_table
 from valuescreen.workspace import scratch_path
 
 YEAR = 2023
+BASE_COUNTRY = "United Marches"
 DATA_END = datetime(2024, 4, 1)
 CUTOFFS = quarter_starts(date(2021, 4, 1), DATA_END.date())
 
@@ -32,6 +34,18 @@ def stored_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Source
     return read_table(spark, data_dir, "screen_requests"), Sources.read(spark, data_dir)
 
 
+def scratch_store(spark: SparkSession, data_dir: str) -> SourceStore:
+    """A store with a copy of the five sources that lasts as long as the application."""
+    return SourceStore.create(scratch_path(spark, "store"), Sources.read(spark, data_dir))
+
+
+def landed_loads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The responses as four loads: the first week's, later ones, older ones, and all again."""
+    landed, day = read_table(spark, data_dir, "landed_payloads"), day_of("fetched_at")
+    first, last = DATA_END.date(), DATA_END.date() + timedelta(days=6)
+    return [*map(landed.where, (day.between(first, last), day > last, day < first)), landed]
+
+
 def market_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results for all requested tickers as a lazy plan, without storing them."""
     requests, sources = stored_inputs(spark, data_dir)

@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuescreen.config import EPS_YEARS, ScreenConfig
+from valuescreen.functions.text import (
+    leading_year,
+    parse_displayed_number,
+    parse_displayed_percent,
+    parse_number,
+)
 from valuescreen.operators.combining import salted_join, union_all
-from valuescreen.queries.stages import all_results
+from valuescreen.queries.stages import all_results, dividend_record
 from valuescreen.queries.standard import (
     YEAR,
     market_results,
@@ -26,7 +32,7 @@ from valuescreen.screen.features import SCALED_FIGURES
 from valuescreen.screen.rules import TESTS, bad_eps_years
 from valuescreen.screen.validation import REQUIRED_QUOTE_FIELDS, is_screenable, reject_reasons
 from valuescreen.sinks.history import read_history, with_labels, write_history
-from valuescreen.sources.payloads import as_sources, check_payloads, inner_symbols
+from valuescreen.sources.payloads import as_sources, distinct_responses, inner_symbols
 from valuescreen.sources.requests import requested_tickers
 from valuescreen.sources.tables import Sources, read_table
 
@@ -126,13 +132,17 @@ def rounded_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The displayed five-year growth and its value."""
-    return _trace(spark, data_dir, "snapshot.eps_past_5y", "eps_growth_5y_pct")
+    """Every snapshot's displayed five-year growth and its value."""
+    value = parse_displayed_percent(F.col("eps_past_5y")).alias("eps_growth_5y_pct")
+    snapshots = read_table(spark, data_dir, "screener_snapshots")
+    return snapshots.select("snapshot_id", "ticker", "eps_past_5y", value)
 
 
 def parsed_debt_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The displayed long-term debt ratio and its value."""
-    return _trace(spark, data_dir, "snapshot.lt_debt_eq", "lt_debt_equity")
+    """Every snapshot's displayed long-term debt ratio and its value."""
+    value = parse_displayed_number(F.col("lt_debt_eq")).alias("lt_debt_equity")
+    snapshots = read_table(spark, data_dir, "screener_snapshots")
+    return snapshots.select("snapshot_id", "ticker", "lt_debt_eq", value)
 
 
 def run_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +159,11 @@ def newest_period_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screened_line_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored rows of the six statement lines that the screen reads."""
-    lines = (F.lit([kind, label]) for kind in LINE_ITEMS for label in LINE_ITEMS[kind].values())
-    is_read = F.array("statement_kind", "line_item").isin(*lines)
-    return read_table(spark, data_dir, "statement_cells").where(is_read)
+    income, balance = (
+        (F.col("statement_kind") == kind) & F.col("line_item").isin(*labels.values())
+        for kind, labels in LINE_ITEMS.items()
+    )
+    return read_table(spark, data_dir, "statement_cells").where(income | balance)
 
 
 def zero_dividend_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,28 +178,32 @@ def action_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year of each screenable company's earliest action."""
-    return _trace(spark, data_dir, "first_action_year")
+    """The year of each ticker's earliest action."""
+    return dividend_record(spark, data_dir).select("ticker", "first_action_year")
 
 
 def last_zero_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year of each screenable company's latest action with a dividend of 0."""
-    return _trace(spark, data_dir, "last_zero_year")
+    """The year of the latest action with a dividend of 0, for each ticker that has any action."""
+    return dividend_record(spark, data_dir).select("ticker", "last_zero_year")
 
 
 def record_starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year in which the dividend record starts."""
-    return _trace(spark, data_dir, "first_action_year", "last_zero_year", "dividends_since")
+    """The year in which the dividend record starts, for each ticker that has any action."""
+    return dividend_record(spark, data_dir).select("ticker", "dividends_since")
 
 
 def report_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dated report's fiscal date text and the year read from it."""
-    return _reports(spark, data_dir).select("ticker", "fiscal_date_ending", "fiscal_year")
+    """Every report's fiscal date text and the year read from it, if any."""
+    year = leading_year(F.col("fiscal_date_ending")).alias("fiscal_year")
+    reports = read_table(spark, data_dir, "annual_earnings")
+    return reports.select("ticker", "fiscal_date_ending", year)
 
 
 def report_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dated report's EPS text and the number read from it."""
-    return _reports(spark, data_dir).select("ticker", "fiscal_year", "reported_eps", "eps")
+    """Every report's EPS text and the number read from it, if any."""
+    value = parse_number(F.col("reported_eps")).alias("eps")
+    reports = read_table(spark, data_dir, "annual_earnings")
+    return reports.select("ticker", "fiscal_date_ending", "reported_eps", value)
 
 
 def reports_up_to_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +378,7 @@ def sql_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_payloads(read_table(spark, data_dir, "landed_payloads").distinct())
+    return distinct_responses(read_table(spark, data_dir, "landed_payloads"))
 
 
 def _landed(spark: SparkSession, data_dir: str) -> Sources:

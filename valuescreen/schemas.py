@@ -96,6 +96,14 @@ TABLES = {
         fetched_at=TIME,
         payload=TEXT,
     ),
+    "exchange_rates": _table(
+        never_null=("rate_id", "country", "rate_date", "fetched_at"),
+        rate_id=LONG,
+        country=TEXT,
+        rate_date=DATE,
+        units_per_base=DOUBLE,
+        fetched_at=TIME,
+    ),
 }
 
 QUOTE_ORDER = ("fetched_at", "quote_id")

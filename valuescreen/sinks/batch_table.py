@@ -4,11 +4,13 @@ Every write goes to a new subfolder, ``_batch=<number>/_write=<kind>-<id>``, and
 has put its success marker there. Nothing is renamed or removed, so this is safe on object stores
 and a reader keeps a consistent view while a writer works. Writing a batch number again does
 nothing, which is what lets a stopped job or a replayed micro-batch simply run once more.
-A table has one writer at a time.
+A table has one writer at a time. An object lists the folder once and then follows its own writes,
+so open a new one to see what another has written since.
 """
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -38,12 +40,16 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return [write.batch for write in self._writes()]
+        return [write.batch for write in self._writes]
 
     def next_batch(self) -> int:
         """A number above that of every finished batch."""
         return max(self.batches(), default=-1) + 1
 
+    def pieces(self) -> int:
+        """How many writes a reader has to combine."""
+        return len(self._live_writes())
+
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add rows, unless this batch is already stored."""
         self._write(batch, rows, "part")
@@ -58,7 +64,7 @@ class BatchTable:
 
     def read_batch(self, batch: int) -> DataFrame:
         """What one finished batch stored."""
-        return self._scan([each for each in self._writes() if each.batch == batch]).drop("_batch")
+        return self._scan([each for each in self._writes if each.batch == batch]).drop("_batch")
 
     def _write(self, batch: int, rows: DataFrame, kind: str) -> None:
         finished = self.batches()
@@ -67,10 +73,17 @@ class BatchTable:
         if batch < max(finished, default=0):
             raise ValueError(f"batch {batch} comes too late for {self.path}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/_batch={batch}/_write={kind}-{uuid4().hex}")
+        try:
+            writer.parquet(f"{self.path}/_batch={batch}/_write={kind}-{uuid4().hex}")
+        finally:
+            self._writes.extend(self._listed(str(batch)))
 
+    @cached_property
     def _writes(self) -> list[_Write]:
-        markers = matching_paths(self.spark, f"{self.path}/_batch=*/_write=*/_SUCCESS")
+        return self._listed("*")
+
+    def _listed(self, batches: str) -> list[_Write]:
+        markers = matching_paths(self.spark, f"{self.path}/_batch={batches}/_write=*/_SUCCESS")
         writes = (
             _Write(int(found["batch"]), found["folder"], found["kind"] == "whole")
             for found in map(_MARKER.fullmatch, markers)
@@ -79,7 +92,7 @@ class BatchTable:
 
     def _live_writes(self) -> list[_Write]:
         """The last write of the whole table, if any, and all that follow it."""
-        writes = self._writes()
+        writes = self._writes
         start = max((index for index, write in enumerate(writes) if write.is_whole), default=0)
         return writes[start:]
 

@@ -1,9 +1,9 @@
-"""The Parquet history of screening runs, always stored under the one fixed result schema."""
+"""The Parquet history of screening runs, always stored with the 58 result columns in order."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from valuescreen.operators.combining import union_all
 from valuescreen.schemas import RESULT, RESULT_LABELS
@@ -15,8 +15,16 @@ def write_history(results: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """All stored runs, given the history's folder or a file pattern."""
-    return spark.read.schema(RESULT).parquet(path)
+    """All stored runs, given the history's folder or a file pattern.
+
+    Each file may hold its columns under their names or under their display labels.
+    """
+    fold = str if spark.conf.get("spark.sql.caseSensitive") == "true" else str.lower
+    labels = {name: label for name, label in RESULT_LABELS.items() if fold(label) != name}
+    labeled = [StructField(label, RESULT[name].dataType) for name, label in labels.items()]
+    stored = spark.read.schema(StructType([*RESULT, *labeled])).parquet(path)
+    either = {name: f"coalesce({name}, `{label}`) AS {name}" for name, label in labels.items()}
+    return stored.selectExpr(*(either.get(name, name) for name in RESULT.names))
 
 
 def preview_history(spark: SparkSession, path: str, rows: int = 20) -> DataFrame:

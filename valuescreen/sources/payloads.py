@@ -1,11 +1,11 @@
 """Raw provider responses: deciding which are usable, and reading those into typed rows.
 
-``check_payloads`` gives each response its verdict. The readers take its output, pick the usable
-responses of their feed, and key every row by the ticker that was requested, never by a symbol
-inside the response.
+``check_payloads`` parses each response once, into its verdict and its typed content. The readers
+take its output, pick the usable responses of their feed, and key every row by the ticker that was
+requested, never by a symbol inside the response.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +48,7 @@ class JsonField(NamedTuple):
     as_type: Callable[[Column], Column]
     required: bool = False
 
-    def read(self, source: str = "document") -> Column:
+    def read(self, source: Column | str = "document") -> Column:
         """The typed value in a variant column; null if absent or of another type."""
         return self.as_type(member(source, self.key))
 
@@ -84,11 +84,11 @@ FEED_SCHEMAS = {
 
 
 def check_payloads(landed: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a response is unusable and, if fields are missing, ``missing_keys``.
+    """Turn each usable ``payload`` into typed ``content``, and give the others a ``reason``.
 
-    The reason is null for a usable response, or else the first that applies of ``unknown_feed``,
-    ``empty``, ``malformed`` and ``missing_field``. Works on streams too. Rows are judged one by
-    one; dropping redelivered rows is up to the caller.
+    The reason is the first that applies of ``unknown_feed``, ``empty``, ``malformed`` and
+    ``missing_field``, the last with its ``missing_keys``. Only unusable responses keep their text.
+    Works on streams too. Rows are judged one by one, so redelivered ones stay.
     """
     feed, payload, document = F.col("feed"), F.col("payload"), F.col("document")
     is_matrix = F.forall(F.map_values(as_matrix(document)), lambda row: row.isNotNull())
@@ -110,11 +110,22 @@ def check_payloads(landed: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("missing_keys", missing)
         .withColumn("reason", reason)
-        .withColumn("missing_keys", F.expr("if(reason = 'missing_field', missing_keys, NULL)"))
+        .withColumns(
+            {
+                "missing_keys": F.expr("if(reason = 'missing_field', missing_keys, NULL)"),
+                "content": F.when(F.isnull("reason"), _content()),
+                "payload": F.when(F.isnotnull("reason"), payload),
+            }
+        )
         .drop("document")
     )
 
 
+def distinct_responses(landed: DataFrame) -> DataFrame:
+    """``check_payloads`` without redeliveries. What is shuffled is the content, not the JSON."""
+    return check_payloads(landed).dropDuplicates(["feed", "payload_id"])
+
+
 def usable(checked: DataFrame, *feeds: str) -> DataFrame:
     """The usable responses of some feeds, or of all if none is named."""
     return checked.where(F.col("feed").isin(*(feeds or FEEDS)) & F.isnull("reason"))
@@ -152,7 +163,7 @@ def read_statements(checked: DataFrame) -> DataFrame:
             F.col("feed").alias("statement_kind"),
             "line_item",
             "period_end",
-            as_number(F.col("cell")).alias("amount"),
+            "amount",
             "fetched_at",
         )
     )
@@ -160,11 +171,9 @@ def read_statements(checked: DataFrame) -> DataFrame:
 
 def undated_cells(checked: DataFrame) -> DataFrame:
     """The cells that ``read_statements`` leaves out because their period is no date."""
-    return (
-        _statement_cells(checked)
-        .where("period_end IS NULL")
-        .select(*_bad_record(F.to_json(F.struct("line_item", "period", "cell")), F.lit("no_date")))
-    )
+    undated = _statement_cells(checked).where("period_end IS NULL")
+    cell = F.to_json(F.struct("line_item", "period", "amount"))
+    return undated.select(*_bad_record(cell, F.lit("no_date")))
 
 
 def read_actions(checked: DataFrame) -> DataFrame:
@@ -195,15 +204,9 @@ def bad_action_lines(checked: DataFrame) -> DataFrame:
 def read_earnings(checked: DataFrame) -> DataFrame:
     """One row per annual report, numbered from 1: its texts, its fiscal year and its EPS."""
     return (
-        _documents(checked, "earnings")
-        .select("*", F.posexplode(_REPORTS.read()).alias("index", "report"))
-        .select(
-            "payload_id",
-            (F.col("index") + 1).alias("element_no"),
-            "ticker",
-            *(field.read("report").alias(field.column) for field in _REPORT_FIELDS),
-            "fetched_at",
-        )
+        usable(checked, "earnings")
+        .select("*", F.posexplode("content.reports").alias("index", "report"))
+        .selectExpr("payload_id", "index + 1 AS element_no", "ticker", "report.*", "fetched_at")
         .withColumns(
             {
                 "fiscal_year": leading_year(F.col("fiscal_date_ending")),
@@ -215,8 +218,8 @@ def read_earnings(checked: DataFrame) -> DataFrame:
 
 def inner_symbols(checked: DataFrame) -> DataFrame:
     """The ``symbol`` that each usable quote or earnings response names, beside its ticker."""
-    symbol = JsonField("symbol", "symbol", as_string).read().alias("symbol")
-    return _documents(checked, "quote", "earnings").select("payload_id", "ticker", "feed", symbol)
+    naming = usable(checked, "quote", "earnings")
+    return naming.select("payload_id", "ticker", "feed", "content.symbol")
 
 
 def as_sources(checked: DataFrame) -> Sources:
@@ -240,20 +243,37 @@ def _missing_keys(feed: str) -> Column:
     return names_where({field.key: field.read().isNull() for field in required})
 
 
-def _documents(checked: DataFrame, *feeds: str) -> DataFrame:
-    return usable(checked, *feeds).withColumn("document", F.try_parse_json("payload"))
+def _content() -> Column:
+    """What the readers need of a response, in one field for each kind of feed."""
+    feed = F.col("feed")
+
+    def record(fields: Sequence[JsonField], source: Column | str = "document") -> Column:
+        return F.struct(*(field.read(source).alias(field.column) for field in fields))
+
+    def amounts(_: Column, line: Column) -> Column:
+        return F.transform_values(line, lambda _, cell: as_number(cell))
+
+    reports = F.transform(_REPORTS.read(), lambda report: record(_REPORT_FIELDS, report))
+    matrix = F.transform_values(as_matrix(F.col("document")), amounts)
+    return F.struct(
+        F.when(feed == "quote", record(FEED_SCHEMAS["quote"])).alias("quote"),
+        F.when(feed == "snapshot", record(FEED_SCHEMAS["snapshot"])).alias("snapshot"),
+        F.when(feed.isin(*STATEMENT_FEEDS), matrix).alias("matrix"),
+        F.when(feed == "actions", F.col("payload")).alias("csv"),
+        F.when(feed == "earnings", reports).alias("reports"),
+        as_string(member("document", "symbol")).alias("symbol"),
+    )
 
 
 def _read_fields(checked: DataFrame, feed: str) -> DataFrame:
-    values = (field.read().alias(field.column) for field in FEED_SCHEMAS[feed])
-    return _documents(checked, feed).select("payload_id", "ticker", "fetched_at", *values)
+    return usable(checked, feed).select("payload_id", "ticker", "fetched_at", f"content.{feed}.*")
 
 
 def _statement_cells(checked: DataFrame) -> DataFrame:
     return (
-        _documents(checked, *STATEMENT_FEEDS)
-        .select("*", F.explode(as_matrix(F.col("document"))).alias("line_item", "cells"))
-        .select("*", F.explode("cells").alias("period", "cell"))
+        usable(checked, *STATEMENT_FEEDS)
+        .select("*", F.explode("content.matrix").alias("line_item", "cells"))
+        .select("*", F.explode("cells").alias("period", "amount"))
         .withColumn("period_end", parse_date(F.col("period")))
     )
 
@@ -262,7 +282,7 @@ def _action_lines(checked: DataFrame) -> DataFrame:
     fault = F.when(F.size("fields") != 4, "field_count").when(F.isnull("action_date"), "no_date")
     return (
         usable(checked, "actions")
-        .select("*", F.posexplode(F.split("payload", _LINE_END)).alias("index", "line"))
+        .select("*", F.posexplode(F.split("content.csv", _LINE_END)).alias("index", "line"))
         .where("index > 0")
         .withColumns({"line_no": F.col("index") + 1, "fields": F.split("line", ",")})
         .withColumn("action_date", leading_date(F.get("fields", 1)))

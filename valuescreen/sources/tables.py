@@ -16,8 +16,6 @@ SOURCE_TABLES = (
     "annual_earnings",
 )
 
-MAX_BROADCAST_TICKERS = 1_000_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -49,19 +47,12 @@ class Sources(NamedTuple):
         return cls(*(tables[name] for name in SOURCE_TABLES))
 
     def only(self, tickers: Sequence[str]) -> Self:
-        """The rows of a short list of tickers, as a filter that reaches the Parquet scans."""
+        """The rows of a list of tickers, as a filter that reaches the Parquet scans."""
         return self._map(lambda table: table.where(F.col("ticker").isin(list(tickers))))
 
-    def narrowed_to(self, tickers: DataFrame, max_broadcast: int = MAX_BROADCAST_TICKERS) -> Self:
-        """Drop other tickers' rows at the scan if ``tickers`` is small enough to broadcast.
-
-        Beyond that size the sources stay whole. Reducing them to one row per ticker and joining
-        afterwards is then cheaper than shuffling raw, skewed rows for a semi-join.
-        """
-        if tickers.count() > max_broadcast:
-            return self
-        wanted = F.broadcast(tickers.select("ticker"))
-        return self._map(lambda table: table.join(wanted, "ticker", "left_semi"))
+    def narrowed_to(self, tickers: DataFrame) -> Self:
+        """The rows of the tickers in a frame. Store that first, so that Spark knows its size."""
+        return self._map(lambda table: table.join(tickers.select("ticker"), "ticker", "left_semi"))
 
     def _map(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         return self._make(map(change, self))

@@ -62,10 +62,13 @@ class UpsertJob(StreamJob):
     name: str
     keys: Sequence[str]
 
-    @property
-    def table(self) -> KeyedTable:
-        """The table that the job keeps."""
-        return KeyedTable(self.spark, f"{self.folder}/{self.name}", self.keys)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.open_tables()
+
+    def open_tables(self) -> None:
+        """Open the job's tables as they are stored now. Every start does so anew."""
+        self.table = self._main_table()
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -76,10 +79,14 @@ class UpsertJob(StreamJob):
         self.table.upsert(batch, changed)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        self.open_tables()
         return self.changes(stream).writeStream.outputMode("update").foreachBatch(self._store_once)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._main_table().read()
+
+    def _main_table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{self.name}", self.keys)
 
     def _store_once(self, changed: DataFrame, batch: int) -> None:
         if batch in self.table.batches():

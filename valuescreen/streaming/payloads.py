@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from valuescreen.config import ScreenConfig, utc_now
 from valuescreen.functions.times import MICROS_PER_SECOND, micros_between, time_slot
-from valuescreen.operators.picking import greatest
 from valuescreen.plans.payloads import REQUIRED_FEEDS
 from valuescreen.schemas import PAYLOAD_ORDER
 from valuescreen.screen.assessment import assess
@@ -31,7 +30,10 @@ class LiveScreen(UpsertJob):
     def __init__(self, spark: SparkSession, folder: str, config: ScreenConfig) -> None:
         super().__init__(spark, folder)
         self.config = config
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["payload_id"])
+
+    def open_tables(self) -> None:
+        super().open_tables()
+        self.quarantine = KeyedTable(self.spark, f"{self.folder}/quarantine", ["payload_id"])
 
     def changes(self, landed: DataFrame) -> DataFrame:
         # Each unusable response is a group of its own, so it can displace nothing.
@@ -40,11 +42,16 @@ class LiveScreen(UpsertJob):
             "if(reason IS NULL, NULL, payload_id) AS unusable_id",
             "if(reason IS NULL, feed, 'unusable') AS role",
         )
-        response = F.struct(*PAYLOAD_ORDER, "feed", "payload", "reason", "missing_keys")
-        roles = {role: F.when(F.col("role") == role, response) for role in (*FEEDS, "unusable")}
+        response = F.struct(*PAYLOAD_ORDER, "feed", "payload", "reason", "missing_keys", "content")
+        roles = (*FEEDS, "unusable")
+        newest = (
+            F.max_by(response, F.when(F.col("role") == role, F.struct(*PAYLOAD_ORDER))).alias(role)
+            for role in roles
+        )
         is_complete = " AND ".join(f"{feed} IS NOT NULL" for feed in REQUIRED_FEEDS)
         return (
-            greatest(checked, ["ticker", "unusable_id"], roles)
+            checked.groupBy("ticker", "unusable_id")
+            .agg(*newest)
             .where(f"unusable IS NOT NULL OR {is_complete}")
             .select("ticker", F.inline(F.array_compact(F.array(*roles))))
         )
@@ -89,7 +96,7 @@ class FetchRounds(UpsertJob):
 
     Session windows cannot be updated without a watermark. Instead each batch sums its responses
     into slots as long as the allowed pause, within which no break can occur, and strings those
-    together with the stored bursts of the same tickers. A late response can so merge two bursts.
+    together with the stored bursts next to them. A late response can so merge two bursts.
     """
 
     name = "fetch_rounds"
@@ -108,7 +115,7 @@ class FetchRounds(UpsertJob):
         slots = materialize(self._slots(changed), "slots")
         spans = slots.withColumn("is_new", F.lit(True))
         if self.table.batches():
-            stored = self.table.read().join(slots, "ticker", "left_semi")
+            stored = materialize(self.bursts_near(slots), "bursts")
             spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
         strung = self._with_burst_start(spans)
         bursts = (
@@ -125,6 +132,17 @@ class FetchRounds(UpsertJob):
         absorbed = strung.where("NOT is_new AND started_at > burst_start")
         self.table.upsert(batch, bursts, deletions=absorbed)
 
+    def bursts_near(self, slots: DataFrame) -> DataFrame:
+        """The stored bursts that lie within the allowed pause of a new slot of their ticker."""
+        pause = F.expr(f"INTERVAL {self.max_pause_seconds} SECONDS")
+        reach = slots.select(
+            F.col("ticker").alias("touched"),
+            (F.col("started_at") - pause).alias("earliest"),
+            (F.col("ended_at") + pause).alias("latest"),
+        )
+        is_near = F.expr("ticker = touched AND ended_at >= earliest AND started_at <= latest")
+        return self.table.read().join(reach, is_near, "left_semi")
+
     def _slots(self, verdicts: DataFrame) -> DataFrame:
         """A row per ticker and slot, with a bit set for each feed that delivered usably."""
         slot = time_slot(F.col("fetched_at"), self.max_pause_seconds).alias("slot")

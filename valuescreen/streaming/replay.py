@@ -19,11 +19,12 @@ def replay(job: StreamJob, *tables: DataFrame) -> DataFrame:
     included. The job stops after the first batch and resumes from its checkpoint for the others.
     """
     feeds = [_Feed(table) for table in tables]
-    # Adaptive execution cannot merge the partitions of a state store, so start with one per core.
-    cores = job.spark.sparkContext.defaultParallelism
+    # Adaptive execution cannot merge a state store's partitions, so the default is one per core.
+    setting = "spark.sql.shuffle.partitions"
+    partitions = job.spark.conf.get(setting, str(job.spark.sparkContext.defaultParallelism))
     for batches in (range(1), range(1, _BATCHES)):
         streams = [feed.release(batches) for feed in feeds]
-        with overridden(job.spark, {"spark.sql.shuffle.partitions": str(cores)}):
+        with overridden(job.spark, {setting: partitions}):
             job.catch_up(*streams)
     return job.read()
 

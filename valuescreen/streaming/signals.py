@@ -13,6 +13,7 @@ from valuescreen.schemas import QUOTE_ORDER
 from valuescreen.session import concurrently
 from valuescreen.sinks.batch_table import BatchTable, KeyedTable
 from valuescreen.streaming.job import UpsertJob
+from valuescreen.workspace import materialize
 
 
 class EntryAlerts(UpsertJob):
@@ -25,9 +26,9 @@ class EntryAlerts(UpsertJob):
     name = "alerts"
     keys = ("ticker", "alert_day")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.entry_prices = BatchTable(spark, f"{folder}/entry_prices")
+    def open_tables(self) -> None:
+        super().open_tables()
+        self.entry_prices = BatchTable(self.spark, f"{self.folder}/entry_prices")
 
     def fix_entry_prices(self, results: DataFrame) -> None:
         """Take the entry prices from screening results, unless the job already has its own."""
@@ -59,17 +60,23 @@ class PeCrossings(UpsertJob):
 
     A late quote can land between any two others, adding a crossing or withdrawing one. So the job
     keeps a log of all ratios, sorted by day, and a calendar of each ticker's quoted days. A batch
-    reads from the log only the days it touches and, per ticker, the quoted day on either side.
+    takes from the log only each ticker's touched days and the quoted day on either side of them.
+    Once the log has ``compact_after`` pieces, it is rewritten in order and without redeliveries.
     """
 
     name = "crossings"
     keys = ("day", "quote_id")
 
+    compact_after = 32
+
     def __init__(self, spark: SparkSession, folder: str, limits: Limits = Limits()) -> None:
         super().__init__(spark, folder)
         self.max_pe = limits.max_pe
-        self.ratios = BatchTable(spark, f"{folder}/ratios")
-        self.calendars = KeyedTable(spark, f"{folder}/calendars", ["ticker"])
+
+    def open_tables(self) -> None:
+        super().open_tables()
+        self.ratios = BatchTable(self.spark, f"{self.folder}/ratios")
+        self.calendars = KeyedTable(self.spark, f"{self.folder}/calendars", ["ticker"])
 
     def changes(self, quotes: DataFrame) -> DataFrame:
         pe = F.try_divide("current_price", "trailing_eps").alias("pe")
@@ -83,14 +90,13 @@ class PeCrossings(UpsertJob):
         concurrently(
             self.spark,
             [
-                lambda: self.ratios.append(batch, changed.sortWithinPartitions("day")),
+                lambda: self._log(changed, batch),
                 lambda: self.calendars.upsert(batch, self._extended_calendars(changed)),
             ],
         )
-        needed = _touched_and_adjacent_days(self.calendars.read_batch(batch))
+        needed = materialize(_touched_and_adjacent_days(self.calendars.read_batch(batch)), "days")
         on_those_days = _among_days("day", needed.select("day"))
-        logged = self.ratios.read().where(on_those_days).distinct()
-        context = logged.join(needed.hint("merge"), ["ticker", "day"])
+        context = self.ratios.read().where(on_those_days).join(needed, ["ticker", "day"]).distinct()
         judged = (
             Ordered.of(context, ["ticker"], QUOTE_ORDER)
             .with_running(previous=before(F.max, F.struct(*QUOTE_ORDER, "pe", "is_touched")))
@@ -105,6 +111,13 @@ class PeCrossings(UpsertJob):
             withdrawn = judged.where(~crosses).join(stored, list(self.keys), "left_semi")
         self.table.upsert(batch, judged.where(crosses), deletions=withdrawn)
 
+    def _log(self, arrivals: DataFrame, batch: int) -> None:
+        if self.ratios.pieces() < self.compact_after:
+            self.ratios.append(batch, arrivals.sortWithinPartitions("day", "ticker"))
+        else:
+            whole = self.ratios.read().unionByName(arrivals).distinct()
+            self.ratios.replace(batch, whole.orderBy("day", "ticker", "quote_id"))
+
     def _extended_calendars(self, arrivals: DataFrame) -> DataFrame:
         """For each ticker of a batch, the days it ``touched`` and all its quoted ``days``."""
         calendars = arrivals.groupBy("ticker").agg(F.collect_set("day").alias("touched"))
