@@ -154,7 +154,8 @@ def test_refresh_touches_only_answered_tickers_and_can_be_repeated(spark, destin
     assert_same_rows(current.read().collect(), settled)
 
     replay = response(5, "NEW", "quote", body("quote", quote("X")), FETCHED - 30 * A_DAY)
-    later = refresh_results(*job[:3], table(spark, "landed_payloads", [replay]), CONFIG, destination)
+    replayed = table(spark, "landed_payloads", [replay])
+    later = refresh_results(current, requests, store, replayed, CONFIG, destination)
     assert by_ticker(later.select("ticker", "outcome", "price"))["NEW"][1:] == ("refreshed", 10.0)
 
 
@@ -212,7 +213,7 @@ def test_audit_stores_each_flawed_row_with_its_reasons(spark, destination):
 
 
 class TestCompaction:
-    COLUMNS = "ticker string, screen_year int, last_update timestamp_ntz, request_id long, pe double"
+    COLUMNS = "ticker string, screen_year int, last_update timestamp_ntz, request_id int, pe double"
     ROWS = (
         ("A", 2023, FETCHED + A_DAY, 2, None),
         ("A", 2022, FETCHED, 4, 3.0),

@@ -55,8 +55,9 @@ def test_ingest_accounts_for_every_action_line(spark, tmp_path):
 
 def test_ingesting_again_adds_only_what_is_new(spark, tmp_path):
     first = [response(1, "A", "quote", GOOD_QUOTE), response(2, "A", "quote", "oops")]
+    destination = Destination(str(tmp_path))
     for landed in (first, first, [*first, response(3, "B", "quote", GOOD_QUOTE)]):
-        typed = ingest(table(spark, "landed_payloads", landed), "quotes", Destination(str(tmp_path)))
+        typed = ingest(table(spark, "landed_payloads", landed), "quotes", destination)
     assert sorted(row.payload_id for row in typed.collect()) == [1, 3]
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
 

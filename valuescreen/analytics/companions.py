@@ -52,7 +52,8 @@ def frequent_companions(requests: DataFrame, count: int = 5, chunk_size: int = 1
     closeness = [F.desc("together"), F.desc("jaccard"), "companion"]
     best = top_rows(counted, ["ticker"], closeness, count)
     answer = F.struct("place", "companion", "together", "jaccard")
-    answers = leading.join(best.groupBy("ticker").agg(F.collect_list(answer).alias("best")), "ticker")
+    lists = best.groupBy("ticker").agg(F.collect_list(answer).alias("best"))
+    answers = leading.join(lists, "ticker")
     by_twins = answers.groupBy("twins").agg(
         F.map_from_entries(F.collect_list(F.struct("ticker", "best"))).alias("own"),
         F.max_by("best", "place").alias("shared"),
