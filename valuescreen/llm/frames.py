@@ -18,6 +18,14 @@ from valuescreen.workspace import materialize
 
 SLICE_BYTES = 1 << 20
 
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # How a task packs its output can depend on the order of its input. If a task that is run again
+    # packs it differently, Spark must not mix the two versions.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 
 
@@ -37,30 +45,27 @@ def held_out() -> Column:
 
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Materialize a frame, and let Spark free the shuffle files behind it straight away."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with overridden(frame.sparkSession, cleanup):
+    """Write a frame to shared scratch space and read it back, freeing the shuffles behind it."""
+    with overridden(frame.sparkSession, _WHILE_STORING):
         return materialize(frame, label)
 
 
-def most_frequent(counts: DataFrame, groups: Sequence[str], limit: int) -> DataFrame:
-    """Per group, the rows down to the lowest ``count`` that admits no more than ``limit`` of them.
+def frequency_cuts(counts: DataFrame, groups: Sequence[str], limit: int) -> DataFrame:
+    """Per group, its ``total`` count and the lowest ``cut`` that admits ``limit`` rows or fewer.
 
-    The cut comes from a histogram of the counts, so nothing large is sorted. Adds ``group_total``,
-    the sum of all counts of the group.
+    The cut is null if too many rows tie for the highest ``count``. Only a histogram is sorted.
     """
     from_top = Window.partitionBy(*groups).orderBy(F.desc("count"))
-    cuts = (
+    return (
         counts.groupBy(*groups, "count")
         .agg(F.count("*").alias("rows"))
         .withColumn("admitted", F.sum("rows").over(from_top))
         .groupBy(*groups)
         .agg(
             F.min(F.when(F.col("admitted") <= limit, F.col("count"))).alias("cut"),
-            F.sum(F.col("count") * F.col("rows")).alias("group_total"),
+            F.sum(F.col("count") * F.col("rows")).alias("total"),
         )
     )
-    return counts.join(stored(cuts, "cuts"), list(groups)).where("count >= cut").drop("cut")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

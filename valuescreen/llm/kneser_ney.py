@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from valuescreen.llm.arrays import mix, offsets_of, owners, ranges, reduce_rows, run_offsets
 from valuescreen.llm.frames import (
     Columns,
+    frequency_cuts,
     map_batches,
     map_cogroups,
     map_groups,
-    most_frequent,
     shuffle_partitions,
     slices,
     stored,
@@ -62,10 +62,11 @@ class Vocabulary:
         """The trigram that ends in each token and in each text's end, and the row of its text."""
         tokens = _tokens(texts)
         found = self._words.get_indexer(tokens.hashes().view(np.int64))
+        numbers = np.where(found < 0, _UNKNOWN, found + _FIRST_WORD)
         lengths = np.diff(tokens.offsets)
         offsets = offsets_of(np.where(lengths > 0, lengths + 3, 0))
         padded = np.full(offsets[-1], _START)
-        padded[ranges(offsets[:-1] + 2, lengths)] = np.where(found < 0, _UNKNOWN, found + _FIRST_WORD)
+        padded[ranges(offsets[:-1] + 2, lengths)] = numbers
         padded[offsets[1:][lengths > 0] - 1] = _END
         keys = (padded[1:-1] << _BITS | padded[:-2]) << _BITS | padded[2:]
         predicted = padded[2:] != _START
@@ -177,13 +178,13 @@ def _vocabulary(texts: DataFrame, size: int, shard_tokens: int) -> tuple[Vocabul
     """The most frequent words, and how many different ones are left out."""
     partial_counts = map_batches(texts, _count_words, "word long, count long")
     words = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
-    different, tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    known = most_frequent(words.withColumn("n", F.lit(1)), ["n"], size).select("word", "count")
-    known = known.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    cut, tokens = frequency_cuts(words, [], size).fillna({"total": 0}).first()
+    known = words.where(F.col("count") >= cut).toArrow()
+    known = known.sort_by([("count", "descending"), ("word", "ascending")])
     frequencies = known["count"].to_numpy()
     frequencies = np.concatenate([[1, 1, 1 + tokens - frequencies.sum()], frequencies])
     shards = max(shuffle_partitions(texts.sparkSession), math.ceil(tokens / shard_tokens))
-    return Vocabulary(known["word"].to_numpy(), frequencies, shards), different - len(known)
+    return Vocabulary(known["word"].to_numpy(), frequencies, shards), words.count() - len(known)
 
 
 def _sum_vectors(frame: DataFrame, vectors, length: int) -> np.ndarray:

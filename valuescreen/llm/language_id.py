@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from valuescreen.llm.arrays import gram_hashes, owners, ranges, reduce_rows, room_left, run_offsets
 from valuescreen.llm.frames import (
     Columns,
+    frequency_cuts,
     map_batches,
-    most_frequent,
     slices,
     stored,
     text_characters,
@@ -116,8 +116,9 @@ def train_language_model(
     counts = counts.groupBy("lang", "size", "feature").agg(F.sum("count").alias("count"))
     counts = stored(counts, "features")
     share = table_size // max(counts.select("lang").distinct().count(), 1)
-    score = F.log(F.col("count") / F.col("group_total") / absent_frequency)
-    kept = most_frequent(counts, ["lang", "size"], share).withColumn("score", score.cast("float"))
+    cuts = stored(frequency_cuts(counts, ["lang", "size"], share), "cuts")
+    score = F.log(F.col("count") / F.col("total") / absent_frequency).cast("float")
+    kept = counts.join(cuts, ["lang", "size"]).where("count >= cut").withColumn("score", score)
     kept = kept.where("score > 0").select("lang", "size", "feature", "score").toArrow()
 
     languages = kept["lang"].unique().sort()
