@@ -117,7 +117,7 @@ class KernelSvm:
         signs: np.ndarray,
         costs: np.ndarray,
     ) -> Self:
-        """Minimise the squared hinge loss on the Nyström features, by Newton steps in the primal."""
+        """Minimise the squared hinge loss on the Nyström features, by primal Newton steps."""
         spectrum, axes = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
         whitening = axes[:, spectrum > 1e-8] / np.sqrt(spectrum[spectrum > 1e-8])
         points = kernel.matrix(words, landmarks) @ whitening

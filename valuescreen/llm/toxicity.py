@@ -86,8 +86,9 @@ def score_toxicity(docs: DataFrame, machine: KernelSvm, column: str = "score") -
     """Add a ``column`` from 0 to 1, computed from the whole text alone; 0.5 or more means toxic.
 
     Case, digits and punctuation inside a word are ignored, letters spelled out one by one are read
-    as a word, and the kernel tolerates inserted letters. A null or empty text gets the lowest
-    score. Nothing is shuffled, and repeated rows get equal results.
+    as a word, and the kernel tolerates inserted or missing letters. A harmless look-alike of an
+    insult may therefore be flagged unless some clean training text has it. A null or empty text
+    gets the lowest score. Nothing is shuffled, and repeated rows get equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
@@ -213,18 +214,21 @@ def _with_margins(words: DataFrame, machine: KernelSvm) -> DataFrame:
 def _fit(positives: dict[str, int], negatives: dict[str, int], training: ToxicityTraining):
     """The first words of each class are the landmarks. Words seen in more texts weigh more.
 
-    Toxic landmarks are also shown with a foreign character at each place, which widens the margin
-    most around the commonest insults.
+    Toxic landmarks are also shown with a foreign character at each place, as toxic, and cut to
+    either half, as harmless. That shapes the margin most around the commonest insults.
     """
     insults = list(positives)[: training.landmarks // 2]
-    weights = {word: 1 + math.log(count) for word, count in (positives | negatives).items()}
-    for word in insults:
-        share = positives[word] / positives[insults[0]]
+    weights = {}
+    for word in reversed(insults):
+        share, half = positives[word] / positives[insults[0]], (len(word) + 1) // 2
         weights |= {f"{word[:at]}*{word[at:]}": share for at in range(1, len(word))}
+        weights |= {word[:half]: -share, word[-half:]: -share}
+    for sign, counts in ((1, positives), (-1, negatives)):
+        weights |= {word: sign * (1 + math.log(count)) for word, count in counts.items()}
     return KernelSvm.fit(
         training.kernel,
         landmarks=pa.array([*insults, *negatives][: training.landmarks]),
         words=pa.array(list(weights)),
-        signs=np.array([-1.0 if word in negatives else 1.0 for word in weights]),
-        costs=training.cost * np.array(list(weights.values())),
+        signs=np.sign(list(weights.values())),
+        costs=training.cost * np.abs(list(weights.values())),
     )
