@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuescreen.llm.arrays import flat_lists, list_array, owners, ranges, run_offsets
+from valuescreen.llm.arrays import flat_lists, owners, ranges, run_offsets
 from valuescreen.llm.frames import Columns, map_batches, map_cogroups, map_groups, slices, stored
 
 BLOCK_DIMENSIONS = 16
@@ -26,6 +26,7 @@ CELL_VALUES = 1 << 18
 _SIGNIFICANCE = 2.1
 _WORK_VALUES = 1 << 22
 _CALIBRATION_QUERIES = 400
+_ROUTED = "list int, size long, query_id long, vector array<double>, radius double"
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -73,22 +74,19 @@ class VectorIndex:
         The nearest lists are scanned first, and give the radius that the others are tested against.
         """
         queries = stored(_usable(queries).withColumnRenamed("vec_id", "query_id"), "queries")
-        groups = max(math.ceil(queries.count() / self.cell_rows), 1)
-        queries = queries.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups)))
-        cells = self.cells.withColumn("group", F.expr(f"explode(sequence(0L, {groups - 1}))"))
         probes = len(self.list_sizes) if exact else self.probes
-        route = partial(_route, self.layout, self.list_sizes, self.cell_rows, probes, k)
+        route = partial(_route, self.layout, self.list_sizes, probes, k)
         scan = partial(_scan_cell, self.layout, k, math.inf if exact else _SIGNIFICANCE)
-        columns = "list int, cell int, group long, query_id long, vector array<double>, radius double"
 
         def scanned(asking: DataFrame, nearest_lists: bool) -> DataFrame:
-            routed = map_batches(asking, partial(route, nearest_lists), columns)
-            return map_cogroups(cells, routed, ["list", "cell", "group"], scan, _FOUND)
+            routed = map_batches(asking, partial(route, nearest_lists), _ROUTED)
+            return map_cogroups(*self._meet(routed), ["list", "cell", "group"], scan, _FOUND)
 
         first = scanned(queries.withColumn("radius", F.lit(math.inf)), nearest_lists=True)
         first = stored(_ranked(first, k), "nearest").drop("rank")
         radii = first.groupBy("query_id").agg(F.max("score").alias("radius"))
-        return _ranked(first.union(scanned(queries.join(radii, "query_id"), nearest_lists=False)), k)
+        rest = scanned(queries.join(radii, "query_id"), nearest_lists=False)
+        return _ranked(first.union(rest), k)
 
     def recall(self, queries: DataFrame, k: int = 10) -> float:
         """The share of the true neighbours, from a full scan in blocks, that ``search`` finds."""
@@ -97,6 +95,19 @@ class VectorIndex:
         hits, wanted = truth.agg(F.count("hit"), F.count("*")).first()
         return hits / wanted if wanted else 1.0
 
+    def _meet(self, routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Deal each list's queries into groups of bounded size, and let each meet every cell."""
+        groups = F.ceil(F.count("*") / self.cell_rows).alias("groups")
+        demand = F.broadcast(stored(routed.groupBy("list").agg(groups), "demand"))
+        every_group = F.expr("explode(sequence(0L, groups - 1))")
+        cells = self.cells.join(demand, "list").withColumn("group", every_group)
+        queries = routed.join(demand, "list").selectExpr(
+            "*",
+            "pmod(xxhash64(query_id), groups) AS group",
+            f"explode(sequence(0, int(ceil(size / {self.cell_rows})) - 1)) AS cell",
+        )
+        return cells.drop("groups"), queries.drop("groups", "size")
+
 
 def build_index(
     embeddings: DataFrame,
@@ -107,7 +118,8 @@ def build_index(
     """Index every row of ``vec_id`` and ``embedding``.
 
     The centres are fitted on one half of a sample of about ``sample_values`` numbers. The other
-    half shows how many lists must be probed to find ``target_recall`` of ten neighbours.
+    half shows how many lists must be probed to find ``target_recall`` of ten neighbours. The sample
+    bounds the number of lists, and with it all that is broadcast.
 
     Rows take no part if their id is null, or their vector is null, zero or has a null or non-finite
     component. Of rows that share an id, the least vector counts. Shorter vectors are padded with
@@ -183,13 +195,12 @@ def _pack_cell(layout: Broadcast, members: pa.Table) -> Columns:
 def _route(
     layout: Broadcast,
     sizes: np.ndarray,
-    cell_rows: int,
     probes: int,
     k: int,
     nearest_lists: bool,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
-    """Send queries to the cells of their nearest lists, which hold over k rows, or of the rest."""
+    """Send queries to their nearest lists, which hold over k rows, or to their other probes."""
     if not sizes.any():
         return
     for batch in layout.value.slices(batches):
@@ -198,12 +209,10 @@ def _route(
         distances = [((layout.value.centres - point) ** 2).sum(axis=1) for point in points]
         order, rank = np.argsort(distances, axis=1, kind="stable"), np.arange(len(sizes))
         nearest = (rank < probes / 8) | (sizes[order].cumsum(axis=1) - sizes[order] <= k)
-        rows, ranks = np.nonzero(nearest if nearest_lists else ~nearest & (rank < probes))
-        lists = order[rows, ranks]
-        cells = -(-sizes[lists] // cell_rows)
-        copies = batch.take(np.repeat(rows, cells))
-        columns = dict(zip(copies.column_names, copies.columns))
-        yield columns | {"list": np.repeat(lists, cells), "cell": ranges(0, cells)}
+        probed = nearest if nearest_lists else ~nearest & (rank < probes)
+        rows, ranks = np.nonzero(probed & (sizes[order] > 0))
+        lists, copies = order[rows, ranks], batch.take(rows)
+        yield dict(zip(copies.column_names, copies.columns)) | {"list": lists, "size": sizes[lists]}
 
 
 def _scan_cell(
@@ -225,7 +234,8 @@ def _scan_cell(
         scores = np.sqrt(((points[asking] - vectors[found]) ** 2).sum(axis=1))
         order = np.lexsort([ids[found], scores, asking])
         best = order[ranges(0, np.diff(run_offsets(asking[order]))) < k]
-        yield {"query_id": query_ids[asking[best]], "vec_id": ids[found[best]], "score": scores[best]}
+        asking, found = asking[best], found[best]
+        yield {"query_id": query_ids[asking], "vec_id": ids[found], "score": scores[best]}
 
 
 def survivors(
