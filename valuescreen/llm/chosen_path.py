@@ -70,10 +70,10 @@ class Similarity:
         for _ in range(1000):
             per_token = 1 - agreement * (1 - parted)
             parted = per_token**certain * (1 - extra + extra * per_token)
-        trees = 1
-        while self._agreement_odds @ parted**trees > 1 - self.recall:
-            trees += 1
-        return trees
+        for trees in range(1, 1000):
+            if self._agreement_odds @ parted**trees <= 1 - self.recall:
+                return trees
+        raise ValueError(f"{TOKENS} minwise tokens are too few for {self}")
 
     @cached_property
     def _agreement_odds(self) -> np.ndarray:

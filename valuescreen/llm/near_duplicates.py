@@ -123,13 +123,14 @@ def _bundles(frontier: DataFrame, round_no: int, capacity: int) -> DataFrame:
     """Deal the members of unfinished nodes into tiles, and the tiles into bundles for one task.
 
     A tile is two chunks of a node that must meet, or one chunk of a node that will branch on. Nodes
-    with the same leading component go to the same bundle, so a text is seldom sent twice.
+    with the same pivot go to the same bundle, so a text is seldom sent twice. The pivot is one of
+    the members, and a document is in a bounded number of nodes.
     """
     members = frontier.select("doc_id", "label", "weight", F.explode("nodes").alias("node"))
     nodes = stored(_unfinished_nodes(members, round_no, capacity), "nodes")
     load = nodes.agg(F.sum(F.expr("weight * if(final, rest_chunks, 1)"))).first()[0] or 0
     bundles = max(shuffle_partitions(frontier.sparkSession), math.ceil(load / capacity))
-    dealt = f"xxhash64(doc_id, leader, {round_no})"
+    dealt = f"xxhash64(doc_id, pivot, {round_no})"
     chunk = f"""CASE
         WHEN NOT final THEN pmod({dealt}, rest_chunks + leader_chunks)
         WHEN label = leader THEN rest_chunks + pmod({dealt}, leader_chunks)
@@ -143,7 +144,7 @@ def _bundles(frontier: DataFrame, round_no: int, capacity: int) -> DataFrame:
         members.join(nodes.drop("weight"), "node")
         .withColumn("chunk", F.expr(chunk))
         .withColumn("partner", F.explode(F.expr(partners)))
-        .withColumn("bundle", F.expr(f"pmod(xxhash64(leader, {chunks}), {bundles})"))
+        .withColumn("bundle", F.expr(f"pmod(xxhash64(pivot, {chunks}), {bundles})"))
         .groupBy("doc_id", "label", "bundle")
         .agg(
             F.expr(f"collect_list(xxhash64(node, {chunks})) AS tiles"),
@@ -154,15 +155,17 @@ def _bundles(frontier: DataFrame, round_no: int, capacity: int) -> DataFrame:
 
 def _unfinished_nodes(members: DataFrame, round_no: int, capacity: int) -> DataFrame:
     """Nodes with several components: the heaviest one, and the chunks for it and for the rest."""
+    totals = [F.sum("weight").alias("weight"), F.min("pivot").alias("pivot")]
+    members = members.withColumn("pivot", F.xxhash64("doc_id"))
     if round_no:
-        members = members.groupBy("node", "label").agg(F.sum("weight").alias("weight"))
+        members = members.groupBy("node", "label").agg(*totals)
     return (
         members.groupBy("node")
         .agg(
             F.expr("max_by(label, weight * 1024 + pmod(xxhash64(label), 1024)) AS leader"),
             F.expr(f"ceil(max(weight) / {capacity}) AS leader_chunks"),
             F.expr(f"ceil((sum(weight) - max(weight)) / {capacity}) AS rest_chunks"),
-            F.sum("weight").alias("weight"),
+            *totals,
         )
         .where("rest_chunks > 0")
         .withColumn("final", (F.col("rest_chunks") == 1) | F.lit(round_no == _ROUNDS - 1))
