@@ -1,5 +1,6 @@
 """Plain and slow statements of what the exact operators must find."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -85,3 +86,13 @@ def contamination(texts: dict, items: list[tuple], length: int) -> dict:
                     found |= holders[window]
         result[doc_id] = (len(words), spans_of(covered), sorted(found))
     return result
+
+
+def nearest(vectors: dict, query_ids) -> list[tuple]:
+    """The query, rank, neighbour and distance of each query's ten nearest."""
+    rows = []
+    for query in query_ids:
+        others = (other for other in vectors if other != query)
+        ranked = sorted((math.dist(vectors[query], vectors[other]), other) for other in others)
+        rows += [(query, rank, other, far) for rank, (far, other) in enumerate(ranked[:10], 1)]
+    return rows

@@ -26,7 +26,7 @@ from valuescreen.llm.frames import (
     text_characters,
     with_computed,
 )
-from valuescreen.llm.words import byte_classes, padded_code_points, split_words
+from valuescreen.llm.words import byte_classes, padded_code_points, split_words, string_hashes
 
 UNDETERMINED = "und"
 
@@ -157,7 +157,7 @@ def _letter_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 def _features(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of some words, or of their n-grams of one size, and the word of each."""
     if size == _WHOLE_WORD:
-        return split_words(words).hashes(), np.arange(len(words))
+        return string_hashes(words), np.arange(len(words))
     characters, offsets = padded_code_points(words)
     starts = np.flatnonzero(room_left(offsets) >= size)
     return gram_hashes(characters, size)[starts], owners(offsets)[starts]

@@ -42,18 +42,8 @@ class Words:
         return encoded.indices.to_numpy(), encoded.dictionary
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, read eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        hashes = mix(eights[self.starts] & _LOW_BYTES[np.minimum(self.lengths, 8)])
-        longer = np.flatnonzero(self.lengths > 8)
-        counts = (self.lengths[longer] - 1) // 8
-        word, skipped = np.repeat(longer, counts), 8 * ranges(1, counts)
-        tails = eights[self.starts[word] + skipped]
-        tails &= _LOW_BYTES[np.minimum(self.lengths[word] - skipped, 8)]
-        tails = mix(tails ^ mix(skipped.view(np.uint64)))
-        hashes[longer] += reduce_rows(np.add, tails, offsets_of(counts))
-        return mix(hashes + self.lengths.view(np.uint64))
+        """A 64-bit hash of every word."""
+        return _range_hashes(self.data, self.starts, self.lengths)
 
 
 def split_words(texts: pa.Array, classes: bytes = NOT_SPACE, lower: bool = False) -> Words:
@@ -70,6 +60,12 @@ def split_words(texts: pa.Array, classes: bytes = NOT_SPACE, lower: bool = False
     return Words(data, inside, starts, ends - starts, np.searchsorted(starts, offsets))
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole string."""
+    data, offsets = flat_bytes(strings)
+    return _range_hashes(data, offsets[:-1], np.diff(offsets))
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and the offsets of its rows."""
     if not len(texts):
@@ -92,3 +88,17 @@ def padded_code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
     joined = flat_bytes(padded)[0].tobytes().decode().encode("utf-32-le")
     return np.frombuffer(joined, "<u4"), offsets_of(pc.utf8_length(padded).to_numpy())
+
+
+def _range_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash ranges of bytes, reading eight of them at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    longer = np.flatnonzero(lengths > 8)
+    counts = (lengths[longer] - 1) // 8
+    owner, skipped = np.repeat(longer, counts), 8 * ranges(1, counts)
+    tails = eights[starts[owner] + skipped] & _LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
+    tails = mix(tails ^ mix(skipped.view(np.uint64)))
+    hashes[longer] += reduce_rows(np.add, tails, offsets_of(counts))
+    return mix(hashes + lengths.view(np.uint64))
