@@ -7,6 +7,7 @@ Seeger, "Using the Nyström Method to Speed Up Kernel Machines" (2001).
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 from typing import NamedTuple, Self
 
@@ -24,7 +25,7 @@ from valuescreen.llm.arrays import (
     room_left,
     run_offsets,
 )
-from valuescreen.llm.words import padded_code_points
+from valuescreen.llm.words import padded_code_points, string_hashes
 
 # A word that resembles no landmark lies on the harmless margin.
 BIAS = -1.0
@@ -32,6 +33,7 @@ BIAS = -1.0
 MARGIN_FLOOR = -0.75
 
 _SLICE_CHARACTERS = 1 << 14
+_MEMO_SLOTS = 1 << 21
 
 
 class Features(NamedTuple):
@@ -139,7 +141,19 @@ class KernelSvm:
 
     def margins(self, words: pa.Array) -> np.ndarray:
         """The decision value of each word, or ``MARGIN_FLOOR`` if that is greater."""
-        return np.concatenate([np.zeros(0), *map(self._margins, _slices(words))])
+        hashes = string_hashes(words)
+        slots = hashes % np.uint64(_MEMO_SLOTS)
+        entries = self._memo[slots]
+        new = np.flatnonzero(entries["word"] != hashes)
+        entries["word"] = hashes
+        entries["margin"][new] = np.concatenate([[], *map(self._margins, _slices(words.take(new)))])
+        self._memo[slots[new]] = entries[new]
+        return entries["margin"]
+
+    @cached_property
+    def _memo(self) -> np.ndarray:
+        """The margins of recent words, since most words of a slice occurred in earlier ones."""
+        return np.zeros(_MEMO_SLOTS, [("word", np.uint64), ("margin", np.float64)])
 
     def _margins(self, words: pa.Array) -> np.ndarray:
         sums, least_squares = np.zeros(len(words)), np.zeros(len(words))

@@ -28,7 +28,7 @@ from valuescreen.llm.frames import (
 from valuescreen.llm.string_kernel import MARGIN_FLOOR, KernelSvm, SubsequenceKernel
 from valuescreen.llm.words import split_words
 
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 2 << 20
 _LONGEST_WORD = 64
 _SPELLED_LETTERS = 3
 _STEM_LENGTHS = (5, 7)
