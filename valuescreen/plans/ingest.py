@@ -58,13 +58,13 @@ def quarantine(landed: DataFrame, destination: Destination) -> DataFrame:
 
 @contextmanager
 def new_responses(landed: DataFrame, destination: Destination, ledger: str) -> Iterator[DataFrame]:
-    """Parse the responses that a ledger does not list, and quarantine the unusable ones.
+    """Parse the responses that are neither in a ledger nor in the quarantine.
 
-    They are entered in the ledger only when the block has succeeded. After a failure they are
-    offered again, so what the block does with them must be safe to repeat.
+    Only when the block has succeeded do the usable ones enter the ledger and the others the
+    quarantine. After a failure they are offered again, so the block must be safe to repeat.
     """
-    checked = payloads.distinct_responses(destination.unstored(ledger, landed))
-    checked = materialize(checked, "responses")
-    destination.write("quarantine", destination.unstored("quarantine", payloads.unusable(checked)))
+    unseen = destination.unstored("quarantine", destination.unstored(ledger, landed))
+    checked = materialize(payloads.distinct_responses(unseen), "responses")
     yield checked
-    destination.write(ledger, checked.select("payload_id"))
+    handled = payloads.usable(checked).select("payload_id")
+    destination.write_all({ledger: handled, "quarantine": payloads.unusable(checked)})

@@ -36,7 +36,7 @@ class SourceStore:
     """A data folder whose sources are only ever appended to, by one writer at a time.
 
     ``Sources.read`` and every command can read it like any other data folder. Beside the sources it
-    holds a ``quarantine`` and ``handled``, the ids of all responses that have been loaded.
+    holds a ``quarantine`` and ``handled``, the ids of the responses that have been loaded.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
