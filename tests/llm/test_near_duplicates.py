@@ -48,6 +48,13 @@ def test_nodes_beyond_one_task_lose_no_link(spark, monkeypatch, rounds):
     assert_matches_brute_force(spark, family(Writer(3), 120, 70), chunk_shingles=6000)
 
 
+def test_a_crowd_of_near_misses_loses_no_link(spark):
+    writer = Writer(5)
+    template = writer.text(120)
+    texts = [writer.edited(template, writer.choice([1, 2, 3, 3, 4, 4])) for _ in range(150)]
+    assert_matches_brute_force(spark, texts, chunk_shingles=5000)
+
+
 def test_higher_recall_takes_more_trees():
     assert Similarity(recall=0.9).trees < Similarity(recall=0.999).trees
     with pytest.raises(ValueError):

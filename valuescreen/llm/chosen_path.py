@@ -7,6 +7,7 @@ their similarity. Choices depend on the node's name alone, so any task can follo
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from valuescreen.llm.arrays import (
     gram_hashes,
     mix,
     offsets_of,
+    owners,
     ranges,
     reduce_rows,
     run_offsets,
@@ -30,9 +32,12 @@ TOKENS = 128
 # chance of staying together for ever, so recall does not depend on how deep a tree grows.
 _OFFSPRING = 1.25
 _SKETCH_MISS_RATE = 1e-6
-_LEAF_PAIRS = 4096
+_LEAF_PAIRS = 1 << 15
+_BITS_PER_SHINGLE = 6
 _MULTIPLIERS = mix(np.arange(TOKENS, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
+Node = tuple[np.ndarray, np.uint64]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -135,17 +140,22 @@ class LocalJoin:
         self.labels = labels.copy()
         self._refuted: dict[int, set[int]] = {}
 
-    def search(self, rows: np.ndarray, node: np.uint64) -> None:
-        """Find the links below a node: branch while that saves comparisons, then compare all."""
-        pairs = self._open_pairs(rows)
-        if pairs > _LEAF_PAIRS:
-            children = self._children(rows, node)
-            if sum(self._open_pairs(members) for members, _ in children) < 0.75 * pairs:
-                for child in children:
-                    self.search(*child)
-                return
-        if pairs:
+    def search(self, rows: np.ndarray, nodes: list[Node]) -> None:
+        """Find the links within some nodes of these rows, and below those nodes.
+
+        If the nodes overlap so much that they save no comparisons, all rows are compared instead.
+        """
+        if sum(self._open_pairs(members) for members, _ in nodes) > 0.75 * self._open_pairs(rows):
             self._compare_all(rows)
+            return
+        for members, name in nodes:
+            pairs = self._open_pairs(members)
+            if pairs > _LEAF_PAIRS:
+                names = np.full(len(members), name)
+                children = self.similarity.branch(self.sets.tokens, members, names, levels=1)
+                self.search(members, shared_nodes(*children))
+            elif pairs:
+                self._compare_all(members)
 
     def _open_pairs(self, rows: np.ndarray) -> int:
         labels = self.labels[rows]
@@ -154,19 +164,34 @@ class LocalJoin:
         sizes = np.diff(run_offsets(np.sort(labels)))
         return (len(rows) ** 2 - sizes @ sizes) // 2
 
-    def _children(self, rows: np.ndarray, node: np.uint64) -> list[tuple[np.ndarray, np.uint64]]:
-        rows, nodes = self.similarity.branch(self.sets.tokens, rows, np.full(len(rows), node), 1)
-        return shared_nodes(rows, nodes)
-
     def _compare_all(self, rows: np.ndarray) -> None:
         """Compare each row outside the largest component with all rows after it."""
         labels, counts = np.unique(self.labels[rows], return_counts=True)
         rows = rows[np.argsort(self.labels[rows] == labels[counts.argmax()], kind="stable")]
-        for place, row in enumerate(rows[: len(rows) - counts.max()].tolist(), 1):
-            others = rows[place:][self.labels[rows[place:]] != self.labels[row]]
+        outside = rows[: len(rows) - counts.max()].tolist()
+        for row, others in zip(outside, self._possible_partners(rows)):
+            others = others[self.labels[others] != self.labels[row]]
             if len(others):
                 self._compare(row, others)
 
+    def _possible_partners(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each row in turn, the later ones that an exact bound does not rule out.
+
+        Every shingle flips one bit of its set's bitmap, so two sets differ in at least as many
+        shingles as bits. Unlike the tokens, this tells near misses from near copies.
+        """
+        sets, percent = [self.sets.shingles[row] for row in rows], self.similarity.percent
+        sizes = np.array([len(own) for own in sets])
+        width = int(sizes.mean()) * _BITS_PER_SHINGLE // 64 + 1
+        words, bits = np.divmod(np.concatenate(sets) % np.uint64(64 * width), np.uint64(64))
+        cells = words.view(np.int64) * len(rows) + owners(offsets_of(sizes))
+        bitmaps = np.zeros((width, len(rows)), np.uint64)
+        np.bitwise_xor.at(bitmaps.ravel(), cells, np.uint64(1) << bits)
+        for place in range(1, len(rows)):
+            flipped = np.bitwise_count(bitmaps[:, place:] ^ bitmaps[:, place - 1, None])
+            allowed = (100 - percent) * (sizes[place:] + sizes[place - 1])
+            yield rows[place:][(100 + percent) * flipped.sum(axis=0, dtype=np.uint32) <= allowed]
+
     def _compare(self, row: int, others: np.ndarray) -> None:
         """Confirm the likely partners of a row on the full sets, the likeliest first."""
         agreement = (self.sets.tokens[others] == self.sets.tokens[row]).sum(axis=1)
@@ -184,7 +209,7 @@ class LocalJoin:
                 refuted.add(other)
 
 
-def shared_nodes(rows: np.ndarray, nodes: np.ndarray) -> list[tuple[np.ndarray, np.uint64]]:
+def shared_nodes(rows: np.ndarray, nodes: np.ndarray) -> list[Node]:
     """The rows and the name of every node that has more than one row."""
     order = np.argsort(nodes, kind="stable")
     rows, nodes = rows[order], nodes[order]

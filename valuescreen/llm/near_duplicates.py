@@ -7,7 +7,10 @@
 3. A node that is too heavy for one task is cut into chunks. If all but one chunk's worth of it is
    already connected, that rest meets each chunk and the node is finished. Otherwise the chunks are
    joined on their own, which connects a large group of near copies, and the node branches on in
-   another round. In the last round all its unconnected chunks meet, so no node is given up.
+   another round.
+4. Heavy nodes that still have mostly the same members are a crowd of near misses, which branching
+   would only copy. All their unconnected chunks meet instead, as do those of any node that is left
+   in the last round, so no node is given up.
 """
 
 import math
@@ -41,6 +44,7 @@ CHUNK_SHINGLES = 1 << 20
 _TOP_LEVELS = 4
 _LEVELS_PER_ROUND = 2
 _ROUNDS = 6
+_CROWD_NODES = 3
 
 
 def near_duplicate_groups(
@@ -159,17 +163,19 @@ def _unfinished_nodes(members: DataFrame, round_no: int, capacity: int) -> DataF
     members = members.withColumn("pivot", F.xxhash64("doc_id"))
     if round_no:
         members = members.groupBy("node", "label").agg(*totals)
-    return (
-        members.groupBy("node")
-        .agg(
-            F.expr("max_by(label, weight * 1024 + pmod(xxhash64(label), 1024)) AS leader"),
-            F.expr(f"ceil(max(weight) / {capacity}) AS leader_chunks"),
-            F.expr(f"ceil((sum(weight) - max(weight)) / {capacity}) AS rest_chunks"),
-            *totals,
-        )
-        .where("rest_chunks > 0")
-        .withColumn("final", (F.col("rest_chunks") == 1) | F.lit(round_no == _ROUNDS - 1))
+    nodes = members.groupBy("node").agg(
+        F.expr("max_by(label, weight) AS leader"),
+        F.expr(f"ceil(max(weight) / {capacity}) AS leader_chunks"),
+        F.expr(f"ceil((sum(weight) - max(weight)) / {capacity}) AS rest_chunks"),
+        *totals,
     )
+    # Nodes share a pivot as often as they overlap. Cut alike, they share their tasks as well.
+    is_heavy = F.col("rest_chunks") > 1
+    alike = Window.partitionBy("pivot", is_heavy, F.col("leader_chunks") > 1)
+    is_crowd = F.lit(round_no > 0) & (F.count("*").over(alike) >= _CROWD_NODES)
+    cuts = {name: F.max(name).over(alike) for name in ("leader_chunks", "rest_chunks")}
+    final = ~is_heavy | is_crowd | F.lit(round_no == _ROUNDS - 1)
+    return nodes.where("rest_chunks > 0").withColumns({"final": final, **cuts})
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -196,8 +202,7 @@ def _join_bundle(similarity: Similarity, bundle: pa.Table) -> Columns:
     sets = ShingleSets(shingles, np.concatenate([part.tokens for part in parts]))
     join = LocalJoin(sets, bundle["label"].to_numpy(), similarity)
     tiles, offsets = flat_lists(bundle["tiles"])
-    for rows, tile in shared_nodes(owners(offsets), tiles.view(np.uint64)):
-        join.search(rows, tile)
+    join.search(np.arange(len(bundle)), shared_nodes(owners(offsets), tiles.view(np.uint64)))
     nodes, offsets = flat_lists(bundle["nodes"])
     rows, nodes = similarity.branch(
         sets.tokens, owners(offsets), nodes.view(np.uint64), _LEVELS_PER_ROUND
