@@ -51,6 +51,7 @@ SHARD_SYMBOLS = 1 << 17
 
 _SCAN_SYMBOLS = 1 << 17
 _SEGMENT_WINDOWS = 512
+_CROWD = 512
 _DOCUMENT = ["doc_id", "version"]
 _PIECES = "doc_id long, version long, anchor long, size int, data binary, copies long"
 
@@ -119,8 +120,9 @@ class RepeatSearch(ABC):
         )
         segments, settled = stored(_distinct_segments(pieces), "segments"), []
         for gram in grams[1:]:
-            loads = segments.groupBy("anchor").agg(F.sum("size").alias("load"))
-            crowded = stored(loads.where(F.col("load") > self.shard_symbols), "crowded")
+            too_many = (F.count("*") > _CROWD) | (F.sum("size") > self.shard_symbols)
+            anchors = segments.groupBy("anchor").agg(too_many.alias("is_crowded"))
+            crowded = stored(anchors.where("is_crowded"), "crowded")
             if crowded.isEmpty():
                 break
             settled.append(segments.join(crowded, "anchor", "left_anti"))
