@@ -33,6 +33,7 @@ from valuescreen.llm.arrays import (
     merge_spans,
     offsets_of,
     ranges,
+    room_left,
     run_offsets,
     true_runs,
 )
@@ -53,7 +54,9 @@ _SCAN_SYMBOLS = 1 << 17
 _SEGMENT_WINDOWS = 512
 _CROWD = 512
 _DOCUMENT = ["doc_id", "version"]
-_PIECES = "doc_id long, version long, anchor long, size int, data binary, copies long"
+_CONTENT = ["anchor", "size", "periodic", "data"]
+_PIECES = """doc_id long, version long, anchor long, size int, periodic boolean, data binary,
+    copies long, starts array<int>"""
 
 
 @dataclass(frozen=True)
@@ -72,15 +75,18 @@ class RepeatSearch(ABC):
         """Some ranges of symbols, each as a text of its own."""
 
     @abstractmethod
-    def original_windows(self, shard: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
-        """For each symbol of a shard's ``data``, whether a window starts there that must stay.
+    def repeat_starts(self, shard: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
+        """Where, among the symbols of a shard's ``data``, the windows start that must go.
 
-        The segments come in corpus order, each with its ``doc_id`` and its number of ``copies``.
+        The segments come in corpus order, each with its ``doc_id`` and ``anchor``.
         """
 
     @abstractmethod
-    def originals_among(self, occurrences: np.ndarray) -> np.ndarray:
-        """How many of a segment's occurrences in its earliest document fare like the first."""
+    def originals_among(self, occurrences: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """How many of a segment's ``occurrences`` in its earliest document may stay.
+
+        ``copies`` counts its occurrences in the whole corpus.
+        """
 
     @abstractmethod
     def remove(self, text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, bytes]:
@@ -115,9 +121,7 @@ class RepeatSearch(ABC):
         """Per document, both ends of every range of suspect windows and of original windows."""
         grams = [max(self.window // 3, 1), self.window - self.window // 8, self.window]
         suspects = stored(self._suspects(texts, grams[0]), "suspects")
-        pieces = map_batches(
-            texts.join(suspects, _DOCUMENT), self._cut_suspects, f"{_PIECES}, starts array<int>"
-        )
+        pieces = map_batches(texts.join(suspects, _DOCUMENT), self._cut_suspects, _PIECES)
         segments, settled = stored(_distinct_segments(pieces), "segments"), []
         for gram in grams[1:]:
             too_many = (F.count("*") > _CROWD) | (F.sum("size") > self.shard_symbols)
@@ -154,22 +158,24 @@ class RepeatSearch(ABC):
 
         def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
-                rows, starts, windows, anchors, again = self._segments(batch, "text", gram)
+                rows, starts, windows, anchors, periodic = self._segments(batch, "text", gram)
                 later = np.ones(len(anchors), bool)
                 _, first, counts = np.unique(anchors, return_index=True, return_counts=True)
                 later[first] = False
+                again = later | periodic
                 again[first] |= counts > 1
                 yield {name: batch[name].take(rows) for name in _DOCUMENT} | {
                     "start": starts,
                     "windows": windows,
                     "anchor": anchors,
+                    "periodic": periodic,
                     "later": later,
-                    "again": again | later,
+                    "again": again,
                 }
 
         columns = (
             "doc_id long, version long, start int, windows int, anchor long, "
-            "later boolean, again boolean"
+            "periodic boolean, later boolean, again boolean"
         )
         meeting = Window.partitionBy(F.expr("if(later, xxhash64(doc_id, version), anchor)"))
         return (
@@ -177,7 +183,7 @@ class RepeatSearch(ABC):
             .withColumn("met", F.count("*").over(meeting))
             .where("again OR met > 1")
             .groupBy(*_DOCUMENT)
-            .agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("segments"))
+            .agg(F.expr("collect_list(struct(start, windows, anchor, periodic)) AS segments"))
             .withColumn("segments", F.sort_array("segments"))
             .withColumn(
                 "segments", F.expr("filter(segments, (s, i) -> i = 0 OR s <> segments[i - 1])")
@@ -188,7 +194,7 @@ class RepeatSearch(ABC):
         """The distinct suspect segments of each document, with all the places where they start."""
         for batch in slices(batches):
             segments = batch["segments"].flatten()
-            starts, windows, anchors = (field.to_numpy() for field in segments.flatten())
+            starts, windows, anchors, periodic = map(np.asarray, segments.flatten())
             sizes = windows + self.window - 1
             offsets = offsets_of(batch["segments"].value_lengths().to_numpy())
             found = defaultdict(list)
@@ -201,6 +207,7 @@ class RepeatSearch(ABC):
             yield {name: batch[name].take(list(rows)) for name in _DOCUMENT} | {
                 "anchor": anchors[first],
                 "size": sizes[first],
+                "periodic": periodic[first],
                 "data": data,
                 "copies": copies,
                 "starts": list_array(offsets_of(copies), starts[numbers]),
@@ -211,21 +218,22 @@ class RepeatSearch(ABC):
 
         def split_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in slices(batches, _SCAN_SYMBOLS, "data"):
-                rows, shifts, windows, anchors, _ = self._segments(batch, "data", gram)
+                rows, shifts, windows, anchors, periodic = self._segments(batch, "data", gram)
                 sizes = windows + self.window - 1
                 offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
                 inherited = (*_DOCUMENT, "copies", "starts")
                 yield {name: batch[name].take(rows) for name in inherited} | {
                     "anchor": anchors,
                     "size": sizes,
+                    "periodic": periodic,
                     "data": [data for _, data in self._cut(batch["data"], offsets, shifts, sizes)],
                     "shift": shifts,
                 }
 
         starts = "sort_array(flatten(collect_list(transform(starts, start -> start + shift))))"
         return (
-            map_batches(segments, split_segments, f"{_PIECES}, starts array<int>, shift int")
-            .groupBy(*_DOCUMENT, "anchor", "size", "data")
+            map_batches(segments, split_segments, f"{_PIECES}, shift int")
+            .groupBy(*_DOCUMENT, *_CONTENT)
             .agg(F.sum("copies").alias("copies"), F.expr(starts).alias("starts"))
         )
 
@@ -254,16 +262,27 @@ class RepeatSearch(ABC):
             order = np.lexsort([places[place_offsets[:-1]], shard["version"], shard["doc_id"]])
             shard = shard.take(order)
             offsets = offsets_of(shard["size"].to_numpy())
-            starts, ends = true_runs(self.original_windows(shard, offsets))
+            starts, ends = true_runs(self._original_windows(shard, offsets))
             rows = np.searchsorted(offsets, starts, "right") - 1
             bounds = np.stack([starts, ends], axis=1) - offsets[rows, None]
-            counts = self.originals_among(np.diff(place_offsets))[order[rows]]
+            occurrences = np.diff(place_offsets)[order]
+            counts = self.originals_among(occurrences, shard["copies"].to_numpy())[rows]
             shifts = places[ranges(place_offsets[order[rows]], counts)]
             bounds = np.repeat(bounds, counts, axis=0) + shifts[:, None]
             yield {name: shard[name].take(np.repeat(rows, counts)) for name in _DOCUMENT} | {
                 "bounds": list_array(2 * np.arange(len(bounds) + 1), bounds.ravel())
             }
 
+    def _original_windows(self, shard: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
+        """Index the segments that share their anchor with a different one, or hold it twice."""
+        _, anchor, sharing = np.unique(shard["anchor"], return_inverse=True, return_counts=True)
+        indexed = np.flatnonzero((sharing[anchor] > 1) | np.asarray(shard["periodic"]))
+        original, sizes = room_left(offsets) >= self.window, np.diff(offsets)[indexed]
+        if len(indexed):
+            repeats = self.repeat_starts(shard.take(indexed), offsets_of(sizes))
+            original[ranges(offsets[indexed], sizes)[repeats]] = False
+        return original
+
 
 def _document_keys() -> dict[str, Column]:
     """What identifies and orders documents. Rows without an id come after all others."""
@@ -277,9 +296,9 @@ def _distinct_segments(pieces: DataFrame) -> DataFrame:
     """Each distinct segment with its number of copies and its places in its earliest document."""
     earliest = F.min(F.struct(*_DOCUMENT, "starts")).alias("earliest")
     return (
-        pieces.groupBy("anchor", "size", "data")
+        pieces.groupBy(*_CONTENT)
         .agg(earliest, F.sum("copies").alias("copies"))
-        .select("earliest.*", "anchor", "size", "data", "copies")
+        .select("earliest.*", *_CONTENT, "copies")
     )
 
 

@@ -4,7 +4,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuescreen.llm.arrays import room_left
 from valuescreen.llm.fm_index import FmIndex
 from valuescreen.llm.repeats import SHARD_SYMBOLS, RepeatSearch
 from valuescreen.llm.words import split_words
@@ -35,7 +34,7 @@ class _WordSearch(RepeatSearch):
         words = text.split()
         return [b" ".join(words[start:end]) for start, end in zip(starts, ends)]
 
-    def original_windows(self, shard, offsets):
+    def repeat_starts(self, shard, offsets):
         codes, vocabulary = split_words(shard["data"]).encoded()
         ages = np.unique(shard["doc_id"], return_inverse=True)[1]
         index = FmIndex(codes, offsets, ages, len(vocabulary))
@@ -43,9 +42,9 @@ class _WordSearch(RepeatSearch):
         _, earliest, anchor = np.unique(shard["anchor"], return_index=True, return_inverse=True)
         later = np.flatnonzero(ages > ages[earliest][anchor])
         matched = index.matching_statistics(codes, offsets[later], offsets[later + 1], ages[later])
-        return (room_left(offsets) >= self.window) & (matched < self.window)
+        return np.flatnonzero(matched >= self.window)
 
-    def originals_among(self, occurrences):
+    def originals_among(self, occurrences, copies):
         return occurrences
 
     def remove(self, text, starts, ends):

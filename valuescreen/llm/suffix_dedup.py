@@ -61,19 +61,16 @@ class _ByteSearch(RepeatSearch):
     def excerpts(self, text, starts, ends):
         return [text[start:end] for start, end in zip(starts, ends)]
 
-    def original_windows(self, shard, offsets):
-        original = room_left(offsets) >= self.window
+    def repeat_starts(self, shard, offsets):
         data, _ = flat_bytes(shard["data"])
-        positions, sources, lengths = previous_factors(data, original, self.window)
-        original[positions[lengths.max(axis=0) >= self.window]] = False
-        if not self.keep_first:
-            # The first occurrence of a string is always a source of the second.
-            original[sources[lengths >= self.window]] = False
-            original &= np.repeat(shard["copies"].to_numpy() == 1, np.diff(offsets))
-        return original
-
-    def originals_among(self, occurrences):
-        return np.ones_like(occurrences)
+        whole = room_left(offsets) >= self.window
+        positions, sources, lengths = previous_factors(data, whole, self.window)
+        later = positions[lengths.max(axis=0) >= self.window]
+        # The first occurrence of a string is always a source of the second.
+        return later if self.keep_first else np.append(later, sources[lengths >= self.window])
+
+    def originals_among(self, occurrences, copies):
+        return np.where(self.keep_first | (copies == 1), 1, 0)
 
     def remove(self, text, starts, ends):
         return len(text), b"".join(self.excerpts(text, [0, *ends], [*starts, len(text)]))
