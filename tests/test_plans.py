@@ -219,7 +219,7 @@ class TestCompaction:
         ("A", 2022, FETCHED, 4, 3.0),
         ("A", 2022, FETCHED, 4, 3.0),
         ("A", 2023, FETCHED + A_DAY, 1, 1.0),
-        ("A", 2023, FETCHED, 3, 2.0),
+        ("A", 2023, FETCHED, 3, -0.0),
     )
 
     @pytest.fixture

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuescreen.operators.combining import union_all
-from valuescreen.operators.picking import greatest
+from valuescreen.operators.picking import latest
 from valuescreen.sinks.batch_table import BatchTable
 from valuescreen.workspace import materialize
 
@@ -24,13 +24,17 @@ def compact_history(
     """Replace ``current`` by the last whole row of each key, and ``archive`` by all other rows.
 
     Both are staged first, and published only if together they hold exactly the rows of the history.
-    Rows that tie in ``order`` are ranked by their other columns, and further copies of a current
-    row are archived, so compacting again gives the same tables.
+    Rows that tie in ``order`` are ranked by a digest of their values, and further copies of a
+    current row are archived, so compacting again gives the same tables.
     """
-    others = [name for name in history.columns if name not in (*keys, *order)]
-    winners = greatest(history, keys, {"row": F.struct(*order, *others)}).select(*keys, "row.*")
-    newest = materialize(winners.select(*history.columns), "current")
-    superseded = materialize(history.exceptAll(newest), "archive")
+    # Grouping by the columns themselves would store a negative zero as zero.
+    rows = history.withColumn("_digest", _digest())
+    winners = materialize(latest(rows, keys, [*order, "_digest"]), "current")
+    repeated = rows.groupBy("_digest").count().where("count > 1")
+    spares = winners.join(repeated, "_digest").selectExpr("*", "explode(sequence(2, count))")
+    parts = (rows.join(winners, "_digest", "left_anti"), spares)
+    superseded = materialize(union_all(parts).select(*history.columns), "archive")
+    newest = winners.select(*history.columns)
     if _fingerprint(newest.union(superseded)) != _fingerprint(history):
         raise RuntimeError("compaction lost, doubled or changed rows, so nothing was published")
     # A reader between the two steps may see a row twice, but misses no row that it saw before.
@@ -49,7 +53,12 @@ def with_archive_counts(
     return current.join(counts, list(keys))
 
 
+def _digest() -> Column:
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct("*"), exact_times), 256)
+
+
 def _fingerprint(rows: DataFrame) -> tuple:
     """The number of rows and the sum of their hashes, which ignores their order."""
-    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    hashes = F.xxhash64(_digest()).cast("decimal(38, 0)")
     return tuple(rows.agg(F.count("*"), F.sum(hashes)).first())
