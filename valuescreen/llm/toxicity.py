@@ -155,9 +155,10 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _witnesses(bags: DataFrame, min_lift: float) -> DataFrame:
     """The words that best explain toxic texts, with the ``count`` of those texts.
 
-    A word's cues are itself and its stems. A cue's evidence is its log-likelihood ratio over the
-    logarithm of the number of cues, which chance alone seldom lifts above 1. A toxic text has some
-    toxic word for certain, so its best word needs only half of that.
+    A word's cues are itself and its stems, and a stem counts once for each different word of a text
+    that has it. A cue's evidence is its log-likelihood ratio over the logarithm of the number of
+    cues, which chance alone seldom lifts above 1. A toxic text has some toxic word for certain, so
+    its best word needs only half of that.
     """
     sizes = dict(bags.groupBy("toxic").agg(F.countDistinct("bag")).collect())
     toxic_texts, clean_texts = (sizes.get(label, 0) + 1 for label in (1, 0))
@@ -165,8 +166,7 @@ def _witnesses(bags: DataFrame, min_lift: float) -> DataFrame:
     cues = F.array_distinct(F.array(whole, *(whole.substr(1, size) for size in _STEM_LENGTHS)))
     cued = bags.where("word <> ''").withColumn("cue", F.explode(cues))
     counts = (
-        cued.dropDuplicates(["cue", "bag", "toxic"])
-        .groupBy("cue")
+        cued.groupBy("cue")
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
         .where("in_toxic > 0")
     )
