@@ -1,6 +1,6 @@
 """Judging documents by their perplexity under a model of trusted text, within each language."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuescreen.llm.frames import join_as_struct, stored, text_bytes, unpack
@@ -42,8 +42,12 @@ def classify_quality(
 
     language = F.coalesce(F.col("lang").cast("string"), F.lit(""))
     step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT)
-    steps = scored.select(language.alias("lang"), step.alias("step")).where("step IS NOT NULL")
-    cuts = _quantiles(steps, {"head": 1 / 3, "middle": 2 / 3, "keep": keep_quantile})
+    # Each task sends one histogram per language, and the steps bound its size.
+    quantiles = (
+        F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY step) AS {name}")
+        for name, share in {"head": 1 / 3, "middle": 2 / 3, "keep": keep_quantile}.items()
+    )
+    cuts = scored.select(language.alias("lang"), step.alias("step")).groupBy("lang").agg(*quantiles)
     judged, holder = join_as_struct(scored, {"lang": language}, stored(cuts, "quantiles"))
     cut = F.col(holder)
     tier = F.when(step <= cut["head"], "head").when(step <= cut["middle"], "middle")
@@ -53,15 +57,3 @@ def classify_quality(
         "keep": F.coalesce(step <= cut["keep"], F.lit(False)),
     }
     return judged.withColumns(verdicts).drop(holder)
-
-
-def _quantiles(steps: DataFrame, shares: dict[str, float]) -> DataFrame:
-    """Per language, the lowest step that reaches each share. Only a histogram is sorted."""
-    language = Window.partitionBy("lang")
-    reached = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-
-    def lowest(share: float) -> Column:
-        return F.min(F.when(F.col("reached") >= share, F.col("step")))
-
-    histogram = steps.groupBy("lang", "step").count().withColumn("reached", reached)
-    return histogram.groupBy("lang").agg(*(lowest(q).alias(name) for name, q in shares.items()))
