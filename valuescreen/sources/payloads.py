@@ -91,7 +91,7 @@ def check_payloads(landed: DataFrame) -> DataFrame:
     Works on streams too. Rows are judged one by one, so redelivered ones stay.
     """
     feed, payload, document = F.col("feed"), F.col("payload"), F.col("document")
-    is_matrix = F.forall(F.map_values(as_matrix(document)), lambda row: row.isNotNull())
+    is_matrix = F.forall(F.map_values("matrix"), lambda row: row.isNotNull())
     well_formed = (
         F.when(feed == "actions", payload.rlike(rf"\A{ACTIONS_HEADER}({_LINE_END}|\z)"))
         .when(feed.isin(*STATEMENT_FEEDS), document.isNotNull() & is_matrix)
@@ -104,11 +104,14 @@ def check_payloads(landed: DataFrame) -> DataFrame:
         .when(~well_formed, "malformed")
         .when(F.col("missing_keys") != "", "missing_field")
     )
+    fields = {name: F.when(feed == name, _record(schema)) for name, schema in FEED_SCHEMAS.items()}
+    fields["matrix"] = F.when(feed.isin(*STATEMENT_FEEDS), as_matrix(document))
     # Catalyst copies a plain projection into every filter that uses it. A one-element generator
     # cannot be copied, so all the checks share one parse of the text.
     parsed = landed.withColumn("document", F.explode(F.array(parse_object(payload))))
     return (
-        parsed.withColumn("missing_keys", missing)
+        parsed.withColumns(fields)
+        .withColumn("missing_keys", missing)
         .withColumn("reason", reason)
         .withColumns(
             {
@@ -117,7 +120,7 @@ def check_payloads(landed: DataFrame) -> DataFrame:
                 "payload": F.when(F.isnotnull("reason"), payload),
             }
         )
-        .drop("document")
+        .drop("document", *fields)
     )
 
 
@@ -240,27 +243,25 @@ def as_sources(checked: DataFrame) -> Sources:
 
 def _missing_keys(feed: str) -> Column:
     required = (field for field in FEED_SCHEMAS[feed] if field.required)
-    return names_where({field.key: field.read().isNull() for field in required})
+    return names_where({field.key: F.isnull(f"{feed}.{field.column}") for field in required})
+
+
+def _record(fields: Sequence[JsonField], source: Column | str = "document") -> Column:
+    return F.struct(*(field.read(source).alias(field.column) for field in fields))
 
 
 def _content() -> Column:
     """What the readers need of a response, in one field for each kind of feed."""
-    feed = F.col("feed")
-
-    def record(fields: Sequence[JsonField], source: Column | str = "document") -> Column:
-        return F.struct(*(field.read(source).alias(field.column) for field in fields))
 
     def amounts(_: Column, line: Column) -> Column:
         return F.transform_values(line, lambda _, cell: as_number(cell))
 
-    reports = F.transform(_REPORTS.read(), lambda report: record(_REPORT_FIELDS, report))
-    matrix = F.transform_values(as_matrix(F.col("document")), amounts)
     return F.struct(
-        F.when(feed == "quote", record(FEED_SCHEMAS["quote"])).alias("quote"),
-        F.when(feed == "snapshot", record(FEED_SCHEMAS["snapshot"])).alias("snapshot"),
-        F.when(feed.isin(*STATEMENT_FEEDS), matrix).alias("matrix"),
-        F.when(feed == "actions", F.col("payload")).alias("csv"),
-        F.when(feed == "earnings", reports).alias("reports"),
+        "quote",
+        "snapshot",
+        F.transform_values("matrix", amounts).alias("matrix"),
+        F.when(F.col("feed") == "actions", F.col("payload")).alias("csv"),
+        F.transform("earnings.reports", lambda one: _record(_REPORT_FIELDS, one)).alias("reports"),
         as_string(member("document", "symbol")).alias("symbol"),
     )
 
