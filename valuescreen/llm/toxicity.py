@@ -158,7 +158,8 @@ def _witnesses(bags: DataFrame, min_lift: float) -> DataFrame:
     A word's cues are itself and its stems, and a stem counts once for each different word of a text
     that has it. A cue's evidence is its log-likelihood ratio over the logarithm of the number of
     cues, which chance alone seldom lifts above 1. A toxic text has some toxic word for certain, so
-    its best word needs only half of that.
+    its best word needs only half of that. Words with under a tenth of the best one's evidence are
+    passed over; those are mostly the rare words of a text that has many near copies.
     """
     sizes = dict(bags.groupBy("toxic").agg(F.countDistinct("bag")).collect())
     toxic_texts, clean_texts = (sizes.get(label, 0) + 1 for label in (1, 0))
@@ -191,7 +192,8 @@ def _witnesses(bags: DataFrame, min_lift: float) -> DataFrame:
         )
         .where("is_lifted AND best > 0.5")
         .withColumn("place", F.row_number().over(best_first))
-        .where(f"place = 1 OR best > 1 AND place <= {_WITNESSES_PER_TEXT}")
+        .withColumn("share", F.col("total") / F.max("total").over(best_first))
+        .where(f"place = 1 OR best > 1 AND share >= 0.1 AND place <= {_WITNESSES_PER_TEXT}")
     )
     return stored(witnesses.groupBy("word").count(), "toxic-words")
 
