@@ -18,13 +18,7 @@ from valuescreen.workspace import materialize
 
 SLICE_BYTES = 1 << 20
 
-_WHILE_STORING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # How a task packs its output can depend on the order of its input. If a task that is run again
-    # packs it differently, Spark must not mix the two versions.
-    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 
@@ -46,7 +40,7 @@ def held_out() -> Column:
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write a frame to shared scratch space and read it back, freeing the shuffles behind it."""
-    with overridden(frame.sparkSession, _WHILE_STORING):
+    with overridden(frame.sparkSession, _FREE_SHUFFLES):
         return materialize(frame, label)
 
 

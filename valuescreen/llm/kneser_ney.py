@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -292,7 +292,7 @@ def _send_lookups(vocabulary: Broadcast, copies: Broadcast, batches) -> Iterator
             blocks.append(pack(keys[start:end], np.cumsum(asking)[rows[start:end]] - 1))
             askers.append(pack(doc_ids[asking]))
         shards = shards[runs[:-1]]
-        copy = mix(doc_ids[:1].view(np.uint64)).view(np.int64) % copies.value[shards]
+        copy = TaskContext.get().partitionId() % copies.value[shards]
         yield {"shard": shards, "copy": copy, "block": blocks, "doc_ids": askers}
 
 

@@ -154,6 +154,7 @@ class RepeatSearch(ABC):
 
         Only the first occurrence of an anchor in a batch needs to meet the other batches. The rest
         are known to repeat and are scattered by their document, so no anchor overloads a task.
+        Each task sorts its input, so that it forms the same batches if it has to run again.
         """
 
         def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -179,7 +180,7 @@ class RepeatSearch(ABC):
         )
         meeting = Window.partitionBy(F.expr("if(later, xxhash64(doc_id, version), anchor)"))
         return (
-            map_batches(texts, list_anchors, columns)
+            map_batches(texts.sortWithinPartitions(*_DOCUMENT), list_anchors, columns)
             .withColumn("met", F.count("*").over(meeting))
             .where("again OR met > 1")
             .groupBy(*_DOCUMENT)
