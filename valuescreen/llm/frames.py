@@ -135,6 +135,8 @@ def with_computed(
             _record_batch(work(*(array[rows] for array in arrays)), arrow_schema)
             for rows in _row_slices(arrays[0], limit)
         ]
+        # Workers are reused, and Arrow would hold on to its peak through the next, different job.
+        pa.default_memory_pool().release_unused()
         return pa.concat_batches(parts).to_struct_array()
 
     # Catalyst would otherwise copy the call into every filter on its results.

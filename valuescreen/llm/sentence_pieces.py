@@ -33,8 +33,8 @@ PARITY_PROBES = (
     "a" + " " * 37 + "b",
 )
 
-_SLICE_BYTES = 16 << 20
-_BATCH_WORDS = 1 << 15
+_SLICE_BYTES = 8 << 20
+_BATCH_WORDS = 1 << 12
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
