@@ -88,6 +88,38 @@ def contamination(texts: dict, items: list[tuple], length: int) -> dict:
     return result
 
 
+def languages(examples: list[tuple], texts: list) -> dict:
+    """For each text, the chance of every language under word-first backoff."""
+
+    def words_of(text):
+        return re.findall(r"[^\W\d_]+", (text or "").lower())
+
+    def steps_of(word):
+        return enumerate([[word], *(windows(f" {word} ", size) for size in range(5, 0, -1))])
+
+    counts = defaultdict(lambda: defaultdict(Counter))
+    for lang, text in examples:
+        for word in words_of(lang and text):
+            for step, features in steps_of(word):
+                counts[lang][step].update(features)
+
+    def score(word, lang):
+        for step, features in steps_of(word):
+            if known := [f for f in features if any(f in own[step] for own in counts.values())]:
+                seen, total = counts[lang][step], counts[lang][step].total()
+                return sum(math.log(max(seen[f] / total, 1e-7)) for f in known) / len(known)
+        return 0
+
+    def chances(words):
+        odds = {
+            lang: math.exp(sum(score(word, lang) for word in words) / math.sqrt(len(words)))
+            for lang in counts
+        }
+        return {lang: own / sum(odds.values()) for lang, own in odds.items()}
+
+    return {text: chances(words_of(text)) if words_of(text) else {"und": 0} for text in texts}
+
+
 def nearest(vectors: dict, query_ids) -> list[tuple]:
     """The query, rank, neighbour and distance of each query's ten nearest."""
     rows = []

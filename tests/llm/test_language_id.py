@@ -2,19 +2,27 @@
 
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.corpus import BLANK_TEXTS, Writer, by_id, documents
-from valuescreen.llm.language_id import identify_language, train_language_model
+from valuescreen.llm.language_id import BROADCAST_SCORES, identify_language, train_language_model
 from valuescreen.session import local_frame
 
 SYLLABLES = {"aa": "ta ki mo ru", "bb": "sch ein ung ta", "cc": "да ле ко ми"}
+EXAMPLES = [(lang, Writer(1, own).text(400)) for lang, own in SYLLABLES.items()]
+EXAMPLES += [("bb", "kimorukimoru " * 40), ("bb", "rumokirumokiru"), (None, "zzz"), ("dd", None)]
 
 
-@pytest.fixture(scope="module", params=[400_000, 240], ids=["all features", "frequent features"])
-def predict(spark, request):
-    rows = [(lang, Writer(1, own).text(400)) for lang, own in SYLLABLES.items()]
-    rows += [("bb", "kimorukimoru " * 40), (None, "zzz"), ("dd", None)]
-    examples = local_frame(spark, "lang string, text string", rows)
-    model = train_language_model(examples, table_size=request.param)
+@pytest.fixture(scope="module")
+def models(spark):
+    examples = local_frame(spark, "lang string, text string", EXAMPLES)
+    limits = {"broadcast": BROADCAST_SCORES, "joined": 240}
+    return {way: train_language_model(examples, broadcast_scores=n) for way, n in limits.items()}
+
+
+@pytest.fixture(scope="module", params=["broadcast", "joined"])
+def predict(spark, models, request):
+    model = models[request.param]
+    assert model.is_broadcast_whole == (request.param == "broadcast")
 
     def languages(*texts: str | None) -> list[str]:
         found = by_id(identify_language(documents(spark, texts), model), "lang_pred", "score")
@@ -41,3 +49,19 @@ def test_the_whole_text_counts(predict):
 def test_texts_without_letters_and_ties(predict):
     assert predict(*BLANK_TEXTS, "12 € — ́", "東") == ["und"] * 4 + [predict("京")[0]]
     assert predict("東") != ["und"]
+
+
+def test_both_ways_give_the_scores_of_the_plain_method(spark, models):
+    writer = Writer(4, " ".join(SYLLABLES.values()) + " x q")
+    texts = [writer.text(writer.randint(1, 4)) for _ in range(200)]
+    texts += [*BLANK_TEXTS, "rumokirumokiru", "ta " * 3 + "tata " * 3, "taki" * 20_000]
+    rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2]), (None, texts[3])]
+    docs = local_frame(spark, "doc_id long, text string", rows).selectExpr("*", "1 AS row")
+    whole, joined = (identify_language(docs, model).collect() for model in models.values())
+    assert len(joined) == len(rows) and sorted(map(repr, whole)) == sorted(map(repr, joined))
+    expected = brute_force.languages(EXAMPLES, texts)
+    for row in joined:
+        chances = expected[row.text]
+        assert row.score == pytest.approx(chances[row.lang_pred], abs=1e-3)
+        assert row.score == pytest.approx(max(chances.values()), abs=1e-3)
+    assert identify_language(docs.limit(0), models["joined"]).collect() == []

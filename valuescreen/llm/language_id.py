@@ -2,6 +2,10 @@
 
 The method is from Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for
 Language Identification" (2016).
+
+The model is a table that grows with its training text. A small one is broadcast whole. Of a large
+one only the commonest words are, and all other words get their scores from joins. Scores are whole
+numbers, so both ways give the same results to the last bit.
 """
 
 from collections.abc import Iterator
@@ -13,138 +17,237 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuescreen.llm.arrays import gram_hashes, owners, ranges, reduce_rows, room_left, run_offsets
+from valuescreen.llm.arrays import (
+    flat_lists,
+    gram_hashes,
+    list_array,
+    owners,
+    reduce_rows,
+    room_left,
+)
 from valuescreen.llm.frames import (
     Columns,
     frequency_cuts,
+    join_as_struct,
     map_batches,
     slices,
     stored,
+    text_bytes,
     text_characters,
+    unpack,
     with_computed,
 )
 from valuescreen.llm.words import byte_classes, padded_code_points, split_words, string_hashes
+from valuescreen.operators.combining import salted_join, union_all
 
 UNDETERMINED = "und"
+BROADCAST_SCORES = 1 << 21
+MAX_LANGUAGES = 10_000
 
 _WHOLE_WORD = 0
 _LETTER_BYTES = byte_classes(rb"[a-z\x80-\xFF]")
 _SLICE_BYTES = 16 << 20
+_WORD_SLICE_BYTES = 1 << 17
+_STEPS_PER_NAT = 1 << 12
+_VERDICT = "lang_pred string, score double"
 
 
 class _FeatureTable:
-    """For words or for n-grams of one length: the languages that have each, and with what score."""
+    """The ``scores`` in every language of some words, or of n-grams of one length."""
 
-    def __init__(self, features: np.ndarray, languages: np.ndarray, scores: np.ndarray):
-        order = np.lexsort([languages, features])
-        self._offsets = run_offsets(features[order])
-        self._features = pd.Index(features[order][self._offsets[:-1]])
-        self._languages, self._scores = languages[order], scores[order]
+    def __init__(self, rows: pa.Table, width: int):
+        self._features = pd.Index(rows["feature"].to_numpy())
+        self._scores = flat_lists(rows["scores"])[0].reshape(len(rows), width).T.copy()
 
-    def mean_scores(self, features: np.ndarray, words: np.ndarray, shape: tuple[int, int]):
-        """Per word and language, the mean score of its known features; and whether it has any."""
-        found = self._features.get_indexer(features.view(np.int64))
+    def mean_scores(self, features: np.ndarray, words: np.ndarray, count: int):
+        """Per language and word, the mean score of its known features; and whether it has any."""
+        found = self._features.get_indexer(features)
         found, words = found[found >= 0], words[found >= 0]
-        counts = self._offsets[found + 1] - self._offsets[found]
-        entries = ranges(self._offsets[found], counts)
-        cells = np.repeat(words, counts) * shape[1] + self._languages[entries]
-        totals = np.bincount(cells, self._scores[entries], shape[0] * shape[1]).reshape(shape)
-        known = np.bincount(words, minlength=shape[0])
-        return totals / np.maximum(known, 1)[:, None], known > 0
+        totals = np.stack([np.bincount(words, own[found], count) for own in self._scores])
+        known = np.bincount(words, minlength=count)
+        return totals.astype(np.int64) // np.maximum(known, 1), known > 0
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in sort order, and a table for words and for each n-gram length.
+    """The learned languages in sort order, and the ``scores`` in them of all ``features``.
 
-    A feature's score is the logarithm of its relative frequency in a language, less that of the
-    frequency assumed for absent features. Those therefore score 0 and need not be stored.
+    A score is the logarithm of a feature's relative frequency in a language, less that of the
+    frequency assumed for absent features, which therefore score 0. ``sizes`` is the order of
+    backoff, and ``tables`` holds by size the features that every task has at hand.
     """
 
     languages: list[str]
-    tables: list[_FeatureTable]
-
-    def predict(self, texts: pa.Array) -> Columns:
-        """The result columns of ``identify_language`` for some texts."""
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        codes, words, offsets = _letter_words(texts)
-        by_language = self._word_scores(words).T.copy()
-        totals = np.stack([reduce_rows(np.add, own[codes], offsets) for own in by_language], axis=1)
-        # The words of a text are not independent evidence, so their sum is tempered.
-        totals /= np.sqrt(np.maximum(np.diff(offsets), 1))[:, None]
-        confidence = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(self.languages).take(totals.argmax(axis=1))
-        has_letter = pc.match_substring_regex(texts, r"\pL")
-        return {
-            "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
-            "score": pc.if_else(has_letter, confidence, 0.0),
-        }
-
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
-        """Score each word as a whole if any language knows it, else by its longest known grams."""
-        width, pending = len(self.languages), np.arange(len(words))
-        scores = np.zeros((len(words), width))
-        for size in (_WHOLE_WORD, *range(len(self.tables) - 1, 0, -1)):
-            features, owning = _features(words.take(pending), size)
-            means, known = self.tables[size].mean_scores(features, owning, (len(pending), width))
-            scores[pending] = means
-            pending = pending[~known]
-        return scores
+    sizes: tuple[int, ...]
+    features: DataFrame
+    tables: Broadcast
+    is_broadcast_whole: bool
 
 
 def train_language_model(
     examples: DataFrame,
     longest_gram: int = 5,
-    table_size: int = 400_000,
     absent_frequency: float = 1e-7,
+    broadcast_scores: int = BROADCAST_SCORES,
 ) -> LanguageModel:
     """Count the words and character n-grams of every ``text`` under its ``lang``.
 
-    Rows with a null language or text add nothing, and repeated rows count each time. The languages
-    share each table's ``table_size`` entries evenly and keep their most frequent features, which
-    bounds the model. Rarer words are scored by their n-grams.
+    Rows with a null language or text add nothing, and repeated rows count each time. A feature is
+    known if some language has it more often than ``absent_frequency``. At most ``broadcast_scores``
+    numbers are broadcast, which affects the speed of ``identify_language`` but not its results.
     """
+    sizes = (_WHOLE_WORD, *range(longest_gram, 0, -1))
     labelled = examples.select(F.col("lang").cast("string"), text_characters()).dropna()
     words = map_batches(labelled, _count_words, "lang string, word string, count long")
     words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
     columns = "lang string, size int, feature long, count long"
-    counts = map_batches(stored(words, "words"), partial(_count_features, longest_gram), columns)
-    counts = counts.groupBy("lang", "size", "feature").agg(F.sum("count").alias("count"))
-    counts = stored(counts, "features")
-    share = table_size // max(counts.select("lang").distinct().count(), 1)
-    cuts = stored(frequency_cuts(counts, ["lang", "size"], share), "cuts")
-    score = F.log(F.col("count") / F.col("total") / absent_frequency).cast("float")
-    kept = counts.join(cuts, ["lang", "size"]).where("count >= cut").withColumn("score", score)
-    kept = kept.where("score > 0").select("lang", "size", "feature", "score").toArrow()
-
-    languages = kept["lang"].unique().sort()
-    entries = kept["feature"], pc.index_in(kept["lang"], languages), kept["score"]
-    tables = [
-        _FeatureTable(*(column.to_numpy()[kept["size"].to_numpy() == size] for column in entries))
-        for size in range(longest_gram + 1)
-    ]
-    return LanguageModel(languages.to_pylist(), tables)
+    counts = map_batches(stored(words, "words"), partial(_count_features, sizes), columns)
+    counts = stored(counts, "feature-counts")
+    languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values, which cannot all be languages")
+
+    features = stored(_scored_features(counts, languages, absent_frequency), "features")
+    room = broadcast_scores // max(len(languages), 1)
+    fits = features.count() <= room
+    shared = (features if fits else _commonest_words(features, room)).drop("count").toArrow()
+    tables = {
+        size: _FeatureTable(shared.filter(pc.field("size") == size), len(languages))
+        for size in (sizes if fits else [_WHOLE_WORD])
+    }
+    context = examples.sparkSession.sparkContext
+    return LanguageModel(languages, sizes, features, context.broadcast(tables), fits)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its confidence from 0 to 1, from the whole text alone.
 
     A text that is null or has no letter gets "und" and 0, and so does every text if the model has
-    learned no language. Ties go to the first language in sort order. Nothing is shuffled, and
-    repeated rows get equal results.
+    learned no language. Ties go to the first language in sort order, and repeated rows get equal
+    results. With a small model nothing is shuffled. With a large one the rare words are, and
+    ``doc_id``, which may be null or repeated, helps to bring each result back to its row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict_language(texts: pa.Array):
-        return shared.value.predict(texts)
-
-    limit = 4 * _SLICE_BYTES // max(len(model.languages), 8)
-    columns = "lang_pred string, score double"
-    return with_computed(docs, [text_characters()], predict_language, columns, limit)
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    languages, tables = model.languages, model.tables
+    limit = 4 * _SLICE_BYTES // max(len(languages), 8)
+
+    def predict_language(texts: pa.Array) -> Columns:
+        tally = _tally(tables.value, len(languages), texts)
+        return _verdicts(languages, tally["scores"], tally["n_words"])
+
+    if model.is_broadcast_whole:
+        return with_computed(docs, [text_characters()], predict_language, _VERDICT, limit)
+    keys = {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64(text_bytes())}
+    texts = docs.select(*(key.alias(name) for name, key in keys.items()), text_characters())
+    inputs, judge = [F.col("scores"), F.col("n_words")], partial(_verdicts, languages)
+    judged = with_computed(_joined_tallies(texts, model, limit), inputs, judge, _VERDICT)
+    judged = stored(judged.select(*keys, "lang_pred", "score").distinct(), "languages")
+    return unpack(*join_as_struct(docs, keys, judged), ["lang_pred", "score"])
+
+
+def _scored_features(counts: DataFrame, languages: list[str], absent_frequency: float) -> DataFrame:
+    """One row per known feature, with its ``count`` in all and its ``scores`` by language."""
+    in_each = (F.sum(F.when(F.col("lang") == name, F.col("count"))) for name in languages)
+    by_language = F.array(*in_each).cast("array<long>")
+    totals = counts.groupBy("size").agg(by_language.alias("totals"))
+
+    def score(count: Column, total: Column) -> Column:
+        steps = F.round(F.log(count / total / absent_frequency) * _STEPS_PER_NAT)
+        return F.greatest(steps.cast("int"), F.lit(0))
+
+    return (
+        counts.groupBy("size", "feature")
+        .agg(by_language.alias("counts"), F.sum("count").alias("count"))
+        .join(F.broadcast(totals), "size")
+        .select("size", "feature", "count", F.zip_with("counts", "totals", score).alias("scores"))
+        .where(F.array_max("scores") > 0)
+    )
+
+
+def _commonest_words(features: DataFrame, limit: int) -> DataFrame:
+    words = features.where(F.col("size") == _WHOLE_WORD)
+    return words.where(F.col("count") >= frequency_cuts(words, [], limit).first().cut)
+
+
+def _tally(tables: dict[int, _FeatureTable], width: int, texts: pa.Array) -> Columns:
+    """Per text: its words' summed ``scores``, their number, and those that no table could score."""
+    codes, words, offsets = _letter_words(texts)
+    scores, pending = np.zeros((width, len(words)), np.int64), np.ones(len(words), bool)
+    for size, table in tables.items():
+        asked = words.filter(pending)
+        scores[:, pending], known = table.mean_scores(*_features(asked, size), len(asked))
+        pending[pending] = ~known
+    totals = np.stack([reduce_rows(np.add, own[codes], offsets) for own in scores], axis=1)
+    left = np.flatnonzero(pending[codes])
+    return {
+        "scores": list_array(width * np.arange(len(texts) + 1), totals.ravel()),
+        "n_words": pc.if_else(pc.match_substring_regex(texts, r"\pL"), np.diff(offsets), 0),
+        "unscored": list_array(left.searchsorted(offsets), words.take(codes[left])),
+    }
+
+
+def _verdicts(languages: list[str], scores: pa.Array, n_words: pa.Array) -> Columns:
+    totals, n_words = flat_lists(scores)[0].reshape(-1, len(languages)), n_words.to_numpy()
+    behind = (totals - totals.max(axis=1, keepdims=True)) / _STEPS_PER_NAT
+    # The words of a text are not independent evidence, so their sum is tempered.
+    odds = np.exp(behind / np.sqrt(np.maximum(n_words, 1))[:, None])
+    best = pa.array(languages).take(totals.argmax(axis=1))
+    return {
+        "lang_pred": pc.if_else(n_words > 0, best, UNDETERMINED),
+        "score": np.where(n_words > 0, 1 / odds.sum(axis=1), 0.0),
+    }
+
+
+def _joined_tallies(texts: DataFrame, model: LanguageModel, limit: int) -> DataFrame:
+    """Tally the common words of each text in place, and add the scores of its other words."""
+    tables, width = model.tables, len(model.languages)
+
+    def tally_common_words(texts: pa.Array) -> Columns:
+        return _tally(tables.value, width, texts)
+
+    columns = "scores array<long>, n_words long, unscored array<binary>"
+    tallies = with_computed(texts, [F.col("text")], tally_common_words, columns, limit).drop("text")
+    tallies = stored(tallies.withColumn("row", F.monotonically_increasing_id()), "tallies")
+    uses = tallies.select("row", F.explode("unscored").alias("word"))
+    scored = _joined_word_scores(uses.select("word").distinct(), model)
+    uses = uses.select("row", F.xxhash64("word").alias("key"))
+    added = salted_join(uses, scored, ["key"], ["row"]).groupBy("row")
+    total = F.zip_with("scores", "added", lambda common, rare: common + rare)
+    return tallies.join(added.agg(_summed_scores(width).alias("added")), "row", "left").withColumn(
+        "scores", F.coalesce(total, "scores")
+    )
+
+
+def _joined_word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``scores`` of distinct words by their hash ``key``, with one join per step of backoff."""
+    pending, found = stored(words, "rare-words"), []
+    for size in model.sizes:
+        keyed = pending.withColumn("key", F.xxhash64("word"))
+        asked = map_batches(keyed, partial(_list_features, size), "key long, feature long")
+        known = model.features.where(F.col("size") == size).select("feature", "scores")
+        if size == _WHOLE_WORD:
+            means = asked.join(known, "feature")
+        else:
+            means = (
+                salted_join(asked, known, ["feature"], ["key"])
+                .groupBy("key")
+                .agg(_summed_scores(len(model.languages)).alias("sums"), F.count("*").alias("n"))
+                .withColumn("scores", F.expr("transform(sums, total -> int(total DIV n))"))
+            )
+        found.append(stored(means.select("key", "scores"), "word-scores"))
+        pending = stored(keyed.join(found[-1], "key", "left_anti").select("word"), "rare-words")
+        if pending.isEmpty():
+            break
+    return union_all(found)
+
+
+def _summed_scores(width: int) -> Column:
+    return F.array(*(F.sum(F.col("scores")[number]) for number in range(width)))
 
 
 def _letter_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -157,10 +260,16 @@ def _letter_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 def _features(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of some words, or of their n-grams of one size, and the word of each."""
     if size == _WHOLE_WORD:
-        return string_hashes(words), np.arange(len(words))
+        return string_hashes(words).view(np.int64), np.arange(len(words))
     characters, offsets = padded_code_points(words)
     starts = np.flatnonzero(room_left(offsets) >= size)
-    return gram_hashes(characters, size)[starts], owners(offsets)[starts]
+    return gram_hashes(characters, size)[starts].view(np.int64), owners(offsets)[starts]
+
+
+def _list_features(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in slices(batches, _WORD_SLICE_BYTES, "word"):
+        features, words = _features(batch["word"], size)
+        yield {"key": batch["key"].take(words), "feature": features}
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -171,12 +280,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield {"lang": pa.repeat(language, len(words)), "word": words, "count": counts}
 
 
-def _count_features(longest_gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for several in batched(slices(batches, 1 << 17, "word"), 16):
+def _count_features(sizes: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for several in batched(slices(batches, _WORD_SLICE_BYTES, "word"), 16):
         for language, rows in _by_language(pa.concat_batches(several)):
-            for size in range(longest_gram + 1):
+            for size in sizes:
                 hashes, words = _features(rows["word"], size)
-                codes, features = pd.factorize(hashes.view(np.int64))
+                codes, features = pd.factorize(hashes)
                 yield {
                     "lang": pa.repeat(language, len(features)),
                     "size": np.full(len(features), size),
