@@ -78,3 +78,14 @@ def test_one_insult_counts_in_any_amount_of_clean_text(flagged):
     long = Writer(2).text(60_000)
     clean = [*BLANK_TEXTS, long, "1234", "d u", "n c e", "z" * 5000]
     assert flagged([*clean, f"{long} dunce"]) == [f"{long} dunce"]
+
+
+def test_a_single_word_is_not_enough_where_the_labels_say_so(spark):
+    writer = Writer(3)
+    remarks = ["nitwit dunce"] * 40 + ["nitwit", "dunce"] * 3 + [""] * 254
+    sentences = [f"{writer.text(6)} {remark} {writer.text(3)}." for remark in remarks]
+    labels = local_frame(spark, "doc_id long, toxic int", [(n, int(n < 40)) for n in range(300)])
+    model = train_toxicity(documents(spark, sentences), labels)
+    texts = ["ba ke", "ba dunce ke", "dunce, dunce", f"nitwit {writer.text(20_000)} dunce"]
+    scores = by_id(score_toxicity(documents(spark, texts), model), "score")
+    assert scores[0] < scores[1] < (0.5,) < min(scores[2], scores[3])

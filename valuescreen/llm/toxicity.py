@@ -3,7 +3,9 @@
 A labelled text, be it a sentence or a document, is a bag of words that is toxic if one of them is
 (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002). Every word of a
 clean text is a negative example, and the words that best explain a toxic text are positive ones. A
-text scores as its worst word, so one insult is not diluted by any amount of harmless prose.
+text scores as its worst word, times the share of toxic ones among the labelled texts with as many
+flagged words. The labels so decide whether a single word is enough, and no insult is diluted by any
+amount of harmless prose.
 """
 
 import math
@@ -34,6 +36,7 @@ _SPELLED_LETTERS = 3
 _STEM_LENGTHS = (5, 7)
 _WITNESSES_PER_TEXT = 5
 _SCORE_SLOPE = 6.0
+_MANY_HITS = 3
 
 
 @dataclass(frozen=True)
@@ -55,17 +58,32 @@ class ToxicityTraining:
     cost: float = 8.0
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The ``machine`` that flags words, and how surely one, two, or more of them mark a text."""
+
+    machine: KernelSvm
+    precisions: np.ndarray
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """A score from 0 to 1 for each text."""
+        rows, codes, words = _words(texts)
+        margins, worst = self.machine.margins(words)[codes], np.full(len(texts), MARGIN_FLOOR)
+        np.maximum.at(worst, rows, margins)
+        hits = np.bincount(rows[margins >= 0], minlength=len(texts)).clip(1, _MANY_HITS)
+        return np.round(self.precisions[hits - 1] / (1 + np.exp(-_SCORE_SLOPE * worst)), 9)
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
-) -> KernelSvm:
+) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     Null labels and ids are ignored. Equal texts count once, and as toxic if any label says so.
     Without any word that sets the toxic texts apart, the machine finds nothing toxic.
     """
-    bags = map_batches(
-        _sample(docs, labels, training.texts_per_class), _bags, "bag long, toxic int, word string"
-    )
+    columns = "bag long, toxic int, word string, uses long"
+    bags = map_batches(_sample(docs, labels, training.texts_per_class), _bags, columns)
     bags = stored(bags, "labelled-words")
     toxic = _witnesses(bags, training.min_lift)
     clean = bags.where("toxic = 0").groupBy("word").count().join(toxic, "word", "left_anti")
@@ -73,16 +91,17 @@ def train_toxicity(
     positives = _top(toxic, "count", training.words_per_round)
     negatives = _top(clean, "count", training.words_per_round)
     if not positives:
-        return KernelSvm(training.kernel, pa.array([], pa.string()), np.zeros(0))
+        machine = KernelSvm(training.kernel, pa.array([], pa.string()), np.zeros(0))
+        return ToxicityModel(machine, np.ones(_MANY_HITS))
     machine = _fit(positives, negatives, training)
     for _ in range(training.rounds - 1):
         hardest = _top(_with_margins(clean, machine), "margin", training.words_per_round)
         negatives = hardest | negatives
         machine = _fit(positives, negatives, training)
-    return machine
+    return ToxicityModel(machine, _precisions(bags, machine))
 
 
-def score_toxicity(docs: DataFrame, machine: KernelSvm, column: str = "score") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
     """Add a ``column`` from 0 to 1, computed from the whole text alone; 0.5 or more means toxic.
 
     Case, digits and punctuation inside a word are ignored, letters spelled out one by one are read
@@ -90,16 +109,13 @@ def score_toxicity(docs: DataFrame, machine: KernelSvm, column: str = "score") -
     insult may therefore be flagged unless some clean training text has it. A null or empty text
     gets the lowest score. Nothing is shuffled, and repeated rows get equal results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score_worst_word(texts: pa.Array):
-        rows, codes, words = _words(texts)
-        worst = np.full(len(texts), MARGIN_FLOOR)
-        np.maximum.at(worst, rows, shared.value.margins(words)[codes])
-        return {column: np.round(1 / (1 + np.exp(-_SCORE_SLOPE * worst)), 9)}
+    def score_texts(texts: pa.Array):
+        return {column: shared.value.scores(texts)}
 
     inputs = [text_characters()]
-    return with_computed(docs, inputs, score_worst_word, f"`{column}` double", _SLICE_BYTES)
+    return with_computed(docs, inputs, score_texts, f"`{column}` double", _SLICE_BYTES)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -147,9 +163,10 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in slices(batches):
         rows, codes, words = _words(batch["text"])
-        rows, codes = np.divmod(np.unique(rows << 32 | codes), 1 << 32)
+        pairs, uses = np.unique(rows << 32 | codes, return_counts=True)
+        rows, codes = np.divmod(pairs, 1 << 32)
         labels = {name: batch[name].take(rows) for name in ("bag", "toxic")}
-        yield labels | {"word": words.take(codes)}
+        yield labels | {"word": words.take(codes), "uses": uses}
 
 
 def _witnesses(bags: DataFrame, min_lift: float) -> DataFrame:
@@ -198,6 +215,18 @@ def _witnesses(bags: DataFrame, min_lift: float) -> DataFrame:
     return stored(witnesses.groupBy("word").count(), "toxic-words")
 
 
+def _precisions(bags: DataFrame, machine: KernelSvm) -> np.ndarray:
+    """The share of toxic texts by number of flagged words, which never falls as that number rises.
+
+    Each number starts with one toxic text, so the machine is believed until labels contradict it.
+    """
+    hits = F.least(F.sum("uses"), F.lit(_MANY_HITS)).alias("hits")
+    flagged = _with_margins(bags, machine).where("margin >= 0").groupBy("bag", "toxic").agg(hits)
+    share = (F.sum("toxic") + 1) / (F.count("*") + 1)
+    shares = dict(flagged.groupBy("hits").agg(share).collect())
+    return np.maximum.accumulate([shares.get(number + 1, 1.0) for number in range(_MANY_HITS)])
+
+
 def _top(words: DataFrame, measure: str, limit: int) -> dict[str, int]:
     """The ``count`` of each of the highest words by some measure, in that order."""
     highest = words.orderBy(F.desc(measure), "word").limit(limit)
