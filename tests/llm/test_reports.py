@@ -77,7 +77,7 @@ def test_quality_keeps_good_documents_and_drops_junk(spark, large):
 def test_toxicity_on_held_out_labels(spark, large):
     rows = unseen(queries.toxicity(spark, large), large, "labels")
     flagged = rows.groupby("toxic").predicted.mean()
-    assert rows.held_out.all() and flagged[1] > 0.9 and flagged[0] < 0.03
+    assert rows.held_out.all() and flagged[1] > 0.9 and flagged[0] < 0.005
 
 
 def test_languages_on_held_out_documents(spark, medium):
