@@ -15,14 +15,14 @@ EXAMPLES += [("bb", "kimorukimoru " * 40), ("bb", "rumokirumokiru"), (None, "zzz
 @pytest.fixture(scope="module")
 def models(spark):
     examples = local_frame(spark, "lang string, text string", EXAMPLES)
-    limits = {"broadcast": BROADCAST_SCORES, "joined": 240}
+    limits = {"broadcast": BROADCAST_SCORES, "joined": 240, "all joined": 0}
     return {way: train_language_model(examples, broadcast_scores=n) for way, n in limits.items()}
 
 
 @pytest.fixture(scope="module", params=["broadcast", "joined"])
 def predict(spark, models, request):
     model = models[request.param]
-    assert model.is_broadcast_whole == (request.param == "broadcast")
+    assert bool(model.joined_sizes) == (request.param == "joined")
 
     def languages(*texts: str | None) -> list[str]:
         found = by_id(identify_language(documents(spark, texts), model), "lang_pred", "score")
@@ -51,14 +51,16 @@ def test_texts_without_letters_and_ties(predict):
     assert predict("東") != ["und"]
 
 
-def test_both_ways_give_the_scores_of_the_plain_method(spark, models):
+def test_all_ways_give_the_scores_of_the_plain_method(spark, models):
     writer = Writer(4, " ".join(SYLLABLES.values()) + " x q")
     texts = [writer.text(writer.randint(1, 4)) for _ in range(200)]
     texts += [*BLANK_TEXTS, "rumokirumokiru", "ta " * 3 + "tata " * 3, "taki" * 20_000]
     rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2]), (None, texts[3])]
     docs = local_frame(spark, "doc_id long, text string", rows).selectExpr("*", "1 AS row")
-    whole, joined = (identify_language(docs, model).collect() for model in models.values())
-    assert len(joined) == len(rows) and sorted(map(repr, whole)) == sorted(map(repr, joined))
+    whole, joined, all_joined = (
+        sorted(identify_language(docs, model).collect(), key=repr) for model in models.values()
+    )
+    assert len(joined) == len(rows) and whole == joined == all_joined
     expected = brute_force.languages(EXAMPLES, texts)
     for row in joined:
         chances = expected[row.text]

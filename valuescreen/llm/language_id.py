@@ -3,15 +3,15 @@
 The method is from Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for
 Language Identification" (2016).
 
-The model is a table that grows with its training text. A small one is broadcast whole. Of a large
-one only the commonest words are, and all other words get their scores from joins. Scores are whole
-numbers, so both ways give the same results to the last bit.
+The model has a table of words and one for each length of n-gram, and grows with its training text.
+Small tables are broadcast, and so are the commonest words. Large tables are joined to the other
+words. Scores are whole numbers, so both ways give the same results to the last bit.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, dropwhile
 
 import numpy as np
 import pandas as pd
@@ -59,16 +59,17 @@ _VERDICT = "lang_pred string, score double"
 class _FeatureTable:
     """The ``scores`` in every language of some words, or of n-grams of one length."""
 
-    def __init__(self, rows: pa.Table, width: int):
-        self._features = pd.Index(rows["feature"].to_numpy())
+    def __init__(self, size: int, rows: pa.Table, width: int):
+        self._size, self._features = size, pd.Index(rows["feature"].to_numpy())
         self._scores = flat_lists(rows["scores"])[0].reshape(len(rows), width).T.copy()
 
-    def mean_scores(self, features: np.ndarray, words: np.ndarray, count: int):
+    def mean_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per language and word, the mean score of its known features; and whether it has any."""
+        features, owning = _features(words, self._size)
         found = self._features.get_indexer(features)
-        found, words = found[found >= 0], words[found >= 0]
-        totals = np.stack([np.bincount(words, own[found], count) for own in self._scores])
-        known = np.bincount(words, minlength=count)
+        found, owning = found[found >= 0], owning[found >= 0]
+        totals = np.stack([np.bincount(owning, own[found], len(words)) for own in self._scores])
+        known = np.bincount(owning, minlength=len(words))
         return totals.astype(np.int64) // np.maximum(known, 1), known > 0
 
 
@@ -77,15 +78,15 @@ class LanguageModel:
     """The learned languages in sort order, and the ``scores`` in them of all ``features``.
 
     A score is the logarithm of a feature's relative frequency in a language, less that of the
-    frequency assumed for absent features, which therefore score 0. ``sizes`` is the order of
-    backoff, and ``tables`` holds by size the features that every task has at hand.
+    frequency assumed for absent features, which therefore score 0. A word is looked up in the
+    ``first_tables``, then among the features of the ``joined_sizes``, then in the ``last_tables``.
     """
 
     languages: list[str]
-    sizes: tuple[int, ...]
     features: DataFrame
-    tables: Broadcast
-    is_broadcast_whole: bool
+    first_tables: Broadcast
+    joined_sizes: list[int]
+    last_tables: Broadcast
 
 
 def train_language_model(
@@ -98,7 +99,7 @@ def train_language_model(
 
     Rows with a null language or text add nothing, and repeated rows count each time. A feature is
     known if some language has it more often than ``absent_frequency``. At most ``broadcast_scores``
-    numbers are broadcast, which affects the speed of ``identify_language`` but not its results.
+    numbers of each table are broadcast, which affects the speed but never the results.
     """
     sizes = (_WHOLE_WORD, *range(longest_gram, 0, -1))
     labelled = examples.select(F.col("lang").cast("string"), text_characters()).dropna()
@@ -113,14 +114,19 @@ def train_language_model(
 
     features = stored(_scored_features(counts, languages, absent_frequency), "features")
     room = broadcast_scores // max(len(languages), 1)
-    fits = features.count() <= room
-    shared = (features if fits else _commonest_words(features, room)).drop("count").toArrow()
-    tables = {
-        size: _FeatureTable(shared.filter(pc.field("size") == size), len(languages))
-        for size in (sizes if fits else [_WHOLE_WORD])
-    }
-    context = examples.sparkSession.sparkContext
-    return LanguageModel(languages, sizes, features, context.broadcast(tables), fits)
+    rows = dict(features.groupBy("size").count().collect())
+    joined = list(dropwhile(lambda size: rows.get(size, 0) <= room, reversed(sizes)))[::-1]
+
+    def table(size: int) -> _FeatureTable:
+        own = features.where(F.col("size") == size)
+        if size in joined:
+            own = own.where(F.col("count") >= frequency_cuts(own, [], room).first().cut)
+        return _FeatureTable(size, own.select("feature", "scores").toArrow(), len(languages))
+
+    small = [table(size) for size in sizes if size not in joined]
+    first, last = ([table(_WHOLE_WORD)], small) if joined else (small, [])
+    share = examples.sparkSession.sparkContext.broadcast
+    return LanguageModel(languages, features, share(first), joined, share(last))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -133,14 +139,14 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    languages, tables = model.languages, model.tables
+    languages, tables = model.languages, model.first_tables
     limit = 4 * _SLICE_BYTES // max(len(languages), 8)
 
     def predict_language(texts: pa.Array) -> Columns:
         tally = _tally(tables.value, len(languages), texts)
         return _verdicts(languages, tally["scores"], tally["n_words"])
 
-    if model.is_broadcast_whole:
+    if not model.joined_sizes:
         return with_computed(docs, [text_characters()], predict_language, _VERDICT, limit)
     keys = {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64(text_bytes())}
     texts = docs.select(*(key.alias(name) for name, key in keys.items()), text_characters())
@@ -169,19 +175,19 @@ def _scored_features(counts: DataFrame, languages: list[str], absent_frequency:
     )
 
 
-def _commonest_words(features: DataFrame, limit: int) -> DataFrame:
-    words = features.where(F.col("size") == _WHOLE_WORD)
-    return words.where(F.col("count") >= frequency_cuts(words, [], limit).first().cut)
+def _back_off(tables: list[_FeatureTable], width: int, words: pa.Array) -> tuple[np.ndarray, ...]:
+    """Per language and word, the score from the first table that knows it; and if none does."""
+    scores, pending = np.zeros((width, len(words)), np.int64), np.ones(len(words), bool)
+    for table in tables:
+        scores[:, pending], known = table.mean_scores(words.filter(pending))
+        pending[pending] = ~known
+    return scores, pending
 
 
-def _tally(tables: dict[int, _FeatureTable], width: int, texts: pa.Array) -> Columns:
+def _tally(tables: list[_FeatureTable], width: int, texts: pa.Array) -> Columns:
     """Per text: its words' summed ``scores``, their number, and those that no table could score."""
     codes, words, offsets = _letter_words(texts)
-    scores, pending = np.zeros((width, len(words)), np.int64), np.ones(len(words), bool)
-    for size, table in tables.items():
-        asked = words.filter(pending)
-        scores[:, pending], known = table.mean_scores(*_features(asked, size), len(asked))
-        pending[pending] = ~known
+    scores, pending = _back_off(tables, width, words)
     totals = np.stack([reduce_rows(np.add, own[codes], offsets) for own in scores], axis=1)
     left = np.flatnonzero(pending[codes])
     return {
@@ -205,7 +211,7 @@ def _verdicts(languages: list[str], scores: pa.Array, n_words: pa.Array) -> Colu
 
 def _joined_tallies(texts: DataFrame, model: LanguageModel, limit: int) -> DataFrame:
     """Tally the common words of each text in place, and add the scores of its other words."""
-    tables, width = model.tables, len(model.languages)
+    tables, width = model.first_tables, len(model.languages)
 
     def tally_common_words(texts: pa.Array) -> Columns:
         return _tally(tables.value, width, texts)
@@ -224,10 +230,11 @@ def _joined_tallies(texts: DataFrame, model: LanguageModel, limit: int) -> DataF
 
 
 def _joined_word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``scores`` of distinct words by their hash ``key``, with one join per step of backoff."""
-    pending, found = stored(words, "rare-words"), []
-    for size in model.sizes:
-        keyed = pending.withColumn("key", F.xxhash64("word"))
+    """The ``scores`` of distinct words by their hash ``key``, with one join per large table."""
+    tables, width = model.last_tables, len(model.languages)
+    pending, found = words, []
+    for size in model.joined_sizes:
+        keyed = stored(pending.select("word"), "rare-words").withColumn("key", F.xxhash64("word"))
         asked = map_batches(keyed, partial(_list_features, size), "key long, feature long")
         known = model.features.where(F.col("size") == size).select("feature", "scores")
         if size == _WHOLE_WORD:
@@ -236,14 +243,19 @@ def _joined_word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
             means = (
                 salted_join(asked, known, ["feature"], ["key"])
                 .groupBy("key")
-                .agg(_summed_scores(len(model.languages)).alias("sums"), F.count("*").alias("n"))
+                .agg(_summed_scores(width).alias("sums"), F.count("*").alias("n"))
                 .withColumn("scores", F.expr("transform(sums, total -> int(total DIV n))"))
             )
         found.append(stored(means.select("key", "scores"), "word-scores"))
-        pending = stored(keyed.join(found[-1], "key", "left_anti").select("word"), "rare-words")
-        if pending.isEmpty():
-            break
-    return union_all(found)
+        pending = keyed.join(found[-1], "key", "left_anti")
+
+    def score_by_grams(words: pa.Array) -> Columns:
+        scores, _ = _back_off(tables.value, width, words)
+        return {"scores": list_array(width * np.arange(len(words) + 1), scores.T.ravel())}
+
+    inputs = [F.col("word")]
+    rest = with_computed(pending, inputs, score_by_grams, "scores array<int>", _WORD_SLICE_BYTES)
+    return union_all([*found, stored(rest.select("key", "scores"), "word-scores")])
 
 
 def _summed_scores(width: int) -> Column:
