@@ -21,11 +21,8 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 class TextbookModel:
-    def __init__(self, texts: list, vocabulary_size: int):
-        words = Counter(word for text in texts for word in tokens(text))
-        too_rare = max(sorted(words.values(), reverse=True)[vocabulary_size:], default=0)
-        self.known = {word for word, count in words.items() if count > too_rare}
-        self.left_out = len(words) - len(self.known)
+    def __init__(self, texts: list):
+        self.known = {word for text in texts for word in tokens(text)}
         counts, self.orders = Counter(gram for text in texts for gram in self.trigrams(text)), {}
         for order in (3, 2, 1):
             n, followers = Counter(counts.values()), defaultdict(dict)
@@ -52,10 +49,7 @@ class TextbookModel:
         return (count - discounts[min(count, 3)] + freed * lower) / sum(seen.values())
 
     def perplexity(self, text: str | None) -> float | None:
-        costs = [
-            -math.log(self.probability(gram) / (self.left_out + 1 if gram[2] == UNKNOWN else 1))
-            for gram in self.trigrams(text)
-        ]
+        costs = [-math.log(self.probability(gram)) for gram in self.trigrams(text)]
         return math.exp(sum(costs) / len(costs)) if costs else None
 
 
@@ -65,21 +59,33 @@ def prose(writer: Writer, texts: int) -> list[str]:
     return [" ".join(writer.choices(words, weights, k=writer.randint(1, 80))) for _ in range(texts)]
 
 
-@pytest.mark.parametrize(("vocabulary_size", "shard_tokens"), [(10_000, 1 << 20), (500, 300)])
-def test_perplexities_follow_the_formulas(spark, vocabulary_size, shard_tokens):
+@pytest.mark.parametrize(("broadcast_words", "shard_tokens"), [(10_000, 1 << 20), (500, 300)])
+def test_perplexities_follow_the_formulas(spark, broadcast_words, shard_tokens):
     writer = Writer(1)
     trusted = [*prose(writer, 150), *BLANK_TEXTS]
     texts = [*BLANK_TEXTS, *trusted[:5], *prose(writer, 20), writer.text(9), *["unseen " * 900] * 9]
-    textbook = TextbookModel(trusted, vocabulary_size)
+    textbook = TextbookModel(trusted)
     every_word = [*textbook.known, END, UNKNOWN]
     assert sum(textbook.probability((b"the", b",", w)) for w in every_word) == pytest.approx(1)
 
-    model = train_trigram_model(documents(spark, trusted), vocabulary_size, shard_tokens)
+    model = train_trigram_model(documents(spark, trusted), broadcast_words, shard_tokens)
     judged = classify_quality(documents(spark, texts).withColumn("lang", F.lit("xx")), model)
     expected = [(own and pytest.approx(own, 1e-5),) for own in map(textbook.perplexity, texts)]
     assert by_id(judged, "perplexity") == dict(enumerate(expected))
 
 
+def test_perplexities_do_not_depend_on_how_many_words_are_broadcast(spark):
+    writer = Writer(4)
+    trusted = documents(spark, [*prose(writer, 100), "solitary"])
+    docs = documents(spark, ["solitary", "unseen", *prose(writer, 30)])
+    whole, *others = (
+        by_id(train_trigram_model(trusted, bound, 300).perplexities(docs, 1), "perplexity")
+        for bound in (10_000, 50, 0)
+    )
+    assert others == [whole, whole]
+    assert whole[0] < whole[1]
+
+
 def test_each_language_has_its_own_threshold(spark):
     writer = Writer(2)
     foreign = Writer(3, "q w").text(60)

@@ -1,16 +1,19 @@
 """A sharded trigram model with interpolated modified Kneser-Ney smoothing.
 
 The estimate is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). A trigram ``u v w`` is one integer, with the word numbers in the order v, u, w.
+Modeling" (1998). Every trusted word is kept. Frequent words have small numbers, which are
+broadcast, and any other word is numbered by its hash, made negative. N-grams are matrices of these
+numbers, with the rows v, u, w for trigrams ``u v w``, and v, w for bigrams.
+
 Shards are ranges of contexts (v, u), cut so that each expects the same load, and a frequent ``v``
-spans many of them. Each shard also has the bigram counts of its ``v``, so a token needs just one
-lookup. Only the vocabulary and its unigram probabilities, both of bounded size, are broadcast.
+spans many of them. Each shard also has the bigram counts of its ``v``, and the unigram counts of
+the rare ones, so a token needs just one lookup.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -31,74 +34,104 @@ from valuescreen.llm.frames import (
     stored,
     text_bytes,
 )
-from valuescreen.llm.packed import BLOCKS, deal, pack, sum_blocks, sum_shards, unpack_blocks
+from valuescreen.llm.packed import BLOCKS, deal, pack, sum_blocks, unpack_blocks
 from valuescreen.llm.words import Words, byte_classes, split_words
 from valuescreen.operators.combining import union_all
 
-VOCABULARY_SIZE = 500_000
+BROADCAST_WORDS = 500_000
 SHARD_TOKENS = 1 << 20
 
-_START, _END, _UNKNOWN, _FIRST_WORD = range(4)
+_RARE, _START, _END, _FIRST_WORD = range(4)
 _BITS = 21
 _WORD = (1 << _BITS) - 1
 _TOKEN_BYTES = byte_classes(rb"[0-9a-z\x80-\xFF]", rb"[^\x20\x09-\x0D]")
 _SLICE_BYTES = 8 << 20
 _LOOKUPS_PER_SHARD_TOKEN = 8
+_MERGE_GRAMS = 1 << 20
+_GRAM_BLOCKS = f"{BLOCKS}, rare_words binary"
 # Costs are summed as whole multiples of this, so that no total depends on the order of summing.
 _COST_UNIT = 2.0**-20
 _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
 
 
 class Vocabulary:
-    """Numbers the known words by falling frequency, and says which shard holds a context."""
+    """Numbers all words, and says which shard holds a context."""
 
     def __init__(self, hashes: np.ndarray, frequencies: np.ndarray, shards: int):
         self.size, self.shards = len(frequencies), shards
         self._words = pd.Index(hashes)
         self._shares = frequencies / frequencies.sum()
-        self._before = np.cumsum(self._shares) - self._shares
+        self._before = offsets_of(frequencies)[:-1] / frequencies.sum()
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The trigram that ends in each token and in each text's end, and the row of its text."""
         tokens = _tokens(texts)
-        found = self._words.get_indexer(tokens.hashes().view(np.int64))
-        numbers = np.where(found < 0, _UNKNOWN, found + _FIRST_WORD)
+        hashes = tokens.hashes().view(np.int64)
+        found = self._words.get_indexer(hashes)
+        numbers = np.where(found < 0, hashes | -1 << 63, found + _FIRST_WORD)
         lengths = np.diff(tokens.offsets)
         offsets = offsets_of(np.where(lengths > 0, lengths + 3, 0))
         padded = np.full(offsets[-1], _START)
         padded[ranges(offsets[:-1] + 2, lengths)] = numbers
         padded[offsets[1:][lengths > 0] - 1] = _END
-        keys = (padded[1:-1] << _BITS | padded[:-2]) << _BITS | padded[2:]
-        predicted = padded[2:] != _START
-        return keys[predicted], owners(offsets)[2:][predicted]
+        starts = np.flatnonzero(padded[2:] != _START)
+        return np.stack([padded[place:][starts] for place in (1, 0, 2)]), owners(offsets)[starts]
+
+    def shard_of(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Where a context falls if all are laid out in order, each as wide as it is likely.
+
+        A rare word has no width, so all contexts that end in it share a shard.
+        """
+        return self._shard_at(last, self._place(before, 0.0))
 
-    def shard_of(self, contexts: np.ndarray) -> np.ndarray:
-        """Where a context falls if all are laid out in order, each as wide as it is likely."""
-        last, before = contexts >> _BITS, contexts & _WORD
-        place = self._before[last] + self._shares[last] * self._before[before]
-        return (place * self.shards).astype(np.int64).clip(0, self.shards - 1)
+    def span_of(self, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard of the contexts that end in each word, and how many shards they span."""
+        first = self._shard_at(last, 0.0)
+        return first, self._shard_at(last, 1.0) - first + 1
+
+    def _shard_at(self, words: np.ndarray, within: np.ndarray | float) -> np.ndarray:
+        return (self._place(words, within) * self.shards).astype(np.int64).clip(0, self.shards - 1)
+
+    def _place(self, words: np.ndarray, within: np.ndarray | float) -> np.ndarray:
+        short = np.maximum(words, _RARE)
+        within = np.where(words < 0, 1 + words * 2.0**-63, within)
+        return self._before[short] + self._shares[short] * within
 
 
 @dataclass(frozen=True)
 class _Smoothing:
-    unigrams: np.ndarray
+    """The ``discounts`` by order, and how many different ``predecessors`` frequent words have."""
+
     discounts: dict[int, np.ndarray]
-    unknown_cost: float
+    predecessors: np.ndarray
+    bigrams: int
+    unseen_probability: float
+
+    def unigrams(self, words: np.ndarray, predecessors_if_rare: np.ndarray) -> np.ndarray:
+        """The probabilities of words without any context."""
+        frequent = self.predecessors[np.maximum(words, _RARE)]
+        counts = np.where(words < 0, predecessors_if_rare, frequent)
+        kept = counts - self.discounts[1][np.minimum(counts, 3)]
+        return kept / max(self.bigrams, 1) + self.unseen_probability
 
 
 class _Counts:
-    """The sorted n-grams of one order in one shard."""
+    """The n-grams of one order in one shard. Place -1 holds the values for unseen ones."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        contexts = run_offsets(keys >> _BITS)
-        taken = discounts[np.minimum(counts, 3)]
-        totals = reduce_rows(np.add, counts, contexts)
-        self._own = keys, (counts - taken) / np.repeat(totals, np.diff(contexts))
-        self._left = keys[contexts[:-1]] >> _BITS, reduce_rows(np.add, taken, contexts) / totals
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
+        owning, contexts = pd.factorize(_hashes(grams[:-1]))
+        kinds, totals = np.minimum(counts, 3), np.bincount(owning, counts)
+        # Summed by kind, so that the order of the n-grams cannot change the rounding.
+        taken = sum(discounts[kind] * np.bincount(owning, kinds == kind) for kind in (1, 2, 3))
+        self._grams, self._contexts = pd.Index(_hashes(grams)), pd.Index(contexts)
+        self._own = np.append((counts - discounts[kinds]) / totals[owning], 0.0)
+        self._left = np.append(taken / totals, 1.0)
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        """The probabilities of n-grams, given those under the next lower order."""
-        return _look_up(*self._own, keys, 0.0) + _look_up(*self._left, keys >> _BITS, 1.0) * lower
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each n-gram's place, its own probability, and the weight of the next lower order."""
+        places = self._grams.get_indexer(_hashes(grams))
+        contexts = self._contexts.get_indexer(_hashes(grams[:-1]))
+        return places, self._own[places], self._left[contexts]
 
 
 @dataclass(frozen=True)
@@ -121,14 +154,14 @@ class TrigramModel:
         copies = 1 + loads // (passes * self.shard_tokens * _LOOKUPS_PER_SHARD_TOKEN)
         shared_copies = spark.sparkContext.broadcast(copies)
         counts = map_batches(
-            self.counts, partial(_with_copies, shared_copies), f"{BLOCKS}, n int, copies long"
+            self.counts, partial(_with_copies, shared_copies), f"{_GRAM_BLOCKS}, n int, copies long"
         ).withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
         send = partial(_send_lookups, vocabulary, shared_copies)
         answer = partial(_answer_lookups, self.smoothing, int(copies.sum()))
         parts = []
         for part in range(passes):
             chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == part)
-            lookups = map_batches(chosen, send, f"{BLOCKS}, copy long, doc_ids binary")
+            lookups = map_batches(chosen, send, f"{_GRAM_BLOCKS}, copy long, doc_ids binary")
             costs = map_cogroups(counts, lookups, ["shard", "copy"], answer, BLOCKS)
             totals = map_groups(costs, ["shard"], _perplexities, "doc_id long, perplexity double")
             parts.append(stored(totals, "perplexities"))
@@ -136,37 +169,30 @@ class TrigramModel:
 
 
 def train_trigram_model(
-    trusted: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, shard_tokens: int = SHARD_TOKENS
+    trusted: DataFrame, broadcast_words: int = BROADCAST_WORDS, shard_tokens: int = SHARD_TOKENS
 ) -> TrigramModel:
     """Count every trigram of every trusted ``text``; none is pruned.
 
     Tokens are runs of letters and digits, with A-Z lower-cased, and runs of punctuation. A text is
-    one sentence. Words beyond the ``vocabulary_size`` most frequent share one number, whose
-    probability is divided evenly among them. Null and blank texts add nothing, and repeated rows
-    count each time. Without any text the model is uniform.
+    one sentence. At most ``broadcast_words`` words are broadcast, which affects the speed but not
+    the results. Null and blank texts add nothing, and repeated rows count each time. Without any
+    text the model is uniform.
     """
-    if vocabulary_size + _FIRST_WORD > _WORD:
-        raise ValueError(f"a vocabulary of {vocabulary_size} words does not fit {_BITS} bits")
+    if broadcast_words + _FIRST_WORD > _WORD:
+        raise ValueError(f"the numbers of {broadcast_words} words do not fit {_BITS} bits")
     texts, context = trusted.select(text_bytes()), trusted.sparkSession.sparkContext
-    known, left_out = _vocabulary(texts, vocabulary_size, shard_tokens)
+    known = _vocabulary(texts, broadcast_words, shard_tokens)
     vocabulary = context.broadcast(known)
 
-    def counted(source: DataFrame, count, label: str) -> DataFrame:
-        return stored(sum_shards(map_batches(source, partial(count, vocabulary), BLOCKS)), label)
+    def counted(source: DataFrame, count, n: int, label: str) -> DataFrame:
+        blocks = map_batches(source, partial(count, vocabulary), _GRAM_BLOCKS)
+        return stored(map_groups(blocks, ["shard"], partial(_sum_shard, n), _GRAM_BLOCKS), label)
 
-    trigrams = counted(texts, _count_trigrams, "trigrams")
-    bigrams = counted(trigrams, _count_continuations, "bigrams")
-    discounts = {
-        n: _discounts(_sum_vectors(table, _count_counts, 5))
-        for n, table in ((2, bigrams), (3, trigrams))
-    }
-    followed = _sum_vectors(bigrams, partial(_count_predecessors, known.size), known.size)
-    seen = np.flatnonzero(followed)
-    unigrams = _Counts(seen, followed[seen], _discounts(_small_counts(followed)))
-    probabilities = unigrams.interpolate(np.arange(known.size), 1 / (known.size - 1))
-    smoothing = _Smoothing(probabilities, discounts, math.log(left_out + 1))
-    copied = stored(map_batches(bigrams, partial(_copy_bigrams, vocabulary), BLOCKS), "bigrams")
-    counts = trigrams.withColumn("n", F.lit(3)).union(copied.withColumn("n", F.lit(2)))
+    trigrams = counted(texts, _count_trigrams, 3, "trigrams")
+    bigrams = counted(trigrams, _count_continuations, 2, "bigrams")
+    lower = map_batches(bigrams, partial(_lower_orders, vocabulary), f"{_GRAM_BLOCKS}, n int")
+    counts = trigrams.withColumn("n", F.lit(3)).union(stored(lower, "lower-orders"))
+    smoothing = _smoothing(trigrams, bigrams, known.size)
     return TrigramModel(counts, vocabulary, context.broadcast(smoothing), shard_tokens)
 
 
@@ -174,17 +200,31 @@ def _tokens(texts: pa.Array) -> Words:
     return split_words(texts, _TOKEN_BYTES, lower=True)
 
 
-def _vocabulary(texts: DataFrame, size: int, shard_tokens: int) -> tuple[Vocabulary, int]:
-    """The most frequent words, and how many different ones are left out."""
+def _vocabulary(texts: DataFrame, size: int, shard_tokens: int) -> Vocabulary:
+    """A numbering in which at most ``size`` words, the most frequent, have small numbers."""
     partial_counts = map_batches(texts, _count_words, "word long, count long")
     words = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
     cut, tokens = frequency_cuts(words, [], size).fillna({"total": 0}).first()
     known = words.where(F.col("count") >= cut).toArrow()
     known = known.sort_by([("count", "descending"), ("word", "ascending")])
     frequencies = known["count"].to_numpy()
-    frequencies = np.concatenate([[1, 1, 1 + tokens - frequencies.sum()], frequencies])
+    frequencies = np.concatenate([[1 + tokens - frequencies.sum(), 1, 1], frequencies])
     shards = max(shuffle_partitions(texts.sparkSession), math.ceil(tokens / shard_tokens))
-    return Vocabulary(known["word"].to_numpy(), frequencies, shards), words.count() - len(known)
+    return Vocabulary(known["word"].to_numpy(), frequencies, shards)
+
+
+def _smoothing(trigrams: DataFrame, bigrams: DataFrame, size: int) -> _Smoothing:
+    predecessors = _sum_vectors(bigrams, partial(_count_predecessors, size), size)
+    histograms = {
+        1: _sum_vectors(bigrams, _count_rare_counts, 6) + _histogram(predecessors),
+        2: _sum_vectors(bigrams, _count_counts, 6),
+        3: _sum_vectors(trigrams, _count_counts, 6),
+    }
+    discounts = {n: _discounts(histogram[:5]) for n, histogram in histograms.items()}
+    words, total = histograms[1].sum(), int(histograms[2].sum())
+    left = histograms[1] @ discounts[1][np.minimum(np.arange(6), 3)] / total if total else 1.0
+    # The end of a text is always a word, and one more stands for all unseen ones.
+    return _Smoothing(discounts, predecessors, total, left / (max(words, 1) + 1))
 
 
 def _sum_vectors(frame: DataFrame, vectors, length: int) -> np.ndarray:
@@ -211,24 +251,73 @@ def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.append(0.0, discounts) if (discounts > 0).all() else _FALLBACK_DISCOUNTS
 
 
-def _small_counts(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(counts[counts <= 4], minlength=5)
+def _histogram(counts: np.ndarray) -> np.ndarray:
+    """At places 1 to 5, how many counts are 1, 2, 3, 4, and 5 or more."""
+    return np.bincount(np.minimum(counts[counts > 0], 5), minlength=6)
+
+
+def _hashes(grams: np.ndarray) -> np.ndarray:
+    return reduce(lambda hashes, words: mix(hashes) + words, grams.view(np.uint64)).view(np.int64)
+
+
+def _short_keys(grams: np.ndarray) -> np.ndarray:
+    """Each n-gram as one integer that compresses well, with a gap for each rare word."""
+    return reduce(lambda keys, words: keys << _BITS | np.maximum(words, _RARE), grams, 0)
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float):
-    if not len(keys):
-        return np.full(len(wanted), default)
-    places = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+def _by_shard(shards: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct shards, and the places of the n-grams of each in the order that packs best."""
+    order = np.argsort(_short_keys(grams))
+    order = order[np.argsort(shards[order], kind="stable")]
+    runs = run_offsets(shards[order])
+    return shards[order[runs[:-1]]], [order[start:end] for start, end in zip(runs, runs[1:])]
 
 
-def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _pack_grams(tables: Iterable[Sequence[np.ndarray]]) -> Columns:
+    """A row for each table of n-grams and their values; ``rare_words`` fills the keys' gaps."""
+    blocks, rare_words = [], []
+    for grams, *values in tables:
+        blocks.append(pack(_short_keys(grams), *values))
+        rare_words.append(grams[grams < 0].astype("<i8", copy=False).tobytes())
+    return {"block": blocks, "rare_words": rare_words}
+
+
+def _unpack_grams(n: int, batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple]:
+    shifts = _BITS * np.arange(n)[::-1, None]
     for batch in batches:
-        yield from unpack_blocks(batch["block"])
+        for (keys, *values), rare in zip(unpack_blocks(batch["block"]), batch["rare_words"]):
+            grams = keys >> shifts & _WORD
+            grams[grams == _RARE] = np.frombuffer(rare.as_py(), "<i8")
+            yield grams, *values
+
+
+def _deal_grams(shards: np.ndarray, grams: np.ndarray, *values: np.ndarray) -> Columns:
+    shards, parts = _by_shard(shards, grams)
+    tables = ([column.take(part, axis=-1) for column in (grams, *values)] for part in parts)
+    return {"shard": shards, **_pack_grams(tables)}
 
 
-def _bigrams_of(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * _BITS << _BITS | trigrams & _WORD
+def _sum_grams(tables: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of some tables, with the sums of their counts."""
+    grams, counts = (np.concatenate(column, axis=-1) for column in zip(*tables))
+    keys = _short_keys(grams)
+    order = np.argsort(keys)
+    has_gaps = (grams < 0).any(axis=0)[order]
+    tied = order[has_gaps]
+    order[has_gaps] = tied[np.lexsort([*grams[::-1, tied], keys[tied]])]
+    grams = grams.take(order, axis=1)
+    starts = run_offsets(*grams)[:-1]
+    return grams.take(starts, axis=1), np.add.reduceat(counts[order], starts)
+
+
+def _sum_shard(n: int, blocks: pa.Table) -> Columns:
+    tables, waiting = [], 0
+    for grams, counts in _unpack_grams(n, [blocks]):
+        tables.append((grams, counts))
+        waiting += len(counts)
+        if waiting > max(_MERGE_GRAMS, len(tables[0][1])):
+            tables, waiting = [_sum_grams(tables)], 0
+    return {"shard": blocks["shard"][:1], **_pack_grams([_sum_grams(tables)])}
 
 
 def _count_words(batches) -> Iterator[Columns]:
@@ -239,36 +328,55 @@ def _count_words(batches) -> Iterator[Columns]:
 
 def _count_trigrams(vocabulary: Broadcast, batches) -> Iterator[Columns]:
     for batch in slices(batches, _SLICE_BYTES):
-        keys, counts = np.unique(vocabulary.value.trigrams(batch["text"])[0], return_counts=True)
-        yield deal(vocabulary.value.shard_of(keys >> _BITS), keys, counts)
+        grams = vocabulary.value.trigrams(batch["text"])[0]
+        grams, counts = _sum_grams([(grams, np.ones_like(grams[0]))])
+        yield _deal_grams(vocabulary.value.shard_of(*grams[:2]), grams, counts)
 
 
 def _count_continuations(vocabulary: Broadcast, batches) -> Iterator[Columns]:
-    """A bigram counts once for each different word that it follows."""
-    for trigrams, _ in _tables(batches):
-        keys, counts = np.unique(_bigrams_of(trigrams), return_counts=True)
-        yield deal(vocabulary.value.shard_of(keys), keys, counts)
+    """A bigram counts once for each different word that it follows.
+
+    It goes to the shard where it is a context, so all bigrams that end in one rare word meet.
+    """
+    for trigrams, counts in _unpack_grams(3, batches):
+        grams, counts = _sum_grams([(trigrams[::2], np.ones_like(counts))])
+        yield _deal_grams(vocabulary.value.shard_of(*grams[::-1]), grams, counts)
 
 
 def _count_counts(batches) -> Iterator[np.ndarray]:
-    return (_small_counts(counts) for _, counts in _tables(batches))
+    return (_histogram(counts) for batch in batches for _, counts in unpack_blocks(batch["block"]))
 
 
 def _count_predecessors(size: int, batches) -> Iterator[np.ndarray]:
-    return (np.bincount(keys & _WORD, minlength=size) for keys, _ in _tables(batches))
+    for (_, words), _ in _unpack_grams(2, batches):
+        yield np.bincount(words[words >= 0], minlength=size)
 
 
-def _copy_bigrams(vocabulary: Broadcast, batches) -> Iterator[Columns]:
-    """Send each bigram to all shards that its first word spans."""
-    for keys, counts in _tables(batches):
-        first = vocabulary.value.shard_of(keys & ~_WORD)
-        spans = vocabulary.value.shard_of(keys & ~_WORD | vocabulary.value.size - 1) - first + 1
-        yield deal(ranges(first, spans), np.repeat(keys, spans), np.repeat(counts, spans))
+def _count_rare_counts(batches) -> Iterator[np.ndarray]:
+    for (_, words), _ in _unpack_grams(2, batches):
+        yield _histogram(np.unique(words[words < 0], return_counts=True)[1])
+
+
+def _lower_orders(vocabulary: Broadcast, batches) -> Iterator[Columns]:
+    """Send each bigram to all shards that its first word spans, and each rare word to its own.
+
+    A rare word's number of predecessors goes with it, and with every bigram that ends in it.
+    """
+    for bigrams, counts in _unpack_grams(2, batches):
+        words, codes, predecessors = np.unique(bigrams[1], return_inverse=True, return_counts=True)
+        rare = words < 0
+        unigram_table = words[None, rare], predecessors[rare]
+        bigram_table = bigrams, counts, np.where(rare, predecessors, 0)[codes]
+        for grams, *values in (unigram_table, bigram_table):
+            first, spans = vocabulary.value.span_of(grams[0])
+            copied = (np.repeat(column, spans, axis=-1) for column in (grams, *values))
+            rows = _deal_grams(ranges(first, spans), *copied)
+            yield {**rows, "n": np.full(len(rows["shard"]), len(grams))}
 
 
 def _count_lookups(vocabulary: Broadcast, batches) -> Iterator[np.ndarray]:
     for batch in slices(batches):
-        shards = vocabulary.value.shard_of(vocabulary.value.trigrams(batch["text"])[0] >> _BITS)
+        shards = vocabulary.value.shard_of(*vocabulary.value.trigrams(batch["text"])[0][:2])
         yield np.bincount(shards, minlength=vocabulary.value.shards)
 
 
@@ -282,37 +390,52 @@ def _send_lookups(vocabulary: Broadcast, copies: Broadcast, batches) -> Iterator
     """Per slice and shard: the trigrams, each with a place in a list of the documents that ask."""
     for batch in slices(batches, _SLICE_BYTES):
         doc_ids = batch["doc_id"].to_numpy()
-        keys, rows = vocabulary.value.trigrams(batch["text"])
-        order = np.argsort(keys)
-        keys, rows = keys[order], rows[order]
-        shards = vocabulary.value.shard_of(keys >> _BITS)
-        runs, blocks, askers = run_offsets(shards), [], []
-        for start, end in zip(runs, runs[1:]):
-            asking = np.bincount(rows[start:end], minlength=len(doc_ids)) > 0
-            blocks.append(pack(keys[start:end], np.cumsum(asking)[rows[start:end]] - 1))
+        grams, rows = vocabulary.value.trigrams(batch["text"])
+        shards, parts = _by_shard(vocabulary.value.shard_of(*grams[:2]), grams)
+        askers = []
+        for part in parts:
+            asking = np.bincount(rows[part], minlength=len(doc_ids)) > 0
+            rows[part] = np.cumsum(asking)[rows[part]] - 1
             askers.append(pack(doc_ids[asking]))
-        shards = shards[runs[:-1]]
+        blocks = _pack_grams((grams.take(part, axis=1), rows[part]) for part in parts)
         copy = TaskContext.get().partitionId() % copies.value[shards]
-        yield {"shard": shards, "copy": copy, "block": blocks, "doc_ids": askers}
+        yield {"shard": shards, "copy": copy, "doc_ids": askers, **blocks}
+
+
+def _of_order(counts: pa.Table, n: int, values: int) -> tuple[np.ndarray, ...]:
+    """A shard's n-grams of one order, and their columns of values."""
+    tables = map(np.vstack, _unpack_grams(n, [counts.filter(counts["n"].to_numpy() == n)]))
+    table = np.hstack([np.zeros((n + values, 0), np.int64), *tables])
+    return table[:n], *table[n:]
 
 
 def _answer_lookups(
     smoothing: Broadcast, buckets: int, counts: pa.Table, lookups: pa.Table
 ) -> Iterator[Columns]:
-    """Each document's cost and number of tokens in one shard, dealt out by document."""
+    """Each document's cost and number of tokens in one shard, dealt out by document.
+
+    A token's probability is its unigram probability times the gain from its context. The gain
+    depends on the former only after a seen bigram, which carries it. The unigram probability itself
+    is charged to the next token, whose shard has it, and that of a text's end to the first token.
+    """
     if not len(lookups):
         return
     settings = smoothing.value
-    bigrams, trigrams = (
-        _Counts(*sum_blocks(counts["block"].filter(counts["n"].to_numpy() == n)), discounts)
-        for n, discounts in sorted(settings.discounts.items())
-    )
+    (rare_words,), of_word = _of_order(counts, 1, values=1)
+    *pairs, of_bigram = _of_order(counts, 2, values=2)
+    bigrams = _Counts(*pairs, settings.discounts[2])
+    trigrams = _Counts(*_of_order(counts, 3, values=1), settings.discounts[3])
+    rare_words = pd.Index(rare_words)
+    of_word, of_bigram = np.append(of_word, 0), np.append(of_bigram, 0)
     answers = []
-    asked = zip(unpack_blocks(lookups["block"]), unpack_blocks(lookups["doc_ids"]))
-    for (keys, rows), (doc_ids,) in asked:
-        lower = bigrams.interpolate(_bigrams_of(keys), settings.unigrams[keys & _WORD])
-        costs = (keys & _WORD == _UNKNOWN) * settings.unknown_cost
-        costs -= np.log(trigrams.interpolate(keys, lower))
+    asked = zip(_unpack_grams(3, [lookups]), unpack_blocks(lookups["doc_ids"]))
+    for (grams, rows), (doc_ids,) in asked:
+        _, own, left = trigrams.look_up(grams)
+        places, lower_own, lower_left = bigrams.look_up(grams[::2])
+        alone = settings.unigrams(grams[2], of_bigram[places])
+        gains = (own + left * lower_own) / alone + left * lower_left
+        last = np.where(grams[0] == _START, _END, grams[0])
+        costs = -np.log(gains * settings.unigrams(last, of_word[rare_words.get_indexer(last)]))
         totals = np.bincount(rows, np.rint(costs / _COST_UNIT)).astype(np.int64)
         answers.append(np.stack([doc_ids, totals, np.bincount(rows)]))
     doc_ids, totals, tokens = np.concatenate(answers, axis=1)

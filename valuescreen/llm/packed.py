@@ -9,10 +9,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
 
 from valuescreen.llm.arrays import run_offsets
-from valuescreen.llm.frames import Columns, map_groups
+from valuescreen.llm.frames import Columns
 
 BLOCKS = "shard long, block binary"
 
@@ -65,15 +64,6 @@ def sum_blocks(blocks: pa.Array | pa.ChunkedArray, columns: int = 2) -> np.ndarr
     return _sum_by_key([total, *waiting])
 
 
-def sum_shards(blocks: DataFrame) -> DataFrame:
-    """Reduce the blocks of keys and counts of each shard to a single one."""
-
-    def sum_counts(shard: pa.Table) -> Columns:
-        return {"shard": shard["shard"][:1], "block": [pack(*sum_blocks(shard["block"]))]}
-
-    return map_groups(blocks, ["shard"], sum_counts, BLOCKS)
-
-
 def _sum_by_key(tables: list[np.ndarray]) -> np.ndarray:
     table = np.concatenate(tables, axis=1)
     table = table.take(np.argsort(table[0], kind="stable"), axis=1)
