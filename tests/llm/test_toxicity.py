@@ -89,3 +89,13 @@ def test_a_single_word_is_not_enough_where_the_labels_say_so(spark):
     texts = ["ba ke", "ba dunce ke", "dunce, dunce", f"nitwit {writer.text(20_000)} dunce"]
     scores = by_id(score_toxicity(documents(spark, texts), model), "score")
     assert scores[0] < scores[1] < (0.5,) < min(scores[2], scores[3])
+
+
+def test_borderline_false_hits_do_not_excuse_one_clear_insult(spark):
+    writer = Writer(4)
+    remarks = ["nitwit nitwit"] * 60 + ["dunce dunce"] * 8 + ["dunce"] * 2 + [""] * 230
+    sentences = [f"{writer.text(6)} {remark} {writer.text(3)}." for remark in remarks]
+    labels = local_frame(spark, "doc_id long, toxic int", [(n, int(n < 68)) for n in range(300)])
+    model = train_toxicity(documents(spark, sentences), labels)
+    borderline, clear = model.scores(pa.array(["ba dunce ke", "ba nitwit ke"]))
+    assert borderline < 0.5 < clear

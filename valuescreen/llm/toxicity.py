@@ -4,8 +4,8 @@ A labelled text, be it a sentence or a document, is a bag of words that is toxic
 (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002). Every word of a
 clean text is a negative example, and the words that best explain a toxic text are positive ones. A
 text scores as its worst word, times the share of toxic ones among the labelled texts with as many
-flagged words. The labels so decide whether a single word is enough, and no insult is diluted by any
-amount of harmless prose.
+flagged words and a worst word at least as bad. The labels so decide how clear a single word must be
+to suffice, and no insult is diluted by any amount of harmless prose.
 """
 
 import math
@@ -37,6 +37,7 @@ _STEM_LENGTHS = (5, 7)
 _WITNESSES_PER_TEXT = 5
 _SCORE_SLOPE = 6.0
 _MANY_HITS = 3
+_STEPS_PER_MARGIN = 20
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,10 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``machine`` that flags words, and how surely one, two, or more of them mark a text."""
+    """The ``machine`` that flags words, and how surely one, two, or more of them mark a text.
+
+    ``precisions`` has a row for each of these numbers and a column for each step of worst margin.
+    """
 
     machine: KernelSvm
     precisions: np.ndarray
@@ -71,7 +75,9 @@ class ToxicityModel:
         margins, worst = self.machine.margins(words)[codes], np.full(len(texts), MARGIN_FLOOR)
         np.maximum.at(worst, rows, margins)
         hits = np.bincount(rows[margins >= 0], minlength=len(texts)).clip(1, _MANY_HITS)
-        return np.round(self.precisions[hits - 1] / (1 + np.exp(-_SCORE_SLOPE * worst)), 9)
+        steps = (worst.round(9) * _STEPS_PER_MARGIN).clip(0, self.precisions.shape[1] - 1)
+        precisions = self.precisions[hits - 1, steps.astype(np.int64)]
+        return np.round(precisions / (1 + np.exp(-_SCORE_SLOPE * worst)), 9)
 
 
 def train_toxicity(
@@ -92,7 +98,7 @@ def train_toxicity(
     negatives = _top(clean, "count", training.words_per_round)
     if not positives:
         machine = KernelSvm(training.kernel, pa.array([], pa.string()), np.zeros(0))
-        return ToxicityModel(machine, np.ones(_MANY_HITS))
+        return ToxicityModel(machine, np.ones((_MANY_HITS, 1)))
     machine = _fit(positives, negatives, training)
     for _ in range(training.rounds - 1):
         hardest = _top(_with_margins(clean, machine), "margin", training.words_per_round)
@@ -216,15 +222,20 @@ def _witnesses(bags: DataFrame, min_lift: float) -> DataFrame:
 
 
 def _precisions(bags: DataFrame, machine: KernelSvm) -> np.ndarray:
-    """The share of toxic texts by number of flagged words, which never falls as that number rises.
+    """The share of toxic texts by number of flagged words and by the margin that the worst reaches.
 
-    Each number starts with one toxic text, so the machine is believed until labels contradict it.
+    It never falls as either rises. Each share starts with one toxic text, so the machine is
+    believed until labels contradict it, and borderline false hits cast no doubt on clearer words.
     """
     hits = F.least(F.sum("uses"), F.lit(_MANY_HITS)).alias("hits")
-    flagged = _with_margins(bags, machine).where("margin >= 0").groupBy("bag", "toxic").agg(hits)
-    share = (F.sum("toxic") + 1) / (F.count("*") + 1)
-    shares = dict(flagged.groupBy("hits").agg(share).collect())
-    return np.maximum.accumulate([shares.get(number + 1, 1.0) for number in range(_MANY_HITS)])
+    step = F.floor(F.max("margin") * _STEPS_PER_MARGIN).alias("step")
+    flagged = _with_margins(bags, machine).where("margin >= 0").groupBy("bag", "toxic")
+    cells = flagged.agg(hits, step).groupBy("toxic", "hits", "step").count().collect()
+    texts = np.zeros((2, _MANY_HITS, max((cell.step for cell in cells), default=0) + 2))
+    for cell in cells:
+        texts[cell.toxic, cell.hits - 1, : cell.step + 1] += cell["count"]
+    shares = (texts[1] + 1) / (texts.sum(axis=0) + 1)
+    return np.maximum.accumulate(np.maximum.accumulate(shares, axis=0), axis=1)
 
 
 def _top(words: DataFrame, measure: str, limit: int) -> dict[str, int]:
