@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import pytest
@@ -18,6 +19,13 @@ from valuescreen.llm.secret_scan import SecretRules, find_secrets, mask_secrets,
 KEY = "q7Zp2LxV9mTb4KcW8nRd3JhY6sFg"
 HEX = "9f86d081884c7d659a2feaa0c55ad015"
 PARTS = ["token", "API_key", "paſſwd", "=", " : ", '"', "AKIA", "AB12", "beef" * 4, "é", "𝔘", " "]
+ALPHABETS = {
+    "base64": f"{ascii_letters}{digits}+/",
+    "lower case and digits": ascii_lowercase + digits,
+    "upper case and digits": ascii_uppercase + digits,
+    "base32": f"{ascii_uppercase}234567",
+    "hexadecimal": f"{digits}ABCDEF",
+}
 
 
 @settings(deadline=None, database=None)
@@ -48,6 +56,22 @@ def test_random_keys_are_found_and_prose_is_not():
     assert not rules.scan_all(pa.array(["".join(Writer(n).words(9)) for n in range(500)]))
 
 
+@pytest.mark.parametrize(("length", "least"), [(20, 970), (24, 980), (32, 990)])
+@pytest.mark.parametrize("alphabet", ALPHABETS)
+def test_random_keys_of_every_alphabet_are_found_whole(alphabet, length, least):
+    draw = random.Random(2)
+    keys = ["".join(draw.choices(ALPHABETS[alphabet], k=length)) for _ in range(1000)]
+    found = SecretRules().scan_all(pa.array(keys)).values()
+    assert sum((own[0].start, own[0].end) == (0, length) for own in found) >= least
+
+
+def test_plain_numbers_are_no_keys():
+    draw = random.Random(3)
+    numbers = ["".join(draw.choices(digits, k=length)) for length in range(20, 200)]
+    assert not SecretRules().scan_all(pa.array(numbers[:12]))
+    assert all(kind == "hex" for kind, _, _ in SecretRules().scan(" ".join(numbers)))
+
+
 @pytest.mark.parametrize(
     "harmless",
     [

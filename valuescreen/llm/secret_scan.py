@@ -44,10 +44,14 @@ class CharacterClass(NamedTuple):
     min_entropy: float
 
 
-# Decimal digits reach 3.32 bits at most, so no plain number counts as hexadecimal.
+# Each threshold is the entropy that 99.5% of random windows over its own alphabet reach. Words and
+# plain numbers can reach it too, and are left to the allow list.
 CHARACTER_CLASSES = (
-    CharacterClass("[A-Za-z0-9+/_-]", window=24, min_entropy=4.0),
-    CharacterClass("[0-9a-fA-F]", window=24, min_entropy=3.35),
+    CharacterClass("[A-Za-z0-9+/_-]", window=20, min_entropy=3.58),
+    CharacterClass("[a-z0-9]", window=20, min_entropy=3.34),
+    CharacterClass("[A-Z0-9]", window=20, min_entropy=3.34),
+    CharacterClass("[A-Z2-7]", window=20, min_entropy=3.28),
+    CharacterClass("[0-9a-fA-F]", window=20, min_entropy=2.82),
 )
 
 
