@@ -67,3 +67,12 @@ def test_all_ways_give_the_scores_of_the_plain_method(spark, models):
         assert row.score == pytest.approx(chances[row.lang_pred], abs=1e-3)
         assert row.score == pytest.approx(max(chances.values()), abs=1e-3)
     assert identify_language(docs.limit(0), models["joined"]).collect() == []
+
+
+def test_a_word_seen_once_in_over_ten_million_stays_known(spark):
+    common = spark.range(220).selectExpr(
+        "if(id < 110, 'aa', 'bb') AS lang", "repeat(if(id < 110, 'ta ', 'ki '), 100000) AS text"
+    )
+    rare = local_frame(spark, "lang string, text string", [("bb", "tata")])
+    model = train_language_model(common.union(rare))
+    assert by_id(identify_language(documents(spark, ["tata"]), model), "lang_pred") == {0: ("bb",)}

@@ -97,9 +97,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the words and character n-grams of every ``text`` under its ``lang``.
 
-    Rows with a null language or text add nothing, and repeated rows count each time. A feature is
-    known if some language has it more often than ``absent_frequency``. At most ``broadcast_scores``
-    numbers of each table are broadcast, which affects the speed but never the results.
+    Rows with a null language or text add nothing, and repeated rows count each time. Every feature
+    seen is known: an absent one is assumed to have ``absent_frequency``, or that of half a count in
+    the largest language if this is less. At most ``broadcast_scores`` numbers of each table are
+    broadcast, which affects the speed but never the results.
     """
     sizes = (_WHOLE_WORD, *range(longest_gram, 0, -1))
     labelled = examples.select(F.col("lang").cast("string"), text_characters()).dropna()
@@ -157,13 +158,14 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _scored_features(counts: DataFrame, languages: list[str], absent_frequency: float) -> DataFrame:
-    """One row per known feature, with its ``count`` in all and its ``scores`` by language."""
+    """One row per feature, with its ``count`` in all and its ``scores`` by language."""
     in_each = (F.sum(F.when(F.col("lang") == name, F.col("count"))) for name in languages)
     by_language = F.array(*in_each).cast("array<long>")
     totals = counts.groupBy("size").agg(by_language.alias("totals"))
+    floor = F.least(F.lit(absent_frequency), 0.5 / F.array_max("totals"))
 
     def score(count: Column, total: Column) -> Column:
-        steps = F.round(F.log(count / total / absent_frequency) * _STEPS_PER_NAT)
+        steps = F.round(F.log(count / total / floor) * _STEPS_PER_NAT)
         return F.greatest(steps.cast("int"), F.lit(0))
 
     return (
@@ -171,7 +173,6 @@ def _scored_features(counts: DataFrame, languages: list[str], absent_frequency:
         .agg(by_language.alias("counts"), F.sum("count").alias("count"))
         .join(F.broadcast(totals), "size")
         .select("size", "feature", "count", F.zip_with("counts", "totals", score).alias("scores"))
-        .where(F.array_max("scores") > 0)
     )
 
 
