@@ -69,6 +69,11 @@ def test_the_command_line_stores_tokens_that_decode_to_their_text(spark, small,
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
 
 
+def test_every_document_is_compared_with_the_sentencepiece_library(spark, small):
+    rows = queries.sentence_pieces(spark, small).collect()
+    assert [row.parity for row in rows] == [True] * len(table(small, "documents"))
+
+
 def test_quality_keeps_good_documents_and_drops_junk(spark, large):
     kept = unseen(queries.quality(spark, large), large, "labels").groupby("quality").keep.mean()
     assert kept[1] > 0.95 and kept[0] < 0.5

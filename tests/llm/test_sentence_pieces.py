@@ -109,6 +109,15 @@ def test_parity_on_a_whole_corpus(spark, medium):
     assert set(by_id(compared, "parity").values()) == {(True,)}
 
 
+def test_parity_reveals_another_segmentation_of_the_same_text():
+    serialized, texts = default_model_path().read_bytes(), pa.array(["the"])
+    codec, original = PieceCodec(serialized), SentencePieceProcessor(model_proto=serialized)
+    letters = "".join(original.encode("the", out_type=str))
+    spelled = pa.array([original.piece_to_id(list(letters))], pa.list_(pa.int32()))
+    assert codec.decode(spelled) == texts
+    assert codec.agrees(texts, spelled) == [False]
+
+
 def test_another_kind_of_file_is_refused(spark, tmp_path):
     (tmp_path / "model").write_text('{"vocabulary": []}')
     with pytest.raises(ValueError, match="not a SentencePiece model"):

@@ -23,9 +23,9 @@ from valuescreen.llm.vector_search import build_index
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's token ids, and whether they decode to its text again."""
-    encoded = encode_pieces(_documents(spark, data_dir), default_model_path())
-    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
+    """Every document's token ids, and whether they decode to its text and match sentencepiece's."""
+    encoded = encode_pieces(_documents(spark, data_dir), default_model_path(), verify=True)
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip", "parity")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

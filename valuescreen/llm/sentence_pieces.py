@@ -85,9 +85,9 @@ class PieceCodec:
             texts = (raw.decode(errors="surrogateescape") for raw in data.to_pylist())
             return pa.array((text.translate(_INVALID_BYTES) for text in texts), pa.string())
 
-    def agrees(self, texts: pa.Array) -> list[bool]:
-        """Whether the sentencepiece library gives each whole text the same ids."""
-        encoded = zip(texts.to_pylist(), self.encode(texts))
+    def agrees(self, texts: pa.Array, id_lists: pa.ListArray | None = None) -> list[bool]:
+        """Whether the sentencepiece library gives each whole text its ids, encoded unless given."""
+        encoded = zip(texts.to_pylist(), self.encode(texts) if id_lists is None else id_lists)
         return [self._original.encode(text) == ids.values.to_pylist() for text, ids in encoded]
 
     def _encode_each(self, words: pa.Array) -> pa.ListArray:
@@ -104,12 +104,15 @@ def default_model_path() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_pieces(docs: DataFrame, model_path: str | Path, threads: int = 2) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str | Path, threads: int = 2, verify: bool = False
+) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text again.
 
     Each task encodes on ``threads`` threads. No start or end token is added, and text that spells
     one is ordinary text. A null text is empty and has no tokens. Rows are encoded whole and on
-    their own, so repeated rows get equal results.
+    their own, so repeated rows get equal results. ``verify`` also adds the ``parity`` of
+    ``verify_parity`` for every row, in the same pass.
     """
     model = _shared_model(docs, model_path)
 
@@ -118,9 +121,12 @@ def encode_pieces(docs: DataFrame, model_path: str | Path, threads: int = 2) ->
         codec = _codec(model.value)
         ids = codec.encode(texts)
         restored = pc.equal(codec.decode(ids), texts)
-        return {"token_ids": ids, "n_tokens": ids.value_lengths(), "round_trip": restored}
+        encoded = {"token_ids": ids, "n_tokens": ids.value_lengths(), "round_trip": restored}
+        return encoded | {"parity": codec.agrees(texts, ids)} if verify else encoded
 
     columns = "token_ids array<int>, n_tokens long, round_trip boolean"
+    if verify:
+        columns += ", parity boolean"
     return with_computed(docs, [text_characters()], encode_texts, columns, _SLICE_BYTES)
 
 
