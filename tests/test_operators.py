@@ -15,6 +15,7 @@ from valuescreen.operators.combining import salted_join
 from valuescreen.operators.components import connected_components
 from valuescreen.operators.neighbours import nearest_neighbours
 from valuescreen.operators.ordered import Ordered, after, before, overall
+from valuescreen.operators.picking import TIME_BOUNDS, contenders
 from valuescreen.operators.rates import with_yearly_factor
 from valuescreen.session import local_frame, overridden
 
@@ -28,6 +29,14 @@ def skewed_rows(count: int, value) -> list[tuple]:
     return [(draw.choice(keys), number, value(draw)) for number in range(count)]
 
 
+@pytest.mark.parametrize("bounds, extra", [(TIME_BOUNDS, []), (1, [("a", 8)])])
+def test_contenders_keep_every_latest_row_however_keys_share_bounds(spark, bounds, extra):
+    needed = [("a", 9), ("a", 9), ("a", None), ("b", 5), ("c", None), (None, 7)]
+    rows = local_frame(spark, "key string, time long", [*needed, ("a", 8), ("b", 4), (None, 1)])
+    kept = contenders(rows, "key", "time", bounds=bounds).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(needed + extra, key=str)
+
+
 def grouped(rows) -> dict:
     groups = defaultdict(list)
     for row in rows:

@@ -33,13 +33,15 @@ from valuescreen.plans import compaction
 from valuescreen.plans.audit import audit
 from valuescreen.plans.backfill import backfill
 from valuescreen.plans.currency import run_screen_in_base_currency
+from valuescreen.plans.market import requested_facts, sources_for
 from valuescreen.plans.merges import merge_cells, replace_histories
 from valuescreen.plans.payloads import run_screen_from_payloads
 from valuescreen.plans.refresh import refresh_results
 from valuescreen.plans.requests import serve_requests
 from valuescreen.plans.series import YearlySeries
 from valuescreen.schemas import ACTION_KEY, CELL_KEY, RESULT, TABLES
-from valuescreen.session import local_frame
+from valuescreen.screen.facts import gather
+from valuescreen.session import local_frame, overridden
 from valuescreen.sinks.batch_table import BatchTable, KeyedTable
 from valuescreen.sources.payloads import ACTIONS_HEADER
 
@@ -176,6 +178,41 @@ def test_a_load_that_was_cut_short_is_completed_and_then_skipped(spark, destinat
     assert stored(spark, destination, "quarantine").count() == 1
 
 
+def test_a_load_does_not_shuffle_the_stored_history(spark, destination, shuffled_rows):
+    times = [FETCHED - timedelta(hours=hours) for hours in range(1000)]
+    history = {
+        "stock_quotes": [quote("A", number) for number in range(1000)],
+        "statement_cells": [cell("A", "Total Revenue", 1.0, fetched_at=time) for time in times],
+    }
+    store = SourceStore.create(destination.folder, sources(spark, history))
+    responses = [
+        response(1, "A", "quote", body("quote", quote("A"))),
+        response(2, "A", "income", {"Total Revenue": {"2023-12-31": 1.0, "2022-12-31": 2.0}}),
+    ]
+    shuffled_rows()
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        added = store.load(table(spark, "landed_payloads", responses)).added
+    assert shuffled_rows() < 100
+    assert added.quotes.count() == 1
+    assert [row.amount for row in added.statements.collect()] == [2.0]
+
+
+def test_a_market_run_drops_superseded_rows_and_keeps_its_facts(spark):
+    past = list(enumerate((FETCHED - timedelta(days=days) for days in range(100, 200)), start=2))
+    history = {
+        "stock_quotes": [quote("A", *fetch) for fetch in past],
+        "screener_snapshots": [snapshot("A", *fetch) for fetch in past],
+        "statement_cells": [
+            *(cell("A", "Total Revenue", 1.0, period_end=time.date()) for _, time in past),
+            cell("B", "Total Revenue", 1.0, period_end=date(2020, 12, 31)),
+        ],
+    }
+    market = sources(spark, company("A"), company("B", lines={"Net Income": 1.0}), history)
+    logged = typed_lists(spark, ["A,B"]).repartition(1)
+    assert [rows.count() for rows in sources_for(logged, market)[:3]] == [2, 2, 8]
+    assert by_ticker(requested_facts(logged, market)) == by_ticker(gather(market))
+
+
 def test_a_store_refuses_ids_that_could_clash(spark, destination):
     with pytest.raises(Exception, match="takes no quote_id"):
         SourceStore.create(destination.folder, sources(spark, company("A", quote_id=1 << 62)))

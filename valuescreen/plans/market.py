@@ -10,7 +10,7 @@ from valuescreen.operators.combining import union_all
 from valuescreen.plans.delivery import Destination, deliver
 from valuescreen.plans.store import SourceStore
 from valuescreen.screen.assessment import Screening, assess
-from valuescreen.screen.facts import gather
+from valuescreen.screen.facts import gather, without_superseded
 from valuescreen.session import concurrently
 from valuescreen.sources.files import FILE_FORMATS, load_files
 from valuescreen.sources.requests import requested_tickers
@@ -69,8 +69,11 @@ def requested_facts(requests: DataFrame, sources: Sources) -> DataFrame:
 
 
 def sources_for(requests: DataFrame, sources: Sources) -> Sources:
-    """Push lists that were passed as arguments, and so are at hand, into the scans."""
+    """Leave out rows that cannot matter to the current facts of the requested tickers.
+
+    Lists that were passed as arguments, and so are at hand, are pushed into the scans.
+    """
     if not requests.isLocal():
-        return sources
+        return without_superseded(sources)
     typed = ",".join(row.tickers_list or "" for row in requests.collect())
     return sources.only(sorted({piece.strip(" ") for piece in typed.split(",")}))

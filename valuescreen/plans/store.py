@@ -72,15 +72,19 @@ class SourceStore:
         """Like ``load``, but the responses count as handled only once the block has succeeded."""
         with new_responses(landed, Destination(self.folder), "handled") as checked:
             tickers = materialize(usable(checked).select("ticker").distinct(), "tickers")
-            tables = zip(SOURCE_TABLES, as_sources(checked), self.sources().narrowed_to(tickers))
+            stored = _possible_repeats(self.sources(), usable(checked)).narrowed_to(tickers)
+            tables = zip(SOURCE_TABLES, as_sources(checked), stored)
             added = concurrently(self.spark, [partial(self._add, *table) for table in tables])
             yield Loaded(Sources._make(added), tickers)
 
     def _add(self, name: str, offered: DataFrame, stored: DataFrame) -> DataFrame:
-        # Whole rows are compared as structs, in which nulls equal each other.
-        row = F.struct(*TABLES[name].names).alias("row")
-        rows = _with_ids_from(LANDED_ID_BASE, offered).distinct().select(row)
-        added = materialize(rows.join(stored.select(row), "row", "left_anti").select("row.*"), name)
+        # Grouping lets nulls equal each other, and takes one shuffle and no sort of whole rows.
+        sides = [
+            _with_ids_from(LANDED_ID_BASE, offered).withColumn("is_new", F.lit(True)),
+            stored.withColumn("is_new", F.lit(False)),
+        ]
+        rows = union_all(sides).groupBy(*TABLES[name].names).agg(F.expr("every(is_new) AS is_new"))
+        added = materialize(rows.where("is_new").drop("is_new"), name)
         added.write.mode("append").parquet(f"{self.folder}/{name}.parquet")
         return added
 
@@ -104,6 +108,25 @@ def summarize_loads(sources: Sources, loads: list[Loaded]) -> DataFrame:
     )
 
 
+def _possible_repeats(stored: Sources, responses: DataFrame) -> Sources:
+    """The stored rows that some responses could bring again, by filters that reach the scans.
+
+    Such a row was fetched within the same span of time, and its id is that of a landed row.
+    """
+    span = responses.selectExpr("string(min(fetched_at))", "string(max(fetched_at))").first()
+    first, last = (F.lit(time).cast("timestamp_ntz") for time in span)
+    conditions = {name: F.col(name) > _LARGEST_ID for name in _IDS}
+    conditions["fetched_at"] = F.col("fetched_at").between(first, last) | F.isnull("fetched_at")
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        for name, condition in conditions.items():
+            if name in rows.columns:
+                rows = rows.where(condition)
+        return rows
+
+    return Sources._make(map(narrowed, stored))
+
+
 def _with_ids_from(base: int, rows: DataFrame) -> DataFrame:
     """Add a base to a table's ids. One that could clash with the other range stops the job."""
 
